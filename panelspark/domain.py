@@ -21,6 +21,7 @@ MAX_ATTEMPTS = 3
 
 FIRST_MONTH = date(2024, 1, 1)
 LAST_MONTH = date(2026, 1, 1)
+SPAN_MONTHS = 12 * (LAST_MONTH.year - FIRST_MONTH.year) + LAST_MONTH.month - FIRST_MONTH.month + 1
 BASE_YEAR = 2024
 COMPARED_YEAR = 2025
 

@@ -30,9 +30,9 @@ def header_line(text: Column) -> Column:
     return F.regexp_extract(text, _UP_TO_HEADER + r"([^\n]*+)", 1)
 
 
-def has_header(text: Column) -> Column:
-    """Whether the file has a non-blank line."""
-    return text.rlike(_UP_TO_HEADER + r"\S")
+def data_line_count(text: Column) -> Column:
+    """The number of non-blank lines after the header."""
+    return F.greatest(F.size(text_lines(text)) - 1, F.lit(0))
 
 
 def has_data_line(text: Column) -> Column:

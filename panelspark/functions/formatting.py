@@ -33,6 +33,12 @@ def as_money(text: Column) -> Column:
     return F.concat(F.lit("R$ "), text)
 
 
+def as_percent(number: Column, places: int = 1, *, signed: bool = False) -> Column:
+    """Like ``4.2%``, or ``+4.2%`` if ``signed``."""
+    sign = F.when(number < 0, "-").otherwise("+" if signed else "")
+    return F.concat(sign, F.format_number(F.abs(number), places), F.lit("%"))
+
+
 def growth_text(base: Column, compared: Column, places: int = 1) -> Column:
     """Percent change with its sign, like ``+4.2%``; a tiny fall keeps its minus: ``-0.0%``."""
     size = F.abs(rounded_ratio((compared - base) * 100, base, places, half_even=True))

@@ -99,6 +99,12 @@ def line_cells(lines: DataFrame, columns: Column | str) -> DataFrame:
     return cells.where(F.col("column_name").isNotNull()).withColumns(found).drop("_at")
 
 
+def unlabelled_files(files: DataFrame) -> DataFrame:
+    """The files whose lines cannot be given to any place, with their ``header`` and a ``reason``."""
+    unlabelled = with_roles(files).where(~F.array_contains("roles", "label"))
+    return unlabelled.select("file_name", "header", F.lit("no_label_column").alias("reason"))
+
+
 def staged_rows(files: DataFrame) -> DataFrame:
     """The data lines of :func:`measure_files` that have a label column, as staged rows."""
     labelled = with_roles(files).where(F.array_contains("roles", "label"))

@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.domain import SUM_TYPE, TOTAL
+from panelspark.domain import DEFAULT_SOURCE, SUM_TYPE, TOTAL
 from panelspark.functions.labels import has_code, is_total, label_code, label_name
 from panelspark.functions.numbers import sum_or_zero, ticket
 from panelspark.functions.periods import month_number
@@ -33,6 +33,17 @@ def coded_rows(facts: DataFrame) -> DataFrame:
     return detail_rows(facts).where(F.col("entity_code").isNotNull())
 
 
+def with_defaults(facts: DataFrame) -> DataFrame:
+    """Fill a missing ``source_name`` with the default and a missing ``loaded_at`` with the time."""
+    defaults = {"source_name": F.lit(DEFAULT_SOURCE), "loaded_at": F.localtimestamp()}
+    return facts.withColumns(
+        {
+            name: F.coalesce(name, default) if name in facts.columns else default
+            for name, default in defaults.items()
+        }
+    )
+
+
 def select_months(
     facts: DataFrame, years: Collection[int] = (), first_month: int = 1, last_month: int = 12
 ) -> DataFrame:

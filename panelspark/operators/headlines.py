@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.domain import AMOUNT, BASE_YEAR, COMPARED_YEAR, QUANTITY, SUM_TYPE
+from panelspark.functions.formatting import as_money, as_percent, in_billions, in_millions
 from panelspark.functions.numbers import growth_pct, percent, ratio, sum_or_zero
 from panelspark.operators.facts import require_two_years
 from panelspark.operators.series import ALL_YEARS, year_total
@@ -38,6 +39,28 @@ def headline_cards(
     )
 
 
+def card_texts(cards: DataFrame) -> DataFrame:
+    """One row per ``figure`` of :func:`headline_cards`, with its ``value`` and its display ``text``."""
+    texts = {
+        "qty_total": in_billions,
+        "amount_total": lambda value: as_money(in_billions(value, 1)),
+        "qty_per_month": lambda value: in_millions(value, 0),
+        "avg_ticket": lambda value: as_money(F.format_number(value, 2)),
+        "entities": lambda value: F.format_number(value, 0),
+        "zero_row_pct": as_percent,
+        "growth_pct": lambda value: as_percent(value, signed=True),
+    }
+    rows = (
+        F.struct(
+            F.lit(name).alias("figure"),
+            F.col(name).cast("double").alias("value"),
+            text(F.col(name)).alias("text"),
+        )
+        for name, text in texts.items()
+    )
+    return cards.select(F.inline(F.array(*rows)))
+
+
 def _leader(ranking: DataFrame) -> Column:
     """The overall first row of a ranking as a struct; null if the ranking is empty."""
     first = ranking.where((F.col("scope") == ALL_YEARS) & (F.col("rank_no") == 1))

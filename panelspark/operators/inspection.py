@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.domain import FILE_PREFIX, IDLE, MEASURES
-from panelspark.functions.delimited import has_data_line, is_balanced, text_lines
+from panelspark.functions.delimited import data_line_count, has_data_line, is_balanced
 from panelspark.functions.file_names import is_csv, name_measure, name_period
 from panelspark.functions.labels import label_code, label_name
 from panelspark.functions.numbers import sum_or_zero
@@ -25,7 +25,7 @@ def file_manifest(deliveries: DataFrame) -> DataFrame:
         name,
         *extracts.DELIVERY_ORDER,
         F.octet_length(text).cast("bigint").alias("size_bytes"),
-        F.greatest(F.size(text_lines(text)) - 1, F.lit(0)).cast("bigint").alias("data_lines"),
+        data_line_count(text).cast("bigint").alias("data_lines"),
     )
     files = sized.groupBy(name).agg(
         F.count("*").alias("deliveries"),
@@ -146,19 +146,35 @@ def preview_lines(deliveries: DataFrame, count: int = 3, prefix: str = FILE_PREF
     return first_lines.select("measure_name", "row_no", "file_name", "line_no", "fields")
 
 
-def raw_shape(files: DataFrame) -> DataFrame:
-    """Per ``measure_name``, the ``files``, ``raw_rows`` and ``raw_columns`` before any cleaning."""
-    lines = F.greatest(F.size(text_lines(F.col("csv_text"))) - 1, F.lit(0))
-    sized = extracts.with_headers(files).select("measure_name", "header", lines.alias("lines"))
-    fields = sized.select("*", F.posexplode_outer("header").alias("at", "name"))
+def _shape(files: DataFrame, stage: str) -> DataFrame:
+    """Per measure, the counts over files that are each given by their ``rows`` and ``columns``."""
+    fields = files.select("measure_name", "rows", F.posexplode_outer("columns").alias("at", "name"))
     once_per_file = F.coalesce("at", F.lit(0)) == 0
-    return fields.groupBy("measure_name").agg(
+    return fields.groupBy("measure_name", F.lit(stage).alias("stage")).agg(
         F.count_if(once_per_file).alias("files"),
-        sum_or_zero("lines", once_per_file).alias("raw_rows"),
-        F.count_distinct(F.nullif("name", F.lit(""))).alias("raw_columns"),
+        sum_or_zero("rows", once_per_file).alias("rows"),
+        F.count_distinct(F.nullif("name", F.lit(""))).alias("columns"),
     )
 
 
+def shape_before_and_after(files: DataFrame) -> DataFrame:
+    """Per ``measure_name`` and ``stage``, the numbers of files, rows and distinct columns.
+
+    The ``raw`` stage counts every header, the ``clean`` stage the categories of the clean rows.
+    """
+    raw = extracts.with_headers(files).select(
+        "measure_name",
+        data_line_count(F.col("csv_text")).alias("rows"),
+        F.col("header").alias("columns"),
+    )
+    clean = (
+        cleaning.clean_rows(extracts.staged_rows(files))
+        .groupBy("measure_name", "source_file", F.col("cells.category").alias("columns"))
+        .agg(F.count("*").alias("rows"))
+    )
+    return _shape(raw, "raw").unionByName(_shape(clean, "clean"))
+
+
 def dataset_profile(staged: DataFrame) -> DataFrame:
     """Per measure, the staged rows before cleaning, and what the clean ones hold."""
     label, clean = F.col("entity_label"), F.col("clean")

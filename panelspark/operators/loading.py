@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelspark.domain import AMOUNT, IDLE, QUANTITY, UNKNOWN_MEASURE
 from panelspark.functions.delimited import has_data_line, header_line, is_balanced, split_fields
-from panelspark.functions.file_names import is_csv, name_measure, name_period
+from panelspark.functions.file_names import name_measure, name_period
 from panelspark.functions.labels import is_footer, label_code, label_name
 from panelspark.functions.numbers import is_fractional, parse_number
 from panelspark.operators import extracts
@@ -39,7 +39,7 @@ STRICT = LoadRules(strict=True)
 
 
 def classify_files(files: DataFrame, rules: LoadRules) -> DataFrame:
-    """Add to each CSV file its name's measure and month, and ``loaded`` or why not as ``status``."""
+    """Add each name's measure and month, and the file's ``status``: ``loaded``, or why not."""
     name, text = F.col("file_name"), F.col("csv_text")
     has_label = F.exists(
         split_fields(header_line(text)), lambda field: field.rlike(extracts.ROLE_PATTERNS["label"])
@@ -54,7 +54,7 @@ def classify_files(files: DataFrame, rules: LoadRules) -> DataFrame:
         .otherwise(LOADED)
     )
     described = files.withColumns({"measure_name": name_measure(name), **name_period(name)})
-    return described.where(is_csv(name)).withColumn("status", status)
+    return described.withColumn("status", status)
 
 
 def _line_fault(rules: LoadRules) -> Column:

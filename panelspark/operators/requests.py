@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from panelspark.domain import FILE_PREFIX, FIRST_MONTH, LAST_MONTH, MAX_ATTEMPTS, MEASURES
 from panelspark.functions.file_names import extract_name
 from panelspark.functions.periods import archive_key, month_calendar, period_label, request_label
-from panelspark.operators.scaling import spread, top_per_group
+from panelspark.operators.pages import with_payloads
+from panelspark.operators.scaling import broadcast_if_small, top_per_group
 
 REQUEST = ["area_code", "period_start", "measure_name"]
 ATTEMPT_ORDER = ["fetched_at", "page_id"]
@@ -22,7 +23,7 @@ def extract_grid(
 ) -> DataFrame:
     """Every request of a month range, with its file name and the labels needed to fetch it."""
     grid = (
-        spread(areas.select("area_code"))
+        areas.select("area_code")
         .withColumn("period_start", F.explode(month_calendar(first_month, last_month)))
         .withColumn("measure_name", F.explode(F.lit(list(MEASURES))))
     )
@@ -38,9 +39,15 @@ def extract_grid(
     )
 
 
+def with_presence(grid: DataFrame, files: DataFrame) -> DataFrame:
+    """Add whether each request's file is ``present`` among ``files``, be it empty."""
+    names = files.select("file_name").distinct().withColumn("present", F.lit(True))
+    return grid.join(names, "file_name", "left").fillna({"present": False})
+
+
 def pending_requests(grid: DataFrame, files: DataFrame) -> DataFrame:
-    """The requests whose ``file_name`` is not among ``files``; an empty file counts as present."""
-    return grid.join(files.select("file_name").distinct(), "file_name", "left_anti")
+    """The requests that still have to be fetched."""
+    return with_presence(grid, files).where(~F.col("present")).drop("present")
 
 
 def first_attempts(pages: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
@@ -48,7 +55,28 @@ def first_attempts(pages: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFr
     return top_per_group(pages, REQUEST, ATTEMPT_ORDER, max_attempts, "attempt")
 
 
-def deciding_attempts(attempts: DataFrame) -> DataFrame:
+def _deciding_attempts(attempts: DataFrame) -> DataFrame:
     """Per request, its first attempt without a ``reason`` for failure, or else its last."""
     usable_first = F.when(F.col("reason").isNull(), F.col("attempt")).asc_nulls_last()
     return top_per_group(attempts, REQUEST, [usable_first, F.desc("attempt")], 1).drop("rank_no")
+
+
+def outcomes(pages: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The deciding attempt of each wanted request that has pages, with its payload.
+
+    Attempts are chosen without their HTML, so no other page is shuffled or parsed.
+    """
+    attempts = first_attempts(pages.drop("html")).join(wanted, REQUEST, "left_semi")
+    chosen = pages.join(broadcast_if_small(attempts.select("page_id", "attempt")), "page_id")
+    return _deciding_attempts(with_payloads(chosen))
+
+
+def failed_requests(pages: DataFrame) -> DataFrame:
+    """The requests without a usable attempt, and what was wrong with the last one.
+
+    Pages are judged where they are read, so only the verdicts are shuffled.
+    """
+    verdicts = with_payloads(pages).select(*REQUEST, *ATTEMPT_ORDER, "reason", "excerpt")
+    failed = _deciding_attempts(first_attempts(verdicts)).where(F.isnotnull("reason"))
+    attempts = F.col("attempt").alias("attempts")
+    return failed.select(*REQUEST, attempts, "page_id", "reason", "excerpt")

@@ -68,6 +68,12 @@ def peak_months(monthly: DataFrame) -> DataFrame:
     return top_per_group(scoped, ["scope"], [F.desc("qty_total"), "period_start"], 1).drop("rank_no")
 
 
+def with_peak(monthly: DataFrame) -> DataFrame:
+    """Add ``is_peak``, true for the month of greatest quantity; the earliest on a tie."""
+    rank = F.row_number().over(Window.orderBy(F.desc("qty_total"), "period_start"))
+    return monthly.withColumn("is_peak", rank == 1).orderBy("period_start")
+
+
 def describe_months(monthly: DataFrame) -> DataFrame:
     """One row of statistics on the monthly quantities, with exact quartiles."""
     qty = F.col("qty_total").cast("double")

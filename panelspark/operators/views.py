@@ -75,12 +75,3 @@ def audit_counts(counts: DataFrame) -> DataFrame:
     overall = counts.sparkSession.sql("SELECT 'all' AS grain, NULL AS label, 0 AS fact_rows")
     audit = rows.unionByName(overall).groupBy("grain", "label").agg(F.sum("fact_rows").alias("fact_rows"))
     return audit.withColumn("fact_rows_text", localized(F.col("fact_rows")))
-
-
-def month_category_summary(facts: DataFrame) -> DataFrame:
-    """Per month and category: rows, distinct names and the sums."""
-    return facts.groupBy(*MONTH, "category").agg(
-        F.count("*").alias("fact_rows"),
-        F.count_distinct("entity_name").alias("entities"),
-        *stored_sums(),
-    )

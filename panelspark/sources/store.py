@@ -9,16 +9,16 @@ and what a stopped job left behind is never read.
 import json
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelspark.sources.tables import literal_path
+from panelspark.sources.workspace import side_by_side
 
 
 class _Versions:
@@ -98,11 +98,15 @@ class Table:
         self._versions = _Versions(spark, self.path)
         stored = self._versions.latest()
         self._schema = schema
-        self._key = stored.get("key", list(key))
+        self.key = stored.get("key", list(key))
         self._partition_by = stored.get("partition_by", list(partition_by))
 
+    def exists(self) -> bool:
+        """Whether anything has been committed yet."""
+        return self.batch_count() > 0
+
     def batch_count(self) -> int:
-        """How many batches a read combines; 0 if the table does not exist yet."""
+        """How many batches a read combines."""
         return len(self._versions.latest().get("batches", ()))
 
     def mark(self, name: str, default=None):
@@ -122,8 +126,8 @@ class Table:
             return self._scan("rows", list(batches), schema).drop("batch")
         older = self._scan("rows", [name for name in batches if name < replacing[-1]], schema)
         newest = self._scan("rows", [name for name in batches if name >= replacing[-1]], schema)
-        keys = self._scan("keys", replacing, StructType([schema[name] for name in self._key]))
-        same_key = [older[name].eqNullSafe(keys[name]) for name in self._key]
+        keys = self._scan("keys", replacing, StructType([schema[name] for name in self.key]))
+        same_key = [older[name].eqNullSafe(keys[name]) for name in self.key]
         kept = older.join(keys, [*same_key, older["batch"] < keys["batch"]], "left_anti")
         return kept.unionByName(newest).drop("batch")
 
@@ -134,7 +138,7 @@ class Table:
         rows.write.partitionBy(*self._partition_by).parquet(self._folder("rows", name))
         replaces = replaced_keys is not None and previous["version"] > 0
         if replaces:
-            replaced_keys.select(*self._key).distinct().write.parquet(self._folder("keys", name))
+            replaced_keys.select(*self.key).distinct().write.parquet(self._folder("keys", name))
         return Batch(name, replaces, rows.schema, previous)
 
     def staged_rows(self, batch: Batch) -> DataFrame:
@@ -149,7 +153,7 @@ class Table:
             batches={**earlier, batch.name: batch.replaces},
             marks={**batch.previous.get("marks", {}), **marks},
             schema=batch.schema.jsonValue(),
-            key=self._key,
+            key=self.key,
             partition_by=self._partition_by,
         )
 
@@ -161,14 +165,15 @@ class Table:
         """Add rows."""
         self.commit(self.stage(rows), **marks)
 
-    def upsert(self, rows: DataFrame, **marks) -> None:
-        """Add rows in place of the stored rows with the same key; null keys are equal."""
+    def upsert(self, rows: DataFrame, **marks) -> DataFrame:
+        """Put rows in place of those with the same key, nulls too, and return them as stored."""
         batch = self.stage(rows)
+        stored = self.staged_rows(batch)
         if batch.previous["version"]:
-            keys = self.staged_rows(batch).select(*self._key).distinct()
-            keys.write.parquet(self._folder("keys", batch.name))
+            stored.select(*self.key).distinct().write.parquet(self._folder("keys", batch.name))
             batch = Batch(batch.name, True, batch.schema, batch.previous)
         self.commit(batch, **marks)
+        return stored
 
     def compact(self, above: int = 1) -> None:
         """Rewrite the table as one batch if it has more than ``above``."""
@@ -205,18 +210,17 @@ def latest_release(spark: SparkSession, root: str) -> str:
 
 def release_tables(
     spark: SparkSession, root: str, tables: Mapping[str, Callable[[], DataFrame]]
-) -> None:
-    """Build and write several tables side by side, and release them together."""
-
-    def write(folder: str, name: str) -> None:
-        tables[name]().write.parquet(f"{folder}/{name}")
-
-    with new_release(spark, root) as folder, ThreadPoolExecutor(len(tables)) as pool:
-        writes = [
-            pool.submit(inheritable_thread_target(spark)(write), folder, name) for name in tables
-        ]
-        for pending in writes:
-            pending.result()
+) -> dict[str, DataFrame]:
+    """Build and write tables side by side, release them together, and return them as stored."""
+
+    def write(folder: str, name: str) -> DataFrame:
+        rows = tables[name]()
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(rows.schema).parquet(literal_path(f"{folder}/{name}"))
+
+    with new_release(spark, root) as folder:
+        written = side_by_side(spark, [partial(write, folder, name) for name in tables])
+    return dict(zip(tables, written))
 
 
 def read_released(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -3,7 +3,10 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -26,12 +29,19 @@ def is_local(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
+    """The chosen folder or, if there is none, an unused path in the shared folder."""
+    return str(chosen) if chosen else f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, safe from lost executors."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def side_by_side(spark: SparkSession, steps: Sequence[Callable]) -> list:
+    """Run independent steps at once, so that small Spark jobs do not leave the cluster idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
