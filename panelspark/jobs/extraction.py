@@ -10,7 +10,7 @@ from panelspark.functions.periods import request_label
 from panelspark.operators import requests
 from panelspark.operators.pages import stamp_payload
 from panelspark.operators.requests import REQUEST
-from panelspark.sources.folder import list_folder, write_files
+from panelspark.sources.folder import read_folder, write_files
 from panelspark.sources.store import new_release
 from panelspark.sources.workspace import materialize
 
@@ -37,7 +37,7 @@ def extract_pages(
     Returns one row per request: ``file_name``, ``status``, the ``attempts`` it took and, if it was
     saved, its ``stamped_lines`` and ``csv_text``.
     """
-    held = list_folder(areas.sparkSession, folder)
+    held = read_folder(areas.sparkSession, folder).select("file_name")
     if delivered is not None:
         held = held.unionByName(delivered.select("file_name"))
     grid = requests.extract_grid(areas, first_month, last_month, prefix)

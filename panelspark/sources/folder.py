@@ -14,55 +14,58 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.file_names import EXTENSION
 from panelspark.functions.text import replace
-from panelspark.sources.tables import literal_path
+from panelspark.sources.paths import hadoop_path, literal_path
 
 # Characters that cannot be part of a name on disk, and what is written for them.
 _ESCAPES = {"/": "%2F", ":": "%3A"}
+# The same for first characters that would make Spark take the file for a hidden one.
+_HIDING = {".": "%2E", "_": "%5F"}
 
 
 def _locate(spark: SparkSession, folder: str) -> tuple[str, bool]:
     """The folder's full URI, as Spark resolves it, and whether it exists."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(str(folder))
-    fs = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    fs, path = hadoop_path(spark, folder)
     uri = fs.makeQualified(path).toUri()
     return f"{uri.getScheme()}://{uri.getAuthority() or ''}{quote(uri.getPath())}", fs.exists(path)
 
 
-def _scan(spark: SparkSession, folder: str) -> DataFrame:
-    _, exists = _locate(spark, folder)
-    reader = spark.read.format("binaryFile").option("pathGlobFilter", f"*{EXTENSION}")
-    return reader.load([literal_path(folder)] if exists else [])
+def _name_on_disk(file_name: str) -> str:
+    name = file_name.translate(str.maketrans(_ESCAPES))
+    return _HIDING.get(name[0], name[0]) + name[1:]
 
 
-def _name_of(path: Column) -> Column:
-    name = F.substring_index(path, "/", -1)
-    for character, escape in _ESCAPES.items():
+def _own_files(files: DataFrame, folder_uri: str) -> DataFrame:
+    """Turn ``path`` into ``file_name``, leaving out the files of subfolders."""
+    name = F.substring_index("path", "/", -1)
+    for character, escape in (_ESCAPES | _HIDING).items():
         name = replace(name, escape, character)
-    return name.alias("file_name")
+    depth = len(re.findall("[^/]+", folder_uri)) + 1
+    own = files.where(F.regexp_count("path", F.lit("[^/]+")) == depth)
+    return own.select(name.alias("file_name"), "csv_text")
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row of ``file_name`` and ``csv_text`` per ``*.csv`` file; none for a missing folder.
 
     Each file is one row because each has its own header. Bytes that are no UTF-8 read as U+FFFD.
+    No file is opened if only the names are used.
     """
-    scan = _scan(spark, folder)
-    text = F.make_valid_utf8(F.col("content").cast("string"))
-    files = scan.select(_name_of(F.col("path")), text.alias("csv_text"))
-    # Spark's scans pass over files of zero bytes, but an emptied extract must be accounted for.
-    emptied = _listed_names(scan).join(files, "file_name", "left_anti")
-    return files.unionByName(emptied.withColumn("csv_text", F.lit("")))
-
-
-def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` of every ``*.csv`` file, without opening any."""
-    return _listed_names(_scan(spark, folder))
-
-
-def _listed_names(scan: DataFrame) -> DataFrame:
-    paths = pa.array([unquote(uri) for uri in scan.inputFiles()], pa.string())
-    listing = scan.sparkSession.createDataFrame(pa.table({"path": paths}))
-    return listing.select(_name_of(F.col("path")))
+    uri, exists = _locate(spark, folder)
+    scan = spark.read.load(
+        [literal_path(folder)] if exists else [],
+        "binaryFile",
+        pathGlobFilter=f"*{EXTENSION}",
+        recursiveFileLookup=True,
+    )
+    files = scan.select("path", F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"))
+    # Spark lists files of zero bytes but does not scan them, and an emptied extract must be seen.
+    listed = scan.inputFiles()
+    if listed and len(listed) > scan.count():
+        paths = spark.createDataFrame(pa.table({"path": [unquote(path) for path in listed]}))
+        everything = _own_files(paths.withColumn("csv_text", F.lit("")), uri)
+        filled = _own_files(files, uri)
+        return filled.unionByName(everything.join(filled, "file_name", "left_anti"))
+    return _own_files(files, uri)
 
 
 def write_files(pieces: DataFrame, folder: str, order_by: Sequence[str] = ()) -> None:
@@ -87,7 +90,7 @@ def write_files(pieces: DataFrame, folder: str, order_by: Sequence[str] = ()) ->
             with fs.open_output_stream(draft, buffer_size=1 << 20) as stream:
                 for row in own_rows:
                     stream.write(row["csv_text"].encode())
-            fs.move(draft, f"{root}/{file_name.translate(str.maketrans(_ESCAPES))}")
+            fs.move(draft, f"{root}/{_name_on_disk(file_name)}")
             yield pa.record_batch({"file_name": [file_name]})
 
     written = pieces.select("file_name", "csv_text").mapInArrow(write, "file_name string")

@@ -13,24 +13,23 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelspark.sources.tables import literal_path
+from panelspark.sources.paths import hadoop_path, literal_path
 from panelspark.sources.workspace import side_by_side
 
 
-class _Versions:
+class Versions:
     """The numbered JSON files under ``{root}/_versions``, on any Hadoop file system."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._folder = self._path(f"{root}/_versions")
-        self._fs = self._folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._fs, self._folder = hadoop_path(spark, f"{root}/_versions")
 
-    def _file(self, number: int):
-        return self._path(self._folder, f"{number:010d}.json")
+    def _file(self, number: int) -> JavaObject:
+        return self._folder.suffix(f"/{number:010d}.json")
 
     def latest(self) -> dict:
         """The newest version; numbers have no gaps, so it is found without listing them all."""
@@ -51,7 +50,7 @@ class _Versions:
     def add(self, previous: dict, **content) -> None:
         """Record the version after ``previous``, unless another job got there first."""
         version = {**content, "version": previous["version"] + 1}
-        draft = self._path(self._folder, f"_{uuid.uuid4().hex}")
+        draft = self._folder.suffix(f"/_{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
             stream.write(json.dumps(version).encode())
@@ -95,7 +94,7 @@ class Table:
         partition_by: Sequence[str] = (),
     ) -> None:
         self.spark, self.path = spark, str(path)
-        self._versions = _Versions(spark, self.path)
+        self._versions = Versions(spark, self.path)
         stored = self._versions.latest()
         self._schema = schema
         self.key = stored.get("key", list(key))
@@ -193,7 +192,7 @@ class Table:
 @contextmanager
 def new_release(spark: SparkSession, root: str) -> Iterator[str]:
     """Give a new folder under ``root`` that becomes the latest release if the block succeeds."""
-    versions = _Versions(spark, root)
+    versions = Versions(spark, root)
     previous = versions.latest()
     name = _folder_name(previous)
     yield f"{root}/{name}"
@@ -202,7 +201,7 @@ def new_release(spark: SparkSession, root: str) -> Iterator[str]:
 
 def latest_release(spark: SparkSession, root: str) -> str:
     """The folder of the last release under ``root`` that was written completely."""
-    latest = _Versions(spark, root).latest()
+    latest = Versions(spark, root).latest()
     if not latest["version"]:
         raise FileNotFoundError(f"nothing has been released under {root}")
     return f"{root}/{latest['folder']}"

@@ -1,9 +1,9 @@
 """The input tables, stored as ``{data_dir}/{name}.parquet``, with their declared schemas."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
+from panelspark.sources.paths import literal_path
+
 SCHEMAS = {
     "areas": "area_code string, area_name string, state_name string",
     "municipalities": "entity_code string, entity_name string, area_code string",
@@ -26,11 +26,6 @@ SCHEMAS = {
 }
 
 
-def literal_path(path: str) -> str:
-    """Escape the characters that Spark's readers would take for a file pattern."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table. Declaring the schema saves the job that would infer it."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{literal_path(data_dir)}/{name}.parquet")
