@@ -19,6 +19,10 @@ FILE_PREFIX = "amb"
 DEFAULT_SOURCE = "AMB"
 MAX_ATTEMPTS = 3
 
+# The line number of a file's header, and the status of a file that a load has taken.
+HEADER_LINE = 0
+LOADED = "loaded"
+
 FIRST_MONTH = date(2024, 1, 1)
 LAST_MONTH = date(2026, 1, 1)
 SPAN_MONTHS = 12 * (LAST_MONTH.year - FIRST_MONTH.year) + LAST_MONTH.month - FIRST_MONTH.month + 1

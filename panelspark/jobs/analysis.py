@@ -1,30 +1,24 @@
 """Analysis straight from the CSV extracts: clean tables, dashboard panels and the full report.
 
-Each job takes rows of ``file_name`` and ``csv_text``, stores them so that all its tables show one
-state of the folder, and releases these tables together under ``root``. A rerun replaces them all.
-Read one back with :func:`panelspark.sources.store.read_released`.
+Each job takes rows of ``file_name`` and ``csv_text`` and parses them once, so all its figures show
+one state of the folder. Its tables are released together under ``root``, and a rerun replaces
+them all. Read one back with :func:`panelspark.sources.store.read_released`.
 """
 
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.domain import BASE_YEAR, COMPARED_YEAR, FILE_PREFIX
-from panelspark.operators import (
-    categories,
-    cleaning,
-    entities,
-    extracts,
-    headlines,
-    inspection,
-    series,
-)
+from panelspark.domain import BASE_YEAR, COMPARED_YEAR, FILE_PREFIX, HEADER_LINE
+from panelspark.operators import categories, cleaning, entities, headlines, inspection, series
+from panelspark.operators.digest import digest
+from panelspark.operators.extracts import measure_files, staged_rows
 from panelspark.operators.facts import require_two_years
+from panelspark.operators.scaling import spread
 from panelspark.sources.folder import read_folder
 from panelspark.sources.store import release_tables
-from panelspark.sources.workspace import materialize, side_by_side
+from panelspark.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -33,7 +27,7 @@ class Settings:
 
     Attributes:
         base_year, compared_year: the two years of all growth figures.
-        series_years: the years shown in the monthly series; none means all.
+        series_years: the years shown in the dashboard's monthly series; none means all.
         top_categories, top_entities: the lengths of the two rankings.
         extremes: how many of the weakest and of the strongest growth rates are shown.
         months: the divisor of the quantity per month; by default the months with quantities.
@@ -61,104 +55,74 @@ class Settings:
 DEFAULTS = Settings()
 
 
-class _Sums(NamedTuple):
-    """The extracts reduced to what all panels are made from."""
-
-    totals: DataFrame
-    by_entity: DataFrame
-    by_category: DataFrame
-
-
-def _reduce(files: DataFrame) -> _Sums:
-    staged = extracts.staged_rows(files)
-
-    def from_totals() -> tuple[DataFrame, DataFrame]:
-        lines = cleaning.clean_rows(staged)
-        totals = materialize(lines.select("measure_name", "period_start", "entity_name", "total"))
-        return totals, materialize(entities.entity_sums(totals))
-
-    def from_cells() -> DataFrame:
-        cells = cleaning.cells_as_facts(cleaning.unpivot_cells(staged))
-        return materialize(categories.category_sums(cells))
-
-    (totals, by_entity), by_category = side_by_side(files.sparkSession, [from_totals, from_cells])
-    return _Sums(totals, by_entity, by_category)
-
-
-def _require_files(files: DataFrame, prefix: str) -> DataFrame:
-    if files.isEmpty():
+def _require_extracts(files: DataFrame, prefix: str) -> DataFrame:
+    if measure_files(files, prefix).isEmpty():
         raise FileNotFoundError(f"no file is named {prefix}_{{measure}}_*.csv")
     return files
 
 
-def _read_extracts(spark: SparkSession, folder: str, prefix: str) -> DataFrame:
-    return _require_files(extracts.measure_files(read_folder(spark, folder), prefix), prefix)
-
-
 def clean_files(files: DataFrame, root: str, prefix: str = FILE_PREFIX) -> DataFrame:
     """Release the clean line ``totals`` and ``cells``, and return the totals.
 
-    Files without a label column are quarantined in ``bad_files``, and lines without a valid period
-    in ``bad_lines``. Raises ``FileNotFoundError`` if no file is named like an extract.
+    Files without a label column and lines without a valid period go to the table ``quarantine``.
+    Raises ``FileNotFoundError`` if no file is named like an extract.
     """
-    files = _require_files(materialize(extracts.measure_files(files, prefix)), prefix)
-    staged = extracts.staged_rows(files)
+    staged = materialize(staged_rows(spread(measure_files(files, prefix))))
+    if staged.isEmpty():
+        _require_extracts(files, prefix)
+    reason = F.when(F.col("line_no") == HEADER_LINE, "no_label_column").otherwise(F.col("reason"))
     tables = {
         "cells": lambda: cleaning.unpivot_cells(staged),
         "totals": lambda: cleaning.line_totals(staged),
-        "bad_lines": lambda: cleaning.bad_rows(staged),
-        "bad_files": lambda: extracts.unlabelled_files(files),
+        "quarantine": lambda: cleaning.bad_rows(staged).withColumn("reason", reason),
     }
     return release_tables(files.sparkSession, root, tables)["totals"]
 
 
 def refresh_dashboard(files: DataFrame, root: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Release the table behind every panel of the dashboard, and return the headline cards."""
-    sums = _reduce(materialize(extracts.measure_files(files, settings.prefix)))
-    monthly = series.in_years(series.monthly_totals(sums.totals), settings.series_years)
-    growth = categories.complete_category_growth(sums.by_category, *settings.years)
+    sums = digest(staged_rows(spread(measure_files(files, settings.prefix))))
+    places, cells, years = entities.entity_sums(sums.names), sums.categories, settings.years
+    monthly = series.in_years(series.monthly_totals(sums.months), settings.series_years)
     panels = {
-        "entity_box": lambda: entities.entity_box_stats(sums.by_entity),
-        "entity_percentiles": lambda: entities.entity_percentiles(sums.by_entity),
-        "entity_bands": lambda: entities.entity_bands(sums.by_entity),
-        "top_entities": lambda: entities.top_entities(sums.by_entity, settings.top_entities),
-        "top_categories": lambda: categories.top_categories(
-            sums.by_category, settings.top_categories
-        ),
-        "category_completeness": lambda: categories.category_completeness(
-            sums.by_category, *settings.years
+        "entity_box": lambda: entities.entity_box_stats(places),
+        "entity_percentiles": lambda: entities.entity_percentiles(places),
+        "entity_bands": lambda: entities.entity_bands(places),
+        "top_entities": lambda: entities.top_entities(places, settings.top_entities),
+        "top_categories": lambda: categories.top_categories(cells, settings.top_categories),
+        "category_completeness": lambda: categories.category_completeness(cells, *years),
+        "growth_extremes": lambda: categories.growth_extremes(
+            categories.complete_category_growth(cells, *years), settings.extremes
         ),
-        "growth_extremes": lambda: categories.growth_extremes(growth, settings.extremes),
-        "year_comparison": lambda: series.compare_years(sums.totals, *settings.years),
+        "year_comparison": lambda: series.compare_years(sums.months, *years),
         "monthly_series": lambda: series.with_peak(monthly),
-        "cards": lambda: headlines.headline_cards(sums.totals, *settings.years, settings.months),
+        "cards": lambda: headlines.headline_cards(sums, *years, settings.months),
     }
     return release_tables(files.sparkSession, root, panels)["cards"]
 
 
 def write_report(files: DataFrame, root: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Release every table of the exploratory analysis, and return its closing report."""
-    files = materialize(extracts.measure_files(files, settings.prefix))
-    sums = _reduce(files)
-    monthly = series.monthly_totals(sums.totals)
-    growth = categories.category_growth(sums.by_category, *settings.years)
-    top_categories = categories.top_categories(sums.by_category, settings.top_categories)
-    top_entities = entities.top_entities(sums.by_entity, settings.top_entities)
-    cards = headlines.headline_cards(sums.totals, *settings.years, settings.months)
+    files = spread(measure_files(files, settings.prefix))
+    sums = digest(staged_rows(files))
+    places, cells, years = entities.entity_sums(sums.names), sums.categories, settings.years
+    monthly = series.monthly_totals(sums.months)
+    top_categories = categories.top_categories(cells, settings.top_categories)
+    top_entities = entities.top_entities(places, settings.top_entities)
     tables = {
         "closing_report": lambda: headlines.closing_report(
-            cards, sums.by_category, top_categories, top_entities
+            headlines.headline_cards(sums, *years), cells, top_categories, top_entities
         ),
-        "shape": lambda: inspection.shape_before_and_after(files),
-        "entity_percentiles": lambda: entities.entity_percentiles(sums.by_entity),
-        "entity_bands": lambda: entities.entity_bands(sums.by_entity),
+        "shape": lambda: inspection.shape_before_and_after(files, sums.months),
+        "entity_percentiles": lambda: entities.entity_percentiles(places),
+        "entity_bands": lambda: entities.entity_bands(places),
         "top_entities": lambda: top_entities,
         "top_categories": lambda: top_categories,
-        "seasonality": lambda: categories.seasonality_index(
-            sums.by_category, settings.top_categories
+        "seasonality": lambda: categories.seasonality_index(cells, settings.top_categories),
+        "growth_extremes": lambda: categories.growth_extremes(
+            categories.category_growth(cells, *years), settings.extremes
         ),
-        "growth_extremes": lambda: categories.growth_extremes(growth, settings.extremes),
-        "annual_totals": lambda: series.annual_totals(sums.totals),
+        "annual_totals": lambda: series.annual_totals(sums.months),
         "monthly_totals": lambda: monthly,
         "monthly_statistics": lambda: series.describe_months(monthly),
     }
@@ -176,11 +140,13 @@ def dashboard_from_folder(
     spark: SparkSession, folder: str, root: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """:func:`refresh_dashboard` on a folder. One without extracts is refused, not shown as 0."""
-    return refresh_dashboard(_read_extracts(spark, folder, settings.prefix), root, settings)
+    files = _require_extracts(read_folder(spark, folder), settings.prefix)
+    return refresh_dashboard(files, root, settings)
 
 
 def report_from_folder(
     spark: SparkSession, folder: str, root: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """:func:`write_report` on a folder. One without extracts is refused, not reported as 0."""
-    return write_report(_read_extracts(spark, folder, settings.prefix), root, settings)
+    files = _require_extracts(read_folder(spark, folder), settings.prefix)
+    return write_report(files, root, settings)

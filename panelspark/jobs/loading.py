@@ -6,16 +6,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.domain import FILE_PREFIX, FIRST_MONTH, LAST_MONTH, SUM_TYPE
-from panelspark.functions.file_names import is_csv
+from panelspark.domain import FILE_PREFIX, FIRST_MONTH, LAST_MONTH, LOADED, SUM_TYPE
+from panelspark.functions.file_names import is_csv, name_period
 from panelspark.functions.numbers import sum_or_zero
 from panelspark.jobs.extraction import extract_pages
 from panelspark.operators.facts import MONTH, stored_sums, with_defaults
-from panelspark.operators.loading import LOADED, STANDARD, LoadRules, classify_files, fact_rows
+from panelspark.operators.loading import STANDARD, LoadRules, fact_rows
+from panelspark.operators.scaling import cluster
 from panelspark.operators.views import audit_counts
-from panelspark.sources.facts import FactTable
+from panelspark.sources.facts import FACT, FILE, REJECT, FactTable
 from panelspark.sources.folder import read_folder
-from panelspark.sources.workspace import materialize
 
 
 class LoadReport(NamedTuple):
@@ -40,47 +40,41 @@ class LoadReport(NamedTuple):
 
 def load_folder(folder: str, table: FactTable, rules: LoadRules = STANDARD) -> LoadReport:
     """Load every ``*.csv`` file of a folder; an empty or missing folder changes nothing."""
-    return load_files(read_folder(table.spark, folder), table, rules)
+    files = read_folder(table.spark, folder)
+    if files.isEmpty():
+        return LoadReport(table.load_log.read().limit(0), table.rejects().limit(0))
+    return load_files(files, table, rules)
 
 
 def load_files(files: DataFrame, table: FactTable, rules: LoadRules = STANDARD) -> LoadReport:
-    """Load rows of ``file_name`` and ``csv_text``, each file by its own header.
+    """:func:`store_files`, and enter the outcome for every file in the table's load log."""
+    written = store_files(files, table, rules)
+    kind = F.col("kind")
+    outcomes = written.groupBy(F.col("source_file").alias("file_name"), "period_label").agg(
+        F.count_if((kind == REJECT) & F.isnull("col_no")).alias("bad_lines"),
+        F.count_if((kind == REJECT) & F.isnotnull("col_no")).alias("bad_cells"),
+        F.count_if(kind == FACT).alias("rows_loaded"),
+        (sum_or_zero("qty") + sum_or_zero("amount")).cast(SUM_TYPE).alias("value_sum"),
+    )
+    verdicts = written.where(kind == FILE).select(
+        F.col("source_file").alias("file_name"), F.col("reason").alias("status")
+    )
+    logged = table.load_log.upsert(verdicts.join(outcomes, "file_name"))
+    return LoadReport(logged, written.where(kind == REJECT).drop("kind"))
+
+
+def store_files(files: DataFrame, table: FactTable, rules: LoadRules = STANDARD) -> DataFrame:
+    """Store the cells of rows of ``file_name`` and ``csv_text``, each file read by its own header.
 
     The table is created if it is absent. All files are replaced in one commit; a file that is
     turned away keeps the rows it had. New rows get an id, the default source and the load time.
-    Bad lines and cells go to the table's rejects, and every file is entered in its load log.
+    Bad lines and cells go to the table's rejects. Returns all that was written.
     """
-    # Files are sorted into months as text, which is far smaller than the cells it becomes. Storing
-    # them fixes one state of the folder for the rows, the replaced names and the log.
-    texts = files.where(is_csv(F.col("file_name"))).select("file_name", "csv_text")
-    files = materialize(classify_files(texts, rules).hint("rebalance", *MONTH))
-    if files.isEmpty():
-        return LoadReport(table.load_log.read().limit(0), table.rejects().limit(0))
-
-    accepted = files.where(F.col("status") == LOADED)
-    names = accepted.select(F.col("file_name").alias("source_file"))
-    written = table.replace_files(with_defaults(fact_rows(accepted, rules)), names)
-    logged = table.load_log.upsert(_account_for(files, written))
-    return LoadReport(logged, written.where("rejected").drop("rejected"))
-
-
-def _account_for(files: DataFrame, written: DataFrame) -> DataFrame:
-    rejected = F.col("rejected")
-    figures = {
-        "bad_lines": F.count_if(rejected & F.isnull("col_no")),
-        "bad_cells": F.count_if(rejected & F.isnotnull("col_no")),
-        "rows_loaded": F.count_if(~rejected),
-        "value_sum": F.sum(F.coalesce("qty", "amount")).cast(SUM_TYPE),
-    }
-    counted = written.groupBy(F.col("source_file").alias("file_name")).agg(
-        *(figure.alias(name) for name, figure in figures.items())
-    )
-    return files.join(counted, "file_name", "left").select(
-        "file_name",
-        "period_label",
-        "status",
-        *(F.coalesce(name, F.lit(0)).alias(name) for name in figures),
-    )
+    name = F.col("file_name")
+    texts = files.where(is_csv(name)).select(name, "csv_text").withColumns(name_period(name))
+    # Files are sorted into months as text, which is far smaller than the cells it becomes.
+    by_month = cluster(texts, MONTH, "file_name")
+    return table.replace_files(with_defaults(fact_rows(by_month, rules)))
 
 
 def reload_files(files: DataFrame, table: FactTable, rules: LoadRules = STANDARD) -> DataFrame:

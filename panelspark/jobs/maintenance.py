@@ -40,7 +40,7 @@ def repair_table(table: FactTable) -> DataFrame:
     rows = repaired.unionByName(table.rejects(), allowMissingColumns=True).join(
         damaged, F.col("source_file").eqNullSafe(F.col("damaged")), "left_semi"
     )
-    table.replace_files(rows.hint("rebalance", *MONTH), damaged.toDF("source_file"))
+    table.replace_files(rows.hint("rebalance", *MONTH))
     old_name = F.col("entity_name").alias("old_name")
     return changes.select("fact_id", action, old_name, "new_code", "new_name")
 

@@ -1,6 +1,6 @@
 """Figures that stand out from those of other places or other months."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.functions.numbers import array_median, ticket
@@ -32,21 +32,28 @@ def ticket_outliers(facts: DataFrame, min_places: int = 5, reach: float = 1.5) -
     return outliers.select(*pairs.columns, F.col("p50").alias("median_ticket"), side.alias("side"))
 
 
-def _polish(series: DataFrame) -> DataFrame:
-    """One sweep of median polish: take off each place's median, then each month's."""
-    levelled = evaluate_once(series, level=array_median(F.col("residual")))
-    centred = F.transform("residual", lambda residual: residual - F.col("level"))
-    series = materialize(levelled.withColumn("residual", centred).drop("level"))
+def _less_season(values: str) -> Column:
+    """An array that parallels ``month``, less the effects in the map ``season``."""
+    return F.zip_with("month", values, lambda month, value: value - F.col("season")[month])
 
-    cells = series.select("category", F.inline(F.arrays_zip("month", "residual")))
-    seasons = (
-        exact_quantiles(cells, ["category", "month"], "residual", {"median": 0.5})
-        .groupBy("category")
-        .agg(F.map_from_entries(F.collect_list(F.struct("month", "median"))).alias("season"))
-    )
-    adjusted = F.zip_with("month", "residual", lambda month, value: value - F.col("season")[month])
-    seasonal = series.join(broadcast_if_small(seasons), "category")
-    return seasonal.withColumn("residual", adjusted).drop("season")
+
+def _less_level(series: DataFrame, seasons: DataFrame | None) -> DataFrame:
+    """Add ``centred``: the logs less the place's level, its median once seasons are taken off."""
+    if seasons is None:
+        adjusted = series.withColumn("adjusted", F.col("log"))
+    else:
+        adjusted = evaluate_once(series.join(seasons, "category"), adjusted=_less_season("log"))
+    levelled = evaluate_once(adjusted, level=array_median(F.col("adjusted")))
+    centred = F.transform("log", lambda value: value - F.col("level"))
+    return levelled.select(*series.columns, centred.alias("centred"))
+
+
+def _seasons(centred: DataFrame) -> DataFrame:
+    """Per category, the map ``season`` from each month to the median of its centred logs."""
+    cells = centred.select("category", F.inline(F.arrays_zip("month", "centred")))
+    medians = exact_quantiles(cells, ["category", "month"], "centred", {"median": 0.5})
+    season = F.map_from_entries(F.collect_list(F.struct("month", "median")))
+    return broadcast_if_small(medians.groupBy("category").agg(season.alias("season")))
 
 
 def monthly_cell_anomalies(facts: DataFrame, sweeps: int = 4, threshold: float = 1.5) -> DataFrame:
@@ -54,21 +61,25 @@ def monthly_cell_anomalies(facts: DataFrame, sweeps: int = 4, threshold: float =
 
     Tukey's median polish splits each category's log quantities into a place effect, a month
     effect and a residual; a residual beyond ``threshold`` is reported. A place's months travel as
-    arrays in one row, so its medians need no shuffle, and only sketches of the months' residuals
-    are shuffled in each sweep.
+    arrays in one row, so its medians need no shuffle. The series are stored once, and only the
+    month effects pass from one sweep to the next.
     """
-    series = (
+    if sweeps < 1:
+        raise ValueError(f"median polish needs at least one sweep, not {sweeps}")
+    series = materialize(
         sum_by(facts, *_PAIR, fact_month().alias("month"))
         .where(F.col("qty") > 0)
         .groupBy(*_PAIR)
-        .agg(F.collect_list(F.struct("month", "qty")).alias("cells"))
-        .select(*_PAIR, "cells.month", "cells.qty")
-        .withColumn("residual", F.transform("qty", F.ln))
+        .agg(F.collect_list(F.struct("month", "qty", F.ln("qty").alias("log"))).alias("cells"))
+        .select(*_PAIR, "cells.month", "cells.qty", "cells.log")
     )
+    seasons = None
     for _ in range(sweeps):
-        series = _polish(series)
+        centred = _less_level(series, seasons)
+        seasons = _seasons(centred)
+    polished = centred.join(seasons, "category").withColumn("residual", _less_season("centred"))
+    cells = polished.select(*_PAIR, F.inline(F.arrays_zip("month", "qty", "residual")))
     residual = F.col("residual")
-    cells = series.select(*_PAIR, F.inline(F.arrays_zip("month", "qty", "residual")))
     return cells.where(F.abs(residual) > threshold).select(
         *_PAIR,
         *year_and_month(F.col("month")),

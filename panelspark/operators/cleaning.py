@@ -7,7 +7,7 @@ publisher supplied, which is not always the sum of the cells.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.domain import MEASURES, QUANTITY, SUM_TYPE
+from panelspark.domain import MEASURES, SUM_TYPE
 from panelspark.functions.labels import is_footer, label_code, label_name
 from panelspark.functions.numbers import number_or_zero, parse_number
 from panelspark.functions.periods import is_period, parse_period
@@ -71,15 +71,3 @@ def unpivot_cells(staged: DataFrame) -> DataFrame:
     cells = clean_rows(staged).select(*LINE, F.inline("cells")).where(F.col("category").isNotNull())
     parsed = cells.select(*LINE, "category", parse_number(F.col("raw_value")).alias("value_or_null"))
     return parsed.withColumn("value_or_zero", F.coalesce("value_or_null", F.lit(0)))
-
-
-def cells_as_facts(cells: DataFrame, measure: str = QUANTITY) -> DataFrame:
-    """One measure's unpivoted cells in the shape of facts, with their values in ``qty``."""
-    return cells.where(F.col("measure_name") == measure).select(
-        F.year("period_start").alias("ref_year"),
-        F.month("period_start").alias("ref_month"),
-        "entity_code",
-        "entity_name",
-        "category",
-        F.col("value_or_zero").alias("qty"),
-    )

@@ -7,7 +7,7 @@ schema that comes from the data. None of these steps shuffles, except the choice
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.domain import FILE_PREFIX, MEASURE_HEADER, PERIOD_HEADER, TOTAL
+from panelspark.domain import FILE_PREFIX, HEADER_LINE, MEASURE_HEADER, PERIOD_HEADER, TOTAL
 from panelspark.functions.delimited import header_line, split_fields, text_lines
 from panelspark.functions.file_names import prefix_measure
 from panelspark.operators.scaling import evaluate_once, top_per_group
@@ -78,15 +78,23 @@ def field_in_role(role: str) -> Column:
 
 
 def all_lines(files: DataFrame) -> DataFrame:
-    """One row per non-blank ``line``, with its ``fields``; the header has ``line_no`` 0."""
-    numbered = F.posexplode(text_lines(F.col("csv_text"))).alias("line_no", "line")
-    lines = files.select("*", numbered).drop("csv_text")
-    return evaluate_once(lines, fields=split_fields(F.col("line")))
+    """One row per non-blank ``line``, with its ``fields``.
+
+    Line 0 is the header, which is not split. Even an empty file has it, so it can stand for the file.
+    """
+    numbered = F.posexplode_outer(text_lines(F.col("csv_text"))).alias("line_no", "line")
+    lines = files.select("*", numbered).drop("csv_text").fillna({"line_no": HEADER_LINE})
+    return evaluate_once(lines, fields=F.when(is_data_line(), split_fields(F.col("line"))))
+
+
+def is_data_line() -> Column:
+    """Whether a line comes after the header."""
+    return F.col("line_no") > HEADER_LINE
 
 
 def data_lines(files: DataFrame) -> DataFrame:
     """The lines after the header, numbered from 1."""
-    return all_lines(files).where(F.col("line_no") > 0)
+    return all_lines(files).where(is_data_line())
 
 
 def line_cells(lines: DataFrame, columns: Column | str) -> DataFrame:
@@ -99,16 +107,13 @@ def line_cells(lines: DataFrame, columns: Column | str) -> DataFrame:
     return cells.where(F.col("column_name").isNotNull()).withColumns(found).drop("_at")
 
 
-def unlabelled_files(files: DataFrame) -> DataFrame:
-    """The files whose lines cannot be given to any place, with their ``header`` and a ``reason``."""
-    unlabelled = with_roles(files).where(~F.array_contains("roles", "label"))
-    return unlabelled.select("file_name", "header", F.lit("no_label_column").alias("reason"))
-
-
 def staged_rows(files: DataFrame) -> DataFrame:
-    """The data lines of :func:`measure_files` that have a label column, as staged rows."""
-    labelled = with_roles(files).where(F.array_contains("roles", "label"))
-    lines = data_lines(labelled.withColumn("category", headers_in_role("category")))
+    """The data lines of :func:`measure_files` as staged rows.
+
+    A file without a label column gives only its line 0, which has no period and is never clean.
+    """
+    layouts = with_roles(files).withColumn("category", headers_in_role("category"))
+    lines = all_lines(layouts).where(is_data_line() == F.array_contains("roles", "label"))
     cells = F.arrays_zip("category", F.col("fields").alias("raw_value"))
     return lines.select(
         F.col("file_name").alias("source_file"),

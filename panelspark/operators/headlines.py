@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from panelspark.domain import AMOUNT, BASE_YEAR, COMPARED_YEAR, QUANTITY, SUM_TYPE
 from panelspark.functions.formatting import as_money, as_percent, in_billions, in_millions
 from panelspark.functions.numbers import growth_pct, percent, ratio, sum_or_zero
+from panelspark.operators.digest import Digest
 from panelspark.operators.facts import require_two_years
 from panelspark.operators.series import ALL_YEARS, year_total
 
 
 def headline_cards(
-    totals: DataFrame,
+    sums: Digest,
     base_year: int = BASE_YEAR,
     compared_year: int = COMPARED_YEAR,
     months: int | None = None,
@@ -25,16 +26,16 @@ def headline_cards(
     is_qty = F.col("measure_name") == QUANTITY
     qty = sum_or_zero("total", is_qty).cast(SUM_TYPE)
     amount = sum_or_zero("total", F.col("measure_name") == AMOUNT).cast(SUM_TYPE)
-    found_months = F.count_distinct(F.when(is_qty, F.col("period_start")))
-    zero_lines = F.count_if(is_qty & (F.col("total") == 0))
+    divisor = F.count_if(is_qty) if months is None else F.lit(months)
+    idle_share = percent(sum_or_zero("zero_lines", is_qty), sum_or_zero("lines", is_qty))
     growth = growth_pct(year_total(QUANTITY, base_year), year_total(QUANTITY, compared_year))
-    return totals.agg(
+    return sums.months.agg(
         qty.alias("qty_total"),
         amount.alias("amount_total"),
-        ratio(qty, found_months if months is None else F.lit(months)).alias("qty_per_month"),
+        ratio(qty, divisor).alias("qty_per_month"),
         ratio(amount, qty).alias("avg_ticket"),
-        F.count_distinct(F.when(is_qty, F.col("entity_name"))).alias("entities"),
-        percent(zero_lines, F.count_if(is_qty)).alias("zero_row_pct"),
+        sums.names.agg(F.count_distinct("entity_name")).scalar().alias("entities"),
+        idle_share.alias("zero_row_pct"),
         growth.alias("growth_pct"),
     )
 

@@ -146,33 +146,30 @@ def preview_lines(deliveries: DataFrame, count: int = 3, prefix: str = FILE_PREF
     return first_lines.select("measure_name", "row_no", "file_name", "line_no", "fields")
 
 
-def _shape(files: DataFrame, stage: str) -> DataFrame:
-    """Per measure, the counts over files that are each given by their ``rows`` and ``columns``."""
-    fields = files.select("measure_name", "rows", F.posexplode_outer("columns").alias("at", "name"))
-    once_per_file = F.coalesce("at", F.lit(0)) == 0
-    return fields.groupBy("measure_name", F.lit(stage).alias("stage")).agg(
-        F.count_if(once_per_file).alias("files"),
-        sum_or_zero("rows", once_per_file).alias("rows"),
-        F.count_distinct(F.nullif("name", F.lit(""))).alias("columns"),
-    )
-
+def shape_before_and_after(files: DataFrame, months: DataFrame) -> DataFrame:
+    """Per ``measure_name``, the numbers of files, rows and columns before and after cleaning.
 
-def shape_before_and_after(files: DataFrame) -> DataFrame:
-    """Per ``measure_name`` and ``stage``, the numbers of files, rows and distinct columns.
-
-    The ``raw`` stage counts every header, the ``clean`` stage the categories of the clean rows.
+    Clean files have a label column, and clean columns are their categories. The clean rows are the
+    ``lines`` of ``months``, so only the headers are parsed here.
     """
-    raw = extracts.with_headers(files).select(
+    layouts = extracts.with_roles(files).select(
         "measure_name",
         data_line_count(F.col("csv_text")).alias("rows"),
-        F.col("header").alias("columns"),
-    )
-    clean = (
-        cleaning.clean_rows(extracts.staged_rows(files))
-        .groupBy("measure_name", "source_file", F.col("cells.category").alias("columns"))
-        .agg(F.count("*").alias("rows"))
+        F.array_contains("roles", "label").alias("labelled"),
+        F.posexplode_outer(F.arrays_zip("header", "roles")).alias("at", "column"),
     )
-    return _shape(raw, "raw").unionByName(_shape(clean, "clean"))
+    once_per_file = F.coalesce("at", F.lit(0)) == 0
+    name, labelled = F.col("column.header"), F.col("labelled")
+    is_category = labelled & (F.col("column.roles") == "category")
+    shape = layouts.groupBy("measure_name").agg(
+        F.count_if(once_per_file).alias("raw_files"),
+        sum_or_zero("rows", once_per_file).alias("raw_rows"),
+        F.count_distinct(F.when(name != "", name)).alias("raw_columns"),
+        F.count_if(once_per_file & labelled).alias("clean_files"),
+        F.count_distinct(F.when(is_category, name)).alias("clean_columns"),
+    )
+    clean = months.groupBy("measure_name").agg(F.sum("lines").alias("clean_rows"))
+    return shape.join(clean, "measure_name", "left").fillna({"clean_rows": 0})
 
 
 def dataset_profile(staged: DataFrame) -> DataFrame:

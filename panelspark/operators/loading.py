@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.domain import AMOUNT, IDLE, QUANTITY, UNKNOWN_MEASURE
+from panelspark.domain import AMOUNT, IDLE, LOADED, QUANTITY, UNKNOWN_MEASURE
 from panelspark.functions.delimited import has_data_line, header_line, is_balanced, split_fields
 from panelspark.functions.file_names import name_measure, name_period
 from panelspark.functions.labels import is_footer, label_code, label_name
@@ -13,8 +13,6 @@ from panelspark.functions.numbers import is_fractional, parse_number
 from panelspark.operators import extracts
 from panelspark.operators.scaling import evaluate_once
 
-LOADED = "loaded"
-
 
 @dataclass(frozen=True)
 class LoadRules:
@@ -57,11 +55,14 @@ def classify_files(files: DataFrame, rules: LoadRules) -> DataFrame:
     return described.withColumn("status", status)
 
 
-def _line_fault(rules: LoadRules) -> Column:
-    fault = F.when(~is_balanced(F.col("line")), "unbalanced_quotes").when(
-        F.size("fields") != F.size("header"), "wrong_field_count"
+def _line_verdict(rules: LoadRules) -> Column:
+    """Null for a line that gives cells; else what is wrong with it or, on line 0, the file's status."""
+    strict = F.lit(rules.strict)
+    return (
+        F.when(~extracts.is_data_line(), F.col("status"))
+        .when(strict & ~is_balanced(F.col("line")), "unbalanced_quotes")
+        .when(strict & (F.size("fields") != F.size("header")), "wrong_field_count")
     )
-    return F.when(F.lit(rules.strict), fault)
 
 
 def _place(rules: LoadRules) -> dict[str, Column]:
@@ -75,21 +76,24 @@ def _place(rules: LoadRules) -> dict[str, Column]:
 
 
 def fact_rows(files: DataFrame, rules: LoadRules) -> DataFrame:
-    """One row per cell of classified files, and one per bad line; rejects carry a ``reason``."""
+    """One row per cell, per bad line and per file, in one pass; only facts have no ``reason``.
+
+    A file's own row has ``line_no`` 0, and its status as the reason.
+    """
     roles = ("category", "total") if rules.keep_margins else ("category",)
-    layouts = extracts.with_roles(files).withColumn("wanted", extracts.headers_in_role(*roles))
-    lines = evaluate_once(
-        extracts.data_lines(layouts), line_fault=_line_fault(rules), **_place(rules)
-    )
-    sound = F.col("line_fault").isNull()
+    layouts = extracts.with_roles(classify_files(files, rules))
+    lines = extracts.all_lines(layouts.withColumn("wanted", extracts.headers_in_role(*roles)))
+    lines = lines.where((F.col("status") == LOADED) | ~extracts.is_data_line())
+    lines = evaluate_once(lines, verdict=_line_verdict(rules), **_place(rules))
+    sound = F.col("verdict").isNull()
     if not rules.keep_margins:
         lines = lines.where(~sound | ~is_footer(extracts.field_in_role("label")))
 
-    # A bad line gives a single stand-in cell, which becomes its reject.
+    # A line with a verdict gives a single stand-in cell, which carries it.
     cells = extracts.line_cells(lines, F.when(sound, F.col("wanted")).otherwise(F.lit([""])))
     raw, value, measure = F.col("raw_value"), F.col("value"), F.col("measure_name")
     reason = (
-        F.when(~sound, F.col("line_fault"))
+        F.when(~sound, F.col("verdict"))
         .when((measure == QUANTITY) & is_fractional(value), "fractional_quantity")
         .when(F.lit(rules.strict) & value.isNull() & ~raw.isin("", IDLE), "not_a_number")
     )
@@ -100,8 +104,9 @@ def fact_rows(files: DataFrame, rules: LoadRules) -> DataFrame:
         "line_no",
         F.when(sound, F.col("col_no")).alias("col_no"),
         "period_label",
-        "ref_year",
-        "ref_month",
+        # The other rows are too few to be worth a partition per month.
+        F.when(good, F.col("ref_year")).alias("ref_year"),
+        F.when(good, F.col("ref_month")).alias("ref_month"),
         "entity_name",
         "entity_code",
         F.when(sound, F.col("column_name")).alias("category"),

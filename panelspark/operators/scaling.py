@@ -2,14 +2,14 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from panelspark.sources.workspace import materialize
 
 BROADCAST_BYTES = 32 << 20
 SALTS = 1024
-_ROW_GROUP_BYTES = 64 << 20
+_TASK_BYTES = 64 << 20
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -22,22 +22,36 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal out an input that is too small to occupy every core; a large one is not shuffled."""
+def _cores_left_idle(rows: DataFrame) -> int:
+    """The number of cores if the rows are too few to give each a task of normal size, else 0."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return rows.repartition(cores) if size < cores * _ROW_GROUP_BYTES else rows
+    return cores if size < cores * _TASK_BYTES else 0
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out an input that is too small to occupy every core; a large one is not shuffled."""
+    cores = _cores_left_idle(rows)
+    return rows.repartition(cores) if cores else rows
+
+
+def cluster(rows: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
+    """Sort rows into tasks of even size that each hold few ``keys``; a hot key gets many tasks."""
+    cores = _cores_left_idle(rows)
+    parts = rows.repartitionByRange(cores, *keys, member) if cores else rows.hint("rebalance", *keys)
+    return parts.sortWithinPartitions(*keys, member)
 
 
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
-    """Measure a join side, and broadcast it only if it holds at most ``limit`` bytes.
+    """Store and measure a join side, and broadcast it only if it holds at most ``limit`` bytes.
 
     Adaptive execution would find out only after shuffling the other side. Beyond the limit the
     join shuffles both, in a shape whose hot keys adaptive execution can split.
     """
-    rows = materialize(rows)
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(rows) if (size or 0) <= limit else rows
+    measured = Observation()
+    size = F.sum(F.octet_length(F.to_json(F.struct("*")))).alias("bytes")
+    rows = materialize(rows.observe(measured, size))
+    return F.broadcast(rows) if (measured.get.get("bytes") or 0) <= limit else rows
 
 
 def top_per_group(

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelspark.domain import SPAN_MONTHS
 from panelspark.jobs import analysis
 from panelspark.operators import cleaning, headlines
+from panelspark.operators.digest import digest
 from panelspark.plans import inputs
 from panelspark.sources.store import release_tables
 from panelspark.sources.workspace import output_folder
@@ -20,8 +21,8 @@ def clean_extracts(spark: SparkSession, data_dir: str, output: str | None = None
 def unpivot_wide_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One typed row per staged cell. Lines with a bad period or measure are quarantined."""
     staged = inputs.staged(spark, data_dir)
-    quarantine = {"bad_lines": lambda: cleaning.bad_rows(staged)}
-    release_tables(spark, output_folder(spark, output), quarantine)
+    tables = {"quarantine": lambda: cleaning.bad_rows(staged)}
+    release_tables(spark, output_folder(spark, output), tables)
     return cleaning.unpivot_cells(staged)
 
 
@@ -49,4 +50,4 @@ def analysis_report(
 
 def headline_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's cards from the staged lines, one row each, as a number and as text."""
-    return headlines.card_texts(headlines.headline_cards(inputs.totals(spark, data_dir)))
+    return headlines.card_texts(headlines.headline_cards(digest(inputs.staged(spark, data_dir))))

@@ -19,7 +19,7 @@ def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV folder as the deliveries have left it."""
-    return spread(extracts.current_deliveries(read_table(spark, data_dir, "extract_files")))
+    return extracts.current_deliveries(read_table(spark, data_dir, "extract_files"))
 
 
 def staged(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from panelspark.operators import extracts, inspection
+from panelspark.operators.scaling import spread
 from panelspark.plans import inputs
 from panelspark.sources.tables import read_table
 
 
+def _current_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(extracts.measure_files(inputs.current_files(spark, data_dir)))
+
+
 def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every CSV file with its measure, month and size, and whether a load would take it."""
     return inspection.file_manifest(read_table(spark, data_dir, "extract_files"))
@@ -24,12 +29,12 @@ def header_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stacked_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of all current extracts in one wide table of text, columns matched by name."""
-    return inspection.stack_extracts(extracts.measure_files(inputs.current_files(spark, data_dir)))
+    return inspection.stack_extracts(_current_extracts(spark, data_dir))
 
 
 def union_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each column is filled once a measure's extracts are stacked by column name."""
-    return inspection.column_profile(extracts.measure_files(inputs.current_files(spark, data_dir)))
+    return inspection.column_profile(_current_extracts(spark, data_dir))
 
 
 def preview_rows(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:

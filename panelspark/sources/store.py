@@ -1,21 +1,20 @@
-"""Outputs that change all at once or not at all.
+"""Parquet outputs that change all at once or not at all.
 
 Spark's overwrite modes delete first and write later, so a stopped job leaves an output half
-replaced. Here every write goes to a new folder, and a small numbered JSON file then says which
-folders are current. Nothing is changed in place or deleted: readers keep the state they opened,
-and what a stopped job left behind is never read.
+replaced. Here Spark writes each change to a new folder, and a small numbered JSON file then says
+which folders are current. Nothing is changed in place or deleted: readers keep the state they
+opened, and what a stopped job left behind is never read.
 """
 
 import json
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+from contextlib import closing, contextmanager
 from functools import partial
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelspark.sources.paths import hadoop_path, literal_path
@@ -23,7 +22,7 @@ from panelspark.sources.workspace import side_by_side
 
 
 class Versions:
-    """The numbered JSON files under ``{root}/_versions``, on any Hadoop file system."""
+    """The numbered JSON files under ``{root}/_versions``."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._fs, self._folder = hadoop_path(spark, f"{root}/_versions")
@@ -41,21 +40,15 @@ class Versions:
                 step //= 2
         if not number:
             return {"version": 0}
-        stream = self._fs.open(self._file(number))
-        try:
+        with closing(self._fs.open(self._file(number))) as stream:
             return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
 
     def add(self, previous: dict, **content) -> None:
         """Record the version after ``previous``, unless another job got there first."""
         version = {**content, "version": previous["version"] + 1}
         draft = self._folder.suffix(f"/_{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
-        try:
+        with closing(self._fs.create(draft, False)) as stream:
             stream.write(json.dumps(version).encode())
-        finally:
-            stream.close()
         target = self._file(version["version"])
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise RuntimeError(f"another job wrote {target.toString()}; run this one again")
@@ -66,13 +59,11 @@ def _folder_name(previous: dict) -> str:
     return f"{previous['version'] + 1:010d}-{uuid.uuid4().hex}"
 
 
-@dataclass(frozen=True)
-class Batch:
-    """Rows written for a table, which become part of it with :meth:`Table.commit`."""
+class Batch(NamedTuple):
+    """``rows`` written for a table, which become part of it with :meth:`Table.commit`."""
 
     name: str
-    replaces: bool
-    schema: StructType
+    rows: DataFrame
     previous: dict
 
 
@@ -108,7 +99,7 @@ class Table:
         """How many batches a read combines."""
         return len(self._versions.latest().get("batches", ()))
 
-    def mark(self, name: str, default=None):
+    def mark(self, name: str, default: int | None = None) -> int | None:
         """The value last committed for a mark."""
         return self._versions.latest().get("marks", {}).get(name, default)
 
@@ -119,60 +110,54 @@ class Table:
             if self._schema is None:
                 raise FileNotFoundError(f"there is no table at {self.path}")
             return self.spark.createDataFrame([], self._schema).limit(0)
-        schema, batches = StructType.fromJson(stored["schema"]), stored["batches"]
-        replacing = [name for name, replaces in batches.items() if replaces]
+        schema, names = StructType.fromJson(stored["schema"]), list(stored["batches"])
+        replacing = [name for name, replaces in stored["batches"].items() if replaces]
         if not replacing:
-            return self._scan("rows", list(batches), schema).drop("batch")
-        older = self._scan("rows", [name for name in batches if name < replacing[-1]], schema)
-        newest = self._scan("rows", [name for name in batches if name >= replacing[-1]], schema)
+            return self._scan("rows", names, schema).drop("batch")
+        last = names.index(replacing[-1])
+        older, newest = (self._scan("rows", part, schema) for part in (names[:last], names[last:]))
         keys = self._scan("keys", replacing, StructType([schema[name] for name in self.key]))
         same_key = [older[name].eqNullSafe(keys[name]) for name in self.key]
         kept = older.join(keys, [*same_key, older["batch"] < keys["batch"]], "left_anti")
         return kept.unionByName(newest).drop("batch")
 
-    def stage(self, rows: DataFrame, replaced_keys: DataFrame | None = None) -> Batch:
-        """Write rows that are to take the place of all rows with one of ``replaced_keys``."""
+    def stage(self, rows: DataFrame) -> Batch:
+        """Write rows without making them visible."""
         previous = self._versions.latest()
         name = _folder_name(previous)
         rows.write.partitionBy(*self._partition_by).parquet(self._folder("rows", name))
-        replaces = replaced_keys is not None and previous["version"] > 0
-        if replaces:
-            replaced_keys.select(*self.key).distinct().write.parquet(self._folder("keys", name))
-        return Batch(name, replaces, rows.schema, previous)
-
-    def staged_rows(self, batch: Batch) -> DataFrame:
-        """The rows of one batch, as written."""
-        return self._scan("rows", [batch.name], batch.schema).drop("batch")
+        return Batch(name, self._scan("rows", [name], rows.schema).drop("batch"), previous)
 
-    def commit(self, batch: Batch, *, alone: bool = False, **marks) -> None:
-        """Make a staged batch current, on top of the earlier ones or ``alone``."""
+    def commit(
+        self, batch: Batch, replaced: DataFrame | None = None, *, alone: bool = False, **marks: int
+    ) -> None:
+        """Make a batch visible, in place of the rows with the ``replaced`` keys or ``alone``."""
         earlier = {} if alone else batch.previous.get("batches", {})
+        replaces = bool(earlier) and replaced is not None
+        if replaces:
+            replaced.select(*self.key).distinct().write.parquet(self._folder("keys", batch.name))
         self._versions.add(
             batch.previous,
-            batches={**earlier, batch.name: batch.replaces},
+            batches={**earlier, batch.name: replaces},
             marks={**batch.previous.get("marks", {}), **marks},
-            schema=batch.schema.jsonValue(),
+            schema=batch.rows.schema.jsonValue(),
             key=self.key,
             partition_by=self._partition_by,
         )
 
-    def overwrite(self, rows: DataFrame, **marks) -> None:
+    def overwrite(self, rows: DataFrame, **marks: int) -> None:
         """Replace all rows."""
         self.commit(self.stage(rows), alone=True, **marks)
 
-    def append(self, rows: DataFrame, **marks) -> None:
+    def append(self, rows: DataFrame, **marks: int) -> None:
         """Add rows."""
         self.commit(self.stage(rows), **marks)
 
-    def upsert(self, rows: DataFrame, **marks) -> DataFrame:
+    def upsert(self, rows: DataFrame, **marks: int) -> DataFrame:
         """Put rows in place of those with the same key, nulls too, and return them as stored."""
         batch = self.stage(rows)
-        stored = self.staged_rows(batch)
-        if batch.previous["version"]:
-            stored.select(*self.key).distinct().write.parquet(self._folder("keys", batch.name))
-            batch = Batch(batch.name, True, batch.schema, batch.previous)
-        self.commit(batch, **marks)
-        return stored
+        self.commit(batch, batch.rows, **marks)
+        return batch.rows
 
     def compact(self, above: int = 1) -> None:
         """Rewrite the table as one batch if it has more than ``above``."""

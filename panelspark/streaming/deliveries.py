@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from panelspark.jobs.loading import load_files
+from panelspark.domain import LOADED
+from panelspark.jobs.loading import store_files
 from panelspark.operators.extracts import DELIVERY_ORDER, current_deliveries
 from panelspark.operators.facts import stored_sums
-from panelspark.operators.loading import LOADED, STANDARD, LoadRules, classify_files
+from panelspark.operators.loading import STANDARD, LoadRules, classify_files
 from panelspark.sources.facts import FactTable
 from panelspark.sources.store import Table
-from panelspark.sources.workspace import materialize
 from panelspark.streaming.sink import start_into
 
 _LOG = "file_id bigint, file_name string, modified_at timestamp_ntz, status string"
@@ -33,26 +33,32 @@ def start_loading(
     logged after it is loaded, so a stop in between only replaces the same files once more.
     """
     log = delivery_log(table)
+    loadable = F.col("status") == LOADED
 
     def load(batch: DataFrame) -> DataFrame:
-        logged = log.read()
-        arrived = materialize(classify_files(batch, rules).select(*logged.columns))
-        loadable = F.col("status") == LOADED
-        latest = current_deliveries(arrived.unionByName(logged).where(loadable))
-        fresh = materialize(latest.join(logged, "file_id", "left_anti").select("file_id"))
-        load_files(current_deliveries(batch.join(fresh, "file_id", "left_semi")), table, rules)
+        arrived = classify_files(batch, rules)
+        fresh = (
+            current_deliveries(arrived.where(loadable))
+            .join(_stored_deliveries(log), "file_name", "left")
+            .where(F.isnull("stored") | (F.struct(*DELIVERY_ORDER) > F.col("stored")))
+        )
+        store_files(fresh, table, rules)
+        marked = arrived.join(fresh.select("file_id", loadable.alias("fresh")), "file_id", "left")
         status = F.when(loadable & F.isnull("fresh"), "stale").otherwise(F.col("status"))
-        marked = arrived.join(fresh.withColumn("fresh", F.lit(True)), "file_id", "left")
-        return marked.withColumn("status", status).drop("fresh")
+        return marked.select("file_id", "file_name", "modified_at", status.alias("status"))
 
     return start_into(deliveries, log, load, interval)
 
 
+def _stored_deliveries(log: Table) -> DataFrame:
+    loaded = log.read().where(F.col("status") == LOADED)
+    return loaded.groupBy("file_name").agg(F.max(F.struct(*DELIVERY_ORDER)).alias("stored"))
+
+
 def loaded_files(table: FactTable) -> DataFrame:
     """One row per source file in the table: the delivery it came from, its rows and its sums."""
-    loaded = delivery_log(table).read().where(F.col("status") == LOADED)
-    current = loaded.groupBy(F.col("file_name").alias("source_file")).agg(
-        F.max_by("file_id", F.struct(*DELIVERY_ORDER)).alias("file_id")
+    origins = _stored_deliveries(delivery_log(table)).select(
+        F.col("file_name").alias("source_file"), "stored.file_id"
     )
     files = table.read().groupBy("source_file").agg(F.count("*").alias("fact_rows"), *stored_sums())
-    return current.join(files, "source_file")
+    return origins.join(files, "source_file")

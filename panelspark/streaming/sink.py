@@ -28,7 +28,8 @@ def start_into(
     def write(batch: DataFrame, number: int) -> None:
         if number > table.mark("stream_batch", -1):
             store(changes(batch), stream_batch=number)
-            table.compact(COMPACT_ABOVE)
+            if table.key:
+                table.compact(COMPACT_ABOVE)
         else:
             # The state of an aggregation advances only if its batch is computed.
             batch.write.format("noop").mode("append").save()

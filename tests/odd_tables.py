@@ -20,7 +20,7 @@ CODES = [f"{number:06d}" for number in (1, 42, 100001, 100002, 200002, 300003, 4
 NAMES = ["Rio Azul", "Rio Azul", "Vale", "São Jó", 'O "Alto"; & <B>', "Ｚeta", "𝒜lba", "Capital"]
 ODD_NAMES = [
     *(None, "", " ", "\xa0", "Total", "TOTAL", " total ", "Total Geral", "rio azul", "Vale "),
-    *("\tVale ", "SAO JO", "São Jó", "Vala", "Rio Azu", "Capitall", "x" * 300),
+    *("\tVale ", "SAO JO", "Sa\u0303o Jo\u0301", "Vala", "Rio Azu", "Capitall", "x" * 300),
     *("123456", "123456 Total", "1234567 X", "12345 Y", "١٢٣٤٥٦ Z", " 100001 Vale", "𝒜lb"),
 ]
 CATEGORIES = [f"{number:04d} Kind {'long ' * (number % 11)}{number}" for number in range(1, 13)]
@@ -141,7 +141,7 @@ class Dirt(Random):
         line_end = self.choice(["\n", "\r\n", "\n \n"])
         text = line_end.join(";".join(map(field, row)) for row in rows)
         at = self.randrange(len(text))
-        return text[:at] + self.mostly("", ['"', '""', ";", "\r", " "], 0.4) + text[at:]
+        return text[:at] + self.mostly("", ['"', '""', ";", "\r", "\u2028"], 0.4) + text[at:]
 
     def extract_files(self):
         for file_id in range(260):
@@ -149,7 +149,7 @@ class Dirt(Random):
             name = f"amb_{self.choice(MEASURES)}_{self.choice(AREAS)}_{month:02d}{year}.csv"
             strays = [name.upper(), name + ".bak", name[-10:], "notes.csv", "x_VALOR_" + name[4:]]
             text = self.delimited(self.grid(f"{month:02d}/{year}"))
-            text = self.choice(["", "﻿", "﻿\r\n"]) + self.mostly(text, ["", " \n"], 0.05)
+            text = self.choice(["", "\ufeff", "\ufeff\r\n"]) + self.mostly(text, ["", " \n"], 0.05)
             yield file_id, self.mostly(name, strays), self.moment(), text + self.choice(["", "\n"])
 
     def page(self):

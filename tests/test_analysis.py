@@ -9,6 +9,7 @@ import pytest
 from panelspark.domain import AMOUNT
 from panelspark.jobs import analysis
 from panelspark.operators import cleaning, entities, extracts, headlines
+from panelspark.operators.digest import digest
 from panelspark.plans import inspection, series
 from panelspark.sources.folder import read_folder
 from panelspark.sources.store import read_released
@@ -31,10 +32,8 @@ def released(spark, root):
     return partial(read_released, spark, root)
 
 
-@pytest.fixture
-def totals(spark, folder):
-    files = extracts.measure_files(read_folder(spark, folder))
-    return cleaning.clean_rows(extracts.staged_rows(files))
+def staged(spark, folder):
+    return extracts.staged_rows(extracts.measure_files(read_folder(spark, folder)))
 
 
 def overall(panel, *columns):
@@ -47,8 +46,13 @@ def test_cleaning_writes_totals_and_cells_and_quarantines_the_rest(spark, folder
     assert analysis.clean_folder(spark, folder, root).count() == 11
     assert released("totals").where("total != cell_sum").isEmpty()
     assert released("cells").count() == 21
-    assert_rows(released("bad_lines").select("period_label", "reason"), [("13/2024", "bad_period")])
-    assert_rows(released("bad_files").select("file_name"), [("amb_qtd_aprovada_032024.csv",)])
+    assert_rows(
+        released("quarantine").select("source_file", "line_no", "reason"),
+        [
+            ("amb_qtd_aprovada_132024.csv", 1, "bad_period"),
+            ("amb_qtd_aprovada_032024.csv", 0, "no_label_column"),
+        ],
+    )
 
 
 @pytest.mark.parametrize(
@@ -101,7 +105,7 @@ def test_report(spark, folder, root, released):
     report = analysis.report_from_folder(spark, folder, root)
     assert_rows(report, [(QTY, VALUE, 3, 3, 100 / 6, 25.0, *leaders)])
     shape = released("shape").where("measure_name = 'qtd_aprovada'").drop("measure_name")
-    assert_rows(shape, [("raw", 3, 9, 7), ("clean", 3, 6, 3)])
+    assert_rows(shape, [(3, 9, 7, 3, 3, 6)])
     extremes = released("growth_extremes").select("category", "growth_pct")
     assert_rows(extremes, [(ALPHA, -100.0), (BETA, 50.0)] * 2)
     seasons = released("seasonality").orderBy("category", "ref_year", "ref_month").collect()
@@ -111,20 +115,23 @@ def test_report(spark, folder, root, released):
     assert released("monthly_statistics").first()[:2] == (2, 4_050)
 
 
-def test_card_texts(totals):
-    texts = headlines.card_texts(headlines.headline_cards(totals.withColumn("total", totals.total * 10**6)))
+def test_card_texts(spark, folder):
+    write_extract(folder, "qtd_aprovada", "02/2024", '"Município";"Total"\nX;8.999.991.900')
+    write_extract(folder, "valor_aprovado", "02/2024", '"Município";"Total"\nX;3.449.996.585,00')
+    texts = headlines.card_texts(headlines.headline_cards(digest(staged(spark, folder))))
     assert dict(rows_of(texts.select("figure", "text"))) == {
         "qty_total": "9.00Bi",
         "amount_total": "R$ 3.4Bi",
         "qty_per_month": "3,000M",
         "avg_ticket": "R$ 0.38",
-        "entities": "3",
+        "entities": "4",
         "zero_row_pct": "16.7%",
-        "growth_pct": "+25.0%",
+        "growth_pct": "-100.0%",
     }
 
 
-def test_places_can_be_ranked_by_code_and_by_amount(totals):
+def test_places_can_be_ranked_by_code_and_by_amount(spark, folder):
+    totals = cleaning.clean_rows(staged(spark, folder))
     sums = entities.entity_sums(totals, key="entity_code", measure=AMOUNT)
     leaders = overall(entities.top_entities(sums, 2), "entity_name", "qty")
     assert_rows(leaders, [("100001", Decimal("1234.56")), ("100002", Decimal("2079.50"))])
@@ -149,7 +156,7 @@ def test_stacking_matches_columns_by_name(spark, data_dir):
     columns, lines = set(), []
     for name, text in {file["file_name"]: file["csv_text"] for file in deliveries}.items():
         if name.startswith(("amb_qtd_aprovada_", "amb_valor_aprovado_")) and name.endswith(".csv"):
-            filled = filter(brute_force.trim, text.removeprefix("﻿").split("\n"))
+            filled = filter(brute_force.trim, text.removeprefix("\ufeff").split("\n"))
             header, *rows = [brute_force.fields(line) for line in filled] or [[]]
             columns.update(filter(None, header))
             lines += [(name, at, dict([*zip(header, row)][::-1])) for at, row in enumerate(rows, 1)]

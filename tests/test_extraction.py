@@ -31,7 +31,7 @@ def expected_run(data_dir: str) -> list[tuple]:
         elif usable:
             header, *lines = usable[0].payload()[1].split("\n")
             stamped = [f"{month:02d}/{year};{measure};{line}" for line in lines]
-            text = "\n".join([f"﻿periodo;conteudo;{header}", *stamped])
+            text = "\n".join([f"\ufeffperiodo;conteudo;{header}", *stamped])
             rows.append((name, "saved", attempts.index(usable[0]) + 1, len(lines), text))
         else:
             rows.append((name, "failed", len(attempts), None, None))

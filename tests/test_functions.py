@@ -40,8 +40,8 @@ def test_fields_of_very_long_lines(apply):
 
 
 def test_lines_of_every_short_file(apply):
-    files = all_texts("a\n\r ﻿", 5)
-    split = [file.removeprefix("﻿").replace("\r\n", "\n").split("\n") for file in files]
+    files = all_texts("a\n\r \ufeff", 5)
+    split = [file.removeprefix("\ufeff").replace("\r\n", "\n").split("\n") for file in files]
     expected = [[line for line in lines if line.strip()] for lines in split]
     assert apply(delimited.text_lines, files) == expected
     assert apply(delimited.has_data_line, files) == [len(lines) > 1 for lines in expected]
@@ -131,5 +131,5 @@ def test_growth_text_keeps_the_sign_of_a_tiny_fall(apply):
 
 
 def test_folding_drops_case_accents_and_padding(apply):
-    names = ["\xa0São JOÃO ", "São", "Øst", "", None]
+    names = ["\xa0São JOÃO ", "Sa\u0303o", "Øst", "", None]
     assert apply(text.fold_name, names) == ["sao joao", "sao", "øst", "", None]

@@ -47,10 +47,10 @@ def test_no_near_match_is_missed_among_all_short_names(spark):
     names = ["".join(chars) for size in sizes for chars in itertools.product("ab𝒜", repeat=size)]
     register = [(str(code), name) for code, name in enumerate([*names[::11], "", "Á", "BÁB "])]
     facts = spark.createDataFrame(
-        [(name, None) for name in [*names, "́"]], "entity_name string, entity_code string"
+        [(name, None) for name in [*names, "\u0301"]], "entity_name string, entity_code string"
     )
     places = spark.createDataFrame(register, "entity_code string, entity_name string")
-    expected = [(name, 1, *resolve(name, register)) for name in [*names, "́"]]
+    expected = [(name, 1, *resolve(name, register)) for name in [*names, "\u0301"]]
     assert_rows(identity.resolve_missing_codes(facts, places), expected)
 
 

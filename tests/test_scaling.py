@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from panelspark.operators.neighbours import nearest_neighbours
 from panelspark.operators.ordering import with_positions
 from panelspark.operators.quantiles import exact_quantiles
-from panelspark.operators.scaling import with_group_totals
-from tests.compare import assert_rows, rows_of
+from panelspark.operators.scaling import broadcast_if_small, with_group_totals
+from tests.compare import assert_rows, physical_plan, rows_of
 
 
 @pytest.fixture
@@ -37,6 +37,14 @@ def test_positions_over_many_ranges(skewed, configure, keys):
     assert_rows(found.select("id", *expected), rows_of(skewed.select("id", *expected.values())))
 
 
+@pytest.mark.parametrize("limit, join", [(100_000, "SortMergeJoin"), (10**6, "BroadcastHashJoin")])
+def test_a_side_is_broadcast_only_within_the_limit(skewed, configure, limit, join):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    joined = skewed.join(broadcast_if_small(skewed.select("id").distinct(), limit), "id")
+    assert join in physical_plan(joined)
+    assert_rows(joined, rows_of(skewed))
+
+
 def test_group_totals(skewed):
     found = with_group_totals(skewed, ["key"], "id", total="value").select("id", "total")
     assert_rows(found, rows_of(skewed.select("id", F.sum("value").over(Window.partitionBy("key")))))

@@ -55,7 +55,7 @@ def test_unfinished_release_is_not_the_latest(spark, tmp_path):
 
 def test_files_with_odd_names_come_back_as_written(spark, tmp_path):
     names = ["a b.csv", "100%.csv", "a+é#?.csv", "../up.csv", "a:b.csv", "[x]{y}*.csv"]
-    files = [(name, f"﻿{name}\r\nã") for name in names] + [("empty.csv", "")]
+    files = [(name, f"\ufeff{name}\r\nã") for name in names] + [("empty.csv", "")]
     folder = tmp_path / "a folder [1]"
     write_files(spark.createDataFrame(files, "file_name string, csv_text string"), folder)
     (folder / "other.txt").write_text("not an extract")
