@@ -15,6 +15,7 @@ BYTE_ORDER_MARK = "\ufeff"
 _UP_TO_HEADER = rf"(?U)^{BYTE_ORDER_MARK}?+\s*+"
 _FIELD_AND_SEPARATOR = r'\G((?:[^;"]++|"[^"]*+"?+)*+);'
 _QUOTED_PART = r'"((?:[^"]++|"")*+)"?'
+_PADDING = r"(?Umd)^[^\S\n]++|(?<=\S)[^\S\n]++$"
 # No padding, no doubled quote and no separator inside quotes.
 _SIMPLE_LINE = r'(?U)^(?:[!#-~]++|"(?!\s)[^";]*+(?<!\s)"(?!"))*+\z'
 
@@ -45,9 +46,8 @@ def split_fields(line: Column) -> Column:
     # A line holds no line feed, so one can stand in for the separators outside quotes.
     separated = F.regexp_replace(line, _FIELD_AND_SEPARATOR, "$1\n")
     unquoted = replace(F.regexp_replace(separated, _QUOTED_PART, "$1"), '""', '"')
-    return F.when(line.rlike(_SIMPLE_LINE), F.split(replace(line, '"'), ";")).otherwise(
-        F.transform(F.split(unquoted, "\n"), trim)
-    )
+    fields = F.split(F.regexp_replace(unquoted, _PADDING, ""), "\n")
+    return F.when(line.rlike(_SIMPLE_LINE), F.split(replace(line, '"'), ";")).otherwise(fields)
 
 
 def _occurrences(text: Column, ascii_char: str) -> Column:

@@ -68,6 +68,6 @@ def unpivot_cells(staged: DataFrame) -> DataFrame:
     A cell without a number is null in ``value_or_null``, which is how it is stored so that
     averages skip it, and 0 in ``value_or_zero``, which is how the analysis counts it.
     """
-    cells = clean_rows(staged).select(*LINE, F.inline("cells")).where(F.col("category").isNotNull())
-    parsed = cells.select(*LINE, "category", parse_number(F.col("raw_value")).alias("value_or_null"))
+    cells = clean_rows(staged).select(*LINE, F.inline_outer("cells")).where(F.isnotnull("category"))
+    parsed = cells.withColumn("value_or_null", parse_number(F.col("raw_value"))).drop("raw_value")
     return parsed.withColumn("value_or_zero", F.coalesce("value_or_null", F.lit(0)))

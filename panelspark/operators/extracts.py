@@ -19,6 +19,8 @@ ROLE_PATTERNS = {
     "label": r"(?is)^(?=.*?munic)(?!.*(?:cod|uf|ibge))",
     "code": r"(?is)cod.*mun|ibge|^codigo\z",
 }
+# Every header that fits a role fits this too, and hardly any category does.
+_ANY_ROLE = rf"(?i)mun|ibge|^(?:{PERIOD_HEADER}|{MEASURE_HEADER}|codigo)"
 DELIVERY_ORDER = ["modified_at", "file_id"]
 
 
@@ -45,46 +47,41 @@ def with_headers(files: DataFrame) -> DataFrame:
     return evaluate_once(with_line, header=header).drop("_header_line")
 
 
-def with_roles(files: DataFrame) -> DataFrame:
-    """Add each file's ``header`` and, field for field, its ``roles``.
+def first_header(pattern: str, among: str = "header") -> Column:
+    """The index, from 0, of the first ``header`` field that holds a pattern; null if none does."""
+    fitting = F.filter(among, lambda name: name.rlike(pattern))
+    return (F.array_position("header", F.get(fitting, 0)) - 1).cast("int")
 
-    A role is ``period``, ``measure``, ``label``, ``code``, ``blank``, ``total`` or ``category``.
-    """
 
-    def fitting_role(name: Column) -> Column:
-        return F.coalesce(*(F.when(name.rlike(fit), role) for role, fit in ROLE_PATTERNS.items()))
+def with_layout(files: DataFrame) -> DataFrame:
+    """Add each file's ``header`` and, as ``{role}_at``, where it has its first column of a role."""
+    likely = F.filter("header", lambda name: name.rlike(_ANY_ROLE))
+    indexes = {f"{role}_at": first_header(fit, "_likely") for role, fit in ROLE_PATTERNS.items()}
+    indexes["total_at"] = (F.array_position("header", TOTAL) - 1).cast("int")
+    narrowed = with_headers(files).withColumn("_likely", likely)
+    return evaluate_once(narrowed, **indexes).drop("_likely")
 
-    def role(name: Column, at: Column) -> Column:
-        fits = F.get("_fits", at)
-        return (
-            F.when(F.array_position("_fits", fits) == at + 1, fits)
-            .when(name == "", "blank")
-            .when(name == TOTAL, "total")
-            .otherwise("category")
-        )
 
-    fitted = evaluate_once(with_headers(files), _fits=F.transform("header", fitting_role))
-    return evaluate_once(fitted, roles=F.transform("header", role)).drop("_fits")
+def column_role(name: Column, at: Column) -> Column:
+    """A header field's role: one of :data:`ROLE_PATTERNS`, ``blank``, ``total`` or ``category``."""
+    descriptive = (F.when(at == F.col(f"{role}_at"), role) for role in ROLE_PATTERNS)
+    other = F.when(name == "", "blank").when(name == TOTAL, "total").otherwise("category")
+    return F.coalesce(*descriptive, other)
 
 
 def headers_in_role(*roles: str) -> Column:
     """The header with null in place of the fields that have none of the given roles."""
-    return F.zip_with("header", "roles", lambda name, role: F.when(role.isin(*roles), name))
+    return F.transform("header", lambda name, at: F.when(column_role(name, at).isin(*roles), name))
 
 
 def field_in_role(role: str) -> Column:
     """A line's field in the first column of a role; null if the column or the field is missing."""
-    return F.get("fields", (F.array_position("roles", role) - 1).cast("int"))
-
+    return F.get("fields", F.col(f"{role}_at"))
 
-def all_lines(files: DataFrame) -> DataFrame:
-    """One row per non-blank ``line``, with its ``fields``.
 
-    Line 0 is the header, which is not split. Even an empty file has it, so it can stand for the file.
-    """
-    numbered = F.posexplode_outer(text_lines(F.col("csv_text"))).alias("line_no", "line")
-    lines = files.select("*", numbered).drop("csv_text").fillna({"line_no": HEADER_LINE})
-    return evaluate_once(lines, fields=F.when(is_data_line(), split_fields(F.col("line"))))
+def has_label_column() -> Column:
+    """Whether a file says which place each line is about."""
+    return F.isnotnull("label_at")
 
 
 def is_data_line() -> Column:
@@ -92,6 +89,17 @@ def is_data_line() -> Column:
     return F.col("line_no") > HEADER_LINE
 
 
+def all_lines(files: DataFrame) -> DataFrame:
+    """One row per non-blank ``line``, with its ``line_no`` and, after the header, its ``fields``.
+
+    Even an empty file has a line 0, so that row can stand for the file.
+    """
+    numbered = F.posexplode_outer("csv_text").alias("line_no", "line")
+    split = files.withColumn("csv_text", text_lines(F.col("csv_text")))
+    lines = split.select("*", numbered).drop("csv_text").fillna({"line_no": HEADER_LINE})
+    return evaluate_once(lines, fields=F.when(is_data_line(), split_fields(F.col("line"))))
+
+
 def data_lines(files: DataFrame) -> DataFrame:
     """The lines after the header, numbered from 1."""
     return all_lines(files).where(is_data_line())
@@ -112,15 +120,15 @@ def staged_rows(files: DataFrame) -> DataFrame:
 
     A file without a label column gives only its line 0, which has no period and is never clean.
     """
-    layouts = with_roles(files).withColumn("category", headers_in_role("category"))
-    lines = all_lines(layouts).where(is_data_line() == F.array_contains("roles", "label"))
+    layouts = with_layout(files).withColumn("category", headers_in_role("category"))
+    lines = all_lines(layouts).where(is_data_line() == has_label_column())
     cells = F.arrays_zip("category", F.col("fields").alias("raw_value"))
-    return lines.select(
+    return evaluate_once(lines, cells=cells).select(
         F.col("file_name").alias("source_file"),
         "line_no",
         field_in_role("period").alias("period_label"),
         "measure_name",
         F.nullif(field_in_role("label"), F.lit("")).alias("entity_label"),
-        F.filter(cells, lambda cell: cell["category"].isNotNull()).alias("cells"),
+        F.filter("cells", lambda cell: cell["category"].isNotNull()).alias("cells"),
         field_in_role("total").alias("raw_total"),
     )

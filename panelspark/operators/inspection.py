@@ -65,15 +65,14 @@ def header_roles(deliveries: DataFrame) -> DataFrame:
     ``analysis_label`` marks the first field that holds ``unic``. That looser rule for the label
     column can pick a code column or even a category, and the flag shows where it would.
     """
-    loose_fits = F.transform("header", lambda name: name.rlike("(?i)unic"))
-    files = extracts.with_roles(deliveries).withColumn("loose", F.array_position(loose_fits, True))
-    fields = files.select("file_id", "roles", "loose", F.posexplode("header").alias("at", "name"))
-    return fields.select(
+    files = extracts.with_layout(deliveries).withColumn("loose_at", extracts.first_header("unic"))
+    at, name = F.col("at"), F.col("header_name")
+    return files.select("*", F.posexplode("header").alias("at", "header_name")).select(
         "file_id",
-        (F.col("at") + 1).alias("col_no"),
-        F.col("name").alias("header_name"),
-        F.get("roles", F.col("at")).alias("col_role"),
-        (F.col("at") + 1 == F.col("loose")).alias("analysis_label"),
+        (at + 1).alias("col_no"),
+        name,
+        extracts.column_role(name, at).alias("col_role"),
+        at.eqNullSafe(F.col("loose_at")).alias("analysis_label"),
     )
 
 
@@ -112,7 +111,7 @@ def column_profile(files: DataFrame) -> DataFrame:
     # A nameless extra column, which every file has, counts the measure's lines in the same pass.
     columns = F.array_append(_distinct_headers(), "")
     lines = extracts.all_lines(extracts.with_headers(files).withColumn("columns", columns))
-    is_data, raw = F.col("line_no") > 0, F.col("raw_value")
+    is_data, raw = extracts.is_data_line(), F.col("raw_value")
     counts = (
         extracts.line_cells(lines, "columns")
         .groupBy("measure_name", "column_name")
@@ -152,16 +151,12 @@ def shape_before_and_after(files: DataFrame, months: DataFrame) -> DataFrame:
     Clean files have a label column, and clean columns are their categories. The clean rows are the
     ``lines`` of ``months``, so only the headers are parsed here.
     """
-    layouts = extracts.with_roles(files).select(
-        "measure_name",
-        data_line_count(F.col("csv_text")).alias("rows"),
-        F.array_contains("roles", "label").alias("labelled"),
-        F.posexplode_outer(F.arrays_zip("header", "roles")).alias("at", "column"),
-    )
-    once_per_file = F.coalesce("at", F.lit(0)) == 0
-    name, labelled = F.col("column.header"), F.col("labelled")
-    is_category = labelled & (F.col("column.roles") == "category")
-    shape = layouts.groupBy("measure_name").agg(
+    layouts = extracts.with_layout(files).withColumn("rows", data_line_count(F.col("csv_text")))
+    fields = layouts.select("*", F.posexplode_outer("header").alias("at", "name"))
+    at, name, labelled = F.col("at"), F.col("name"), extracts.has_label_column()
+    once_per_file = F.coalesce(at, F.lit(0)) == 0
+    is_category = labelled & (extracts.column_role(name, at) == "category")
+    shape = fields.groupBy("measure_name").agg(
         F.count_if(once_per_file).alias("raw_files"),
         sum_or_zero("rows", once_per_file).alias("raw_rows"),
         F.count_distinct(F.when(name != "", name)).alias("raw_columns"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.domain import AMOUNT, IDLE, LOADED, QUANTITY, UNKNOWN_MEASURE
-from panelspark.functions.delimited import has_data_line, header_line, is_balanced, split_fields
+from panelspark.functions.delimited import has_data_line, is_balanced
 from panelspark.functions.file_names import name_measure, name_period
 from panelspark.functions.labels import is_footer, label_code, label_name
 from panelspark.functions.numbers import is_fractional, parse_number
@@ -37,22 +37,19 @@ STRICT = LoadRules(strict=True)
 
 
 def classify_files(files: DataFrame, rules: LoadRules) -> DataFrame:
-    """Add each name's measure and month, and the file's ``status``: ``loaded``, or why not."""
+    """Add each file's layout, measure and month, and its ``status``: ``loaded``, or why not."""
     name, text = F.col("file_name"), F.col("csv_text")
-    has_label = F.exists(
-        split_fields(header_line(text)), lambda field: field.rlike(extracts.ROLE_PATTERNS["label"])
-    )
     strict = F.lit(rules.strict)
     status = (
         F.when(F.col("period_label").isNull(), "undated")
         .when(strict & ~F.col("ref_month").between(1, 12), "bad_month")
         .when(strict & (F.col("measure_name") == UNKNOWN_MEASURE), "unknown_measure")
         .when(~has_data_line(text), "empty")
-        .when(strict & ~has_label, "no_label_column")
+        .when(strict & ~extracts.has_label_column(), "no_label_column")
         .otherwise(LOADED)
     )
-    described = files.withColumns({"measure_name": name_measure(name), **name_period(name)})
-    return described.withColumn("status", status)
+    named = {"measure_name": name_measure(name), **name_period(name)}
+    return extracts.with_layout(files).withColumns(named).withColumn("status", status)
 
 
 def _line_verdict(rules: LoadRules) -> Column:
@@ -81,7 +78,7 @@ def fact_rows(files: DataFrame, rules: LoadRules) -> DataFrame:
     A file's own row has ``line_no`` 0, and its status as the reason.
     """
     roles = ("category", "total") if rules.keep_margins else ("category",)
-    layouts = extracts.with_roles(classify_files(files, rules))
+    layouts = classify_files(files, rules)
     lines = extracts.all_lines(layouts.withColumn("wanted", extracts.headers_in_role(*roles)))
     lines = lines.where((F.col("status") == LOADED) | ~extracts.is_data_line())
     lines = evaluate_once(lines, verdict=_line_verdict(rules), **_place(rules))

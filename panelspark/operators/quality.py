@@ -34,7 +34,7 @@ def row_total_check(staged: DataFrame) -> DataFrame:
 def footer_total_check(files: DataFrame) -> DataFrame:
     """The columns whose figure in the file's last footer is not the sum of its other lines."""
     value_columns = extracts.headers_in_role("category", "total")
-    lines = extracts.data_lines(extracts.with_roles(files).withColumn("columns", value_columns))
+    lines = extracts.data_lines(extracts.with_layout(files).withColumn("columns", value_columns))
     marked = lines.withColumn("footer", is_footer(extracts.field_in_role("label")))
     cells = extracts.line_cells(marked, "columns").withColumn("value", parse_number(F.col("raw_value")))
     footer = F.col("footer")
@@ -50,7 +50,7 @@ def footer_total_check(files: DataFrame) -> DataFrame:
 def header_drift(deliveries: DataFrame) -> DataFrame:
     """The categories that a current file gained or lost against the one before it in its series."""
     dated = deliveries.withColumns(name_period(F.col("file_name")))
-    headers = extracts.with_roles(dated.where(F.col("ref_month").between(1, 12))).select(
+    headers = extracts.with_layout(dated.where(F.col("ref_month").between(1, 12))).select(
         "file_name",
         *extracts.DELIVERY_ORDER,
         *MONTH,
@@ -93,7 +93,7 @@ def delivery_revisions(deliveries: DataFrame) -> DataFrame:
     pairs = _successive_deliveries(deliveries)
     sides = pairs.withColumn("side_id", F.explode(F.array("file_id", "previous_file_id")))
     texts = spread(deliveries).select(F.col("file_id").alias("side_id"), "file_name", "csv_text")
-    layouts = extracts.with_roles(texts.join(broadcast_if_small(sides), "side_id"))
+    layouts = extracts.with_layout(texts.join(broadcast_if_small(sides), "side_id"))
     lines = extracts.data_lines(layouts.withColumn("columns", extracts.headers_in_role("category")))
     labelled = lines.withColumn("entity_label", F.coalesce(extracts.field_in_role("label"), F.lit("")))
     cells = extracts.line_cells(labelled.where(~is_footer(F.col("entity_label"))), "columns")
