@@ -54,7 +54,7 @@ def load_files(files: DataFrame, table: FactTable, rules: LoadRules = STANDARD)
         F.count_if((kind == REJECT) & F.isnull("col_no")).alias("bad_lines"),
         F.count_if((kind == REJECT) & F.isnotnull("col_no")).alias("bad_cells"),
         F.count_if(kind == FACT).alias("rows_loaded"),
-        (sum_or_zero("qty") + sum_or_zero("amount")).cast(SUM_TYPE).alias("value_sum"),
+        sum_or_zero(F.coalesce("qty", "amount")).cast(SUM_TYPE).alias("value_sum"),
     )
     verdicts = written.where(kind == FILE).select(
         F.col("source_file").alias("file_name"), F.col("reason").alias("status")
@@ -73,7 +73,7 @@ def store_files(files: DataFrame, table: FactTable, rules: LoadRules = STANDARD)
     name = F.col("file_name")
     texts = files.where(is_csv(name)).select(name, "csv_text").withColumns(name_period(name))
     # Files are sorted into months as text, which is far smaller than the cells it becomes.
-    by_month = cluster(texts, MONTH, "file_name")
+    by_month = cluster(texts, MONTH, "file_name").sortWithinPartitions(*MONTH)
     return table.replace_files(with_defaults(fact_rows(by_month, rules)))
 
 

@@ -6,16 +6,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.operators.facts import MONTH, detail_rows, stored_sums, with_defaults, with_repairs
-from panelspark.operators.scaling import broadcast_if_small
+from panelspark.operators.scaling import broadcast_if_small, cluster
 from panelspark.sources.facts import FactTable
 from panelspark.sources.store import Table
 
 _GROUP = [*MONTH, "category"]
 
 
+def copy_facts(facts: DataFrame, table: FactTable) -> None:
+    """Make ready-made facts, exactly as they are, the content of the table."""
+    table.overwrite(cluster(facts, MONTH, "fact_id"))
+
+
 def store_facts(facts: DataFrame, table: FactTable) -> None:
-    """Make ready-made facts the content of the table, with defaults for source and load time."""
-    table.overwrite(with_defaults(facts))
+    """:func:`copy_facts`, with defaults for a missing source or load time."""
+    copy_facts(with_defaults(facts), table)
 
 
 def repair_table(table: FactTable) -> DataFrame:
@@ -40,7 +45,7 @@ def repair_table(table: FactTable) -> DataFrame:
     rows = repaired.unionByName(table.rejects(), allowMissingColumns=True).join(
         damaged, F.col("source_file").eqNullSafe(F.col("damaged")), "left_semi"
     )
-    table.replace_files(rows.hint("rebalance", *MONTH))
+    table.replace_files(cluster(rows, MONTH, "fact_id"))
     old_name = F.col("entity_name").alias("old_name")
     return changes.select("fact_id", action, old_name, "new_code", "new_name")
 
@@ -63,9 +68,10 @@ def build_summary(facts: DataFrame, summary: Table) -> None:
 def refresh_summary(facts: DataFrame, summary: Table, since: datetime) -> DataFrame:
     """Bring up to date the groups that have rows loaded ``since`` a moment, and no others.
 
-    Distinct names do not add up, and a reload takes rows away as well, so a touched group is
-    recounted from its facts. That also makes a repeated refresh harmless. Returns the whole
-    summary, with each group's ``action``: ``inserted``, ``updated`` or ``kept``.
+    Distinct names do not add up, so a touched group is recounted from its facts. That also makes
+    a repeated refresh harmless. A group that has only lost rows is not noticed: after a repair,
+    use :func:`build_summary`. Returns the whole summary with each group's ``action``, which is
+    ``inserted`` if all its rows are new, ``updated`` if some are, and else ``kept``.
     """
     details = detail_rows(facts)
     touched = broadcast_if_small(details.where(loaded_since(since)).select(*_GROUP).distinct())

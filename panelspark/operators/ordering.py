@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelspark.operators.scaling import broadcast_if_small
 from panelspark.sources.workspace import materialize
 
 
@@ -36,15 +37,18 @@ def with_positions(
     offsets = subtotals.select(
         *keys,
         "_range",
-        *(F.coalesce(F.sum(name).over(before), F.lit(0)).alias(f"running_{name}") for name in values),
+        *(F.sum(name).over(before).alias(f"running_{name}") for name in values),
         *(F.sum(name).over(group).alias(f"group_{name}") for name in values),
     )
+    # Hashing the range numbers would put several ranges in one task and leave others idle.
+    placed = ranges.join(broadcast_if_small(offsets), [*keys, "_range"]).repartitionById(
+        max(ranges.rdd.getNumPartitions(), 1), "_range"
+    )
 
     within = Window.partitionBy(*keys, "_range").orderBy(*order)
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = {
-        f"running_{name}": F.col(f"running_{name}") + F.sum(value).over(so_far)
+        f"running_{name}": F.coalesce(f"running_{name}", F.lit(0)) + F.sum(value).over(so_far)
         for name, value in values.items()
     }
-    numbered = ranges.join(offsets, [*keys, "_range"]).withColumns(running)
-    return numbered.withColumnRenamed("running_rows", "position").drop("_range")
+    return placed.withColumns(running).withColumnRenamed("running_rows", "position").drop("_range")

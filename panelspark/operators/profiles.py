@@ -1,5 +1,6 @@
 """Places compared by their mix of categories, whatever their size."""
 
+import math
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
@@ -12,8 +13,6 @@ from panelspark.operators.neighbours import nearest_neighbours
 from panelspark.operators.scaling import evaluate_once
 from panelspark.sources.workspace import materialize
 
-_PLACES_PER_PARTITION = 100_000
-
 
 class Clustering(NamedTuple):
     """The ``members`` of all clusters, and the ``profiles`` that describe the clusters."""
@@ -65,7 +64,7 @@ def _assign_clusters(places: DataFrame, clusters: int, seed: int) -> DataFrame:
         return places.withColumn("cluster_no", F.lit(0))
     # The seeding samples partition by partition. With a layout that depends on the data alone,
     # the same data gives the same clusters on any cluster of machines.
-    partitions = place_count // _PLACES_PER_PARTITION + 1
+    partitions = math.isqrt(place_count) // 12 + 1
     arranged = places.repartition(partitions, "entity_code").sortWithinPartitions("entity_code")
     points = materialize(arranged).withColumn("features", array_to_vector(F.col("shares")))
     model = KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3, predictionCol="cluster_no").fit(points)

@@ -36,10 +36,10 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def cluster(rows: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
-    """Sort rows into tasks of even size that each hold few ``keys``; a hot key gets many tasks."""
-    cores = _cores_left_idle(rows)
-    parts = rows.repartitionByRange(cores, *keys, member) if cores else rows.hint("rebalance", *keys)
-    return parts.sortWithinPartitions(*keys, member)
+    """Gather rows in tasks of even size that each hold few ``keys``; a hot key gets many tasks."""
+    if cores := _cores_left_idle(rows):
+        return rows.repartitionByRange(cores, *keys, member)
+    return rows.hint("rebalance", *keys)
 
 
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
