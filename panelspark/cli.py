@@ -101,7 +101,8 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write the fact table as nationwide extracts."""
-    lines = publishing.export_extracts(FactTable(spark, args.table).read(), args.output, args.prefix)
+    facts = FactTable(spark, args.table).read()
+    lines = publishing.export_extracts(facts, args.output, args.prefix)
     return lines.groupBy("measure_name").count()
 
 

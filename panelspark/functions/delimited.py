@@ -8,7 +8,7 @@ quote inside quotes stands for one, and open quotes end with the line.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from panelspark.functions.text import non_blank, replace, trim
+from panelspark.functions.text import non_blank, replace
 
 BYTE_ORDER_MARK = "\ufeff"
 

@@ -1,7 +1,7 @@
 """The parts of an HTML page that can hold an extract.
 
 Spark's ``xpath`` needs well-formed XML and result pages are not, so this step runs in Python.
-A page is split into ``tags`` and ``texts``, where ``texts[i]`` is the text that follows ``tags[i]``.
+A page is split into ``tags`` and ``texts``, where ``texts[i]`` is the text after ``tags[i]``.
 An element is then a slice of both lists.
 """
 

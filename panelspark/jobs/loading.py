@@ -84,7 +84,8 @@ def reload_files(files: DataFrame, table: FactTable, rules: LoadRules = STANDARD
     """
     before = table.read().groupBy("source_file").agg(F.count("*").alias("rows_before"))
     loaded = load_files(files, table, rules).loaded()
-    after = table.read().groupBy("source_file").agg(F.count("*").alias("rows_after"), *stored_sums())
+    rows_after = F.count("*").alias("rows_after")
+    after = table.read().groupBy("source_file").agg(rows_after, *stored_sums())
     action = (
         F.when(F.count("rows_before") == 0, "inserted")
         .when(F.count("status") > 0, "replaced")

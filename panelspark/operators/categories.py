@@ -28,7 +28,8 @@ def category_sums(
     facts: DataFrame, along: Sequence[str] = MONTH, measures: Sequence[str] = ("qty",)
 ) -> DataFrame:
     """Sums per category and period. The result can stand in for the facts in this module."""
-    return facts.groupBy("category", *along).agg(*(sum_or_zero(name).alias(name) for name in measures))
+    sums = (sum_or_zero(name).alias(name) for name in measures)
+    return facts.groupBy("category", *along).agg(*sums)
 
 
 def _dense_sums(facts: DataFrame, along: Sequence[str], measures: Sequence[str]) -> DataFrame:
@@ -63,7 +64,9 @@ def top_categories(facts: DataFrame, count: int = 10) -> DataFrame:
     totals = category_totals(facts, ["qty"])
     leaders = top_per_group(totals, ["scope"], [F.desc("qty"), "category"], count)
     share = percent(F.col("qty"), F.sum("qty").over(Window.partitionBy("scope")))
-    return leaders.select("scope", "rank_no", "category", _short_label(46), "qty", share.alias("pct"))
+    return leaders.withColumn("pct", share).select(
+        "scope", "rank_no", "category", _short_label(46), "qty", "pct"
+    )
 
 
 def _rank_by_growth(sums: DataFrame) -> DataFrame:
@@ -102,14 +105,18 @@ def category_completeness(
     """Each category's months with a sum above 0 in two years, and whether that is all 24."""
     excluded = F.count_if(~F.col("is_complete")).over(Window.partitionBy())
     return _year_activity(facts, base_year, compared_year).select(
-        "category", "base_months", "comp_months", "is_complete", excluded.alias("excluded_categories")
+        "category",
+        "base_months",
+        "comp_months",
+        "is_complete",
+        excluded.alias("excluded_categories"),
     )
 
 
 def complete_category_growth(
     facts: DataFrame, base_year: int = BASE_YEAR, compared_year: int = COMPARED_YEAR
 ) -> DataFrame:
-    """:func:`category_growth` without categories that start, pause or end, which would distort it."""
+    """:func:`category_growth` without the distortion of categories that start, pause or end."""
     return _rank_by_growth(_year_activity(facts, base_year, compared_year).where("is_complete"))
 
 

@@ -23,7 +23,7 @@ def is_clean() -> Column:
 
 
 def clean_rows(staged: DataFrame) -> DataFrame:
-    """The clean staged rows, with ``period_start``, ``entity_code``, ``entity_name`` and ``total``."""
+    """The clean staged rows with their ``period_start``, code, name and supplied ``total``."""
     label = F.col("entity_label")
     return staged.where(is_clean()).withColumns(
         {
@@ -59,7 +59,8 @@ def line_totals(staged: DataFrame) -> DataFrame:
     """One row per clean line: its supplied total beside the sum and count of its active cells."""
     active = F.size(F.filter("numbers", lambda number: number > 0))
     lines = with_cell_numbers(clean_rows(staged))
-    return lines.select(*LINE, "total", "cell_sum", F.greatest(active, F.lit(0)).alias("active_cells"))
+    active_cells = F.greatest(active, F.lit(0)).alias("active_cells")
+    return lines.select(*LINE, "total", "cell_sum", active_cells)
 
 
 def unpivot_cells(staged: DataFrame) -> DataFrame:

@@ -49,5 +49,7 @@ def _merge_roots(edges: DataFrame) -> DataFrame:
 def _is_star_forest(edges: DataFrame) -> bool:
     """Whether each node with a root has no other edge, in either direction."""
     ends = edges.select(F.posexplode(F.array("root", "node")).alias("has_root", "end"))
-    degrees = ends.groupBy("end").agg(F.max("has_root").alias("has_root"), F.count("*").alias("edges"))
+    degrees = ends.groupBy("end").agg(
+        F.max("has_root").alias("has_root"), F.count("*").alias("edges")
+    )
     return degrees.where("has_root = 1 AND edges > 1").isEmpty()

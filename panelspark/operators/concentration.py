@@ -38,7 +38,10 @@ def top_entities_per_category(facts: DataFrame, count: int = 15) -> DataFrame:
     ranked = _ranked_places(facts, _MARKET)
     rank = F.col("position").cast("int")
     year_before = ranked.select(
-        (F.col("ref_year") + 1).alias("ref_year"), "category", "entity_code", rank.alias("previous_rank")
+        (F.col("ref_year") + 1).alias("ref_year"),
+        "category",
+        "entity_code",
+        rank.alias("previous_rank"),
     )
     leaders = ranked.where(F.col("position") <= count)
     return leaders.join(year_before, [*_MARKET, "entity_code"], "left").select(

@@ -3,48 +3,22 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelspark.domain import AMOUNT, IDLE, LABEL_HEADER, MEASURE_HEADER, PERIOD_HEADER, QUANTITY, TOTAL
+from panelspark.domain import (
+    AMOUNT,
+    IDLE,
+    LABEL_HEADER,
+    MEASURE_HEADER,
+    MEASURES,
+    PERIOD_HEADER,
+    QUANTITY,
+    TOTAL,
+)
 from panelspark.functions.delimited import quote
 from panelspark.functions.formatting import localized
 from panelspark.operators.facts import MONTH, stored_sums
 from panelspark.operators.scaling import broadcast_if_small
 
 HEADER, BODY, FOOTER = range(3)
-# Each measure's column in the facts, and the decimals it is written with.
-_MEASURES = {QUANTITY: ("qty", 0), AMOUNT: ("amount", 2)}
-
-
-def _cell_text(value: Column, places: int) -> Column:
-    return F.when(value != 0, localized(value, places))
-
-
-def _figure_lines(cells: DataFrame, label: Column) -> DataFrame:
-    """One line per month, code and measure from sums per ``col_no``."""
-    gathered, lines = [], []
-    for measure, (name, places) in _MEASURES.items():
-        value = F.col(name)
-        entry = F.when(value != 0, F.struct("col_no", localized(value, places)))
-        gathered.append(F.map_from_entries(F.collect_list(entry)).alias(f"{name}_cells"))
-        gathered.append(_cell_text(F.sum(value), places).alias(f"{name}_total"))
-        lines.append(_line(measure, label, F.col(f"{name}_cells"), F.col(f"{name}_total")))
-    places = cells.groupBy(*MONTH, "width", "entity_code").agg(
-        F.max("entity_name").alias("entity_name"), *gathered
-    )
-    return places.select(*MONTH, "entity_code", F.inline(F.array(*lines)))
-
-
-def _line(measure: str, label: Column, cells: Column, total: Column) -> Column:
-    texts = F.transform(F.sequence(F.lit(1), "width"), lambda col_no: F.try_element_at(cells, col_no))
-    figures = F.array_join(F.array_append(texts, total), ";", IDLE)
-    line = F.concat_ws(";", F.format_string("%02d/%04d", "ref_month", "ref_year"), F.lit(measure), quote(label), figures)
-    return F.struct(F.lit(measure).alias("measure_name"), line.alias("csv_line"))
-
-
-def _header_lines(columns: DataFrame) -> DataFrame:
-    names = F.concat(F.lit([LABEL_HEADER]), F.sort_array(F.collect_list("category")), F.lit([TOTAL]))
-    line = F.concat_ws(";", F.lit(PERIOD_HEADER), F.lit(MEASURE_HEADER), F.transform(names, quote))
-    headers = columns.groupBy(*MONTH).agg(line.alias("csv_line"))
-    return headers.withColumn("measure_name", F.explode(F.lit(list(_MEASURES))))
 
 
 def crosstab_lines(facts: DataFrame) -> DataFrame:
@@ -53,19 +27,62 @@ def crosstab_lines(facts: DataFrame) -> DataFrame:
     A month's columns are the categories that occur in it, in name order, and a total.
     """
     month = Window.partitionBy(*MONTH)
-    numbering = {
-        "col_no": F.row_number().over(month.orderBy("category")),
-        "width": F.count("*").over(month).cast("int"),
-    }
-    columns = broadcast_if_small(facts.groupBy(*MONTH, "category").agg(*stored_sums()).withColumns(numbering))
+    columns = broadcast_if_small(
+        facts.groupBy(*MONTH, "category")
+        .agg(*stored_sums())
+        .withColumn("col_no", F.row_number().over(month.orderBy("category")))
+        .withColumn("width", F.max("col_no").over(month))
+    )
     cells = (
         facts.join(columns.drop("qty", "amount"), [*MONTH, "category"])
         .groupBy(*MONTH, "width", "entity_code", "col_no")
         .agg(F.max("entity_name").alias("entity_name"), *stored_sums())
     )
-    place = F.concat("entity_code", F.lit(" "), F.coalesce("entity_name", F.lit("")))
-    nobody = dict.fromkeys(["entity_code", "entity_name"], F.lit(None).cast("string"))
-    body = _figure_lines(cells, place).withColumn("section", F.lit(BODY))
-    footers = _figure_lines(columns.withColumns(nobody), F.lit(TOTAL)).withColumn("section", F.lit(FOOTER))
-    headers = _header_lines(columns).withColumn("section", F.lit(HEADER))
-    return body.unionByName(footers).unionByName(headers, allowMissingColumns=True)
+    # The column sums have no code, and so become the footer.
+    figures = _figure_lines(cells.unionByName(columns.drop("category"), allowMissingColumns=True))
+    return figures.unionByName(_header_lines(columns), allowMissingColumns=True)
+
+
+def _texts() -> Column:
+    """Struct of ``qty`` and ``amount`` as written, by the name of their measure; null for 0."""
+    qty, amount = F.col("qty"), F.col("amount")
+    return F.struct(
+        F.when(qty != 0, localized(qty)).alias(QUANTITY),
+        F.when(amount != 0, localized(amount, 2)).alias(AMOUNT),
+    )
+
+
+def _figure_lines(cells: DataFrame) -> DataFrame:
+    """One line per month, code and measure from sums per ``col_no``."""
+    places = (
+        cells.withColumn("entry", F.struct("col_no", _texts()))
+        .groupBy(*MONTH, "width", "entity_code")
+        .agg(
+            F.coalesce(F.max("entity_name"), F.lit("")).alias("entity_name"),
+            F.map_from_entries(F.collect_list("entry")).alias("filled"),
+            *stored_sums(),
+        )
+    )
+    every_column = F.transform(F.sequence(F.lit(1), "width"), lambda no: F.col("filled")[no])
+    period = F.format_string("%02d/%04d", "ref_month", "ref_year")
+    label = quote(F.coalesce(F.concat("entity_code", F.lit(" "), "entity_name"), F.lit(TOTAL)))
+
+    def line(measure: str) -> Column:
+        figures = F.array_join(F.col("texts")[measure], ";", IDLE)
+        text = F.concat_ws(";", period, F.lit(measure), label, figures)
+        return F.struct(F.lit(measure).alias("measure_name"), text.alias("csv_line"))
+
+    return places.withColumn("texts", F.array_append(every_column, _texts())).select(
+        *MONTH,
+        F.when(F.isnull("entity_code"), FOOTER).otherwise(BODY).alias("section"),
+        "entity_code",
+        F.inline(F.array(*map(line, MEASURES))),
+    )
+
+
+def _header_lines(columns: DataFrame) -> DataFrame:
+    categories = F.sort_array(F.collect_list("category"))
+    quoted = F.transform(F.concat(F.lit([LABEL_HEADER]), categories, F.lit([TOTAL])), quote)
+    line = F.concat_ws(";", F.lit(PERIOD_HEADER), F.lit(MEASURE_HEADER), quoted)
+    headers = columns.groupBy(*MONTH).agg(line.alias("csv_line"), F.lit(HEADER).alias("section"))
+    return headers.withColumn("measure_name", F.explode(F.lit(list(MEASURES))))

@@ -70,7 +70,9 @@ def require_two_years(base_year: int, compared_year: int) -> None:
         raise ValueError(f"two different years are needed, but both are {base_year}")
 
 
-def two_year_sums(facts: DataFrame, keys: list[str], base_year: int, compared_year: int) -> DataFrame:
+def two_year_sums(
+    facts: DataFrame, keys: list[str], base_year: int, compared_year: int
+) -> DataFrame:
     """``base_qty`` and ``comp_qty`` of each group with rows in either year; no rows count as 0."""
     require_two_years(base_year, compared_year)
     year = F.col("ref_year")
@@ -85,7 +87,7 @@ def two_year_sums(facts: DataFrame, keys: list[str], base_year: int, compared_ye
 
 
 def merge_measures(facts: DataFrame) -> DataFrame:
-    """Quantity and amount, which come from separate files, on one row per month, place and category."""
+    """Quantity and amount, which are loaded apart, on one row per month, place and category."""
     merged = facts.groupBy(*MONTH, "entity_code", "entity_name", "category").agg(*stored_sums())
     qty, amount = F.col("qty"), F.col("amount")
     pairing = (

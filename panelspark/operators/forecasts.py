@@ -17,7 +17,7 @@ _MAX_DEVIATION = 0.5
 
 
 def _histories(facts: DataFrame, cutoff: int, *measures: str) -> DataFrame:
-    """Per place and category, its months with a quantity: ``known`` up to the cutoff, and ``later``."""
+    """Per place and category, its months with a quantity: ``known`` ones and ``later`` ones."""
     months = (
         sum_by(facts, *_PAIR, fact_month().alias("month"))
         .where(F.col("qty") > 0)
@@ -40,7 +40,10 @@ def _month_effects(histories: DataFrame) -> DataFrame:
     sums = (
         levelled.select("category", "level", F.inline("known"))
         .groupBy("category", "month")
-        .agg(F.sum((clipped * 1e6).cast("bigint")).alias("sum"), (F.count("*") * 1e6).alias("scale"))
+        .agg(
+            F.sum((clipped * 1e6).cast("bigint")).alias("sum"),
+            (F.count("*") * 1e6).alias("scale"),
+        )
     )
     month = Window.partitionBy("month")
     effects = sums.select(
@@ -105,6 +108,7 @@ def estimate_amounts(facts: DataFrame, last_known: date) -> DataFrame:
     priced = F.filter("known", lambda cell: cell["amount"] > 0)
     histories = materialize(_histories(facts, cutoff, "qty", "amount").withColumn("known", priced))
     everything = Window.partitionBy()
+    any_ticket = ratio(F.sum("amount").over(everything), F.sum("qty").over(everything))
     categories = (
         histories.select("category", F.inline_outer("known"))
         .groupBy("category")
@@ -112,11 +116,12 @@ def estimate_amounts(facts: DataFrame, last_known: date) -> DataFrame:
         .select(
             "category",
             ratio(F.col("amount"), F.col("qty")).alias("category_ticket"),
-            ratio(F.sum("amount").over(everything), F.sum("qty").over(everything)).alias("any_ticket"),
+            any_ticket.alias("any_ticket"),
         )
     )
     tickets = F.transform("known", lambda cell: ratio(cell["amount"], cell["qty"]))
-    pairs = evaluate_once(histories, tickets=tickets).join(broadcast_if_small(categories), "category")
+    pairs = histories.join(broadcast_if_small(categories), "category")
+    pairs = evaluate_once(pairs, tickets=tickets)
     best = F.coalesce(array_median(F.col("tickets")), "category_ticket", "any_ticket", F.lit(0))
     qty, amount = F.col("qty"), F.col("amount")
     return pairs.select(*_PAIR, "category_ticket", best.alias("ticket"), F.inline("later")).select(

@@ -41,7 +41,7 @@ def headline_cards(
 
 
 def card_texts(cards: DataFrame) -> DataFrame:
-    """One row per ``figure`` of :func:`headline_cards`, with its ``value`` and its display ``text``."""
+    """One row per ``figure`` of :func:`headline_cards`, with its ``value`` and display ``text``."""
     texts = {
         "qty_total": in_billions,
         "amount_total": lambda value: as_money(in_billions(value, 1)),

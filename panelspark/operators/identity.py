@@ -22,11 +22,11 @@ def _with_trimmed_names(grouped: DataFrame) -> DataFrame:
 def homonym_entities(facts: DataFrame) -> DataFrame:
     """For each name used by several codes, every code's quantity and its share of the name's."""
     spellings = _with_trimmed_names(sum_by(facts, "entity_name", "entity_code"))
-    pairs = materialize(spellings.groupBy("entity_name", "entity_code").agg(F.sum("qty").alias("qty")))
-    totalled = with_group_totals(pairs, ["entity_name"], "entity_code", codes=F.lit(1), name_qty="qty")
+    pair = ["entity_name", "entity_code"]
+    sums = materialize(spellings.groupBy(*pair).agg(F.sum("qty").alias("qty")))
+    names = with_group_totals(sums, ["entity_name"], "entity_code", codes=F.lit(1), name_qty="qty")
     share = percent(F.col("qty"), F.col("name_qty")).alias("pct")
-    shared = totalled.where(F.col("codes") > 1)
-    return shared.select("entity_name", "entity_code", "codes", "qty", "name_qty", share)
+    return names.where(F.col("codes") > 1).select(*pair, "codes", "qty", "name_qty", share)
 
 
 def name_history(facts: DataFrame) -> DataFrame:
@@ -66,16 +66,17 @@ def _near_matches(wanted: DataFrame, register: DataFrame) -> DataFrame:
     Two names one edit apart always share a deletion key, and names that share one are at most two
     edits apart. So an equi-join on the keys misses no match and finds little else.
     """
-
-    def keyed(names: DataFrame, id_column: str) -> DataFrame:
-        folded = F.col("folded")
-        return names.select(F.xxhash64(folded).alias(id_column), F.explode(_deletion_keys(folded)).alias("key"))
-
-    close = keyed(wanted, "wanted_id").join(keyed(register, "known_id"), "key").drop("key").distinct()
-    known = register.withColumn("known_id", F.xxhash64("folded")).withColumnRenamed("folded", "known")
+    # A name has as many keys as characters, so a hash travels with them in place of its text.
+    wanted = wanted.withColumn("wanted_id", F.xxhash64("folded"))
+    known = register.withColumn("known_id", F.xxhash64("folded"))
+    keys = F.explode(_deletion_keys(F.col("folded"))).alias("key")
     return (
-        close.join(wanted.withColumn("wanted_id", F.xxhash64("folded")), "wanted_id")
-        .join(known, "known_id")
+        wanted.select("wanted_id", keys)
+        .join(known.select("known_id", keys), "key")
+        .select("wanted_id", "known_id")
+        .distinct()
+        .join(wanted, "wanted_id")
+        .join(known.withColumnRenamed("folded", "known"), "known_id")
         .where(F.levenshtein("folded", "known", 1) == 1)
         .groupBy("folded")
         .agg(F.sum("matches").alias("matches"), F.min("code").alias("code"))
@@ -124,9 +125,11 @@ def resolve_missing_codes(facts: DataFrame, municipalities: DataFrame) -> DataFr
 def identity_groups(facts: DataFrame) -> DataFrame:
     """Group the codes that are linked, through any number of steps, by having carried one name."""
     spellings = facts.select("entity_code", "entity_name").distinct()
-    names = materialize(spellings.select("entity_code", F.lower(trim(F.col("entity_name"))).alias("name")))
+    name = F.lower(trim(F.col("entity_name"))).alias("name")
+    names = materialize(spellings.select("entity_code", name))
     # Linking a name's codes to the smallest of them connects them without listing all pairs.
-    linked = with_group_totals(names.where("name != ''"), ["name"], "entity_code", F.min, root="entity_code")
+    named = names.where("name != ''")
+    linked = with_group_totals(named, ["name"], "entity_code", F.min, root="entity_code")
     edges = linked.where("entity_code != root").select(F.col("entity_code").alias("node"), "root")
     alone = names.select(F.col("entity_code").alias("node"), F.col("entity_code").alias("root"))
     groups = (

@@ -65,7 +65,8 @@ def header_roles(deliveries: DataFrame) -> DataFrame:
     ``analysis_label`` marks the first field that holds ``unic``. That looser rule for the label
     column can pick a code column or even a category, and the flag shows where it would.
     """
-    files = extracts.with_layout(deliveries).withColumn("loose_at", extracts.first_header("unic"))
+    loose_at = extracts.first_header("(?i)unic")
+    files = extracts.with_layout(deliveries).withColumn("loose_at", loose_at)
     at, name = F.col("at"), F.col("header_name")
     return files.select("*", F.posexplode("header").alias("at", "header_name")).select(
         "file_id",
@@ -102,7 +103,7 @@ def stack_extracts(files: DataFrame, columns: Sequence[str] | None = None) -> Da
         lambda name: (F.array_position("header", name) - 1).cast("int"),
     )
     lines = extracts.data_lines(headed.withColumn("positions", positions))
-    values = (F.get("fields", F.col("positions")[at]).alias(name) for at, name in enumerate(columns))
+    values = (F.get("fields", lines.positions[at]).alias(name) for at, name in enumerate(columns))
     return lines.select(F.col("file_name").alias("source_file"), "line_no", *values)
 
 

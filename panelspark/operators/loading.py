@@ -53,7 +53,7 @@ def classify_files(files: DataFrame, rules: LoadRules) -> DataFrame:
 
 
 def _line_verdict(rules: LoadRules) -> Column:
-    """Null for a line that gives cells; else what is wrong with it or, on line 0, the file's status."""
+    """What is wrong with a line, null if nothing is; on line 0, the status of the file."""
     strict = F.lit(rules.strict)
     return (
         F.when(~extracts.is_data_line(), F.col("status"))

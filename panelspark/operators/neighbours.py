@@ -18,36 +18,7 @@ from panelspark.sources.workspace import materialize
 
 MAX_PIVOTS = 8192
 _ROUNDING = 1e-9
-
-
-def _closeness(vectors: pd.Series, others: np.ndarray) -> np.ndarray:
-    return np.stack(vectors.to_numpy()) @ others.T
-
-
-def _best_matches(seekers: pd.DataFrame, members: pd.DataFrame, count: int) -> pd.DataFrame:
-    """The ``peers`` among the members that are closest to each seeker, and their ``similarity``.
-
-    A seeker that is listed as its own peer, for lack of others, has a similarity of minus infinity.
-    """
-    similarity = _closeness(seekers["vector"], np.stack(members["vector"].to_numpy()))
-    itself = pd.Index(members["id"]).get_indexer(seekers["id"])
-    similarity[itself >= 0, itself[itself >= 0]] = -np.inf
-    kept = min(count, len(members))
-    best = np.argpartition(similarity, -kept, axis=1)[:, -kept:]
-    return seekers.assign(
-        peers=list(members["id"].to_numpy()[best]),
-        similarity=list(np.take_along_axis(similarity, best, axis=1)),
-    )
-
-
-def _cells_in_reach(block: pd.DataFrame, to_beat: np.ndarray, pivots: np.ndarray) -> list:
-    """Per vector, the cells whose border with its own is nearer than the similarity to beat."""
-    home = block["cell"].iat[0]
-    closeness = _closeness(block["vector"], pivots)
-    reach = np.sqrt(2 - 2 * np.clip(to_beat, -1, 1))
-    apart = np.linalg.norm(pivots - pivots[home], axis=1)
-    reached = closeness[:, [home]] - closeness <= np.outer(reach, apart) + _ROUNDING
-    return [np.flatnonzero(cells) for cells in reached & (to_beat < 1)[:, None]]
+_FOUND = ["id", "peer", "similarity"]
 
 
 def nearest_neighbours(
@@ -55,65 +26,118 @@ def nearest_neighbours(
 ) -> DataFrame:
     """The ``count`` most similar others of each row of (``id``, ``vector``).
 
-    Returns ``id``, ``rank_no``, ``peer`` and ``similarity``. No peer that is left out is more
+    Returns ``id``, ``peer``, ``similarity`` and ``rank_no``. No peer that is left out is more
     similar than a returned one by over ``tolerance``; that lets a crowd of near-copies settle
     within its own blocks. A task compares about ``block_rows`` vectors with as many others at a
-    time, however crowded a cell is. ``vectors`` is read several times.
+    time, however crowded a cell is.
     """
-    id_type = vectors.schema["id"].dataType.simpleString()
-    found_type = f"id {id_type}, peers array<{id_type}>, similarity array<double>"
-    pivot_count = min(MAX_PIVOTS, math.isqrt(vectors.count()) // 2 + 1)
-    sample = vectors.orderBy(F.xxhash64("id"), "id").select("vector").take(pivot_count)
-    pivots = np.unique(np.array([row.vector for row in sample]), axis=0)
+    vectors = materialize(vectors)
+    pivots = _sample_pivots(vectors)
+    blocks = _into_blocks(vectors, pivots, block_rows)
+    home = materialize(_search_home(blocks, pivots, count, tolerance))
+    found = _search_away(home, count, block_rows).unionByName(home.select(*_FOUND))
+    candidates = found.select("id", F.inline(F.arrays_zip("peer", "similarity")))
+    others = candidates.where(F.col("peer") != F.col("id"))
+    return top_per_group(others, ["id"], [F.desc("similarity"), "peer"], count)
+
+
+def _sample_pivots(vectors: DataFrame) -> np.ndarray:
+    wanted = min(MAX_PIVOTS, math.isqrt(vectors.count()) // 2 + 1)
+    sample = vectors.orderBy(F.xxhash64("id"), "id").select("vector").take(wanted)
+    return np.unique(np.array([row.vector for row in sample]), axis=0)
+
+
+def _pieces(rows: DataFrame, name: str, block_rows: int) -> DataFrame:
+    """Into how many pieces each cell's rows must be cut. That is at most one row per pivot."""
+    return F.broadcast(rows.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias(name)))
+
+
+def _into_blocks(vectors: DataFrame, pivots: np.ndarray, block_rows: int) -> DataFrame:
+    """Add the ``cell`` of each vector's nearest pivot, and its ``block`` within that cell."""
 
     @F.pandas_udf("int")
     def nearest_pivot(batch: pd.Series) -> pd.Series:
         chunks = (batch.iloc[at : at + block_rows] for at in range(0, len(batch), block_rows))
-        return pd.Series(np.concatenate([_closeness(chunk, pivots).argmax(axis=1) for chunk in chunks]))
+        nearest = [_closeness(chunk, pivots).argmax(axis=1) for chunk in chunks]
+        return pd.Series(np.concatenate(nearest))
+
+    placed = vectors.select("id", "vector", nearest_pivot("vector").alias("cell"))
+    sized = placed.join(_pieces(placed, "blocks", block_rows), "cell")
+    return sized.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks"))).drop("blocks")
+
 
-    def search_home(block: pd.DataFrame) -> pd.DataFrame:
+def _search_home(blocks: DataFrame, pivots: np.ndarray, count: int, tolerance: float) -> DataFrame:
+    """Add each vector's best matches in its own block, and the cells in ``reach`` of better."""
+
+    def search(block: pd.DataFrame) -> pd.DataFrame:
         found = _best_matches(block, block, count)
         to_beat = np.stack(found["similarity"].to_numpy()).min(axis=1) + tolerance
         return found.assign(reach=_cells_in_reach(block, to_beat, pivots))
 
-    def search_away(visitors: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
-        if visitors.empty or members.empty:
-            return pd.DataFrame()
-        return _best_matches(visitors, members, count)[["id", "peers", "similarity"]]
+    id_type = blocks.schema["id"].dataType.simpleString()
+    added = f"peer array<{id_type}>, similarity array<double>, reach array<int>"
+    schema = f"{blocks.schema.toDDL()}, {added}"
+    return blocks.groupBy("cell", "block").applyInPandas(search, schema)
 
-    def pieces(rows: DataFrame, name: str) -> DataFrame:
-        """Into how many pieces each cell's rows must be cut: at most one row per pivot."""
-        sizes = rows.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias(name))
-        return F.broadcast(sizes)
 
-    placed = vectors.select("id", "vector", nearest_pivot("vector").alias("cell"))
-    block_type = "vector array<double>, cell int, blocks bigint, block bigint, reach array<int>"
-    home = materialize(
-        placed.join(pieces(placed, "blocks"), "cell")
-        .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
-        .groupBy("cell", "block")
-        .applyInPandas(search_home, f"{found_type}, {block_type}")
-    )
+def _search_away(home: DataFrame, count: int, block_rows: int) -> DataFrame:
+    """The best matches in every other block within reach.
+
+    The visitors of a cell are cut into *lanes*, and each lane meets each of the cell's blocks.
+    """
+
+    def search(visitors: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
+        if visitors.empty or members.empty:
+            return pd.DataFrame()
+        return _best_matches(visitors, members, count)[_FOUND]
 
-    trips = home.select("id", "vector", F.struct("cell", "block").alias("own"), F.explode("reach").alias("cell"))
-    lanes = pieces(trips, "lanes")
+    address = F.struct("cell", "block")
+    trips = home.select("id", "vector", address.alias("own"), F.explode("reach").alias("cell"))
+    lanes = _pieces(trips, "lanes", block_rows)
     meeting = ["cell", "block", "lane"]
     visitors = (
-        trips.join(pieces(home, "blocks"), "cell")
+        trips.join(_pieces(home, "blocks", block_rows), "cell")
         .join(lanes, "cell")
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .where(F.struct("cell", "block") != F.col("own"))
-        .select("cell", "block", F.pmod(F.hash("id"), F.col("lanes")).alias("lane"), "id", "vector")
+        .withColumn("lane", F.pmod(F.hash("id"), F.col("lanes")))
+        .where(address != F.col("own"))
+        .select(*meeting, "id", "vector")
     )
+    # Both sides come from ``home``; fresh aliases let Spark tell their columns apart.
     hosts = (
         home.join(lanes, "cell")
         .withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
         .select(*(F.col(name).alias(name) for name in visitors.columns))
     )
-    away = visitors.groupBy(*meeting).cogroup(hosts.groupBy(*meeting)).applyInPandas(search_away, found_type)
+    meetings = visitors.groupBy(*meeting).cogroup(hosts.groupBy(*meeting))
+    return meetings.applyInPandas(search, home.select(*_FOUND).schema)
 
-    candidates = away.unionByName(home.select(*away.columns)).select(
-        "id", F.inline(F.arrays_zip(F.col("peers").alias("peer"), "similarity"))
+
+def _closeness(vectors: pd.Series, others: np.ndarray) -> np.ndarray:
+    return np.stack(vectors.to_numpy()) @ others.T
+
+
+def _best_matches(seekers: pd.DataFrame, members: pd.DataFrame, count: int) -> pd.DataFrame:
+    """Add to each seeker its closest members, as arrays ``peer`` and ``similarity``.
+
+    A seeker that is listed as its own peer, for lack of others, has a similarity of minus infinity.
+    """
+    similarity = _closeness(seekers["vector"], np.stack(members["vector"].to_numpy()))
+    itself = pd.Index(members["id"]).get_indexer(seekers["id"])
+    similarity[itself >= 0, itself[itself >= 0]] = -np.inf
+    kept = min(count, len(members))
+    best = np.argpartition(similarity, -kept, axis=1)[:, -kept:]
+    return seekers.assign(
+        peer=list(members["id"].to_numpy()[best]),
+        similarity=list(np.take_along_axis(similarity, best, axis=1)),
     )
-    others = candidates.where(F.col("peer") != F.col("id"))
-    return top_per_group(others, ["id"], [F.desc("similarity"), "peer"], count)
+
+
+def _cells_in_reach(block: pd.DataFrame, to_beat: np.ndarray, pivots: np.ndarray) -> list:
+    """Per vector, the cells whose border with its own is nearer than the similarity to beat."""
+    home = block["cell"].iat[0]
+    closeness = _closeness(block["vector"], pivots)
+    reach = np.sqrt(2 - 2 * np.clip(to_beat, -1, 1))
+    apart = np.linalg.norm(pivots - pivots[home], axis=1)
+    reached = closeness[:, [home]] - closeness <= np.outer(reach, apart) + _ROUNDING
+    return [np.flatnonzero(cells) for cells in reached & (to_beat < 1)[:, None]]

@@ -41,7 +41,8 @@ def with_payloads(pages: DataFrame) -> DataFrame:
     )
     parsed = evaluate_once(pages, parts=page_parts(F.col("html"))).drop("html")
     payload = F.col("payload")
-    reason = F.when(no_content, "no_content").when(payload.contains("\n"), None).otherwise("no_data")
+    two_lines = payload.contains("\n")
+    reason = F.when(no_content, "no_content").when(two_lines, None).otherwise("no_data")
     verdict = {
         "line_count": line_count(payload),
         "reason": reason,

@@ -34,7 +34,7 @@ def _category_shares(facts: DataFrame) -> tuple[DataFrame, Column]:
         F.map_from_entries(F.collect_list(F.struct("category", "qty"))).alias("own"),
     )
     shares = F.transform(
-        "categories", lambda name: F.coalesce(F.try_element_at("own", name), F.lit(0)) / F.col("qty")
+        "categories", lambda name: F.coalesce(F.col("own")[name], F.lit(0)) / F.col("qty")
     )
     listed = evaluate_once(places, categories=categories)
     return listed.select("entity_code", "qty", shares.alias("shares")), categories
@@ -67,8 +67,8 @@ def _assign_clusters(places: DataFrame, clusters: int, seed: int) -> DataFrame:
     partitions = math.isqrt(place_count) // 12 + 1
     arranged = places.repartition(partitions, "entity_code").sortWithinPartitions("entity_code")
     points = materialize(arranged).withColumn("features", array_to_vector(F.col("shares")))
-    model = KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3, predictionCol="cluster_no").fit(points)
-    return model.transform(points).drop("features")
+    k_means = KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3, predictionCol="cluster_no")
+    return k_means.fit(points).transform(points).drop("features")
 
 
 def mix_clusters(facts: DataFrame, clusters: int = 6, seed: int = 1) -> Clustering:

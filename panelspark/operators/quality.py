@@ -18,7 +18,9 @@ from panelspark.sources.workspace import materialize
 def row_total_check(staged: DataFrame) -> DataFrame:
     """The staged rows whose supplied total is not the sum of their cells."""
     supplied = number_or_zero(F.col("raw_total")).cast(SUM_TYPE)
-    unreadable = F.filter("cells.raw_value", lambda raw, at: F.isnull(F.get("numbers", at)) & ~is_idle(raw))
+    unreadable = F.filter(
+        "cells.raw_value", lambda raw, at: F.isnull(F.get("numbers", at)) & ~is_idle(raw)
+    )
     differing = cleaning.with_cell_numbers(staged).where(supplied != F.col("cell_sum"))
     return differing.select(
         "source_file",
@@ -31,12 +33,18 @@ def row_total_check(staged: DataFrame) -> DataFrame:
     )
 
 
+def _cell_values(lines: DataFrame) -> DataFrame:
+    """The lines' cells in their ``columns``, each with its number as ``value``."""
+    cells = extracts.line_cells(lines, "columns")
+    return cells.withColumn("value", parse_number(F.col("raw_value")))
+
+
 def footer_total_check(files: DataFrame) -> DataFrame:
     """The columns whose figure in the file's last footer is not the sum of its other lines."""
     value_columns = extracts.headers_in_role("category", "total")
     lines = extracts.data_lines(extracts.with_layout(files).withColumn("columns", value_columns))
     marked = lines.withColumn("footer", is_footer(extracts.field_in_role("label")))
-    cells = extracts.line_cells(marked, "columns").withColumn("value", parse_number(F.col("raw_value")))
+    cells = _cell_values(marked)
     footer = F.col("footer")
     in_last_footer = F.max_by(F.coalesce("value", F.lit(0)), F.when(footer, F.col("line_no")))
     columns = cells.groupBy("file_name", "col_no", "column_name").agg(
@@ -65,9 +73,9 @@ def header_drift(deliveries: DataFrame) -> DataFrame:
         .withColumn("previous_file", F.lag("file_name").over(series))
         .withColumn("before", F.lag("categories").over(series))
     )
-    changed = F.concat(F.array_except("categories", "before"), F.array_except("before", "categories"))
+    added, dropped = F.array_except("categories", "before"), F.array_except("before", "categories")
     kind = F.when(F.array_contains("categories", F.col("category")), "added").otherwise("dropped")
-    changes = pairs.withColumn("category", F.explode(changed))
+    changes = pairs.withColumn("category", F.explode(F.concat(added, dropped)))
     return changes.select("file_name", "category", "previous_file", kind.alias("change_kind"))
 
 
@@ -95,11 +103,11 @@ def delivery_revisions(deliveries: DataFrame) -> DataFrame:
     texts = spread(deliveries).select(F.col("file_id").alias("side_id"), "file_name", "csv_text")
     layouts = extracts.with_layout(texts.join(broadcast_if_small(sides), "side_id"))
     lines = extracts.data_lines(layouts.withColumn("columns", extracts.headers_in_role("category")))
-    labelled = lines.withColumn("entity_label", F.coalesce(extracts.field_in_role("label"), F.lit("")))
-    cells = extracts.line_cells(labelled.where(~is_footer(F.col("entity_label"))), "columns")
+    label = F.coalesce(extracts.field_in_role("label"), F.lit(""))
+    cells = _cell_values(lines.where(~is_footer(label)).withColumn("entity_label", label))
     is_new = F.col("side_id") == F.col("file_id")
     return (
-        cells.withColumns({"value": parse_number(F.col("raw_value")), "category": F.col("column_name")})
+        cells.withColumnRenamed("column_name", "category")
         .groupBy("file_id", "entity_label", "category", "file_name", "previous_file_id")
         .agg(
             sum_or_zero("value", ~is_new).cast(SUM_TYPE).alias("old_value"),

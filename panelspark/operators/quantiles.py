@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import add, or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.operators.scaling import broadcast_if_small
@@ -24,48 +24,32 @@ def exact_quantiles(
     The quantile is the value at position ``p * (n - 1)``, interpolated linearly. Spark's own
     ``percentile`` holds all values of a group in one task's memory. Here a sketch first brackets
     each wanted position. A second pass keeps the distinct values inside the brackets, about
-    ``4 / accuracy`` of the group for each, and merely counts the rest. ``rows`` is read twice.
+    ``4 / accuracy`` of the group for each, and merely counts those in the gaps between them.
+    ``rows`` is read twice.
     """
     value = F.col("_value")
-    values = rows.select(*keys, F.col(column).cast("double").alias("_value")).where(value.isNotNull())
+    values = rows.select(*keys, F.col(column).cast("double").alias("_value")).dropna()
     margin = 2 / accuracy
-    edges = [edge for p in fractions.values() for edge in (max(p - margin, 0.0), min(p + margin, 1.0))]
-    sketched = values.groupBy(*keys).agg(F.percentile_approx(value, edges, accuracy).alias("_edges"))
+    edges = [min(max(p + side * margin, 0.0), 1.0) for p in fractions.values() for side in (-1, 1)]
+    sketch = F.percentile_approx(value, edges, accuracy).alias("_edges")
 
     brackets = [(F.col("_edges")[at], F.col("_edges")[at + 1]) for at in range(0, len(edges), 2)]
     inside = reduce(or_, (value.between(low, high) for low, high in brackets))
     gap = reduce(add, ((value > high).cast("int") for _, high in brackets))
     runs = (
-        values.join(broadcast_if_small(sketched), list(keys))
+        values.join(broadcast_if_small(values.groupBy(*keys).agg(sketch)), list(keys))
         .groupBy(*keys, gap.alias("_gap"), F.when(inside, value).alias("_inside"))
-        .agg(F.count("*").alias("_rows"), F.min(value).alias("_low"), F.max(value).alias("_high"))
+        .agg(F.min(value).alias("_low"), F.max(value).alias("_high"), F.count("*").alias("_size"))
     )
-    group = Window.partitionBy(*keys)
-    placed = runs.withColumns(
-        {
-            "_last": F.sum("_rows").over(group.orderBy("_low")) - 1,
-            "_top": F.sum("_rows").over(group) - 1,
-        }
-    )
-    return placed.groupBy(*keys).agg(
+    # By rounding, a wanted position can be the first or the last of a gap, so both ends are kept.
+    weighted = runs.select(*keys, F.expr("stack(2, _low, _size - 1, _high, 1L) AS (_value, _rows)"))
+    exact = F.percentile(value, [float(p) for p in fractions.values()], F.col("_rows"))
+    return weighted.groupBy(*keys).agg(
         F.sum("_rows").alias("group_rows"),
-        *(_interpolate(p).alias(name) for name, p in fractions.items()),
+        *(exact[at].alias(name) for at, name in enumerate(fractions)),
     )
 
 
-def _value_at(position: Column) -> Column:
-    """A wanted position lies in a run of equal values or, by rounding, at the edge of a gap."""
-    first, last = F.col("_last") - F.col("_rows") + 1, F.col("_last")
-    found = F.when(position == first, F.col("_low")).when(position.between(first, last), F.col("_high"))
-    return F.max(found)
-
-
-def _interpolate(fraction: float) -> Column:
-    position = F.col("_top") * fraction
-    below, above = _value_at(F.floor(position)), _value_at(F.ceil(position))
-    return below + (above - below) * F.max(position - F.floor(position))
-
-
 def tukey_fences(reach: float = 1.5) -> tuple[Column, Column]:
     """The bounds ``reach`` interquartile ranges outside the columns ``p25`` and ``p75``."""
     distance = (F.col("p75") - F.col("p25")) * reach

@@ -34,7 +34,8 @@ def monthly_totals(totals: DataFrame) -> DataFrame:
     """Quantity and amount of each month that has both, in date order."""
     complete = _month_sums(totals).where(F.isnotnull("qty_total") & F.isnotnull("amount_total"))
     label = period_label(F.col("period_start")).alias("period_label")
-    return complete.select("period_start", label, "qty_total", "amount_total").orderBy("period_start")
+    months = complete.select("period_start", label, "qty_total", "amount_total")
+    return months.orderBy("period_start")
 
 
 def in_years(monthly: DataFrame, years: Collection[int]) -> DataFrame:
@@ -65,7 +66,8 @@ def series_table(
 def peak_months(monthly: DataFrame) -> DataFrame:
     """The month of greatest quantity, overall and in each year; the earliest on a tie."""
     scoped = monthly.select(scopes(F.year("period_start")), "period_start", "qty_total")
-    return top_per_group(scoped, ["scope"], [F.desc("qty_total"), "period_start"], 1).drop("rank_no")
+    greatest_first = [F.desc("qty_total"), "period_start"]
+    return top_per_group(scoped, ["scope"], greatest_first, 1).drop("rank_no")
 
 
 def with_peak(monthly: DataFrame) -> DataFrame:

@@ -30,7 +30,8 @@ def active_entity_estimates(sketches: DataFrame) -> DataFrame:
         .otherwise("month")
     )
     merged = sketches.groupingSets([levels, levels[:2], levels[:1]], *levels).agg(
-        grain.alias("grain"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("active_entities")
+        grain.alias("grain"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("active_entities"),
     )
     return merged.select("category", "grain", *MONTH, "active_entities")
 
@@ -92,9 +93,10 @@ def heavy_entities(
     kept = cells.mapInArrow(summarize, "category string, entity_code string, qty bigint")
     # Every row also counts under the null code, which thus holds the category's exact total.
     codes = F.explode(F.array_distinct(F.array(F.lit(None), "entity_code"))).alias("entity_code")
-    sums = kept.select("category", codes, "qty").groupBy("category", "entity_code")
+    counted = kept.select("category", codes, "qty")
+    sums = counted.groupBy("category", "entity_code").agg(F.sum("qty").alias("est_qty"))
     total_first = [F.desc("est_qty"), F.asc_nulls_first("entity_code")]
-    leaders = top_per_group(sums.agg(F.sum("qty").alias("est_qty")), ["category"], total_first, count + 1)
+    leaders = top_per_group(sums, ["category"], total_first, count + 1)
     return leaders.select(
         "category",
         (F.col("rank_no") - 1).alias("rank_no"),

@@ -24,7 +24,8 @@ def monthly_trend(
     first, last = (month_number(day.year, day.month) for day in (first_month, last_month))
     month, qty = F.col("month"), F.col("qty")
     places = (
-        sum_by(facts.where(fact_month().between(first, last)), "entity_code", fact_month().alias("month"))
+        sum_by(facts, "entity_code", fact_month().alias("month"))
+        .where(month.between(first, last))
         .groupBy("entity_code")
         .agg(F.map_from_entries(F.collect_list(F.struct(month, qty))).alias("sums"))
     )
@@ -38,6 +39,7 @@ def monthly_trend(
     )
     place = Window.partitionBy("entity_code").orderBy(month)
     year = Window.partitionBy("entity_code", "ref_year").orderBy(month)
+    last_twelve = F.sum(qty).over(place.rowsBetween(-11, 0))
     return series.select(
         "entity_code",
         *MONTH,
@@ -46,12 +48,12 @@ def monthly_trend(
         growth_pct(F.lag(qty).over(place), qty).alias("mom_pct"),
         growth_pct(F.lag(qty, 12).over(place), qty).alias("yoy_pct"),
         F.sum(qty).over(year).alias("ytd_qty"),
-        F.when(month >= first + 11, F.sum(qty).over(place.rowsBetween(-11, 0))).alias("rolling_12_qty"),
+        F.when(month >= first + 11, last_twelve).alias("rolling_12_qty"),
     )
 
 
 def trend_fit(facts: DataFrame, origin: date = FIRST_MONTH, min_months: int = 3) -> DataFrame:
-    """The least-squares line through each place's monthly sums, with months counted from ``origin``."""
+    """The least-squares line through each place's monthly sums; ``origin`` is month 0."""
     elapsed = fact_month() - month_number(origin.year, origin.month)
     fits = (
         sum_by(facts, "entity_code", elapsed.alias("t"))

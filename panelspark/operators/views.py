@@ -73,5 +73,6 @@ def audit_counts(counts: DataFrame) -> DataFrame:
     rows = counts.select(F.explode(grains).alias("grain", "label"), "fact_rows")
     # An empty table still has its overall row.
     overall = counts.sparkSession.sql("SELECT 'all' AS grain, NULL AS label, 0 AS fact_rows")
-    audit = rows.unionByName(overall).groupBy("grain", "label").agg(F.sum("fact_rows").alias("fact_rows"))
+    groups = rows.unionByName(overall).groupBy("grain", "label")
+    audit = groups.agg(F.sum("fact_rows").alias("fact_rows"))
     return audit.withColumn("fact_rows_text", localized(F.col("fact_rows")))

@@ -26,5 +26,6 @@ def build_session(
 
     The library works with any session; these settings only make it faster.
     """
-    builder = SparkSession.builder.appName("panelspark").config(map={**SETTINGS, **(settings or {})})
+    chosen = {**SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("panelspark").config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()

@@ -57,15 +57,15 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
         pathGlobFilter=f"*{EXTENSION}",
         recursiveFileLookup=True,
     )
-    files = scan.select("path", F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"))
+    text = F.make_valid_utf8(F.col("content").cast("string"))
+    files = _own_files(scan.withColumn("csv_text", text), uri)
     # Spark lists files of zero bytes but does not scan them, and an emptied extract must be seen.
     listed = scan.inputFiles()
     if listed and len(listed) > scan.count():
         paths = spark.createDataFrame(pa.table({"path": [unquote(path) for path in listed]}))
         everything = _own_files(paths.withColumn("csv_text", F.lit("")), uri)
-        filled = _own_files(files, uri)
-        return filled.unionByName(everything.join(filled, "file_name", "left_anti"))
-    return _own_files(files, uri)
+        return files.unionByName(everything.join(files, "file_name", "left_anti"))
+    return files
 
 
 def write_files(pieces: DataFrame, folder: str, order_by: Sequence[str] = ()) -> None:

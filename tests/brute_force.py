@@ -22,7 +22,7 @@ def number(raw: str) -> Decimal | None:
 
 
 def fields(line: str) -> list[str]:
-    """Cut at every quote: odd pieces are quoted, and an empty one between two is a doubled quote."""
+    """Cut at every quote: odd pieces are quoted, and an empty one between two stands for one."""
     pieces = line.split('"')
     found = [""]
     for at, piece in enumerate(pieces):
@@ -92,7 +92,8 @@ class Page(HTMLParser):
         for row in sorted(tables, key=len)[-1] if tables else []:
             texts = [cell.text() for cell in row.find("td", "th", stop_at="table")]
             cells = [trim(text.replace("\n", " ")) for text in texts]
-            quoted = (re.sub(r'(?s)^.*[;"].*', r'"\g<0>"', cell.replace('"', '""')) for cell in cells)
+            doubled = (cell.replace('"', '""') for cell in cells)
+            quoted = (f'"{cell}"' if re.search('[;"]', cell) else cell for cell in doubled)
             found.append((cells, ";".join(quoted)))
         return found
 

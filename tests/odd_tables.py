@@ -26,7 +26,8 @@ ODD_NAMES = [
 CATEGORIES = [f"{number:04d} Kind {'long ' * (number % 11)}{number}" for number in range(1, 13)]
 ODD_CATEGORIES = ["Total", "total", "", "abc", '0099 A; "b"', "0098 Comunicação", "0097 𝒜.`x`"]
 ODD_NUMBERS = [
-    *("-", "-", "", " ", "...", "n/d", "1,2,3", "0", "-0", "+7", "-5,5", "1.5", "1.234,565", "2,00"),
+    *("-", "-", "", " ", "...", "n/d", "1,2,3"),
+    *("0", "-0", "+7", "-5,5", "1.5", "1.234,565", "2,00"),
     *("0,004", "-0,005", ",5", "5,", " 12\xa0", '"1.000"', '" 3"', '"-"', "1e3", "NaN", "٣", "1 0"),
     *("999.999.999.999", "1234567890123456", "000000000000007", "1,2.5", ".5", "-.5"),
 ]
@@ -72,7 +73,8 @@ class Dirt(Random):
 
     def municipalities(self):
         homes = [*AREAS, "unlisted", None, "a1", "a1", "a2", "a2"]
-        return zip([*CODES[1:], "700007", "800008", "900009"], [*NAMES[1:], "Vale", "Valo", ""], homes)
+        codes = [*CODES[1:], "700007", "800008", "900009"]
+        return zip(codes, [*NAMES[1:], "Vale", "Valo", ""], homes)
 
     def population(self):
         for _ in range(50):
@@ -89,6 +91,7 @@ class Dirt(Random):
                     qty = self.mostly(self.randrange(1, 60), [None, 0, -9, 1000, 10**9], 0.1)
                     amount = self.mostly(Decimal(self.randrange(-99, 10**5)) / 100, [None])
                     values = (qty, None) if measure == MEASURES[0] else (None, amount)
+                    file_name = f"amb_{measure}_a1_{month:02d}{year}.csv"
                     yield (
                         next(ids),
                         self.mostly(f"{month:02d}/{year}", ["", "1/2024"], 0.01),
@@ -97,7 +100,7 @@ class Dirt(Random):
                         *self.mostly(values, [(qty, amount)]),
                         self.choice(["AMB", "", None]),
                         self.mostly(self.moment(), [None]),
-                        self.mostly(f"amb_{measure}_a1_{month:02d}{year}.csv", [None, "", " "], 0.03),
+                        self.mostly(file_name, [None, "", " "], 0.03),
                     )
 
     def wide_rows(self):
@@ -126,7 +129,8 @@ class Dirt(Random):
         if self.random() < 0.2:
             self.shuffle(header)
         rows = [header]
-        labels = [self.label() for _ in range(self.randrange(5))] + self.mostly(["Total"], [[]], 0.4)
+        labels = [self.label() for _ in range(self.randrange(5))]
+        labels += self.mostly(["Total"], [[]], 0.4)
         for label in labels:
             known = {"periodo": self.mostly(period, ODD_PERIODS), "Município": label or ""}
             fields = [known.get(name, self.number()) for name in header]
@@ -144,6 +148,9 @@ class Dirt(Random):
         return text[:at] + self.mostly("", ['"', '""', ";", "\r", "\u2028"], 0.4) + text[at:]
 
     def extract_files(self):
+        for file_id, header in enumerate(itertools.permutations(ODD_HEADERS, 2), 1000):
+            text = ";".join([*header, *ODD_CATEGORIES, *header]) + "\n01/2025;000042 X;3;4"
+            yield file_id, f"amb_qtd_aprovada_{file_id}_012025.csv", START, text
         for file_id in range(260):
             year, month = self.choice([*MONTHS[9:16], (2024, 13)])
             name = f"amb_{self.choice(MEASURES)}_{self.choice(AREAS)}_{month:02d}{year}.csv"

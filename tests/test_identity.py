@@ -60,5 +60,6 @@ def test_long_chain_and_a_crowded_name_each_form_one_group(spark):
     rows = [(code, f"Link {step + end}") for step, code in enumerate(chain) for end in (0, 1)]
     rows += [(code, " SHARED") for code in crowd] + [("x", None), ("y", " "), ("z", " ")]
     facts = spark.createDataFrame(rows, "entity_code string, entity_name string")
-    expected = [(code, min(group), len(group)) for group in (chain, crowd, *"xyz") for code in group]
+    groups = [chain, crowd, ["x"], ["y"], ["z"]]
+    expected = [(code, min(group), len(group)) for group in groups for code in group]
     assert_rows(identity.identity_groups(facts), expected)

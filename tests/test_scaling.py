@@ -19,7 +19,7 @@ def skewed(spark):
     row = F.col("id")
     group = F.when(row == 1, -1).when(row % 2 == 0, 0).otherwise(row % 7)
     value = F.when(row % 3 == 0, 500).otherwise(F.pmod(F.xxhash64(row), F.lit(1_000)))
-    return spark.range(20_000, numPartitions=6).select(row, group.alias("key"), value.alias("value"))
+    return spark.range(20_000, numPartitions=6).withColumns({"key": group, "value": value})
 
 
 @pytest.mark.parametrize("keys", [[], ["key"]])
@@ -51,11 +51,13 @@ def test_group_totals(skewed):
 
 
 @pytest.mark.parametrize("accuracy", [10, 2_000])
-def test_quantiles_are_exact_however_coarse_the_sketch(skewed, accuracy):
-    fractions = {f"p{at}": p for at, p in enumerate([0, 0.25, 1 / 3, 0.5, 0.99, 1])}
+def test_quantiles_are_exact_for_any_group_size_and_sketch(spark, skewed, accuracy):
+    growing = {"key": F.floor(F.sqrt("id") * 2) + 10, "value": F.hash("id").cast("bigint")}
+    rows = skewed.union(spark.range(5_000, numPartitions=3).withColumns(growing))
+    fractions = {f"p{at}": p for at, p in enumerate([0, 0.25, 0.5, 0.75, 0.99, 1])}
     exact = (F.percentile("value", p) for p in fractions.values())
-    expected = rows_of(skewed.groupBy("key").agg(F.count("*"), *exact))
-    assert_rows(exact_quantiles(skewed, ["key"], "value", fractions, accuracy), expected)
+    expected = rows_of(rows.groupBy("key").agg(F.count("*"), *exact))
+    assert_rows(exact_quantiles(rows, ["key"], "value", fractions, accuracy), expected)
 
 
 @pytest.mark.parametrize("rows, copies", [(1, 0), (3, 0), (600, 0), (600, 300)])
