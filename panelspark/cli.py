@@ -35,6 +35,7 @@ ARGUMENTS = {
     "--save": dict(help="write the result as Parquet to this new folder instead of showing it"),
     "--prefix": dict(default=FILE_PREFIX, help="how the names of extracts begin"),
     "--rules": dict(choices=RULES, default="standard", help="how files become facts"),
+    "--since": dict(type=datetime.fromisoformat, help="only files modified after this UTC time"),
     "--first-month": dict(type=_month, default=FIRST_MONTH, metavar="YYYY-MM"),
     "--last-month": dict(type=_month, default=LAST_MONTH, metavar="YYYY-MM"),
     "--years": dict(type=int, nargs=2, default=analysis.DEFAULTS.years, help="years to compare"),
@@ -68,7 +69,8 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load a folder of extracts into the fact table."""
-    report = loading.load_folder(args.folder, FactTable(spark, args.table), RULES[args.rules])
+    table = FactTable(spark, args.table)
+    report = loading.load_folder(args.folder, table, RULES[args.rules], args.since)
     report.skipped().show(args.rows, truncate=False)
     report.rejects.groupBy("reason").count().show(truncate=False)
     return report.audit().orderBy("grain", "label")
@@ -143,7 +145,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 COMMANDS = {
     "query": (_query, ["name", "data_dir"]),
     "extract": (_extract, ["data_dir", "folder", *_MONTHS]),
-    "load": (_load, ["folder", "table", "--rules"]),
+    "load": (_load, ["folder", "table", "--rules", "--since"]),
     "extract-and-load": (_extract_and_load, ["data_dir", "folder", "table", "--rules", *_MONTHS]),
     "repair": (_repair, ["table"]),
     "compact": (_compact, ["table"]),

@@ -1,16 +1,16 @@
 """Loading: from CSV extracts to the fact table, where a file's new rows replace its old ones."""
 
-from datetime import date
+from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.domain import FILE_PREFIX, FIRST_MONTH, LAST_MONTH, LOADED, SUM_TYPE
+from panelspark.domain import FILE_PREFIX, FIRST_MONTH, LAST_MONTH, LOADED
 from panelspark.functions.file_names import is_csv, name_period
 from panelspark.functions.numbers import sum_or_zero
 from panelspark.jobs.extraction import extract_pages
-from panelspark.operators.facts import MONTH, stored_sums, with_defaults
+from panelspark.operators.facts import MONTH, stored_sums, value_sum, with_defaults
 from panelspark.operators.loading import STANDARD, LoadRules, fact_rows
 from panelspark.operators.scaling import cluster
 from panelspark.operators.views import audit_counts
@@ -38,9 +38,14 @@ class LoadReport(NamedTuple):
         return audit_counts(self.loaded().withColumnsRenamed(names))
 
 
-def load_folder(folder: str, table: FactTable, rules: LoadRules = STANDARD) -> LoadReport:
-    """Load every ``*.csv`` file of a folder; an empty or missing folder changes nothing."""
-    files = read_folder(table.spark, folder)
+def load_folder(
+    folder: str, table: FactTable, rules: LoadRules = STANDARD, since: datetime | None = None
+) -> LoadReport:
+    """Load a folder's ``*.csv`` files, or only those modified ``since`` a moment.
+
+    An empty or missing folder changes nothing.
+    """
+    files = read_folder(table.spark, folder, since)
     if files.isEmpty():
         return LoadReport(table.load_log.read().limit(0), table.rejects().limit(0))
     return load_files(files, table, rules)
@@ -54,7 +59,7 @@ def load_files(files: DataFrame, table: FactTable, rules: LoadRules = STANDARD)
         F.count_if((kind == REJECT) & F.isnull("col_no")).alias("bad_lines"),
         F.count_if((kind == REJECT) & F.isnotnull("col_no")).alias("bad_cells"),
         F.count_if(kind == FACT).alias("rows_loaded"),
-        sum_or_zero(F.coalesce("qty", "amount")).cast(SUM_TYPE).alias("value_sum"),
+        value_sum().alias("value_sum"),
     )
     verdicts = written.where(kind == FILE).select(
         F.col("source_file").alias("file_name"), F.col("reason").alias("status")

@@ -64,6 +64,11 @@ def stored_sums() -> list[Column]:
     return [F.sum("qty").alias("qty"), F.sum("amount").cast(SUM_TYPE).alias("amount")]
 
 
+def value_sum() -> Column:
+    """Aggregate: all figures of either measure added up, as a check sum for a file."""
+    return (sum_or_zero(F.col("qty").cast(SUM_TYPE)) + sum_or_zero("amount")).cast(SUM_TYPE)
+
+
 def require_two_years(base_year: int, compared_year: int) -> None:
     """Refuse to compare a year with itself."""
     if base_year == compared_year:

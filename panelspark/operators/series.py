@@ -38,6 +38,21 @@ def monthly_totals(totals: DataFrame) -> DataFrame:
     return months.orderBy("period_start")
 
 
+def distinct_periods(totals: DataFrame) -> DataFrame:
+    """The months with lines, in date order: their measures, and whether their year is complete."""
+    month = F.col("period_start")
+    in_year = F.count("qty_total").over(Window.partitionBy(F.year(month)))
+    periods = _month_sums(totals).select(
+        month,
+        period_label(month).alias("period_label"),
+        F.year(month).alias("ref_year"),
+        F.isnotnull("qty_total").alias("has_qty"),
+        F.isnotnull("amount_total").alias("has_amount"),
+        (in_year == 12).alias("full_year"),
+    )
+    return periods.orderBy(month)
+
+
 def in_years(monthly: DataFrame, years: Collection[int]) -> DataFrame:
     """The rows whose ``period_start`` lies in one of the years; no years means all."""
     return monthly.where(F.year("period_start").isin(*years)) if years else monthly

@@ -14,6 +14,11 @@ def monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.monthly_totals(inputs.totals(spark, data_dir))
 
 
+def distinct_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months and years that a report can offer, and which of the years are complete."""
+    return series.distinct_periods(inputs.totals(spark, data_dir))
+
+
 def monthly_series_table(
     spark: SparkSession,
     data_dir: str,

@@ -1,17 +1,8 @@
-SELECT 'amb_' || measure_name || '_' || area_code || strftime(period_start, '_%m%Y.csv') AS file_name,
-       area_code, measure_name, period_start,
+SELECT *,
        strftime(period_start, '%m/%Y') AS period_label,
        strftime(period_start, 'qabr%y%m.dbf') AS archive_key,
        ['Jan', 'Fev', 'Mar', 'Abr', 'Mai', 'Jun', 'Jul', 'Ago', 'Set', 'Out', 'Nov', 'Dez']
            [month(period_start)] || '/' || year(period_start) || ' [' || measure_name || ']'
            AS request_label
-FROM (
-    SELECT *, unnest(['qtd_aprovada', 'valor_aprovado']) AS measure_name
-    FROM (
-        SELECT area_code,
-               unnest(generate_series(DATE '2024-01-01', DATE '2026-01-01', INTERVAL 1 MONTH))::DATE
-                   AS period_start
-        FROM areas
-    )
-)
-WHERE file_name NOT IN (SELECT held.file_name FROM extract_files held)
+FROM requests
+WHERE file_name NOT IN (SELECT file_name FROM extract_files)

@@ -4,6 +4,7 @@ import itertools
 import re
 import uuid
 from collections.abc import Iterator, Sequence
+from datetime import datetime
 from operator import itemgetter
 from urllib.parse import quote, unquote
 
@@ -44,11 +45,12 @@ def _own_files(files: DataFrame, folder_uri: str) -> DataFrame:
     return own.select(name.alias("file_name"), "csv_text")
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_folder(spark: SparkSession, folder: str, since: datetime | None = None) -> DataFrame:
     """One row of ``file_name`` and ``csv_text`` per ``*.csv`` file; none for a missing folder.
 
     Each file is one row because each has its own header. Bytes that are no UTF-8 read as U+FFFD.
-    No file is opened if only the names are used.
+    No file is opened if only the names are used. With ``since``, a time in the session's zone,
+    only the files modified after it are read.
     """
     uri, exists = _locate(spark, folder)
     scan = spark.read.load(
@@ -56,6 +58,7 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
         "binaryFile",
         pathGlobFilter=f"*{EXTENSION}",
         recursiveFileLookup=True,
+        **({"modifiedAfter": f"{since:%Y-%m-%dT%H:%M:%S}"} if since else {}),
     )
     text = F.make_valid_utf8(F.col("content").cast("string"))
     files = _own_files(scan.withColumn("csv_text", text), uri)

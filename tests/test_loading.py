@@ -1,5 +1,7 @@
 """Loading a folder into the fact table. The damaged files are made up for the tests."""
 
+import os
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
@@ -78,6 +80,14 @@ def test_correction_replaces_only_its_own_file(folder, table, tmp_path):
     assert all(fact.source_name == "AMB" and fact.loaded_at for fact in facts)
 
 
+def test_only_recently_modified_files_can_be_loaded(folder, table):
+    for path in folder.iterdir():
+        os.utime(path, (0, 0))
+    write_extract(folder, "qtd_aprovada", "02/2024", CORRECTION)
+    report = load_folder(folder, table, since=datetime(2000, 1, 1))
+    assert_rows(report.files.select("file_name", "status"), [(FEBRUARY, "loaded")])
+
+
 def test_emptied_file_keeps_its_rows_but_a_lone_footer_clears_them(folder, table):
     load_folder(folder, table)
     (folder / FEBRUARY).write_bytes(b"")

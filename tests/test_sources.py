@@ -3,6 +3,8 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from panelspark.sources.folder import read_folder, write_files
 from panelspark.sources.store import Table, latest_release, new_release
@@ -65,6 +67,20 @@ def test_files_with_odd_names_come_back_as_written(spark, tmp_path):
     assert list(tmp_path.iterdir()) == [folder]
 
 
+def test_task_lost_in_the_middle_of_a_file_leaves_only_the_whole_file(spark, tmp_path):
+    def fail_first_attempt(batches):
+        for number, batch in enumerate(batches):
+            if number == 25 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("lost by the test")
+            yield batch
+
+    text = F.format_string("%d\n", "id").alias("csv_text")
+    lines = spark.range(300_000, numPartitions=1).select(F.lit("a.csv").alias("file_name"), text)
+    write_files(lines.mapInArrow(fail_first_attempt, lines.schema), tmp_path)
+    whole = "".join(f"{number}\n" for number in range(300_000))
+    assert_rows(read_folder(spark, tmp_path), [("a.csv", whole)])
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

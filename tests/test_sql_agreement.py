@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what its statement returns in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from panelspark.plans import catalog
@@ -8,11 +10,25 @@ from tests.compare import assert_matches_sql
 STATEMENTS = catalog.sql_statements()
 
 
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir", "empty_dir"])
+def comparisons(spark, request):
+    """The selected comparisons on one set of tables. Each is small, so several run at once."""
+    data_dir = request.getfixturevalue(request.param)
+
+    def compare(name: str) -> None:
+        query = catalog.queries()[name]
+        if (name, request.param) == ("clean_extracts", "empty_dir"):
+            with pytest.raises(FileNotFoundError, match="no file is named"):
+                query(spark, data_dir)
+        else:
+            assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[name])
+
+    selected = (item for item in request.session.items if item.module is request.module)
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, name) for name in names}
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_agrees_with_its_sql(spark, data_dir, empty_dir, name):
-    query = catalog.queries()[name]
-    if (name, data_dir) == ("clean_extracts", empty_dir):
-        with pytest.raises(FileNotFoundError, match="no file is named"):
-            query(spark, data_dir)
-    else:
-        assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[name])
+def test_query_agrees_with_its_sql(comparisons, name):
+    comparisons[name].result()
