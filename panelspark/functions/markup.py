@@ -18,7 +18,7 @@ _MARKUP = re.compile(
         !--(?:-?>|.*?(?:--!?>|\Z))
       | (script|style)(?=[\s/>]){_REST_OF_TAG}.*?(?:</\1(?=[\s/>])[^>]*+>|\Z)
       | (/?[a-z][^\s/>]*+){_REST_OF_TAG}
-      | [!?/][^>]*+>
+      | [!?/][^>]*+(?:>|\Z)
     )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )

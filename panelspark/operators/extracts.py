@@ -17,7 +17,7 @@ ROLE_PATTERNS = {
     "period": rf"(?i)^{PERIOD_HEADER}\z",
     "measure": rf"(?i)^{MEASURE_HEADER}\z",
     "label": r"(?is)^(?=.*?munic)(?!.*(?:cod|uf|ibge))",
-    "code": r"(?is)cod.*mun|ibge|^codigo\z",
+    "code": r"(?is)^(?>.*?cod).*mun|ibge|^codigo\z",
 }
 # Every header that fits a role fits this too, and hardly any category does.
 _ANY_ROLE = rf"(?i)mun|ibge|^(?:{PERIOD_HEADER}|{MEASURE_HEADER}|codigo)"
@@ -94,9 +94,10 @@ def all_lines(files: DataFrame) -> DataFrame:
 
     Even an empty file has a line 0, so that row can stand for the file.
     """
-    numbered = F.posexplode_outer("csv_text").alias("line_no", "line")
-    split = files.withColumn("csv_text", text_lines(F.col("csv_text")))
-    lines = split.select("*", numbered).drop("csv_text").fillna({"line_no": HEADER_LINE})
+    # Generated code buffers all that one input row yields. The lambda in ``text_lines`` keeps this
+    # generator out of it, so that is one line's cells and not a whole file's.
+    numbered = F.posexplode_outer(text_lines(F.col("csv_text"))).alias("line_no", "line")
+    lines = files.select("*", numbered).drop("csv_text").fillna({"line_no": HEADER_LINE})
     return evaluate_once(lines, fields=F.when(is_data_line(), split_fields(F.col("line"))))
 
 

@@ -5,11 +5,12 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from panelspark.jobs.loading import load_folder
 from panelspark.operators import views
-from panelspark.operators.loading import STRICT, VERBATIM
+from panelspark.operators.loading import STRICT, VERBATIM, fact_rows
 from panelspark.plans import inputs, loading
 from panelspark.sources.facts import FactTable
 from tests.compare import assert_rows, rows_of
@@ -125,6 +126,16 @@ def test_strict_load_quarantines_with_position_and_reason(table, tmp_path):
     )
 
 
+def test_cells_of_one_file_are_never_all_in_memory(spark):
+    # Under a megabyte of text whose cells, each with its long header, take 10 gigabytes.
+    text = ";".join(["x" * 10_000] * 50) + "\n1" * 20_000
+    files = spark.createDataFrame([(FEBRUARY, text)], "file_name string, csv_text string")
+    seen = Observation()
+    rows = fact_rows(files, VERBATIM).observe(seen, F.count("category").alias("cells"))
+    rows.write.format("noop").mode("append").save()
+    assert seen.get == {"cells": 1_000_000}
+
+
 def test_stopped_load_leaves_the_table_as_it_was(folder, table):
     load_folder(folder, table)
     before = rows_of(table.read())
