@@ -127,8 +127,11 @@ def double_loaded_files(facts: DataFrame) -> DataFrame:
     )
     content = [*reloaded.columns, "entity_code", "entity_name", "category", "qty", "amount"]
     surplus = F.col("surplus")
+    # The groupings cannot reuse the partitions of a null-safe join, so a hot file may be split.
+    same_file = F.col("file").eqNullSafe(F.col("source_file"))
     return (
-        traced.join(reloaded, "source_file")
+        traced.withColumnRenamed("source_file", "file")
+        .join(reloaded, same_file)
         .groupBy(*content, "loaded_at")
         .agg(F.count("*").alias("copies"))
         .groupBy(*content)

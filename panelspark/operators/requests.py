@@ -9,7 +9,7 @@ from panelspark.domain import FILE_PREFIX, FIRST_MONTH, LAST_MONTH, MAX_ATTEMPTS
 from panelspark.functions.file_names import extract_name
 from panelspark.functions.periods import archive_key, month_calendar, period_label, request_label
 from panelspark.operators.pages import with_payloads
-from panelspark.operators.scaling import broadcast_if_small, top_per_group
+from panelspark.operators.scaling import broadcast_if_small, spread, top_per_group
 
 REQUEST = ["area_code", "period_start", "measure_name"]
 ATTEMPT_ORDER = ["fetched_at", "page_id"]
@@ -66,8 +66,10 @@ def outcomes(pages: DataFrame, wanted: DataFrame) -> DataFrame:
 
     Attempts are chosen without their HTML, so no other page is shuffled or parsed.
     """
-    attempts = first_attempts(pages.drop("html")).join(wanted, REQUEST, "left_semi")
-    chosen = pages.join(broadcast_if_small(attempts.select("page_id", "attempt")), "page_id")
+    # A semi join would be moved before the numbering, and so gather all pages of a hot request.
+    attempts = first_attempts(pages.drop("html")).join(wanted.select(*REQUEST), REQUEST)
+    numbers = broadcast_if_small(attempts.select("page_id", "attempt"))
+    chosen = spread(pages).join(numbers, "page_id")
     return _deciding_attempts(with_payloads(chosen))
 
 

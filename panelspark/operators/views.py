@@ -56,8 +56,9 @@ VIEWS = {
 
 def register_view(facts: DataFrame, name: str) -> DataFrame:
     """Offer one of :data:`VIEWS` to SQL under its name, and return it."""
-    VIEWS[name](facts).createOrReplaceTempView(name)
-    return facts.sparkSession.table(name)
+    view = VIEWS[name](facts)
+    view.createOrReplaceTempView(name)
+    return view
 
 
 def load_audit(facts: DataFrame) -> DataFrame:

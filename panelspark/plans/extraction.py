@@ -46,7 +46,7 @@ def extract_run(
     """Save the missing extracts from their pages, and say what became of every request."""
     return extract_pages(
         read_table(spark, data_dir, "areas"),
-        inputs.pages(spark, data_dir),
+        read_table(spark, data_dir, "result_pages"),
         output_folder(spark, output),
         first_month,
         last_month,
