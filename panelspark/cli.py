@@ -1,9 +1,11 @@
 """The command line: one command per job, and one that runs any ready-made query."""
 
 import argparse
+import ast
 import inspect
 import os
 from collections.abc import Sequence
+from contextlib import suppress
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +27,14 @@ def _month(text: str) -> date:
     return datetime.strptime(text, "%Y-%m").date()
 
 
+def _parameter(text: str) -> tuple[str, object]:
+    name, value = text.split("=", 1)
+    for read in (ast.literal_eval, datetime.fromisoformat):
+        with suppress(ValueError, SyntaxError):
+            return name, read(value)
+    return name, value
+
+
 ARGUMENTS = {
     "name": dict(choices=catalog.queries(), metavar="name", help="see the command 'list'"),
     "data_dir": dict(help="folder of the input Parquet tables"),
@@ -32,6 +42,8 @@ ARGUMENTS = {
     "table": dict(help="folder of the fact table"),
     "output": dict(help="folder to write to"),
     "url": dict(help=f"JDBC URL; a password is taken from ${PASSWORD_VARIABLE}"),
+    "--set": dict(type=_parameter, nargs="+", default=(), help="such as count=5 years=2024,2025"),
+    "--require-code": dict(action="store_true", help="leave out lines without a place code"),
     "--save": dict(help="write the result as Parquet to this new folder instead of showing it"),
     "--prefix": dict(default=FILE_PREFIX, help="how the names of extracts begin"),
     "--rules": dict(choices=RULES, default="standard", help="how files become facts"),
@@ -47,12 +59,12 @@ ARGUMENTS = {
     "--into": dict(default="production", help="name of the relational table"),
 }
 _MONTHS = ["--first-month", "--last-month", "--prefix"]
-_SETTINGS = ["--years", "--top-categories", "--top-entities", "--extremes", "--prefix"]
+_SETTINGS = ["--years", "--top-categories", "--top-entities", "--extremes", "--require-code"]
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made query."""
-    return catalog.queries()[args.name](spark, args.data_dir)
+    return catalog.queries()[args.name](spark, args.data_dir, **dict(args.set))
 
 
 def _requests(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:
@@ -126,6 +138,7 @@ def _settings(args: argparse.Namespace, **more) -> analysis.Settings:
         top_categories=args.top_categories,
         top_entities=args.top_entities,
         extremes=args.extremes,
+        require_code=args.require_code,
         prefix=args.prefix,
         **more,
     )
@@ -143,7 +156,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 COMMANDS = {
-    "query": (_query, ["name", "data_dir"]),
+    "query": (_query, ["name", "data_dir", "--set"]),
     "extract": (_extract, ["data_dir", "folder", *_MONTHS]),
     "load": (_load, ["folder", "table", "--rules", "--since"]),
     "extract-and-load": (_extract_and_load, ["data_dir", "folder", "table", "--rules", *_MONTHS]),
@@ -152,8 +165,8 @@ COMMANDS = {
     "export": (_export, ["table", "output", "--prefix"]),
     "publish": (_publish, ["table", "url", "--user", "--into"]),
     "clean": (_clean, ["folder", "output", "--prefix"]),
-    "dashboard": (_dashboard, ["folder", "output", "--series-years", *_SETTINGS]),
-    "report": (_report, ["folder", "output", *_SETTINGS]),
+    "dashboard": (_dashboard, ["folder", "output", "--prefix", "--series-years", *_SETTINGS]),
+    "report": (_report, ["folder", "output", "--prefix", *_SETTINGS]),
 }
 
 

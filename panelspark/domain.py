@@ -28,6 +28,7 @@ LAST_MONTH = date(2026, 1, 1)
 SPAN_MONTHS = 12 * (LAST_MONTH.year - FIRST_MONTH.year) + LAST_MONTH.month - FIRST_MONTH.month + 1
 BASE_YEAR = 2024
 COMPARED_YEAR = 2025
+COMPARISON = (BASE_YEAR, COMPARED_YEAR)
 
 # Volume bands by their lower edge. A band excludes that edge and includes the next one.
 VOLUME_BANDS = (

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.domain import BASE_YEAR, COMPARED_YEAR, FILE_PREFIX, HEADER_LINE
+from panelspark.functions.labels import has_code
 from panelspark.operators import categories, cleaning, entities, headlines, inspection, series
-from panelspark.operators.digest import digest
+from panelspark.operators.digest import Digest, digest
 from panelspark.operators.extracts import measure_files, staged_rows
 from panelspark.operators.facts import require_two_years
 from panelspark.operators.scaling import spread
@@ -31,6 +32,7 @@ class Settings:
         top_categories, top_entities: the lengths of the two rankings.
         extremes: how many of the weakest and of the strongest growth rates are shown.
         months: the divisor of the quantity per month; by default the months with quantities.
+        require_code: leave out lines whose label has no code, such as footnotes.
         prefix: how the names of the files to read begin.
     """
 
@@ -41,6 +43,7 @@ class Settings:
     top_entities: int = 15
     extremes: int = 8
     months: int | None = None
+    require_code: bool = False
     prefix: str = FILE_PREFIX
 
     def __post_init__(self) -> None:
@@ -61,6 +64,12 @@ def _require_extracts(files: DataFrame, prefix: str) -> DataFrame:
     return files
 
 
+def _digest(files: DataFrame, settings: Settings) -> Digest:
+    staged = staged_rows(files)
+    coded = has_code(F.col("entity_label"))
+    return digest(staged.where(coded) if settings.require_code else staged)
+
+
 def clean_files(files: DataFrame, root: str, prefix: str = FILE_PREFIX) -> DataFrame:
     """Release the clean line ``totals`` and ``cells``, and return the totals.
 
@@ -81,7 +90,7 @@ def clean_files(files: DataFrame, root: str, prefix: str = FILE_PREFIX) -> DataF
 
 def refresh_dashboard(files: DataFrame, root: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Release the table behind every panel of the dashboard, and return the headline cards."""
-    sums = digest(staged_rows(spread(measure_files(files, settings.prefix))))
+    sums = _digest(spread(measure_files(files, settings.prefix)), settings)
     places, cells, years = entities.entity_sums(sums.names), sums.categories, settings.years
     monthly = series.in_years(series.monthly_totals(sums.months), settings.series_years)
     panels = {
@@ -104,7 +113,7 @@ def refresh_dashboard(files: DataFrame, root: str, settings: Settings = DEFAULTS
 def write_report(files: DataFrame, root: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Release every table of the exploratory analysis, and return its closing report."""
     files = spread(measure_files(files, settings.prefix))
-    sums = digest(staged_rows(files))
+    sums = _digest(files, settings)
     places, cells, years = entities.entity_sums(sums.names), sums.categories, settings.years
     monthly = series.monthly_totals(sums.months)
     top_categories = categories.top_categories(cells, settings.top_categories)

@@ -59,14 +59,12 @@ def category_totals(facts: DataFrame, measures: Sequence[str] = ("qty", "amount"
     )
 
 
-def top_categories(facts: DataFrame, count: int = 10) -> DataFrame:
+def top_categories(facts: DataFrame, count: int = 10, measure: str = "qty") -> DataFrame:
     """The leading categories overall and per year; ``pct`` is of the leaders' own subtotal."""
-    totals = category_totals(facts, ["qty"])
-    leaders = top_per_group(totals, ["scope"], [F.desc("qty"), "category"], count)
-    share = percent(F.col("qty"), F.sum("qty").over(Window.partitionBy("scope")))
-    return leaders.withColumn("pct", share).select(
-        "scope", "rank_no", "category", _short_label(46), "qty", "pct"
-    )
+    totals = category_totals(facts, [measure])
+    leaders = top_per_group(totals, ["scope"], [F.desc(measure), "category"], count)
+    share = percent(F.col(measure), F.sum(measure).over(Window.partitionBy("scope"))).alias("pct")
+    return leaders.select("scope", "rank_no", "category", _short_label(46), measure, share)
 
 
 def _rank_by_growth(sums: DataFrame) -> DataFrame:

@@ -63,7 +63,8 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1.
 
-    Spark applies the limit in every task before the shuffle, so a hot group is never gathered.
+    Spark applies a limit of up to 1,000 in every task before the shuffle, so a hot group is never
+    gathered.
     """
     if count < 1:
         raise ValueError(f"a ranking needs at least one row, not {count}")

@@ -14,12 +14,20 @@ WHOLE_SPAN = analysis.Settings(months=SPAN_MONTHS)
 
 
 def clean_extracts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Clean the current extracts into tables of line totals and cells, and return the totals."""
+    """Clean the current extracts into tables of line totals and cells, and return the totals.
+
+    One row per line that has a valid period and is no footer, with the supplied ``total`` beside
+    its ``cell_sum``.
+    """
     return analysis.clean_files(inputs.current_files(spark, data_dir), output_folder(spark, output))
 
 
 def unpivot_wide_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """One typed row per staged cell. Lines with a bad period or measure are quarantined."""
+    """One typed row per staged cell. Lines with a bad period or measure are quarantined.
+
+    A cell without a number is null in ``value_or_null``, as it is stored, and 0 in
+    ``value_or_zero``, as it is analysed.
+    """
     staged = inputs.staged(spark, data_dir)
     tables = {"quarantine": lambda: cleaning.bad_rows(staged)}
     release_tables(spark, output_folder(spark, output), tables)
@@ -32,7 +40,11 @@ def dashboard_refresh(
     output: str | None = None,
     settings: analysis.Settings = WHOLE_SPAN,
 ) -> DataFrame:
-    """Rebuild every panel of the dashboard from the current extracts, and return its cards."""
+    """Rebuild every panel of the dashboard from the current extracts, and return its cards.
+
+    The cards are one row: both totals, quantity per month, amount per procedure, distinct names,
+    the share of idle lines and yearly growth.
+    """
     files = inputs.current_files(spark, data_dir)
     return analysis.refresh_dashboard(files, output_folder(spark, output), settings)
 
@@ -43,7 +55,11 @@ def analysis_report(
     output: str | None = None,
     settings: analysis.Settings = WHOLE_SPAN,
 ) -> DataFrame:
-    """Run the whole exploratory analysis on the current extracts, and return its closing report."""
+    """Run the whole exploratory analysis on the current extracts, and return its closing report.
+
+    The report is one row. The leading category's share is of the ranked categories, the leading
+    place's of the grand total.
+    """
     files = inputs.current_files(spark, data_dir)
     return analysis.write_report(files, output_folder(spark, output), settings)
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelspark.domain import COMPARISON
 from panelspark.operators import categories
 from panelspark.plans import inputs
 
@@ -16,31 +17,56 @@ def top_categories(spark: SparkSession, data_dir: str, count: int = 10) -> DataF
     return categories.top_categories(inputs.details(spark, data_dir), count)
 
 
-def category_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every category's change in quantity from the base year to the compared year."""
-    return categories.category_growth(inputs.details(spark, data_dir))
+def category_growth(
+    spark: SparkSession, data_dir: str, years: tuple[int, int] = COMPARISON
+) -> DataFrame:
+    """Every category's change in quantity from the base year to the compared year.
 
+    A category without a quantity in the base year has no growth and is left out. Rank 1 is the
+    weakest.
+    """
+    return categories.category_growth(inputs.details(spark, data_dir), *years)
 
-def category_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's active months, and whether a ranking by growth may include it."""
-    return categories.category_completeness(inputs.details(spark, data_dir))
 
+def category_completeness(
+    spark: SparkSession, data_dir: str, years: tuple[int, int] = COMPARISON
+) -> DataFrame:
+    """Each category's active months, and whether a ranking by growth may include it.
 
-def complete_category_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    A month is active if the category's nationwide quantity is above 0. Complete means all twelve in
+    both years.
+    """
+    return categories.category_completeness(inputs.details(spark, data_dir), *years)
+
+
+def complete_category_growth(
+    spark: SparkSession, data_dir: str, years: tuple[int, int] = COMPARISON
+) -> DataFrame:
     """The ranking by growth of the categories that were active in every month of both years."""
-    return categories.complete_category_growth(inputs.details(spark, data_dir))
+    return categories.complete_category_growth(inputs.details(spark, data_dir), *years)
+
 
+def growth_extremes(
+    spark: SparkSession, data_dir: str, years: tuple[int, int] = COMPARISON, count: int = 8
+) -> DataFrame:
+    """The weakest and the strongest growth among the categories that were always active.
 
-def growth_extremes(spark: SparkSession, data_dir: str, count: int = 8) -> DataFrame:
-    """The weakest and the strongest growth among the categories that were always active."""
-    return categories.growth_extremes(complete_category_growth(spark, data_dir), count)
+    ``side`` is ``low`` or ``high``; in a short ranking a category can be on both.
+    """
+    return categories.growth_extremes(complete_category_growth(spark, data_dir, years), count)
 
 
 def period_category_matrix(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """Quantities with one row per month and one column for each of the largest categories."""
+    """Quantities with one row per month and one column for each of the largest categories.
+
+    The columns are named by rank, and ``categories`` lists which is which.
+    """
     return categories.period_category_matrix(inputs.details(spark, data_dir), count)
 
 
 def seasonality_index(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """Each month of the largest categories relative to their average month."""
+    """Each month of the largest categories relative to their average month.
+
+    An index of 1 is an average month. Months in which the category is idle count as 0.
+    """
     return categories.seasonality_index(inputs.details(spark, data_dir), count)

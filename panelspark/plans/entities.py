@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelspark.domain import COMPARISON
 from panelspark.operators import concentration, entities, geography
 from panelspark.plans import inputs
 from panelspark.sources.tables import read_table
@@ -13,17 +14,28 @@ def _sums_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entity_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quantity of every place name, overall and per year."""
+    """The quantity of every place name, overall and per year.
+
+    ``scope`` is ``all`` or a year. Places that share a name are merged, and lines without one are
+    left out.
+    """
     return entities.named(_sums_by_name(spark, data_dir))
 
 
 def top_entities(spark: SparkSession, data_dir: str, count: int = 15) -> DataFrame:
-    """The place names with the greatest quantity and their share of it, overall and per year."""
+    """The place names with the greatest quantity and their share of it, overall and per year.
+
+    ``pct`` is of the scope's grand total, lines without a name included.
+    """
     return entities.top_entities(materialize(_sums_by_name(spark, data_dir)), count)
 
 
 def entity_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many place names fall in each band of volume, overall and per year."""
+    """How many place names fall in each band of volume, overall and per year.
+
+    A band includes its upper edge. Names without production are in no band but count in the base of
+    ``pct``.
+    """
     return entities.entity_bands(_sums_by_name(spark, data_dir))
 
 
@@ -33,7 +45,10 @@ def entity_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entity_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbers of a box plot of the producing places' quantities, overall and per year."""
+    """The numbers of a box plot of the producing places' quantities, overall and per year.
+
+    The whiskers are the outermost sums within 1.5 interquartile ranges of the box.
+    """
     return entities.entity_box_stats(materialize(_sums_by_name(spark, data_dir)))
 
 
@@ -48,23 +63,38 @@ def top_entities_per_category(spark: SparkSession, data_dir: str, count: int = 1
 
 
 def category_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each category's yearly production depends on a few places."""
+    """How much each category's yearly production depends on a few places.
+
+    ``hhi`` is the Herfindahl index, 10,000 for a lone place; ``gini`` is 0 for equal places;
+    ``entities_for_half`` is how few hold half of the quantity.
+    """
     return concentration.category_concentration(inputs.coded(spark, data_dir))
 
 
-def band_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How places moved between bands of volume from one year to the next."""
-    return concentration.band_migration(inputs.coded(spark, data_dir))
+def band_migration(
+    spark: SparkSession, data_dir: str, years: tuple[int, int] = COMPARISON
+) -> DataFrame:
+    """How places moved between bands of volume from one year to the next.
+
+    Band 0 is no production. ``pct`` is of the places that started in the same band.
+    """
+    return concentration.band_migration(inputs.coded(spark, data_dir), *years)
 
 
 def per_capita_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each place's yearly production per resident, by its latest known population."""
+    """Each place's yearly production per resident, by its latest known population.
+
+    The estimate used is the newest revision for the latest year that is not after the production's.
+    """
     population = read_table(spark, data_dir, "population")
     return geography.per_capita_coverage(inputs.coded(spark, data_dir), population)
 
 
 def geographic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly production per area, with subtotals per state and for the nation."""
+    """Yearly production per area, with subtotals per state and for the nation.
+
+    An area or state that the registers do not know is shown as ``?``, so that nothing is lost.
+    """
     return geography.geographic_rollup(
         inputs.details(spark, data_dir),
         read_table(spark, data_dir, "municipalities"),

@@ -11,31 +11,47 @@ from panelspark.sources.workspace import output_folder
 def approx_active_entities(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """About how many places produce each category, answered from stored monthly sketches."""
+    """About how many places produce each category, answered from stored monthly sketches.
+
+    ``grain`` is ``month``, ``year`` or ``all``. The standard error is under 1 percent.
+    """
     stored = Table(spark, output_folder(spark, output))
     stored.overwrite(sketches.active_entity_sketches(inputs.coded(spark, data_dir)))
     return sketches.active_entity_estimates(stored.read())
 
 
 def approx_cell_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of the monthly quantities that places report in each category."""
+    """Estimated percentiles of the monthly quantities that places report in each category.
+
+    An estimate is off by at most 0.1 percent of the category's ``fact_rows`` in rank.
+    """
     return sketches.cell_percentiles(inputs.details(spark, data_dir))
 
 
 def approx_heavy_entities(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """The places with the greatest quantity in each category, without summing every place."""
+    """The places with the greatest quantity in each category, without summing every place.
+
+    ``est_qty`` is short by at most 0.1 percent of the exact ``category_qty``.
+    """
     return sketches.heavy_entities(inputs.coded(spark, data_dir), count)
 
 
 def similar_entities(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """For each place, the peers with the most similar mix of categories, for fair comparisons."""
+    """For each place, the peers with the most similar mix of categories, for fair comparisons.
+
+    ``similarity`` is the cosine of the two places' quantities per category, so their size does not
+    matter.
+    """
     return profiles.similar_entities(inputs.coded(spark, data_dir), count)
 
 
 def entity_mix_clusters(
     spark: SparkSession, data_dir: str, output: str | None = None, clusters: int = 6
 ) -> DataFrame:
-    """Assign places to service profiles, and write each profile's size and mean shares."""
+    """Assign places to service profiles, and write each profile's size and mean shares.
+
+    ``distance`` is how far the place's shares of the categories lie from the mean of its profile.
+    """
     clustering = profiles.mix_clusters(inputs.coded(spark, data_dir), clusters)
     Table(spark, output_folder(spark, output)).overwrite(clustering.profiles)
     return clustering.members

@@ -13,13 +13,21 @@ from panelspark.sources.workspace import materialize, output_folder
 
 
 def pending_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The extracts that no delivery has brought yet, with the labels needed to request them."""
+    """The extracts that no delivery has brought yet, with the labels needed to request them.
+
+    One file is expected per area, month and measure. A file that was delivered empty is not
+    requested again.
+    """
     grid = requests.extract_grid(read_table(spark, data_dir, "areas"))
     return requests.pending_requests(grid, read_table(spark, data_dir, "extract_files"))
 
 
 def page_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delimited text found in every saved page, or the reason why the page is unusable."""
+    """The delimited text found in every saved page, or the reason why the page is unusable.
+
+    ``method`` says where the text was found: the first ``pre``, the ``body`` or the largest
+    ``table``. ``reason`` is ``no_content`` for an error page and ``no_data`` for a lone header.
+    """
     found = pages.with_payloads(inputs.pages(spark, data_dir))
     return found.select("page_id", "method", "payload", "line_count", "reason")
 
@@ -30,7 +38,11 @@ def page_largest_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_failures(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The requests whose attempts gave no usable page, also written as JSON for follow-up."""
+    """The requests whose attempts gave no usable page, also written as JSON for follow-up.
+
+    Only a request's first three pages count. The row describes the last of them, with an
+    ``excerpt`` of its text if it was an error page.
+    """
     failures = materialize(requests.failed_requests(inputs.pages(spark, data_dir)))
     record_failures(failures, output_folder(spark, output))
     return failures
@@ -43,7 +55,11 @@ def extract_run(
     first_month: date = FIRST_MONTH,
     last_month: date = LAST_MONTH,
 ) -> DataFrame:
-    """Save the missing extracts from their pages, and say what became of every request."""
+    """Save the missing extracts from their pages, and say what became of every request.
+
+    A request is ``skipped`` if its file was delivered or lies in ``output``, else ``saved`` or
+    ``failed``. Failures are written as JSON under ``{output}/_failures``.
+    """
     return extract_pages(
         read_table(spark, data_dir, "areas"),
         read_table(spark, data_dir, "result_pages"),

@@ -13,12 +13,20 @@ def _current_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every CSV file with its measure, month and size, and whether a load would take it."""
+    """Every CSV file with its measure, month and size, and whether a load would take it.
+
+    The figures describe the name's latest delivery. ``status`` is ``ready``, ``empty`` or
+    ``undated``.
+    """
     return inspection.file_manifest(read_table(spark, data_dir, "extract_files"))
 
 
 def parse_extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every data line of every delivery split into fields, however ragged or oddly quoted."""
+    """Every data line of every delivery split into fields, however ragged or oddly quoted.
+
+    A line is suspect if it is not ``balanced`` in its quotes, or if its number of fields is not the
+    ``header_width``.
+    """
     return inspection.parsed_lines(inputs.deliveries(spark, data_dir))
 
 
@@ -33,7 +41,11 @@ def stacked_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each column is filled once a measure's extracts are stacked by column name."""
+    """How well each column is filled once a measure's extracts are stacked by column name.
+
+    Lines of files that lack a column count among its ``null_rows``; idle cells are filled, and also
+    counted as ``dash_rows``.
+    """
     return inspection.column_profile(_current_extracts(spark, data_dir))
 
 

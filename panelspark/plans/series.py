@@ -4,7 +4,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelspark.domain import BASE_YEAR, COMPARED_YEAR, MEASURES
+from panelspark.domain import COMPARISON, MEASURES
 from panelspark.operators import series
 from panelspark.plans import inputs
 
@@ -45,10 +45,7 @@ def annual_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_years(
-    spark: SparkSession,
-    data_dir: str,
-    base_year: int = BASE_YEAR,
-    compared_year: int = COMPARED_YEAR,
+    spark: SparkSession, data_dir: str, years: tuple[int, int] = COMPARISON
 ) -> DataFrame:
     """The change of both measures between two different years."""
-    return series.compare_years(inputs.totals(spark, data_dir), base_year, compared_year)
+    return series.compare_years(inputs.totals(spark, data_dir), *years)

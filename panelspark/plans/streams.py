@@ -28,7 +28,10 @@ def _catch_up(
 def stream_load_extracts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Load deliveries as they arrive, and return which one each stored file came from."""
+    """Load deliveries as they arrive, and return which one each stored file came from.
+
+    A newer delivery replaces a file's rows; an older or emptied one never does.
+    """
     table = FactTable(spark, output_folder(spark, output))
     arriving = stream_table(spark, data_dir, "extract_files")
     deliveries.start_loading(arriving, table).awaitTermination()
@@ -55,7 +58,10 @@ def stream_monthly_series(
 def stream_load_activity(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Monitor by day how many rows and files are loaded, and how many of the rows are late."""
+    """Monitor by day how many rows and files are loaded, and how many of the rows are late.
+
+    A row is late if it is loaded more than two months after the month it is about.
+    """
     facts = stream_table(spark, data_dir, "production")
     days = _catch_up(summaries.start_load_activity, facts, output)
     return days.select("load_day", "fact_rows", "files", "late_rows", "max_lag")
@@ -64,12 +70,18 @@ def stream_load_activity(
 def stream_pair_measures(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Pair each place's monthly quantity with its amount as they arrive, and show what waits."""
+    """Pair each place's monthly quantity with its amount as they arrive, and show what waits.
+
+    ``paired_at`` is when the second of the two measures first arrived.
+    """
     return _catch_up(lines.start_measure_pairs, stream_table(spark, data_dir, "wide_rows"), output)
 
 
 def stream_dedup_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store each staged line once although it is repeated and resent, and list the stored lines."""
+    """Store each staged line once although it is repeated and resent, and list the stored lines.
+
+    Lines are copies if they differ in nothing but the time they were received.
+    """
     stored = _catch_up(lines.start_unique_lines, stream_table(spark, data_dir, "wide_rows"), output)
     return stored.select(
         "source_file",

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelspark.domain import COMPARISON
 from panelspark.operators import forecasts, geography, trends
 from panelspark.plans import inputs
 from panelspark.sources.tables import read_table
@@ -13,43 +14,76 @@ LAST_KNOWN = date(2025, 10, 1)
 
 
 def entity_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A series without gaps for every place, with monthly and yearly change and running sums."""
+    """A series without gaps for every place, with monthly and yearly change and running sums.
+
+    A month without rows has a quantity of 0 and is not ``reported``.
+    """
     return trends.monthly_trend(inputs.coded(spark, data_dir))
 
 
 def entity_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A straight line through each place's months, to tell lasting change from noise."""
+    """A straight line through each place's months, to tell lasting change from noise.
+
+    ``slope`` is per month, ``intercept`` is the level in the first month of the span, and ``r2`` is
+    the share of variance explained. A place needs three months with rows.
+    """
     return trends.trend_fit(inputs.coded(spark, data_dir))
 
 
 def zero_production_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Places that reported nothing for months in a row, a sign of under-reporting."""
+    """Places that reported nothing for months in a row, a sign of under-reporting.
+
+    One row per run of at least two months. A month in which the place is not listed at all ends a
+    run.
+    """
     return trends.zero_streaks(inputs.totals(spark, data_dir))
 
 
-def declining_services(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each category lost volume between two years, to find problems of access."""
-    return trends.declining_services(inputs.coded(spark, data_dir))
+def declining_services(
+    spark: SparkSession, data_dir: str, years: tuple[int, int] = COMPARISON
+) -> DataFrame:
+    """Where each category lost volume between two years, to find problems of access.
+
+    ``loss_pct`` is the place's part of all the category's losses, and ``category_fell`` says
+    whether gains elsewhere failed to make up for them.
+    """
+    return trends.declining_services(inputs.coded(spark, data_dir), *years)
+
 
+def price_volume_split(
+    spark: SparkSession, data_dir: str, years: tuple[int, int] = COMPARISON
+) -> DataFrame:
+    """How much of each place's change in amount is volume, and how much is price.
 
-def price_volume_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each place's change in amount is volume, and how much is price."""
-    return trends.price_volume_split(inputs.coded(spark, data_dir))
+    The two indexes multiply to the ratio of the amounts. Only categories with both measures in both
+    years are compared.
+    """
+    return trends.price_volume_split(inputs.coded(spark, data_dir), *years)
 
 
 def year_end_dip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The December and January dip and the peak per area and category, for capacity planning."""
+    """The December and January dip and the peak per area and category, for capacity planning.
+
+    ``season_ratio`` is the mean of the Decembers and Januaries over the mean of the other months.
+    """
     register = read_table(spark, data_dir, "municipalities")
     return geography.year_end_dip(inputs.coded(spark, data_dir), register)
 
 
 def demand_forecast(spark: SparkSession, data_dir: str, last_known: date = LAST_KNOWN) -> DataFrame:
-    """Each place's quantity per category in the next three months, beside a naive forecast."""
+    """Each place's quantity per category in the next three months, beside a naive forecast.
+
+    Nothing after ``last_known`` is learnt from, so ``actual_qty`` shows how good the forecast is.
+    """
     return forecasts.demand_forecast(inputs.coded(spark, data_dir), last_known)
 
 
 def estimate_pending_amounts(
     spark: SparkSession, data_dir: str, last_known: date = LAST_KNOWN
 ) -> DataFrame:
-    """Amounts estimated from quantities, for months whose amount files are not in yet."""
+    """Amounts estimated from quantities, for months whose amount files are not in yet.
+
+    ``est_amount`` uses the place's own earlier prices, ``baseline_amount`` those of the whole
+    category.
+    """
     return forecasts.estimate_amounts(inputs.coded(spark, data_dir), last_known)

@@ -7,12 +7,19 @@ from panelspark.plans import inputs
 
 
 def view_period_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The view ``period_category_summary``: places, sums and means per period and category."""
+    """The view ``period_category_summary``: places, sums and means per period and category.
+
+    Places are counted by name, idle ones too. Means skip idle cells.
+    """
     return views.register_view(inputs.stored_facts(spark, data_dir), "period_category_summary")
 
 
 def view_entity_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The view ``entity_ranking``: places by total quantity, greatest first."""
+    """The view ``entity_ranking``: places by total quantity, greatest first.
+
+    Only rows with a quantity above 0 count, so ``amount``, which is loaded on rows of its own, is
+    mostly null. Ties share a rank.
+    """
     return views.register_view(inputs.stored_facts(spark, data_dir), "entity_ranking")
 
 
@@ -22,5 +29,8 @@ def view_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored rows overall, per period and per source file."""
+    """The stored rows overall, per period and per source file.
+
+    ``grain`` says which of the three a row counts, and ``label`` names the period or file.
+    """
     return views.load_audit(inputs.stored_facts(spark, data_dir))

@@ -4,6 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from panelspark.sources.workspace import is_local
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -28,4 +31,7 @@ def build_session(
     """
     chosen = {**SETTINGS, **(settings or {})}
     builder = SparkSession.builder.appName("panelspark").config(map=chosen)
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark) and not spark.sparkContext.getConf().contains(_PARTITIONS):
+        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark

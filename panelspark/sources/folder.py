@@ -63,8 +63,9 @@ def read_folder(spark: SparkSession, folder: str, since: datetime | None = None)
     text = F.make_valid_utf8(F.col("content").cast("string"))
     files = _own_files(scan.withColumn("csv_text", text), uri)
     # Spark lists files of zero bytes but does not scan them, and an emptied extract must be seen.
-    listed = scan.inputFiles()
-    if listed and len(listed) > scan.count():
+    # The list stays in the JVM, which holds it anyway, unless there is such a file.
+    listed = scan._jdf.inputFiles()
+    if exists and len(listed) > scan.count():
         paths = spark.createDataFrame(pa.table({"path": [unquote(path) for path in listed]}))
         everything = _own_files(paths.withColumn("csv_text", F.lit("")), uri)
         return files.unionByName(everything.join(files, "file_name", "left_anti"))

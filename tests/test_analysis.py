@@ -8,8 +8,9 @@ import pytest
 
 from panelspark.domain import AMOUNT
 from panelspark.jobs import analysis
-from panelspark.operators import cleaning, entities, extracts, headlines
+from panelspark.operators import categories, cleaning, entities, extracts, headlines
 from panelspark.operators.digest import digest
+from panelspark.operators.loading import STANDARD, fact_rows
 from panelspark.plans import inspection, series
 from panelspark.sources.folder import read_folder
 from panelspark.sources.store import read_released
@@ -115,6 +116,20 @@ def test_report(spark, folder, root, released):
     assert released("monthly_statistics").first()[:2] == (2, 4_050)
 
 
+def test_footnotes_count_as_places_unless_a_code_is_required(spark, folder, root):
+    write_extract(folder, "qtd_aprovada", "03/2024", '"Município";"Total"\nSource: a footnote')
+    for require_code, places in [(False, 4), (True, 3)]:
+        settings = analysis.Settings(require_code=require_code)
+        cards = analysis.dashboard_from_folder(spark, folder, root, settings)
+        assert cards.first().entities == places
+
+
+def test_categories_can_be_ranked_by_amount(spark, folder):
+    facts = fact_rows(read_folder(spark, folder), STANDARD).where("reason IS NULL")
+    leaders = overall(categories.top_categories(facts, 2, "amount"), "category", "amount")
+    assert_rows(leaders, [(GAMMA, Decimal("2000.00")), (ALPHA, Decimal("1344.56"))])
+
+
 def test_card_texts(spark, folder):
     write_extract(folder, "qtd_aprovada", "02/2024", '"Município";"Total"\nX;8.999.991.900')
     write_extract(folder, "valor_aprovado", "02/2024", '"Município";"Total"\nX;3.449.996.585,00')
@@ -145,7 +160,7 @@ def test_series_table_takes_years_and_measures(spark, odd_dir):
 
 def test_equal_years_are_refused(spark, odd_dir):
     with pytest.raises(ValueError, match="different years"):
-        series.compare_years(spark, odd_dir, 2024, 2024)
+        series.compare_years(spark, odd_dir, (2024, 2024))
     with pytest.raises(ValueError, match="different years"):
         analysis.Settings(2025, 2025)
 

@@ -1,9 +1,13 @@
 """The commands, run one after the other as a user would."""
 
+import inspect
+from pathlib import Path
+
 from panelspark.cli import main
-from panelspark.plans import catalog
+from panelspark.plans import catalog, categories
 from panelspark.sources.database import embedded_database
 from panelspark.sources.store import latest_release, read_released
+from tests.compare import assert_rows, rows_of
 
 
 def run(*words) -> None:
@@ -16,9 +20,18 @@ def test_list_describes_every_query(capsys):
     assert [name for name, _ in lines] == list(catalog.queries())
 
 
-def test_query_can_be_saved(spark, odd_dir, tmp_path):
-    run("query", "compare_years", odd_dir, "--save", tmp_path / "result")
-    assert spark.read.parquet(str(tmp_path / "result")).count() == 2
+def test_documentation_describes_every_query():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    for name, query in catalog.queries().items():
+        assert f"### {name}\n\n{inspect.getdoc(query).replace('``', '`')}\n" in text
+
+
+def test_query_takes_parameters_and_can_be_saved(spark, sample_dir, tmp_path):
+    parameters = ["--set", "count=2", "years=2025,2024"]
+    run("query", "growth_extremes", sample_dir, *parameters, "--save", tmp_path / "result")
+    expected = rows_of(categories.growth_extremes(spark, sample_dir, (2025, 2024), 2))
+    assert len(expected) == 4
+    assert_rows(spark.read.parquet(str(tmp_path / "result")), expected)
 
 
 def test_from_pages_to_a_report_under_another_prefix(spark, odd_dir, tmp_path):
