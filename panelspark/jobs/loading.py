@@ -10,6 +10,7 @@ from panelspark.domain import FILE_PREFIX, FIRST_MONTH, LAST_MONTH, LOADED
 from panelspark.functions.file_names import is_csv, name_period
 from panelspark.functions.numbers import sum_or_zero
 from panelspark.jobs.extraction import extract_pages
+from panelspark.operators.extracts import line_offset
 from panelspark.operators.facts import MONTH, stored_sums, value_sum, with_defaults
 from panelspark.operators.loading import STANDARD, LoadRules, fact_rows
 from panelspark.operators.scaling import cluster
@@ -76,10 +77,12 @@ def store_files(files: DataFrame, table: FactTable, rules: LoadRules = STANDARD)
     Bad lines and cells go to the table's rejects. Returns all that was written.
     """
     name = F.col("file_name")
-    texts = files.where(is_csv(name)).select(name, "csv_text").withColumns(name_period(name))
+    offset = line_offset(files).alias("line_offset")
+    texts = files.where(is_csv(name)).select(name, "csv_text", offset)
     # Files are sorted into months as text, which is far smaller than the cells it becomes.
-    by_month = cluster(texts, MONTH, "file_name").sortWithinPartitions(*MONTH)
-    return table.replace_files(with_defaults(fact_rows(by_month, rules)))
+    by_month = cluster(texts.withColumns(name_period(name)), MONTH, "file_name", "line_offset")
+    rows = fact_rows(by_month.sortWithinPartitions(*MONTH), rules)
+    return table.replace_files(with_defaults(rows))
 
 
 def reload_files(files: DataFrame, table: FactTable, rules: LoadRules = STANDARD) -> DataFrame:
@@ -133,8 +136,8 @@ def extract_and_load(
     )
     files = read_folder(table.spark, folder)
     if delivered is not None:
-        files = files.join(delivered, "file_name", "left_anti")
-        files = files.unionByName(delivered.select(*files.columns))
+        others = files.join(delivered, "file_name", "left_anti")
+        files = delivered.unionByName(others, allowMissingColumns=True)
     load_files(files, table, rules)
 
     new_files = extracted.where(F.col("status") == "saved").select("file_name")

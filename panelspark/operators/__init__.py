@@ -2,7 +2,7 @@
 
 Most take one of four shapes:
 
-* *files*: ``file_name`` and ``csv_text``, one row per extract;
+* *files*: ``file_name`` and ``csv_text``, one row per extract or per piece of a large one;
 * *staged rows*: one row per line, with its label, its ``cells`` and its supplied total as text;
 * *totals*: one typed row per line, with ``period_start``, ``measure_name``, place and ``total``;
 * *facts*: one row per cell, with ``ref_year``, ``ref_month``, place, ``category``, ``qty`` and

@@ -89,6 +89,11 @@ def is_data_line() -> Column:
     return F.col("line_no") > HEADER_LINE
 
 
+def line_offset(files: DataFrame) -> Column:
+    """The number of data lines before a row's text: 0, unless it is a later piece of a file."""
+    return F.coalesce("line_offset", F.lit(0)) if "line_offset" in files.columns else F.lit(0)
+
+
 def all_lines(files: DataFrame) -> DataFrame:
     """One row per non-blank ``line``, with its ``line_no`` and, after the header, its ``fields``.
 
@@ -98,6 +103,9 @@ def all_lines(files: DataFrame) -> DataFrame:
     # generator out of it, so that is one line's cells and not a whole file's.
     numbered = F.posexplode_outer(text_lines(F.col("csv_text"))).alias("line_no", "line")
     lines = files.select("*", numbered).drop("csv_text").fillna({"line_no": HEADER_LINE})
+    offset = line_offset(files)
+    lines = lines.where(is_data_line() | (offset == 0))
+    lines = lines.withColumn("line_no", F.col("line_no") + offset)
     return evaluate_once(lines, fields=F.when(is_data_line(), split_fields(F.col("line"))))
 
 

@@ -155,11 +155,12 @@ def shape_before_and_after(files: DataFrame, months: DataFrame) -> DataFrame:
     layouts = extracts.with_layout(files).withColumn("rows", data_line_count(F.col("csv_text")))
     fields = layouts.select("*", F.posexplode_outer("header").alias("at", "name"))
     at, name, labelled = F.col("at"), F.col("name"), extracts.has_label_column()
-    once_per_file = F.coalesce(at, F.lit(0)) == 0
+    once_per_text = F.coalesce(at, F.lit(0)) == 0
+    once_per_file = once_per_text & (extracts.line_offset(files) == 0)
     is_category = labelled & (extracts.column_role(name, at) == "category")
     shape = fields.groupBy("measure_name").agg(
         F.count_if(once_per_file).alias("raw_files"),
-        sum_or_zero("rows", once_per_file).alias("raw_rows"),
+        sum_or_zero("rows", once_per_text).alias("raw_rows"),
         F.count_distinct(F.when(name != "", name)).alias("raw_columns"),
         F.count_if(once_per_file & labelled).alias("clean_files"),
         F.count_distinct(F.when(is_category, name)).alias("clean_columns"),

@@ -22,11 +22,16 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of all that a plan reads; Spark's estimate of its output multiplies at each join."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(leaves.apply(at).stats().sizeInBytes())) for at in range(leaves.size()))
+
+
 def _cores_left_idle(rows: DataFrame) -> int:
     """The number of cores if the rows are too few to give each a task of normal size, else 0."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return cores if size < cores * _TASK_BYTES else 0
+    return cores if _input_bytes(rows) < cores * _TASK_BYTES else 0
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -35,10 +40,13 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if cores else rows
 
 
-def cluster(rows: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
-    """Gather rows in tasks of even size that each hold few ``keys``; a hot key gets many tasks."""
+def cluster(rows: DataFrame, keys: Sequence[str], *identity: str) -> DataFrame:
+    """Gather rows in tasks of even size that each hold few ``keys``; a hot key gets many tasks.
+
+    The ``identity`` columns tell the rows of one key apart.
+    """
     if cores := _cores_left_idle(rows):
-        return rows.repartitionByRange(cores, *keys, member)
+        return rows.repartitionByRange(cores, *keys, *identity)
     return rows.hint("rebalance", *keys)
 
 

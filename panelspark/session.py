@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "262144",
     # Sketches and lists are kept per category and month, far more groups than the default 128.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # A dashboard has more stages than the default 100, and would compile them on each refresh.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression dominates the planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -10,13 +10,16 @@ from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelspark.functions.file_names import EXTENSION
-from panelspark.functions.text import replace
+from panelspark.functions.text import non_blank, replace
 from panelspark.sources.paths import hadoop_path, literal_path
+from panelspark.sources.workspace import materialize
 
+WHOLE_FILE_BYTES = 16 << 20
+_LINES_PER_PIECE = 4096
 # Characters that cannot be part of a name on disk, and what is written for them.
 _ESCAPES = {"/": "%2F", ":": "%3A"}
 # The same for first characters that would make Spark take the file for a hidden one.
@@ -42,14 +45,20 @@ def _own_files(files: DataFrame, folder_uri: str) -> DataFrame:
         name = replace(name, escape, character)
     depth = len(re.findall("[^/]+", folder_uri)) + 1
     own = files.where(F.regexp_count("path", F.lit("[^/]+")) == depth)
-    return own.select(name.alias("file_name"), "csv_text")
+    return own.select(name.alias("file_name"), *files.drop("path").columns)
 
 
-def read_folder(spark: SparkSession, folder: str, since: datetime | None = None) -> DataFrame:
-    """One row of ``file_name`` and ``csv_text`` per ``*.csv`` file; none for a missing folder.
+def read_folder(
+    spark: SparkSession,
+    folder: str,
+    since: datetime | None = None,
+    whole_bytes: int = WHOLE_FILE_BYTES,
+) -> DataFrame:
+    """The ``file_name`` and ``csv_text`` of every ``*.csv`` file; nothing for a missing folder.
 
-    Each file is one row because each has its own header. Bytes that are no UTF-8 read as U+FFFD.
-    No file is opened if only the names are used. With ``since``, a time in the session's zone,
+    A file is one row, because each has its own header. One of more than ``whole_bytes`` comes in
+    pieces instead, which all start with the header; ``line_offset`` counts the data lines before a
+    piece. Bytes that are no UTF-8 read as U+FFFD. With ``since``, a time in the session's zone,
     only the files modified after it are read.
     """
     uri, exists = _locate(spark, folder)
@@ -60,18 +69,57 @@ def read_folder(spark: SparkSession, folder: str, since: datetime | None = None)
         recursiveFileLookup=True,
         **({"modifiedAfter": f"{since:%Y-%m-%dT%H:%M:%S}"} if since else {}),
     )
-    text = F.make_valid_utf8(F.col("content").cast("string"))
-    files = _own_files(scan.withColumn("csv_text", text), uri)
+    is_large = F.col("length") > whole_bytes
+    scanned, large = scan.agg(F.count("*"), F.collect_list(F.when(is_large, F.col("path")))).first()
+    text = F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text")
+    files = _own_files(scan.where(~is_large).select("path", text), uri)
+    if large:
+        pieces = _own_files(_read_in_pieces(spark, large), uri)
+        files = files.unionByName(pieces, allowMissingColumns=True)
+
     # Spark lists files of zero bytes but does not scan them, and an emptied extract must be seen.
     # The list stays in the JVM, which holds it anyway, unless there is such a file.
     listed = scan._jdf.inputFiles()
-    if exists and len(listed) > scan.count():
+    if len(listed) > scanned:
         paths = spark.createDataFrame(pa.table({"path": [unquote(path) for path in listed]}))
-        everything = _own_files(paths.withColumn("csv_text", F.lit("")), uri)
-        return files.unionByName(everything.join(files, "file_name", "left_anti"))
+        emptied = _own_files(paths, uri).join(files, "file_name", "left_anti")
+        emptied = emptied.withColumn("csv_text", F.lit(""))
+        files = files.unionByName(emptied, allowMissingColumns=True)
     return files
 
 
+def _read_in_pieces(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Read files line by line on many tasks, and put runs of their lines together again."""
+    lines = spark.read.text([literal_path(path) for path in paths], lineSep="\n").select(
+        F.url_decode(replace(F.col("_metadata.file_path"), "+", "%2B")).alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("at"),
+        F.make_valid_utf8("value").alias("line"),
+    )
+    piece = ["path", "block", "run"]
+    filled = F.when(non_blank(F.col("line")), F.struct("at", "line"))
+    pieces = materialize(
+        lines.withColumn("run", F.col("at") - F.col("at") % _LINES_PER_PIECE)
+        .groupBy(*piece)
+        .agg(F.sort_array(F.collect_list(filled))["line"].alias("lines"))
+        .withColumns({"size": F.size("lines"), "first": F.get("lines", 0)})
+    )
+    so_far = Window.partitionBy("path").orderBy("block", "run")
+    starts = pieces.select(
+        *piece,
+        (F.sum("size").over(so_far) - F.col("size")).alias("before"),
+        F.first("first", ignorenulls=True).over(so_far).alias("header"),
+        F.lead("run").over(so_far).isNull().alias("is_last"),
+    )
+    before, through = F.col("before"), F.col("before") + F.col("size")
+    # A piece without data lines is kept only as the last of a file that has none at all.
+    wanted = F.when(through > 1, F.col("size") > 0).otherwise(F.col("is_last"))
+    text = F.concat_ws("\n", F.when(before > 0, F.col("header")), "lines", F.lit(""))
+    offset = F.greatest(before - 1, F.lit(0)).cast("int")
+    kept = pieces.join(starts, piece).where(wanted)
+    return kept.select("path", text.alias("csv_text"), offset.alias("line_offset"))
+
+
 def write_files(pieces: DataFrame, folder: str, order_by: Sequence[str] = ()) -> None:
     """Write one UTF-8 file per ``file_name`` from the ``csv_text`` of its rows.
 

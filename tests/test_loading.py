@@ -9,10 +9,13 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from panelspark.jobs.loading import load_folder
-from panelspark.operators import views
+from panelspark.operators import inspection, views
+from panelspark.operators.digest import digest
+from panelspark.operators.extracts import measure_files, staged_rows
 from panelspark.operators.loading import STRICT, VERBATIM, fact_rows
 from panelspark.plans import inputs, loading
 from panelspark.sources.facts import FactTable
+from panelspark.sources.folder import read_folder, write_files
 from tests.compare import assert_rows, rows_of
 from tests.stops import Stop, stop_at
 from tests.worked_example import write_extract
@@ -126,6 +129,28 @@ def test_strict_load_quarantines_with_position_and_reason(table, tmp_path):
     )
 
 
+def test_files_read_in_pieces_give_the_same_as_whole_ones(spark, odd_dir, tmp_path, configure):
+    folder = tmp_path / "a+b %41"
+    write_files(inputs.current_files(spark, odd_dir), folder)
+    write_extract(folder, "qtd_aprovada", "02/2024", "Município;A\n" + "X;1\n" * 9_000)
+    (folder / "amb_qtd_aprovada_032024.csv").write_text("\n" * 5_000 + "Município;A\n" * 2)
+    (folder / "amb_qtd_aprovada_042024.csv").write_text("Município;A" + "\n" * 9_000)
+
+    def readings(files):
+        named = measure_files(files)
+        shape = inspection.shape_before_and_after(named, digest(staged_rows(named)).months)
+        return [fact_rows(files, STRICT), inspection.column_profile(named), shape]
+
+    whole = read_folder(spark, folder)
+    expected = [rows_of(reading) for reading in readings(whole)]
+    for block_bytes in ("700", "128m"):
+        configure("spark.sql.files.maxPartitionBytes", block_bytes)
+        pieces = read_folder(spark, folder, whole_bytes=0).checkpoint()
+        assert pieces.count() > whole.count()
+        for reading, rows in zip(readings(pieces), expected):
+            assert_rows(reading, rows)
+
+
 def test_cells_of_one_file_are_never_all_in_memory(spark):
     # Under a megabyte of text whose cells, each with its long header, take 10 gigabytes.
     text = ";".join(["x" * 10_000] * 50) + "\n1" * 20_000

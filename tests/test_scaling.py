@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from panelspark.operators.neighbours import nearest_neighbours
 from panelspark.operators.ordering import with_positions
 from panelspark.operators.quantiles import exact_quantiles
-from panelspark.operators.scaling import broadcast_if_small, with_group_totals
+from panelspark.operators.scaling import broadcast_if_small, cluster, with_group_totals
 from tests.compare import assert_rows, physical_plan, rows_of
 
 
@@ -45,6 +45,12 @@ def test_a_side_is_broadcast_only_within_the_limit(skewed, configure, limit, joi
     assert_rows(joined, rows_of(skewed))
 
 
+def test_clustering_splits_a_hot_key_also_after_a_join(spark, skewed):
+    clustered = cluster(skewed.join(skewed.select("id"), "id"), ["key"], "id")
+    sizes = [row["count"] for row in clustered.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 2 * sum(sizes) / spark.sparkContext.defaultParallelism
+
+
 def test_group_totals(skewed):
     found = with_group_totals(skewed, ["key"], "id", total="value").select("id", "total")
     assert_rows(found, rows_of(skewed.select("id", F.sum("value").over(Window.partitionBy("key")))))
