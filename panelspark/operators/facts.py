@@ -66,7 +66,7 @@ def stored_sums() -> list[Column]:
 
 def value_sum() -> Column:
     """Aggregate: all figures of either measure added up, as a check sum for a file."""
-    return (sum_or_zero(F.col("qty").cast(SUM_TYPE)) + sum_or_zero("amount")).cast(SUM_TYPE)
+    return sum_or_zero(F.coalesce(F.col("qty") + F.col("amount"), "qty", "amount")).cast(SUM_TYPE)
 
 
 def require_two_years(base_year: int, compared_year: int) -> None:

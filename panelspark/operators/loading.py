@@ -37,19 +37,22 @@ STRICT = LoadRules(strict=True)
 
 
 def classify_files(files: DataFrame, rules: LoadRules) -> DataFrame:
-    """Add each file's layout, measure and month, and its ``status``: ``loaded``, or why not."""
-    name, text = F.col("file_name"), F.col("csv_text")
-    strict = F.lit(rules.strict)
+    """Add each name's measure and month, and the file's ``status``: ``loaded``, or why not.
+
+    Strict rules need the files' layout; the others parse no header.
+    """
+    name, strict = F.col("file_name"), F.lit(rules.strict)
+    unlabelled = ~extracts.has_label_column() if rules.strict else F.lit(False)
     status = (
         F.when(F.col("period_label").isNull(), "undated")
         .when(strict & ~F.col("ref_month").between(1, 12), "bad_month")
         .when(strict & (F.col("measure_name") == UNKNOWN_MEASURE), "unknown_measure")
-        .when(~has_data_line(text), "empty")
-        .when(strict & ~extracts.has_label_column(), "no_label_column")
+        .when(~has_data_line(F.col("csv_text")), "empty")
+        .when(unlabelled, "no_label_column")
         .otherwise(LOADED)
     )
     named = {"measure_name": name_measure(name), **name_period(name)}
-    return extracts.with_layout(files).withColumns(named).withColumn("status", status)
+    return files.withColumns(named).withColumn("status", status)
 
 
 def _line_verdict(rules: LoadRules) -> Column:
@@ -78,7 +81,7 @@ def fact_rows(files: DataFrame, rules: LoadRules) -> DataFrame:
     A file's own row has ``line_no`` 0, and its status as the reason.
     """
     roles = ("category", "total") if rules.keep_margins else ("category",)
-    layouts = classify_files(files, rules)
+    layouts = classify_files(extracts.with_layout(files), rules)
     lines = extracts.all_lines(layouts.withColumn("wanted", extracts.headers_in_role(*roles)))
     lines = lines.where((F.col("status") == LOADED) | ~extracts.is_data_line())
     lines = evaluate_once(lines, verdict=_line_verdict(rules), **_place(rules))

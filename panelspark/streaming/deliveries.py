@@ -6,11 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelspark.domain import LOADED
 from panelspark.jobs.loading import store_files
-from panelspark.operators.extracts import DELIVERY_ORDER, current_deliveries
+from panelspark.operators.extracts import DELIVERY_ORDER, current_deliveries, with_layout
 from panelspark.operators.facts import stored_sums
 from panelspark.operators.loading import STANDARD, LoadRules, classify_files
 from panelspark.sources.facts import FactTable
 from panelspark.sources.store import Table
+from panelspark.sources.workspace import materialize
 from panelspark.streaming.sink import start_into
 
 _LOG = "file_id bigint, file_name string, modified_at timestamp_ntz, status string"
@@ -35,17 +36,20 @@ def start_loading(
     log = delivery_log(table)
     loadable = F.col("status") == LOADED
 
-    def load(batch: DataFrame) -> DataFrame:
-        arrived = classify_files(batch, rules)
-        fresh = (
+    def fresh(arrived: DataFrame) -> DataFrame:
+        return (
             current_deliveries(arrived.where(loadable))
             .join(_stored_deliveries(log), "file_name", "left")
             .where(F.isnull("stored") | (F.struct(*DELIVERY_ORDER) > F.col("stored")))
         )
-        store_files(fresh, table, rules)
-        marked = arrived.join(fresh.select("file_id", loadable.alias("fresh")), "file_id", "left")
-        status = F.when(loadable & F.isnull("fresh"), "stale").otherwise(F.col("status"))
-        return marked.select("file_id", "file_name", "modified_at", status.alias("status"))
+
+    def load(batch: DataFrame) -> DataFrame:
+        arrived = classify_files(with_layout(batch) if rules.strict else batch, rules)
+        store_files(fresh(arrived), table, rules)
+        entries = materialize(arrived.select("file_id", "file_name", "modified_at", "status"))
+        taken = fresh(entries).select("file_id", F.lit(True).alias("taken"))
+        status = F.when(loadable & F.isnull("taken"), "stale").otherwise(F.col("status"))
+        return entries.join(taken, "file_id", "left").withColumn("status", status).drop("taken")
 
     return start_into(deliveries, log, load, interval)
 

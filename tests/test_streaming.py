@@ -5,9 +5,14 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from panelspark.operators.loading import STRICT
 from panelspark.plans import streams
 from panelspark.sources.facts import FactTable
-from panelspark.streaming.deliveries import delivery_log
+from panelspark.sources.store import Table
+from panelspark.sources.tables import stream_table
+from panelspark.streaming import sink
+from panelspark.streaming.deliveries import delivery_log, start_loading
+from panelspark.streaming.summaries import start_load_activity
 from tests import odd_tables
 from tests.compare import assert_rows, rows_of, table_rows
 from tests.stops import stop_at
@@ -64,3 +69,29 @@ def test_stale_and_emptied_deliveries_are_logged_and_replace_nothing(spark, tmp_
     log = delivery_log(table).read().select("file_id", "status")
     assert_rows(log, [(1, "loaded"), (2, "stale"), (3, "empty")])
     assert_rows(table.rejects().select("raw_text"), [("0,5",)])
+
+
+def test_strict_stream_turns_away_a_file_without_labels(spark, tmp_path):
+    delivery = (1, "amb_qtd_aprovada_a1_012024.csv", odd_tables.START, "Place;A\nX;1")
+    odd_tables.write_table(tmp_path / "extract_files.parquet", "extract_files", [delivery])
+    table = FactTable(spark, tmp_path / "facts")
+    start_loading(stream_table(spark, tmp_path, "extract_files"), table, STRICT).awaitTermination()
+    assert_rows(delivery_log(table).read().select("status"), [("no_label_column",)])
+    assert table.read().isEmpty()
+
+
+def test_running_stream_compacts_its_table(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(sink, "COMPACT_ABOVE", 2)
+    rows = [tuple(row.values()) for row in table_rows(odd_dir, "production")]
+    for part in range(4):
+        path = tmp_path / "production.parquet" / f"{part}.parquet"
+        odd_tables.write_table(path, "production", rows[part::4])
+    file_by_file = stream_table(spark, tmp_path, "production", bytes_per_batch=1)
+    query = start_load_activity(file_by_file, tmp_path / "days", interval="0 seconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    days, expected = Table(spark, tmp_path / "days"), streams.stream_load_activity(spark, odd_dir)
+    assert (days.mark("stream_batch"), days.batch_count()) == (3, 2)
+    assert_rows(days.read().select(*expected.columns), rows_of(expected))
