@@ -79,9 +79,10 @@ def store_files(files: DataFrame, table: FactTable, rules: LoadRules = STANDARD)
     name = F.col("file_name")
     offset = line_offset(files).alias("line_offset")
     texts = files.where(is_csv(name)).select(name, "csv_text", offset)
-    # Files are sorted into months as text, which is far smaller than the cells it becomes.
-    by_month = cluster(texts.withColumns(name_period(name)), MONTH, "file_name", "line_offset")
-    rows = fact_rows(by_month.sortWithinPartitions(*MONTH), rules)
+    # Files are sorted into months as text, which is far smaller than the cells it becomes. The
+    # pieces of a large file go to different tasks.
+    dealt = cluster(texts.withColumns(name_period(name)), [*MONTH, "line_offset"], "file_name")
+    rows = fact_rows(dealt.sortWithinPartitions(*MONTH), rules)
     return table.replace_files(with_defaults(rows))
 
 
@@ -128,8 +129,8 @@ def extract_and_load(
 ) -> DataFrame:
     """Extract what ``folder`` lacks, load the folder, and audit the table per period.
 
-    ``delivered`` holds further files, one row per name, that count as part of the folder. After a
-    stop, run it again: finished extracts are skipped and loaded files are replaced, not doubled.
+    ``delivered`` holds further files that count as part of the folder. After a stop, run it
+    again: finished extracts are skipped and loaded files are replaced, not doubled.
     """
     extracted = extract_pages(
         areas, pages, folder, first_month, last_month, delivered=delivered, prefix=prefix

@@ -33,6 +33,20 @@ def current_deliveries(deliveries: DataFrame) -> DataFrame:
     return top_per_group(deliveries, ["file_name"], newest_first, 1).drop("rank_no")
 
 
+def in_pieces(files: DataFrame, whole_bytes: int = 1 << 20, piece_lines: int = 1024) -> DataFrame:
+    """Cut whole texts of over ``whole_bytes`` into pieces, so that many tasks can share one file.
+
+    Every piece starts with the header, and ``line_offset`` counts the data lines before it.
+    """
+    text, offset = F.col("csv_text"), F.col("line_offset")
+    split = files.withColumn("_lines", F.when(F.octet_length(text) > whole_bytes, text_lines(text)))
+    last = F.size("_lines") - 2
+    offsets = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(piece_lines)))
+    piece = F.concat_ws("\r\n", F.get("_lines", 0), F.slice("_lines", offset + 2, piece_lines))
+    pieces = split.withColumn("line_offset", F.explode_outer(offsets))
+    return pieces.withColumn("csv_text", F.when(offset >= 0, piece).otherwise(text)).drop("_lines")
+
+
 def measure_files(files: DataFrame, prefix: str = FILE_PREFIX) -> DataFrame:
     """The files named ``{prefix}_{measure}_*.csv``, with that ``measure_name``."""
     named = files.withColumn("measure_name", prefix_measure(F.col("file_name"), prefix))

@@ -100,7 +100,7 @@ def delivery_revisions(deliveries: DataFrame) -> DataFrame:
     """
     pairs = _successive_deliveries(deliveries)
     sides = pairs.withColumn("side_id", F.explode(F.array("file_id", "previous_file_id")))
-    texts = spread(deliveries).select(F.col("file_id").alias("side_id"), "file_name", "csv_text")
+    texts = spread(extracts.in_pieces(deliveries)).withColumnRenamed("file_id", "side_id")
     layouts = extracts.with_layout(texts.join(broadcast_if_small(sides), "side_id"))
     lines = extracts.data_lines(layouts.withColumn("columns", extracts.headers_in_role("category")))
     label = F.coalesce(extracts.field_in_role("label"), F.lit(""))

@@ -40,13 +40,13 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if cores else rows
 
 
-def cluster(rows: DataFrame, keys: Sequence[str], *identity: str) -> DataFrame:
+def cluster(rows: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
     """Gather rows in tasks of even size that each hold few ``keys``; a hot key gets many tasks.
 
-    The ``identity`` columns tell the rows of one key apart.
+    The ``member`` column tells the rows of one key apart.
     """
     if cores := _cores_left_idle(rows):
-        return rows.repartitionByRange(cores, *keys, *identity)
+        return rows.repartitionByRange(cores, F.hash(*keys), member)
     return rows.hint("rebalance", *keys)
 
 

@@ -27,7 +27,8 @@ def parse_extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     A line is suspect if it is not ``balanced`` in its quotes, or if its number of fields is not the
     ``header_width``.
     """
-    return inspection.parsed_lines(inputs.deliveries(spark, data_dir))
+    pieces = extracts.in_pieces(read_table(spark, data_dir, "extract_files"))
+    return inspection.parsed_lines(spread(pieces))
 
 
 def header_roles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 WITH pairs AS (
     SELECT file_id, file_name,
-           lag(file_id) OVER (PARTITION BY file_name ORDER BY modified_at, file_id) AS previous_file_id
+           lag(file_id) OVER (PARTITION BY file_name ORDER BY modified_at, file_id)
+               AS previous_file_id
     FROM deliveries
     WHERE len(lines) > 1
     QUALIFY previous_file_id IS NOT NULL

@@ -9,9 +9,11 @@ series AS (
     FROM (SELECT entity_code, unnest(range(25)) AS t FROM sums GROUP BY entity_code)
     LEFT JOIN sums USING (entity_code, t)
 )
-SELECT entity_code, (2024 + t // 12)::INT AS ref_year, (t % 12 + 1)::INT AS ref_month, reported, qty,
+SELECT entity_code, (2024 + t // 12)::INT AS ref_year, (t % 12 + 1)::INT AS ref_month,
+       reported, qty,
        100 * (qty - lag(qty) OVER place)::DOUBLE / nullif(lag(qty) OVER place, 0) AS mom_pct,
-       100 * (qty - lag(qty, 12) OVER place)::DOUBLE / nullif(lag(qty, 12) OVER place, 0) AS yoy_pct,
+       100 * (qty - lag(qty, 12) OVER place)::DOUBLE / nullif(lag(qty, 12) OVER place, 0)
+           AS yoy_pct,
        sum(qty) OVER (PARTITION BY entity_code, t // 12 ORDER BY t)::BIGINT AS ytd_qty,
        CASE WHEN t >= 11 THEN sum(qty) OVER (place ROWS 11 PRECEDING)::BIGINT END AS rolling_12_qty
 FROM series

@@ -2,7 +2,9 @@ WITH monthly AS (
     SELECT entity_code, ref_year * 100 + ref_month AS month, entity_name
     FROM named_rows
     GROUP BY entity_code, month, entity_name
-    QUALIFY row_number() OVER (PARTITION BY entity_code, month ORDER BY count(*) DESC, entity_name) = 1
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY entity_code, month ORDER BY count(*) DESC, entity_name
+    )
 ),
 runs AS (
     SELECT *, row_number() OVER (PARTITION BY entity_code ORDER BY month)

@@ -10,7 +10,8 @@ figures AS (
            list_append(list(coalesce(amount * 100, 0)::HUGEINT ORDER BY category),
                        sum(amount * 100)::HUGEINT) AS cents
     FROM places
-    JOIN (SELECT DISTINCT ref_year, ref_month, category FROM place_months) USING (ref_year, ref_month)
+    JOIN (SELECT DISTINCT ref_year, ref_month, category FROM place_months)
+        USING (ref_year, ref_month)
     LEFT JOIN place_months USING (ref_year, ref_month, entity_code, category)
     GROUP BY ALL
 ),
@@ -26,5 +27,6 @@ texts AS (
 )
 SELECT ref_year, ref_month, measure_name, entity_code,
        format('{:02d}/{:04d};{};"{}";{}', ref_month, ref_year, measure_name,
-              replace(entity_code || ' ' || name, '"', '""'), array_to_string(cells, ';')) AS csv_line
+              replace(entity_code || ' ' || name, '"', '""'),
+              array_to_string(cells, ';')) AS csv_line
 FROM texts

@@ -20,7 +20,10 @@ cell_counts AS (
            count(*) FILTER (is_bad) AS bad_cells,
            count(*) FILTER (NOT is_bad) AS rows_loaded,
            sum(number) FILTER (NOT is_bad) AS value_sum
-    FROM (SELECT *, is_fractional OR (number IS NULL AND raw NOT IN ('', '-')) AS is_bad FROM file_cells)
+    FROM (
+        SELECT *, is_fractional OR (number IS NULL AND raw NOT IN ('', '-')) AS is_bad
+        FROM file_cells
+    )
     WHERE is_sound AND NOT is_footer AND col_role = 'category'
     GROUP BY ALL
 )

@@ -12,6 +12,8 @@ WITH RECURSIVE polished AS (
     FROM polished
     WHERE step < 8
 )
-SELECT * EXCLUDE (step), qty / exp(residual) AS expected_qty, if(residual > 0, 'high', 'low') AS side
+SELECT * EXCLUDE (step),
+       qty / exp(residual) AS expected_qty,
+       if(residual > 0, 'high', 'low') AS side
 FROM polished
 WHERE step = 8 AND abs(residual) > 1.5

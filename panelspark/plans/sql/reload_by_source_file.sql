@@ -12,8 +12,9 @@ history AS (
       AND col_role = 'category' AND NOT is_footer AND NOT is_fractional
 )
 SELECT source_file,
-       CASE WHEN NOT bool_or(is_old) THEN 'inserted' WHEN bool_and(stays) THEN 'kept' ELSE 'replaced' END
-           AS action,
+       CASE WHEN NOT bool_or(is_old) THEN 'inserted'
+            WHEN bool_and(stays) THEN 'kept'
+            ELSE 'replaced' END AS action,
        count(*) FILTER (is_old) AS rows_before,
        count(*) FILTER (stays) AS rows_after,
        (sum(qty) FILTER (stays))::BIGINT AS qty,

@@ -3,7 +3,7 @@ SELECT category, ref_year, ref_month,
        coalesce(sum(qty), 0)::BIGINT AS qty, coalesce(sum(amount), 0) AS amount
 FROM (
     SELECT category,
-           unnest((SELECT list(DISTINCT {ref_year: ref_year, ref_month: ref_month}) FROM detail_rows),
+           unnest((SELECT list(DISTINCT struct_pack(ref_year, ref_month)) FROM detail_rows),
                   recursive := true)
     FROM (SELECT DISTINCT category FROM detail_rows)
 )

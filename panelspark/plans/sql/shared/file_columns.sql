@@ -1,6 +1,7 @@
 -- Every header field of every delivery with its role.
 SELECT file_id, col_no, header_name,
-       CASE WHEN fits IS NOT NULL AND col_no = min(col_no) OVER (PARTITION BY file_id, fits) THEN fits
+       CASE WHEN fits IS NOT NULL AND col_no = min(col_no) OVER (PARTITION BY file_id, fits)
+                THEN fits
             WHEN header_name = '' THEN 'blank'
             WHEN header_name = 'Total' THEN 'total'
             ELSE 'category' END AS col_role

@@ -1,5 +1,6 @@
 -- The file expected of every area, month and measure.
-SELECT 'amb_' || measure_name || '_' || area_code || strftime(period_start, '_%m%Y.csv') AS file_name,
+SELECT 'amb_' || measure_name || '_' || area_code || strftime(period_start, '_%m%Y.csv')
+           AS file_name,
        area_code, measure_name, period_start
 FROM (
     SELECT *, unnest(['qtd_aprovada', 'valor_aprovado']) AS measure_name

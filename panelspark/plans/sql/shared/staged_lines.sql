@@ -8,7 +8,8 @@ SELECT *,
                  AND right(period_label, 4) >= '1900'
             THEN try_strptime(period_label, '%m/%Y')::DATE END AS period_start,
        [trim(regexp_replace(raw, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g'), '"')
-        FOR raw IN list_prepend(raw_total, [cell.raw_value FOR cell IN coalesce(cells, [])])] AS bare,
+        FOR raw IN list_prepend(raw_total, [cell.raw_value FOR cell IN coalesce(cells, [])])]
+           AS bare,
        [replace(nullif(regexp_extract(replace(text, '.', ''), '^[+-]?[0-9]{1,15}(,[0-9]+)?$'), ''),
                 ',', '.')::DECIMAL(18, 2)
         FOR text IN bare] AS numbers,

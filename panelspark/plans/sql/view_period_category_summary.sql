@@ -7,7 +7,8 @@ SELECT * EXCLUDE (qty_rows, amount_rows, cents),
 FROM (
     SELECT period_label, ref_year, ref_month, category, count(DISTINCT entity_name) AS entities,
            sum(qty)::BIGINT AS qty, sum(amount)::DECIMAL(28, 2) AS amount,
-           count(qty) AS qty_rows, count(amount) AS amount_rows, (sum(amount) * 100)::HUGEINT AS cents
+           count(qty) AS qty_rows, count(amount) AS amount_rows,
+           (sum(amount) * 100)::HUGEINT AS cents
     FROM production
     GROUP BY ALL
 )

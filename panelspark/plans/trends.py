@@ -9,7 +9,7 @@ from panelspark.operators import forecasts, geography, trends
 from panelspark.plans import inputs
 from panelspark.sources.tables import read_table
 
-# Estimates learn up to this month, which leaves the last three months to judge them by.
+# Estimates learn up to this month, which leaves the last three months to test them on.
 LAST_KNOWN = date(2025, 10, 1)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelspark.domain import LOADED
 from panelspark.jobs.loading import store_files
-from panelspark.operators.extracts import DELIVERY_ORDER, current_deliveries, with_layout
+from panelspark.operators.extracts import DELIVERY_ORDER, current_deliveries, in_pieces, with_layout
 from panelspark.operators.facts import stored_sums
 from panelspark.operators.loading import STANDARD, LoadRules, classify_files
 from panelspark.sources.facts import FactTable
@@ -45,7 +45,7 @@ def start_loading(
 
     def load(batch: DataFrame) -> DataFrame:
         arrived = classify_files(with_layout(batch) if rules.strict else batch, rules)
-        store_files(fresh(arrived), table, rules)
+        store_files(in_pieces(fresh(arrived)), table, rules)
         entries = materialize(arrived.select("file_id", "file_name", "modified_at", "status"))
         taken = fresh(entries).select("file_id", F.lit(True).alias("taken"))
         status = F.when(loadable & F.isnull("taken"), "stale").otherwise(F.col("status"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from panelspark.jobs.loading import load_folder
 from panelspark.operators import inspection, views
 from panelspark.operators.digest import digest
-from panelspark.operators.extracts import measure_files, staged_rows
+from panelspark.operators.extracts import in_pieces, measure_files, staged_rows
 from panelspark.operators.loading import STRICT, VERBATIM, fact_rows
 from panelspark.plans import inputs, loading
 from panelspark.sources.facts import FactTable
@@ -143,9 +143,11 @@ def test_files_read_in_pieces_give_the_same_as_whole_ones(spark, odd_dir, tmp_pa
 
     whole = read_folder(spark, folder)
     expected = [rows_of(reading) for reading in readings(whole)]
+    variants = [in_pieces(whole, whole_bytes=0, piece_lines=2)]
     for block_bytes in ("700", "128m"):
         configure("spark.sql.files.maxPartitionBytes", block_bytes)
-        pieces = read_folder(spark, folder, whole_bytes=0).checkpoint()
+        variants.append(read_folder(spark, folder, whole_bytes=0).checkpoint())
+    for pieces in variants:
         assert pieces.count() > whole.count()
         for reading, rows in zip(readings(pieces), expected):
             assert_rows(reading, rows)
