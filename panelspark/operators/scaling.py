@@ -9,7 +9,7 @@ from panelspark.sources.workspace import materialize
 
 BROADCAST_BYTES = 32 << 20
 SALTS = 1024
-_TASK_BYTES = 64 << 20
+TASK_BYTES = 64 << 20
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -31,7 +31,7 @@ def _input_bytes(rows: DataFrame) -> int:
 def _cores_left_idle(rows: DataFrame) -> int:
     """The number of cores if the rows are too few to give each a task of normal size, else 0."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return cores if _input_bytes(rows) < cores * _TASK_BYTES else 0
+    return cores if _input_bytes(rows) < cores * TASK_BYTES else 0
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from panelspark.operators import scaling
 from panelspark.plans import catalog
 from tests.compare import assert_matches_sql
 
@@ -32,3 +33,25 @@ def comparisons(spark, request):
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_agrees_with_its_sql(comparisons, name):
     comparisons[name].result()
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "reload_by_source_file",
+        "repair_stored_table",
+        "incremental_summary_refresh",
+        "export_crosstab",
+        "dashboard_refresh",
+        "delivery_revisions",
+        "double_loaded_files",
+        "category_concentration",
+        "monthly_cell_anomalies",
+    ],
+)
+def test_query_agrees_when_its_input_counts_as_large(spark, odd_dir, monkeypatch, configure, name):
+    monkeypatch.setattr(scaling, "TASK_BYTES", 0)
+    monkeypatch.setattr(scaling.broadcast_if_small, "__defaults__", (0,))
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    assert_matches_sql(catalog.queries()[name](spark, odd_dir), odd_dir, STATEMENTS[name])
