@@ -1,8 +1,14 @@
 """Paths on whichever file system the session is configured for."""
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import quote
 
+import pyarrow as pa
 from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -15,3 +21,32 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
     """Hadoop's ``FileSystem`` and ``Path`` objects for a path."""
     resolved = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return resolved.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), resolved
+
+
+def folder_uri(spark: SparkSession, folder: str) -> str:
+    """The full URI of a folder as Spark resolves it, in the form that tasks can open."""
+    fs, path = hadoop_path(spark, folder)
+    uri = fs.makeQualified(path).toUri()
+    scheme = re.sub(r"^s3[an]$", "s3", uri.getScheme())
+    return f"{scheme}://{uri.getAuthority() or ''}{quote(uri.getPath())}"
+
+
+@contextmanager
+def drafted_file(uri: str, name: str) -> Iterator[pa.NativeFile]:
+    """Inside a task, write a file that appears in the folder only when it is complete.
+
+    It is drafted in the hidden ``_drafts`` folder and then renamed, so a lost executor never leaves
+    half a file under its name, and a second attempt replaces the file of the first.
+    """
+    fs, root = FileSystem.from_uri(uri)
+    fs.create_dir(f"{root}/_drafts")
+    draft = f"{root}/_drafts/{uuid.uuid4().hex}"
+    with fs.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
+        yield stream
+    fs.move(draft, f"{root}/{name}")
+
+
+def open_file(uri: str, name: str) -> pa.NativeFile:
+    """Inside a task, open a file of the folder for reading at any offset."""
+    fs, root = FileSystem.from_uri(uri)
+    return fs.open_input_file(f"{root}/{name}")
