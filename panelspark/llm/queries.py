@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.llm import token_records, warc
+from panelspark.llm import token_records, toxicity, warc
 from panelspark.llm.context_tree import context_tree_model
 from panelspark.llm.decontamination import contamination_report
+from panelspark.llm.main_text import with_main_text
 from panelspark.llm.mixing import with_repetitions
 from panelspark.llm.near_duplicates import similarity_classes
 from panelspark.llm.quality import score_quality
 from panelspark.llm.scoring import score_texts, unigram_model
 from panelspark.llm.substrings import remove_repeats
-from panelspark.llm.tables import fold, read_table, tokenizer_file
+from panelspark.llm.tables import fold, labelled_texts, read_table, tokenizer_file
 from panelspark.sources.workspace import output_folder
 
 MIX = {"weights": (5, 2, 1), "scale": 1.5, "max_epochs": 2}
@@ -94,6 +95,21 @@ def written_tokens(
     return records.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, without menus, adverts, comments and the like."""
+    articles = with_main_text(read_table(spark, data_dir, "pages"))
+    return articles.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic; the labels of a third are held out."""
+    held_out = fold(3).eqNullSafe(1)
+    scorer = toxicity.train_scorer(labelled_texts(spark, data_dir).where(~held_out))
+    docs = read_table(spark, data_dir, "documents")
+    scored = docs.select("doc_id", held_out.alias("held_out"), scorer("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
 def page_archives(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Archive all pages, and list the records that are read back from the archives."""
     folder = output_folder(spark, output)
