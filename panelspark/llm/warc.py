@@ -95,10 +95,10 @@ def write_archives(
 
     n_files = part_count(pages, weight, html_bytes_per_file)
     revisits = _revisits(digests.where(F.col("size") >= min_revisit_bytes))
-    dealt = _identified(pages).drop("digest").repartition(n_files, "key")
-    rows = dealt.join(revisits.repartition(n_files, "key"), "key", "left")
-    index = rows.sortWithinPartitions("key").mapInArrow(write, from_arrow_schema(_INDEX))
-    index.write.parquet(f"{folder}/index")
+    # One shuffle both deals pages to files and puts the note of a revisit just before its page.
+    rows = _identified(pages).drop("digest").unionByName(revisits, allowMissingColumns=True)
+    rows = rows.repartition(n_files, "key").sortWithinPartitions("key", F.isnull("original"))
+    rows.mapInArrow(write, from_arrow_schema(_INDEX)).write.parquet(f"{folder}/index")
     return read_index(spark, folder)
 
 
@@ -157,10 +157,12 @@ def _train_dictionary(sample: pa.Table, date: str, dictionary_bytes: int, level:
 
 
 def _page_records(rows: Iterator[dict], date: str, min_revisit_bytes: int) -> Iterator[Record]:
-    for _, copies in itertools.groupby(rows, itemgetter("key")):
+    for _, same_key in itertools.groupby(rows, itemgetter("key")):
+        first = next(same_key)
+        copies = same_key if first["original"] else itertools.chain([first], same_key)
         for repeat, page in enumerate(copies):
             itself = page if repeat and len(page["payload"]) >= min_revisit_bytes else None
-            yield _page_record(page, page["original"] or itself, repeat, date)
+            yield _page_record(page, first["original"] or itself, repeat, date)
 
 
 def _page_record(page: dict, original: dict | None, repeat: int, date: str) -> Record:
