@@ -5,7 +5,7 @@ Labeling Model" (2020). A block enters as the names on its tag path, its hashed
 measures of its shape; the two directions bring in what stands before and after it on the page.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -32,15 +32,17 @@ def block_vectors(
     flags = np.array([[name in path for name in names] for path in paths], bool)
 
     words = split_words(pa.array([block.text for block in blocks], pa.string()))
-    cells = owners_of(words.bounds) << _WORD_BITS | (words.hashes() >> 64 - _WORD_BITS).view(np.int64)
+    buckets = (words.hashes() >> 64 - _WORD_BITS).view(np.int64)
+    cells = owners_of(words.bounds) << _WORD_BITS | buckets
     bags = np.bincount(cells, minlength=len(blocks) << _WORD_BITS).reshape(len(blocks), -1)
 
     size, linked, parent, grandparent, depth, fork, ended = np.array(list(map(_measures, blocks))).T
     page_size = np.bincount(owners_of(bounds), size)[owners_of(bounds)]
     climbed = np.where(ranges(0, np.diff(bounds)) > 0, np.roll(depth, 1) - fork, 0)
-    shape = [np.log(size) / 3 - 1, linked / size, parent / page_size, grandparent / page_size, ended]
+    shape = [np.log(size) / 3 - 1, linked / size, parent / page_size, grandparent / page_size]
     moves = [np.minimum(steps, 4) / 2 for steps in (climbed, depth - fork)]
-    columns = [flags[path_of], bags / (words.counts[:, None] + 8), np.transpose(shape + moves)]
+    measures = np.transpose([*shape, ended, *moves])
+    columns = [flags[path_of], bags / (words.counts[:, None] + 8), measures]
     return np.hstack(columns, dtype=np.float32), bounds
 
 
@@ -72,7 +74,7 @@ def train(
     return weights
 
 
-def forward(weights: Weights, inputs: np.ndarray, filled: np.ndarray) -> tuple[np.ndarray, Callable]:
+def forward(weights: Weights, inputs: np.ndarray, filled: np.ndarray) -> neural.Pass:
     """The logit of each block, and the way back to the gradients of the weights."""
     embedded = weights["embedding"] @ inputs
     mask = filled[:, None].astype(inputs.dtype)

@@ -1,14 +1,14 @@
 """A byte-level language model by context-tree weighting (Willems, Shtarkov and Tjalkens, 1995).
 
 A byte is eight binary decisions. Each decision, known by the bits before it in its byte, has a tree
-of contexts: the last 0 to ``depth`` bytes. A node counts the zeros and ones that followed its context
-in training. Its weighted probability is half its own Krichevsky-Trofimov estimate plus half the
-product of its children's, which mixes all prunings of the tree. Texts are scored with the trained
-tree frozen, so the order of documents does not matter.
+of contexts: the last 0 to ``depth`` bytes. A node counts the zeros and ones that followed its
+context in training. Its weighted probability is half its own Krichevsky-Trofimov estimate plus half
+the product of its children's, which mixes all prunings of the tree. Texts are scored with the
+trained tree frozen, so the order of documents does not matter.
 
-The estimates depend on counts alone, so the tree is built from one table of *grams*, a byte with its
-full context. The subtrees under the contexts of two bytes are weighed in tasks. Only the *crown* above
-them, at most 65,536 nodes, is weighed in one place.
+The estimates depend on counts alone, so the tree is built from one table of *grams*, a byte with
+its full context. The subtrees under the contexts of two bytes are weighed in tasks. Only the
+*crown* above them, at most 65,536 nodes, is weighed in one place.
 
 A text is preceded by start marks and followed by an end mark, which is scored like a byte. Without
 training, every byte costs 8 bits. ``scoring`` says what happens to odd rows.
@@ -104,7 +104,7 @@ def context_tree_model(
 
 
 def _decisions(grams: np.ndarray, depth: int, bit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The leaf that decides one bit of each gram's byte, counted from the highest, and its value."""
+    """The leaf that decides a bit of each gram's byte, 0 being the highest, and its value."""
     byte, context = grams >> 8 * depth, grams & (1 << 8 * depth) - 1
     return (byte | 256) >> 8 - bit << 8 * depth | context, byte >> 7 - bit & 1
 

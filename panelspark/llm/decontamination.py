@@ -1,8 +1,8 @@
 """Benchmark decontamination by greedy string tiling (Wise, 1993).
 
-A *tile* is a run of at least ``min_match`` terms that a document shares with a benchmark item. Tiles
-are laid longest first and never overlap on either side. An item has leaked into a document if tiles
-cover enough of it, in whatever order they stand. Case and punctuation are ignored.
+A *tile* is a run of at least ``min_match`` terms that a document shares with a benchmark item.
+Tiles are laid longest first and never overlap on either side. An item has leaked into a document if
+tiles cover enough of it, in whatever order they stand. Case and punctuation are ignored.
 
 The corpus is scanned once. A bit filter of fixed size lets through only the stretches of a document
 that may be in the benchmark, and only those are joined and tiled.
@@ -40,8 +40,8 @@ def find_leaks(
 ) -> DataFrame:
     """One row per document and item of which it holds at least ``min_coverage``.
 
-    ``benchmark`` has ``item_id`` and ``text``. The result has ``doc_id``, ``text_hash``, ``item_id``,
-    ``coverage`` and the ``tiles``, whose starts count terms from 0.
+    ``benchmark`` has ``item_id`` and ``text``. The result has ``doc_id``, ``text_hash``,
+    ``item_id``, ``coverage`` and the ``tiles``, whose starts count terms from 0.
     """
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_match must be at least 1, and min_coverage above 0 and at most 1")
@@ -75,7 +75,7 @@ def contamination_report(
     text_column: str = "text",
     **options,
 ) -> DataFrame:
-    """For every row: whether it is ``contaminated``, by how many items, and its best-covered one."""
+    """For every row: whether it is ``contaminated``, by how many items, and the worst leak."""
     leaks = find_leaks(docs, benchmark, id_column=id_column, text_column=text_column, **options)
     order = F.struct(-F.col("coverage"), "item_id", "coverage", F.size("tiles").alias("n_tiles"))
     worst = leaks.groupBy(F.struct("doc_id", "text_hash").alias("doc")).agg(
@@ -196,8 +196,8 @@ def _seed_filter(seeds: DataFrame) -> np.ndarray:
 def _suspects(docs: DataFrame, seed_filter: np.ndarray, min_match: int) -> DataFrame:
     """The documents with ``seeds`` that pass the filter, reduced to the terms under those seeds.
 
-    ``stretches`` has these terms, with a 0 that matches nothing for each gap, and ``positions`` their
-    places in the document.
+    ``stretches`` has these terms, with a 0 that matches nothing for each gap, and ``positions``
+    their places in the document.
     """
     shared_filter = docs.sparkSession.sparkContext.broadcast(seed_filter)
 

@@ -15,8 +15,9 @@ _MATRIX_CELLS = 1 << 22
 class Forest(NamedTuple):
     """What counts as a link, and the shape of the tries that find the links.
 
-    Each of the ``trees`` files a text under a label of ``depth`` min-hashes of its shingles. A pair at
-    the ``threshold`` is found with probability ``target_recall``, and more similar ones more surely.
+    Each of the ``trees`` files a text under a label of ``depth`` min-hashes of its shingles. A pair
+    at the ``threshold`` is found with probability ``target_recall``, and more similar ones more
+    surely.
     """
 
     threshold: float = 0.8

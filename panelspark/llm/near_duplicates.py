@@ -1,20 +1,21 @@
 """A self-join on the Jaccard similarity of word shingles, by an LSH forest and exact verification.
 
-Two documents are *linked* if their similarity reaches the threshold, and links make *classes*. Pairs
-are never rows:
+Two documents are *linked* if their similarity reaches the threshold, and links make *classes*.
+Pairs are never rows:
 
 1. Equal texts become one *node*, with their number of copies.
-2. Nodes that share the shortest prefix that the search can need are in one *subtrie*. They are dealt
-   into *blocks* of bounded size, neighbours together; a large group fills many blocks.
-3. Each two blocks that share a subtrie make a *tile*. A task searches the tries of the tile's nodes,
-   verifies the candidates, and returns one row per node: its links and a node that it is tied to.
+2. Nodes that share the shortest prefix that the search can need are in one *subtrie*. They are
+   dealt into *blocks* of bounded size, neighbours together; a large group fills many blocks.
+3. Each two blocks that share a subtrie make a *tile*. A task searches the tries of the tile's
+   nodes, verifies the candidates, and returns one row per node: its links and a node that it is
+   tied to.
 4. Connected components turn those ties into classes.
 
 Odd rows: words are what stands between ASCII white space, unchanged. A text with fewer words than a
-shingle matches only texts of the same words; null, empty and blank texts match each other. Every row
-gets a result and counts as a copy, also with a repeated or null id. A class is named by its smallest
-id, and is null only if all its ids are. An empty table gives an empty result. Other columns are not
-read, or pass through unchanged.
+shingle matches only texts of the same words; null, empty and blank texts match each other. Every
+row gets a result and counts as a copy, also with a repeated or null id. A class is named by its
+smallest id, and is null only if all its ids are. An empty table gives an empty result. Other
+columns are not read, or pass through unchanged.
 """
 
 import numpy as np
@@ -103,8 +104,9 @@ class _Search:
         self.forest = forest
         self.nodes = _nodes(rows, forest)
         leaves = self.nodes.select("node", "places", F.explode(_subtries(forest)).alias("subtrie"))
-        groups = leaves.groupBy("subtrie").agg(F.min("node").alias("least"), F.count("*").alias("n"))
-        members = materialize(leaves.join(broadcast_if_small(groups.where("n > 1")), "subtrie"))
+        groups = leaves.groupBy("subtrie").agg(F.min("node"), F.count("*"))
+        shared = groups.toDF("subtrie", "least", "size").where("size > 1").drop("size")
+        members = materialize(leaves.join(broadcast_if_small(shared), "subtrie"))
 
         homes = members.groupBy("node", "places").agg(F.min("least").alias("home"))
         homes = with_group_totals(homes, ["home"], "node", load="places")
@@ -118,7 +120,7 @@ class _Search:
         self._texts = materialize(texts.select("node", "block", "copies", "labels", "text"))
 
     def verify(self, tiles: DataFrame) -> DataFrame:
-        """For each linked ``node`` of each tile, its ``links`` there and the ``root`` it is tied to."""
+        """Per tile, each linked ``node`` with its ``links`` and the ``root`` it is tied to."""
         forest = self.forest
         filled = tiles.join(self._texts, "node").groupBy("left", "right")
         schema = "node bigint, links bigint, root bigint"
@@ -133,7 +135,7 @@ def _identity(id_column: str, text_column: str) -> Column:
 
 
 def _nodes(rows: DataFrame, forest: Forest) -> DataFrame:
-    """Each distinct text: its first ``doc``, ``copies``, ``labels``, ``places`` and ``node`` number."""
+    """A ``node`` per distinct text: its first ``doc``, ``copies``, ``labels`` and ``places``."""
 
     def sketch(texts: pa.Array) -> pa.Array:
         shingles, bounds = forest.shingles(texts)

@@ -1,9 +1,10 @@
 """Recurrent layers and their optimizer in NumPy.
 
-Sequences are arrays of shape (steps, features, batch), so that every gate of a step is one contiguous
-block. A ``mask`` of shape (steps, 1, batch) is 1 where a sequence has an element; the padding after it
-has no effect on the states of the elements. Weights are plain dictionaries of arrays, and each layer returns its
-output together with a function that carries gradients back through it.
+Sequences are arrays of shape (steps, features, batch), so that every gate of a step is one
+contiguous block. A ``mask`` of shape (steps, 1, batch) is 1 where a sequence has an element; the
+padding after it has no effect on the states of the elements. Weights are plain dictionaries of
+arrays, and each layer returns its output together with a function that carries gradients back
+through it.
 """
 
 from collections.abc import Callable
@@ -11,7 +12,8 @@ from collections.abc import Callable
 import numpy as np
 
 Weights = dict[str, np.ndarray]
-Backward = Callable[[np.ndarray], tuple[np.ndarray, Weights]]
+# An output, and the function that carries its gradient back.
+Pass = tuple[np.ndarray, Callable]
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
@@ -37,9 +39,7 @@ def recurrent_weights(rng: np.random.Generator, inputs: int, size: int, gates: i
     return weights
 
 
-def bidirectional(
-    cell: Callable, weights: Weights, inputs: np.ndarray, mask: np.ndarray
-) -> tuple[np.ndarray, Backward]:
+def bidirectional(cell: Callable, weights: Weights, inputs: np.ndarray, mask: np.ndarray) -> Pass:
     """The states of :func:`gru` or :func:`lstm` in both directions, side by side."""
     runs = []
     for name, order in (("forward", slice(None)), ("reverse", slice(None, None, -1))):
@@ -60,8 +60,8 @@ def bidirectional(
     return np.concatenate([states for _, _, states, _ in runs], axis=1), backward
 
 
-def gru(recurrence: np.ndarray, driven: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, Callable]:
-    """Gated recurrent units (Cho et al., 2014). ``driven`` is overwritten with the gates' values."""
+def gru(recurrence: np.ndarray, driven: np.ndarray, mask: np.ndarray) -> Pass:
+    """Gated recurrent units (Cho et al., 2014). ``driven`` is overwritten with the gates."""
     size = recurrence.shape[1]
     states = np.zeros((len(driven) + 1, size, driven.shape[2]), driven.dtype)
     reset, update, proposal = np.split(driven, 3, axis=1)
@@ -90,8 +90,8 @@ def gru(recurrence: np.ndarray, driven: np.ndarray, mask: np.ndarray) -> tuple[n
     return states[1:], backward
 
 
-def lstm(recurrence: np.ndarray, driven: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, Callable]:
-    """Long short-term memory with forget gates. ``driven`` is overwritten with the gates' values."""
+def lstm(recurrence: np.ndarray, driven: np.ndarray, mask: np.ndarray) -> Pass:
+    """Long short-term memory with forget gates. ``driven`` is overwritten with the gates."""
     size = recurrence.shape[1]
     states, cells = np.zeros((2, len(driven) + 1, size, driven.shape[2]), driven.dtype)
     write, keep, show, proposal = np.split(driven, 4, axis=1)

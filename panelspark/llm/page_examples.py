@@ -31,7 +31,7 @@ TELLING_NAMES = ARTICLE_NAMES | BOILERPLATE_NAMES
 
 
 def marked_as_article(block: Block) -> bool:
-    """Whether the markup puts a block in the article; a headline in its own header belongs to it."""
+    """Whether the markup puts a block in the article, whose header counts for its headline."""
     path = block.element.path
     if {"<article>", "<h1>"} <= path:
         path = path - {"<header>", "header"}
@@ -59,7 +59,7 @@ class Layouts:
         tag = self._random.choice(["p", "p", "p", "div"])
         kinds = {
             lambda: f"<{tag}>{self._paragraph()}</{tag}>": 24,
-            lambda: f"<p>{self._paragraph()} <a>{self._words(1, 3)}</a> {self._words(0, 20)}</p>": 3,
+            lambda: f"<p>{self._paragraph()} <a>{self._words(1, 3)}</a> {self._words(0, 20)}": 3,
             lambda: self._element(["h2", "h3", "figcaption"], self._words(1, 8)): 2,
             lambda: self._element(["blockquote", "pre", "section"], self._paragraph()): 1,
             lambda: self._element(["ul", "ol"], self._several("<li>{}</li>", 1, 20)): 1,
@@ -91,7 +91,7 @@ class Layouts:
         return "".join(self._part(kind) for kind in kinds if self._random.random() < chance)
 
     def _marked(self, names: Sequence[str], inner: str) -> str:
-        name = self._random.choice([names[0], self._random.choice(names), self._random.choice(names)])
+        name = self._random.choice([names[0], *self._random.choices(names, k=2)])
         return f"{name}{inner}</{name[1:]}" if name[0] == "<" else f"<div id={name}>{inner}</div>"
 
     def _plain(self, inner: str) -> str:

@@ -60,7 +60,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that a mix of 150% of the corpus takes from each document, in two epochs at most."""
+    """The words that a mix of 150% of the corpus, in at most two epochs, takes per document."""
     planned = with_repetitions(read_table(spark, data_dir, "documents"), **MIX)
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return planned.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
@@ -70,7 +70,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to earlier ones in windows of 13 words, and a digest of the rest."""
     cut = remove_repeats(read_table(spark, data_dir, "documents"), 13)
     kept_words = F.trim(F.regexp_replace("text", r"\s{2,}|[\x09-\x0D]", " "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+    digest = F.sha2(kept_words, 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_words", "n_removed", digest)
 
 
 def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Locally consistent parsing by recompression (Jeż, 2016), and the anchors that it gives windows.
 
-A round first makes one symbol of every run of equal symbols. It then parts the alphabet into left and
-right symbols, and makes one symbol of every left one that stands before a right one. A symbol's name
-is a hash of its parts and its side is a bit of its name. All tasks therefore agree on both without
-exchanging a dictionary, and equal passages are parsed alike everywhere except near their ends.
+A round first makes one symbol of every run of equal symbols. It then parts the alphabet into left
+and right symbols, and makes one symbol of every left one that stands before a right one. A symbol's
+name is a hash of its parts and its side is a bit of its name. All tasks therefore agree on both
+without exchanging a dictionary, and equal passages are parsed alike everywhere except near their
+ends.
 """
 
 import math
@@ -74,7 +75,7 @@ def _name_runs(symbols: Symbols) -> Symbols:
 
 
 def _name_pairs(symbols: Symbols, round_no: int) -> tuple[Symbols, Symbols]:
-    """The next sequence, and the pairs in it. Each symbol's fate hangs on the neighbour it faces."""
+    """The next sequence and its new pairs. A symbol's fate hangs on the neighbour it faces."""
     names, sizes, first, last = symbols
     is_left = (names >> round_no & 1).astype(bool)
     first = np.where(is_left, first, np.insert(first, 0, -_FAR)[:-1])

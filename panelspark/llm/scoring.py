@@ -1,12 +1,13 @@
 """Scoring texts with language models that are tables, however large the tables grow.
 
 A model reads a text as a sequence of *events*, each named by a 64-bit key, and its table has the
-log10 probability of every event in the corpus. The most used events are sent to the tasks in a cache
-of fixed size; all others are joined, so every event is scored by its true entry.
+log10 probability of every event in the corpus. The most used events are sent to the tasks in a
+cache of fixed size; all others are joined, so every event is scored by its true entry.
 
-Odd rows: a null text is an empty one, and has just its end event. Every row is counted and scored by
-itself, whatever its id and however often it is repeated. A row for which ``learn_from`` is null is
-not learnt from. An empty table gives an empty result. Only the text and the columns to keep are read.
+Odd rows: a null text is an empty one, and has just its end event. Every row is counted and scored
+by itself, whatever its id and however often it is repeated. A row for which ``learn_from`` is null
+is not learnt from. An empty table gives an empty result. Only the text and the columns to keep are
+read.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -37,7 +38,9 @@ class Model(NamedTuple):
     table: DataFrame
 
 
-def count_events(docs: DataFrame, events: Events, learn_from: Column, text_column: str) -> DataFrame:
+def count_events(
+    docs: DataFrame, events: Events, learn_from: Column, text_column: str
+) -> DataFrame:
     """The ``uses`` of each ``key`` in all texts, and how often it is ``seen`` in those to learn."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,8 +93,9 @@ def score_texts(
 ) -> DataFrame:
     """The columns to ``keep`` and, under each model's name, a struct of the text's figures.
 
-    These are ``n_events``, ``n_known`` (events seen in training), ``log10p`` and ``bits_per_event``.
-    The texts must be among those that the models were built on, learnt from or not.
+    These are ``n_events``, ``n_known`` (events seen in training), ``log10p`` and
+    ``bits_per_event``. The texts must be among those that the models were built on, learnt from or
+    not.
     """
     cached = [_cached_sums(model, cache_slots)(text_column) for model in models.values()]
     parts = [part.alias(f"part_{at}") for at, part in enumerate(cached)]
@@ -103,8 +107,9 @@ def score_texts(
         part, rest = F.col(f"part_{at}"), F.col(f"rest_{at}")
         missed = rows.select("row", F.explode(part.missed).alias("key"))
         entry = F.coalesce("log10p", F.raise_error(f"the model {name} was built on other texts"))
-        sums = F.struct(F.count_if(F.col("seen") > 0).alias("n_known"), F.sum(entry).alias("log10p"))
-        joined = missed.join(model.table, "key", "left").groupBy("row").agg(sums.alias(f"rest_{at}"))
+        n_known = F.count_if(F.col("seen") > 0).alias("n_known")
+        sums = F.struct(n_known, F.sum(entry).alias("log10p")).alias(f"rest_{at}")
+        joined = missed.join(model.table, "key", "left").groupBy("row").agg(sums)
         scored = scored.join(joined, "row", "left")
 
         log10p = part.log10p + F.coalesce(rest.log10p, F.lit(0.0))

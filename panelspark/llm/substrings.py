@@ -14,8 +14,8 @@ about 10^-13, at any size of the corpus.
 
 Odd rows: a null text is an empty one. Every row gets a result. Rows with the same id take nothing
 from each other, and neither does a text from itself; a null id counts as the greatest. A text with
-fewer words than a window is left alone. An empty table gives an empty result. Only ids and texts are
-read.
+fewer words than a window is left alone. An empty table gives an empty result. Only ids and texts
+are read.
 """
 
 from collections.abc import Callable
@@ -181,7 +181,9 @@ def _posted_earlier(posts: pa.Table) -> pa.Table:
     return _replies(posts, names, bounds, doc_ids > earliest[first])
 
 
-def _replies(posts: pa.Table, names: np.ndarray, bounds: np.ndarray, chosen: np.ndarray) -> pa.Table:
+def _replies(
+    posts: pa.Table, names: np.ndarray, bounds: np.ndarray, chosen: np.ndarray
+) -> pa.Table:
     counts = sums_within(chosen, bounds)
     replies = {"receiver": posts["sender"], "names": _pack(names[chosen], bounds_of(counts))}
     return pa.table(replies).filter(counts > 0)

@@ -5,9 +5,10 @@ ascending id, and the Parquet table ``index``. Each document is one record (see
 payload is a byte that says whether it has an id, the id in 8 bytes, a byte for the width of a token
 id (2 or 4), and the token ids, all little-endian.
 
-Odd rows: a null or empty text is a record of just the end id. Every row gets a record, also repeated
-ones; null ids come first, and rows with the same id are ordered by a hash of their texts. A long text
-is one long record. An empty table gives an empty index and no files. Only ids and texts are read.
+Odd rows: a null or empty text is a record of just the end id. Every row gets a record, also
+repeated ones; null ids come first, and rows with the same id are ordered by a hash of their texts.
+A long text is one long record. An empty table gives an empty index and no files. Only ids and texts
+are read.
 """
 
 import io
@@ -49,8 +50,9 @@ def write_token_records(
 ) -> DataFrame:
     """Encode every text, append ``end_id``, write the records and return their index.
 
-    ``tokenizer_file`` is a JSON file of the ``tokenizers`` library on the calling machine. The folder
-    must not hold an index yet; the index is committed last, so it marks the folder as complete.
+    ``tokenizer_file`` is a JSON file of the ``tokenizers`` library on the calling machine. The
+    folder must not hold an index yet; the index is committed last, so it marks the folder as
+    complete.
     """
     spark = docs.sparkSession
     uri = folder_uri(spark, folder)
@@ -83,7 +85,7 @@ def write_token_records(
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """For each record its ``doc_id``, ``file``, byte ``offset`` and ``length``, and ``n_tokens``."""
+    """Each record's ``doc_id``, ``file``, byte ``offset`` and ``length``, and ``n_tokens``."""
     return spark.read.schema(_INDEX).parquet(f"{literal_path(folder)}/index")
 
 

@@ -39,11 +39,11 @@ def train_scorer(
     It is fitted on at most ``sample_bytes`` of whole labelled texts, of which up to a quarter are
     toxic ones, however rare those are. Its weights take 17 MB.
     """
-    is_toxic = F.col(label_column).cast("boolean").alias("is_toxic")
-    examples = labelled.select(is_toxic, F.make_valid_utf8(text_or_empty(text_column)).alias("text"))
+    text = F.make_valid_utf8(text_or_empty(text_column)).alias("text")
+    examples = labelled.select(F.col(label_column).cast("boolean").alias("is_toxic"), text)
     sizes = dict(examples.groupBy("is_toxic").agg(F.sum(row_bytes("text"))).collect())
     sample = pa.concat_tables(
-        bounded_sample(examples.where(F.col("is_toxic") == label), "text", bound, sizes.get(label, 0))
+        bounded_sample(examples.where(f"is_toxic = {label}"), "text", bound, sizes.get(label, 0))
         for label, bound in ((True, sample_bytes // 4), (False, sample_bytes * 3 // 4))
     )
     sample = sample.filter(_is_original(sample))

@@ -9,7 +9,6 @@ A text's score is that of its worst window. Labels are per text, so each trainin
 the window of each text that scores highest at the time.
 """
 
-from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -90,7 +89,7 @@ def train(texts: pa.Array, is_toxic: np.ndarray, steps: int, seed: int) -> Weigh
     return weights | {"words": tables[-1, 0].copy(), "grams": tables[-1, 1].copy()}
 
 
-def forward(weights: Weights, inputs: np.ndarray, filled: np.ndarray) -> tuple[np.ndarray, Callable]:
+def forward(weights: Weights, inputs: np.ndarray, filled: np.ndarray) -> neural.Pass:
     """The logit of each window, and the way back to the gradients of inputs and weights."""
     mask = filled[:, None].astype(inputs.dtype)
     states, back = neural.bidirectional(neural.gru, weights, inputs, mask)

@@ -5,11 +5,11 @@ bounded sample of the records, gives back most of the loss while every record ca
 alone. Of pages with the same payload, the one with the smallest id is stored as a ``response``; the
 others become ``revisit`` records that point to it.
 
-Odd rows: null html is an empty payload, and a null or empty URL is written as ``about:blank``. White
-space and other characters that no URI may hold are percent-encoded. A null id counts as the greatest.
-Every row gets a record with an id of its own; a repeated row revisits its first copy. Too few records
-to train on give archives without a dictionary, and an empty table gives none. Only ``page_id``,
-``url`` and ``html`` are read.
+Odd rows: null html is an empty payload, and a null or empty URL is written as ``about:blank``.
+White space and other characters that no URI may hold are percent-encoded. A null id counts as the
+greatest. Every row gets a record with an id of its own; a repeated row revisits its first copy. Too
+few records to train on give archives without a dictionary, and an empty table gives none. Only
+``page_id``, ``url`` and ``html`` are read.
 """
 
 import base64
@@ -71,13 +71,14 @@ def write_archives(
     """Write ``pages-NNNNNNNN.warc.zst`` files and return their index of offsets.
 
     Payloads under ``min_revisit_bytes`` are always stored. The dictionary is trained on at most
-    ``sample_bytes`` of pages. The folder must not hold an index yet; the index is committed last, so
-    it marks the folder as complete.
+    ``sample_bytes`` of pages. The folder must not hold an index yet; the index is committed last,
+    so it marks the folder as complete.
     """
     spark = pages.sparkSession
     uri, date = folder_uri(spark, folder), f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     payload = text_or_empty("html").cast("binary").alias("payload")
-    pages = pages.select(F.col("page_id").cast("long"), F.make_valid_utf8("url").alias("url"), payload)
+    url = F.make_valid_utf8("url").alias("url")
+    pages = pages.select(F.col("page_id").cast("long"), url, payload)
 
     size = F.length("payload").alias("size"), row_bytes("payload").alias("weight")
     digests = materialize(_identified(pages).select("page_id", "url", "digest", "key", *size))
@@ -110,7 +111,8 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the archives back as one row per page, checking checksums, digests and counts.
 
-    A revisit has no ``payload``, but the size and digest of the full one and the id it ``refers_to``.
+    A revisit has no ``payload``, but the size and digest of the full one and the id it
+    ``refers_to``.
     """
     uri = folder_uri(spark, folder)
 
@@ -132,7 +134,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _identified(pages: DataFrame) -> DataFrame:
-    """Add a ``digest`` of the payload, stronger than the format's SHA-1, and a ``key`` of the row."""
+    """Add a ``digest`` of the payload, stronger than SHA-1, and a ``key`` of the row."""
     pages = pages.withColumn("digest", F.unhex(F.sha2("payload", 256)))
     return pages.withColumn("key", F.md5(F.to_json(F.struct("page_id", "url", "digest"))))
 
