@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from panelspark.llm import neural
 from panelspark.llm.arrays import bounds_of, eight_bytes, mix, opens_run, owners_of, ranges
 from panelspark.llm.neural import Weights
-from panelspark.llm.words import split_terms
+from panelspark.llm.words import chunks, split_terms
 
 WINDOW, STRIDE = 96, 72
 _GRAM_BYTES = (5, 7)
@@ -66,7 +66,8 @@ def score(weights: Weights, texts: pa.Array) -> np.ndarray:
 
 def train(texts: pa.Array, is_toxic: np.ndarray, steps: int, seed: int) -> Weights:
     """Fit the network. Without examples of both kinds it gives every text a score near 0."""
-    rng, coded = np.random.default_rng(seed), _code(texts)
+    rng = np.random.default_rng(seed)
+    coded, tables = _code_and_count(texts, is_toxic)
     weights = neural.recurrent_weights(rng, 2 * _VECTOR, _STATE, gates=3)
     weights["attention"], weights["output"] = np.zeros((2, 1, 2 * _STATE), np.float32)
     weights["bias"] = np.full(1, -3, np.float32)
@@ -74,7 +75,6 @@ def train(texts: pa.Array, is_toxic: np.ndarray, steps: int, seed: int) -> Weigh
 
     worded = np.diff(coded.bounds) > 0
     pools = [np.flatnonzero(worded & (is_toxic == label)) for label in (False, True)]
-    tables = _counted_embeddings(coded, is_toxic)
     for step in range(steps if all(map(len, pools)) else 0):
         picked = map(rng.choice, pools, (_CLEAN_PER_STEP, _TOXIC_PER_STEP))
         parts = [_worst_windows(weights, coded, own, *both) for own, both in zip(picked, tables)]
@@ -126,7 +126,8 @@ def _code(texts: pa.Array) -> _Texts:
     starts = ranges(np.repeat(edges[:-1], len(_GRAM_BYTES)), counts)
     grams = mix(eight_bytes(spelt)[starts] << np.repeat(64 - 8 * widths, counts).view(np.uint64))
 
-    rows = ((own >> 64 - _ROW_BITS).view(np.int64) for own in (coded.dictionary.to_numpy(), grams))
+    hashes = coded.dictionary.to_numpy(), grams
+    rows = ((own >> 64 - _ROW_BITS).astype(np.int32) for own in hashes)
     return _Texts(words, terms.bounds, *rows, bounds_of(counts)[:: len(_GRAM_BYTES)])
 
 
@@ -158,25 +159,46 @@ def _worst_windows(
     return windows[:, worst], vectors.take(local[:, worst], 1).swapaxes(0, 1)
 
 
-def _counted_embeddings(coded: _Texts, is_toxic: np.ndarray) -> np.ndarray:
+def _code_and_count(texts: pa.Array, is_toxic: np.ndarray) -> tuple[_Texts, np.ndarray]:
+    """The training texts, coded a chunk at a time, and the embeddings that their counts give."""
+    parts, seen = [_code(texts[:0])], np.zeros((2, 2, 1 << _ROW_BITS), np.float32)
+    for rows in chunks(texts):
+        parts.append(part := _code(texts[rows]))
+        n_words = len(part.word_rows)
+        uses = pc.unique(owners_of(part.bounds) * n_words + part.words).to_numpy()
+        owners, words = np.divmod(uses, max(n_words, 1))
+        for label, (by_word, by_gram) in enumerate(seen):
+            counts = np.bincount(words[is_toxic[rows][owners] == label], minlength=n_words)
+            counts = counts.astype(np.float32)
+            np.add.at(by_word, part.word_rows, counts)
+            np.add.at(by_gram, part.gram_rows, np.repeat(counts, np.diff(part.gram_bounds)))
+    return _end_to_end(parts), _counted_embeddings(*seen)
+
+
+def _end_to_end(parts: list[_Texts]) -> _Texts:
+    """Join chunks; a word that several of them have keeps one number in each."""
+    words, bounds, word_rows, gram_rows, gram_bounds = zip(*parts)
+    firsts = bounds_of([len(rows) for rows in word_rows]).tolist()
+    return _Texts(
+        np.concatenate([own + first for own, first in zip(words, firsts)]),
+        bounds_of(np.concatenate([np.diff(own) for own in bounds])),
+        np.concatenate(word_rows),
+        np.concatenate(gram_rows),
+        bounds_of(np.concatenate([np.diff(own) for own in gram_bounds])),
+    )
+
+
+def _counted_embeddings(clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """The word and the n-gram table in three versions: for clean, toxic and new texts.
 
     A training text is shown the evidence of the other texts only, as a new text would be. Otherwise
     the network would learn to trust words that just one toxic text happens to have.
     """
-    n_words = len(coded.word_rows)
-    uses = pc.unique(owners_of(coded.bounds) * n_words + coded.words).to_numpy()
-    texts, words = np.divmod(uses, max(n_words, 1))
-    by_word = [np.bincount(words[is_toxic[texts] == label], None, n_words) for label in (0, 1)]
-    exposure = (by_word[1].sum() + 1) / (by_word[0].sum() + 1)
-
-    tables = np.zeros((3, 2, 1 << _ROW_BITS, _VECTOR), np.float32)
-    kinds = (coded.word_rows, 1), (coded.gram_rows, np.diff(coded.gram_bounds))
-    for kind, (rows, counts) in enumerate(kinds):
-        clean, toxic = (np.bincount(rows, np.repeat(n, counts), 1 << _ROW_BITS) for n in by_word)
-        versions = (np.maximum(clean - 1, 0), toxic), (clean, np.maximum(toxic - 1, 0))
-        for table, seen in zip(tables[:, kind], [*versions, (clean, toxic)]):
-            table[:, 0] = _evidence(*seen, exposure)
+    exposure = (toxic[0].sum() + 1) / (clean[0].sum() + 1)
+    tables = np.zeros((3, *clean.shape, _VECTOR), np.float32)
+    tables[0, ..., 0] = _evidence(np.maximum(clean - 1, 0), toxic, exposure)
+    tables[1, ..., 0] = _evidence(clean, np.maximum(toxic - 1, 0), exposure)
+    tables[2, ..., 0] = _evidence(clean, toxic, exposure)
     return tables
 
 
