@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from panelspark.domain import AMOUNT, FILE_PREFIX, MEASURES, QUANTITY, UNKNOWN_MEASURE
+from panelspark.functions.text import replace
 
 EXTENSION = ".csv"
 _DATED_ENDING = len("MMyyyy" + EXTENSION)
@@ -17,6 +18,11 @@ def extract_name(
     return F.concat_ws("_", F.lit(prefix), measure_name, area_code, ending)
 
 
+def name_on_disk(file_name: Column) -> Column:
+    """The name with the two characters that no file name can hold percent-encoded."""
+    return replace(replace(file_name, "/", "%2F"), "\0", "%00")
+
+
 def is_csv(file_name: Column) -> Column:
     """Whether the name ends in ``.csv``; case matters."""
     return file_name.endswith(EXTENSION)

@@ -1,7 +1,7 @@
 """From whole files to lines and cells, each file read by its own header.
 
 Headers drift between files, so categories become rows here and nothing downstream depends on a
-schema that comes from the data. None of these steps shuffles, except the choice of deliveries.
+schema that comes from the data. Texts are parsed where they are read.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from panelspark.domain import FILE_PREFIX, HEADER_LINE, MEASURE_HEADER, PERIOD_HEADER, TOTAL
 from panelspark.functions.delimited import header_line, split_fields, text_lines
 from panelspark.functions.file_names import prefix_measure
-from panelspark.operators.scaling import evaluate_once, top_per_group
+from panelspark.operators.scaling import (
+    broadcast_if_small,
+    evaluate_once,
+    is_small,
+    spread,
+    top_per_group,
+)
 
 # How the descriptive columns are recognised; each role goes to the first header that fits.
 ROLE_PATTERNS = {
@@ -27,12 +33,21 @@ DELIVERY_ORDER = ["modified_at", "file_id"]
 def current_deliveries(deliveries: DataFrame) -> DataFrame:
     """The latest delivery of each file name: what the folder holds after all of them.
 
-    Whatever columns are passed in get shuffled, so drop the text first where it is not needed.
+    Whatever columns are passed in get shuffled; :func:`current_texts` leaves the text in place.
     """
     newest_first = [F.desc(name) for name in DELIVERY_ORDER]
     return top_per_group(deliveries, ["file_name"], newest_first, 1).drop("rank_no")
 
 
+def current_texts(deliveries: DataFrame) -> DataFrame:
+    """:func:`current_deliveries`, by finding the few superseded ones without their texts."""
+    order = F.struct(*DELIVERY_ORDER)
+    light = deliveries.select("file_name", *DELIVERY_ORDER)
+    names = light.groupBy("file_name").agg(F.max(order).alias("latest"), F.count("*").alias("n"))
+    superseded = light.join(names.where("n > 1"), "file_name").where(order < F.col("latest"))
+    return deliveries.join(broadcast_if_small(superseded.select("file_id")), "file_id", "left_anti")
+
+
 def in_pieces(files: DataFrame, whole_bytes: int = 1 << 20, piece_lines: int = 1024) -> DataFrame:
     """Cut whole texts of over ``whole_bytes`` into pieces, so that many tasks can share one file.
 
@@ -47,6 +62,18 @@ def in_pieces(files: DataFrame, whole_bytes: int = 1 << 20, piece_lines: int = 1
     return pieces.withColumn("csv_text", F.when(offset >= 0, piece).otherwise(text)).drop("_lines")
 
 
+def spread_texts(files: DataFrame) -> DataFrame:
+    """Give all cores texts to parse. Of a large input only the later pieces of big files move."""
+    if is_small(files) or "line_offset" not in files.columns:
+        return spread(files)
+    later = files.where(F.col("line_offset") > 0)
+    if later.isEmpty():
+        return files
+    tasks = files.sparkSession.sparkContext.defaultParallelism
+    dealt = later.repartition(tasks, "file_name", "line_offset")
+    return files.where(line_offset(files) == 0).unionByName(dealt)
+
+
 def measure_files(files: DataFrame, prefix: str = FILE_PREFIX) -> DataFrame:
     """The files named ``{prefix}_{measure}_*.csv``, with that ``measure_name``."""
     named = files.withColumn("measure_name", prefix_measure(F.col("file_name"), prefix))
@@ -138,20 +165,24 @@ def line_cells(lines: DataFrame, columns: Column | str) -> DataFrame:
     return cells.where(F.col("column_name").isNotNull()).withColumns(found).drop("_at")
 
 
-def staged_rows(files: DataFrame) -> DataFrame:
+def staged_rows(files: DataFrame, *, every_line: bool = False) -> DataFrame:
     """The data lines of :func:`measure_files` as staged rows.
 
     A file without a label column gives only its line 0, which has no period and is never clean.
+    With ``every_line`` all files give all their lines, still without a period where there is no
+    label column, and a line 0 tells of its file's ``headings``.
     """
     layouts = with_layout(files).withColumn("category", headers_in_role("category"))
-    lines = all_lines(layouts).where(is_data_line() == has_label_column())
+    lines = all_lines(layouts).where(F.lit(every_line) | (is_data_line() == has_label_column()))
+    headings = F.struct(has_label_column().alias("labelled"), "header", "category")
     cells = F.arrays_zip("category", F.col("fields").alias("raw_value"))
     return evaluate_once(lines, cells=cells).select(
         F.col("file_name").alias("source_file"),
         "line_no",
-        field_in_role("period").alias("period_label"),
+        F.when(has_label_column(), field_in_role("period")).alias("period_label"),
         "measure_name",
         F.nullif(field_in_role("label"), F.lit("")).alias("entity_label"),
         F.filter("cells", lambda cell: cell["category"].isNotNull()).alias("cells"),
         field_in_role("total").alias("raw_total"),
+        *[F.when(~is_data_line(), headings).alias("headings")] * every_line,
     )

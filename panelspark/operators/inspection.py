@@ -1,13 +1,19 @@
 """A first look at a folder or at staged rows: what is there, and how well it is filled."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.domain import FILE_PREFIX, IDLE, MEASURES
-from panelspark.functions.delimited import data_line_count, has_data_line, is_balanced
-from panelspark.functions.file_names import is_csv, name_measure, name_period
+from panelspark.functions.delimited import (
+    data_line_count,
+    has_data_line,
+    is_balanced,
+    split_fields,
+    text_lines,
+)
+from panelspark.functions.file_names import is_csv, is_dated, name_measure, name_period
 from panelspark.functions.labels import label_code, label_name
 from panelspark.functions.numbers import sum_or_zero
 from panelspark.functions.periods import parse_period, period_label
@@ -15,7 +21,15 @@ from panelspark.operators import cleaning, extracts
 from panelspark.operators.ordering import with_positions
 from panelspark.operators.scaling import evaluate_once, top_per_group
 
-MAX_WIDE_COLUMNS = 2000
+
+def _load_status() -> Column:
+    """Whether a load would take a file: ``ready``, or the first reason why not."""
+    return (
+        F.when(~is_csv(F.col("file_name")), "not_csv")
+        .when(~is_dated(F.col("file_name")), "undated")
+        .when(F.col("data_lines") == 0, "empty")
+        .otherwise("ready")
+    )
 
 
 def file_manifest(deliveries: DataFrame) -> DataFrame:
@@ -40,12 +54,7 @@ def file_manifest(deliveries: DataFrame) -> DataFrame:
         "current.data_lines",
         name_measure(name).alias("measure_name"),
     )
-    status = (
-        F.when(F.col("period_label").isNull(), "undated")
-        .when(F.col("data_lines") == 0, "empty")
-        .otherwise("ready")
-    )
-    return listed.withColumns(name_period(name)).withColumn("status", status)
+    return listed.withColumns(name_period(name)).withColumn("status", _load_status())
 
 
 def parsed_lines(deliveries: DataFrame) -> DataFrame:
@@ -86,25 +95,36 @@ def _distinct_headers() -> Column:
     return F.transform("header", first_use)
 
 
-def stack_extracts(files: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """All data lines in one wide table of text, with columns matched by name across files.
+def stack_extracts(files: DataFrame) -> DataFrame:
+    """The data lines of :func:`extracts.measure_files` in one table of text, despite header drift.
 
-    A column that a file lacks is null on its lines. Without ``columns``, all headers found are
-    used, in name order.
+    Period, label, code and total are found by role, however a file spells them. ``categories`` maps
+    the exact header of each other column to the line's field; of a repeated one the first counts.
     """
-    headed = extracts.with_headers(files)
-    if columns is None:
-        names = headed.select(F.explode("header").alias("name")).where("name != ''").distinct()
-        columns = sorted(row.name for row in names.take(MAX_WIDE_COLUMNS + 1))
-        if len(columns) > MAX_WIDE_COLUMNS:
-            raise ValueError(f"over {MAX_WIDE_COLUMNS} distinct headers; name the columns wanted")
-    positions = F.transform(
-        F.lit(list(columns)).cast("array<string>"),
-        lambda name: (F.array_position("header", name) - 1).cast("int"),
+    named = extracts.headers_in_role("category")
+    layouts = evaluate_once(extracts.with_layout(files), named=named)
+    layouts = evaluate_once(layouts, names=F.array_distinct(F.array_compact("named")))
+    places = F.transform("names", lambda name: (F.array_position("named", name) - 1).cast("int"))
+    lines = extracts.data_lines(evaluate_once(layouts, places=places))
+    values = F.transform("places", lambda at: F.get("fields", at))
+    return lines.select(
+        F.col("file_name").alias("source_file"),
+        "line_no",
+        "measure_name",
+        extracts.field_in_role("period").alias("period_label"),
+        extracts.field_in_role("label").alias("entity_label"),
+        extracts.field_in_role("code").alias("entity_code"),
+        extracts.field_in_role("total").alias("raw_total"),
+        F.map_from_arrays("names", values).alias("categories"),
     )
-    lines = extracts.data_lines(headed.withColumn("positions", positions))
-    values = (F.get("fields", lines.positions[at]).alias(name) for at, name in enumerate(columns))
-    return lines.select(F.col("file_name").alias("source_file"), "line_no", *values)
+
+
+def widen(stacked: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Stacked extracts with a column for each chosen category; ``columns`` maps name to header."""
+    if clashing := {name.lower() for name in columns} & set(stacked.columns):
+        raise ValueError(f"choose other names than {sorted(clashing)} for the categories")
+    chosen = {name: F.col("categories")[header] for name, header in columns.items()}
+    return stacked.withColumns(chosen).drop("categories")
 
 
 def column_profile(files: DataFrame) -> DataFrame:
@@ -146,27 +166,29 @@ def preview_lines(deliveries: DataFrame, count: int = 3, prefix: str = FILE_PREF
     return first_lines.select("measure_name", "row_no", "file_name", "line_no", "fields")
 
 
-def shape_before_and_after(files: DataFrame, months: DataFrame) -> DataFrame:
-    """Per ``measure_name``, the numbers of files, rows and columns before and after cleaning.
+def file_survey(listed: DataFrame, files: DataFrame, count: int = 3) -> DataFrame:
+    """Each ``listed`` file's status, header and number of data lines, and the first of those.
 
-    Clean files have a label column, and clean columns are their categories. The clean rows are the
-    ``lines`` of ``months``, so only the headers are parsed here.
+    ``files`` has the texts, whole or in pieces.
     """
-    layouts = extracts.with_layout(files).withColumn("rows", data_line_count(F.col("csv_text")))
-    fields = layouts.select("*", F.posexplode_outer("header").alias("at", "name"))
-    at, name, labelled = F.col("at"), F.col("name"), extracts.has_label_column()
-    once_per_text = F.coalesce(at, F.lit(0)) == 0
-    once_per_file = once_per_text & (extracts.line_offset(files) == 0)
-    is_category = labelled & (extracts.column_role(name, at) == "category")
-    shape = fields.groupBy("measure_name").agg(
-        F.count_if(once_per_file).alias("raw_files"),
-        sum_or_zero("rows", once_per_text).alias("raw_rows"),
-        F.count_distinct(F.when(name != "", name)).alias("raw_columns"),
-        F.count_if(once_per_file & labelled).alias("clean_files"),
-        F.count_distinct(F.when(is_category, name)).alias("clean_columns"),
-    )
-    clean = months.groupBy("measure_name").agg(F.sum("lines").alias("clean_rows"))
-    return shape.join(clean, "measure_name", "left").fillna({"clean_rows": 0})
+    offset, name = extracts.line_offset(files), F.col("file_name")
+    pieces = evaluate_once(files, lines=text_lines(F.col("csv_text")))
+    opening = F.when(offset < count, F.transform(F.slice("lines", 1, count + 1), split_fields))
+    pieces = evaluate_once(pieces, opening=opening)
+    shown = F.struct(offset.alias("offset"), F.slice("opening", 2, count).alias("lines"))
+    contents = pieces.groupBy(name).agg(
+        F.first(F.get("opening", 0), ignorenulls=True).alias("header"),
+        F.sum(F.greatest(F.size("lines") - 1, F.lit(0))).alias("data_lines"),
+        F.sort_array(F.collect_list(F.when(offset < count, shown))).alias("shown"),
+    )
+    return listed.join(contents, "file_name").select(
+        name,
+        "size_bytes",
+        _load_status().alias("status"),
+        F.coalesce("header", F.array()).alias("header"),
+        "data_lines",
+        F.slice(F.flatten("shown.lines"), 1, count).alias("preview"),
+    )
 
 
 def dataset_profile(staged: DataFrame) -> DataFrame:

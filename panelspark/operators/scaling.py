@@ -34,6 +34,11 @@ def _cores_left_idle(rows: DataFrame) -> int:
     return cores if _input_bytes(rows) < cores * TASK_BYTES else 0
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether the input is too small to occupy every core as it is read."""
+    return _cores_left_idle(rows) > 0
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out an input that is too small to occupy every core; a large one is not shuffled."""
     cores = _cores_left_idle(rows)

@@ -19,7 +19,7 @@ def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV folder as the deliveries have left it, with large files in pieces."""
-    current = extracts.current_deliveries(read_table(spark, data_dir, "extract_files"))
+    current = extracts.current_texts(read_table(spark, data_dir, "extract_files"))
     return extracts.in_pieces(current)
 
 

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from panelspark.operators import extracts, inspection
-from panelspark.operators.scaling import spread
 from panelspark.plans import inputs
 from panelspark.sources.tables import read_table
 
 
 def _current_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(extracts.measure_files(inputs.current_files(spark, data_dir)))
+    return extracts.spread_texts(extracts.measure_files(inputs.current_files(spark, data_dir)))
 
 
 def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +27,7 @@ def parse_extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     ``header_width``.
     """
     pieces = extracts.in_pieces(read_table(spark, data_dir, "extract_files"))
-    return inspection.parsed_lines(spread(pieces))
+    return inspection.parsed_lines(extracts.spread_texts(pieces))
 
 
 def header_roles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +36,11 @@ def header_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stacked_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of all current extracts in one wide table of text, columns matched by name."""
+    """The lines of all current extracts in one table of text, whatever their headers look like.
+
+    Period, label, code and total have a column each. ``categories`` maps every other header to the
+    line's field.
+    """
     return inspection.stack_extracts(_current_extracts(spark, data_dir))
 
 

@@ -2,50 +2,53 @@
 
 import itertools
 import re
-import uuid
 from collections.abc import Iterator, Sequence
 from datetime import datetime
 from operator import itemgetter
-from urllib.parse import quote, unquote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelspark.functions.file_names import EXTENSION
+from panelspark.functions.file_names import is_csv, name_on_disk
 from panelspark.functions.text import non_blank, replace
-from panelspark.sources.paths import hadoop_path, literal_path
+from panelspark.sources.paths import drafted_file, folder_uri, hadoop_path, literal_path, open_file
 from panelspark.sources.workspace import materialize
 
 WHOLE_FILE_BYTES = 16 << 20
 _LINES_PER_PIECE = 4096
-# Characters that cannot be part of a name on disk, and what is written for them.
-_ESCAPES = {"/": "%2F", ":": "%3A"}
-# The same for first characters that would make Spark take the file for a hidden one.
-_HIDING = {".": "%2E", "_": "%5F"}
+# How Hadoop describes a file, with its name, length and time.
+_FILE_STATUS = r"(?s)/([^/]*); isDirectory=false; length=(\d+);[^/]*? modification_time=(-?\d+);"
+# Names that Spark's readers pass over, or that Hadoop cannot open.
+_UNREADABLE = r"^[_.]|:|\._COPYING_\z"
 
 
-def _locate(spark: SparkSession, folder: str) -> tuple[str, bool]:
-    """The folder's full URI, as Spark resolves it, and whether it exists."""
-    fs, path = hadoop_path(spark, folder)
-    uri = fs.makeQualified(path).toUri()
-    return f"{uri.getScheme()}://{uri.getAuthority() or ''}{quote(uri.getPath())}", fs.exists(path)
-
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name``, ``size_bytes`` and ``modified_at`` of every file; none for a missing folder.
 
-def _name_on_disk(file_name: str) -> str:
-    name = file_name.translate(str.maketrans(_ESCAPES))
-    return _HIDING.get(name[0], name[0]) + name[1:]
+    Unlike Spark's own listing this has empty files and names that start with ``_`` or ``.``. Like
+    that one it is made and kept in the JVM.
+    """
+    name, size, millis = (F.regexp_extract("value", _FILE_STATUS, group) for group in (1, 2, 3))
+    return _file_statuses(spark, folder).where(name != "").select(
+        name.alias("file_name"),
+        size.try_cast("bigint").alias("size_bytes"),
+        F.timestamp_millis(millis.try_cast("bigint")).alias("modified_at"),
+    )
 
 
-def _own_files(files: DataFrame, folder_uri: str) -> DataFrame:
-    """Turn ``path`` into ``file_name``, leaving out the files of subfolders."""
-    name = F.substring_index("path", "/", -1)
-    for character, escape in (_ESCAPES | _HIDING).items():
-        name = replace(name, escape, character)
-    depth = len(re.findall("[^/]+", folder_uri)) + 1
-    own = files.where(F.regexp_count("path", F.lit("[^/]+")) == depth)
-    return own.select(name.alias("file_name"), *files.drop("path").columns)
+def _file_statuses(spark: SparkSession, folder: str) -> DataFrame:
+    """Hadoop's description of each entry of a folder, as the text ``value``."""
+    fs, path = hadoop_path(spark, folder)
+    # The local file system would hide whatever is named like one of its checksum files.
+    fs = fs.getRawFileSystem() if fs.getUri().getScheme() == "file" else fs
+    apache = spark._jvm.org.apache
+    commons = apache.commons.collections4
+    statuses = fs.listStatus(path) if fs.exists(path) else None
+    as_text = commons.TransformerUtils.stringValueTransformer()
+    texts = commons.CollectionUtils.collect(commons.IteratorUtils.getIterator(statuses), as_text)
+    rows = spark._jsparkSession.createDataset(texts, apache.spark.sql.Encoders.STRING())
+    return DataFrame(rows.toDF(), spark)
 
 
 def read_folder(
@@ -54,49 +57,94 @@ def read_folder(
     since: datetime | None = None,
     whole_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
-    """The ``file_name`` and ``csv_text`` of every ``*.csv`` file; nothing for a missing folder.
+    """:func:`read_files` for the ``*.csv`` files, or for those modified after ``since``.
 
-    A file is one row, because each has its own header. One of more than ``whole_bytes`` comes in
-    pieces instead, which all start with the header; ``line_offset`` counts the data lines before a
-    piece. Bytes that are no UTF-8 read as U+FFFD. With ``since``, a time in the session's zone,
-    only the files modified after it are read.
+    ``since`` is a time in the session's zone.
     """
-    uri, exists = _locate(spark, folder)
-    scan = spark.read.load(
-        [literal_path(folder)] if exists else [],
-        "binaryFile",
-        pathGlobFilter=f"*{EXTENSION}",
-        recursiveFileLookup=True,
-        **({"modifiedAfter": f"{since:%Y-%m-%dT%H:%M:%S}"} if since else {}),
+    wanted = is_csv(F.col("file_name"))
+    if since:
+        wanted &= F.col("modified_at") > F.lit(since.isoformat()).cast("timestamp")
+    return read_files(spark, folder, wanted, whole_bytes)
+
+
+def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``*.csv`` files as a table of deliveries: whole, with ``file_id`` and ``modified_at``."""
+    files = read_folder(spark, folder, whole_bytes=1 << 62)
+    listed = files.join(list_folder(spark, folder).drop("size_bytes"), "file_name")
+    return listed.withColumn("file_id", F.xxhash64("file_name"))
+
+
+def read_files(
+    spark: SparkSession, folder: str, wanted: Column, whole_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """The ``file_name``, as it is on disk, and the ``csv_text`` of some files of a folder.
+
+    ``wanted`` is a condition on the columns of :func:`list_folder`. A file is one row, because each
+    has its own header. One of more than ``whole_bytes`` comes in pieces instead, which all start
+    with the header; ``line_offset`` counts the data lines before a piece. Bytes that are no UTF-8
+    read as U+FFFD. Files that Spark's readers refuse are opened by the tasks, and come whole.
+    """
+    listed = list_folder(spark, folder).where(wanted)
+    way = (
+        F.when(F.col("size_bytes") == 0, "empty")
+        .when(F.col("file_name").rlike(_UNREADABLE), "direct")
+        .when(F.col("size_bytes") > whole_bytes, "pieces")
+        .otherwise("whole")
     )
-    is_large = F.col("length") > whole_bytes
-    scanned, large = scan.agg(F.count("*"), F.collect_list(F.when(is_large, F.col("path")))).first()
+    ways = listed.agg(F.collect_set(way)).first()[0]
+
+    def scan(own_way: str, source: str) -> DataFrame:
+        files = _scan(spark, folder, source, skip=own_way not in ways)
+        return files.where(wanted & (way == own_way))
+
     text = F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text")
-    files = _own_files(scan.where(~is_large).select("path", text), uri)
-    if large:
-        pieces = _own_files(_read_in_pieces(spark, large), uri)
-        files = files.unionByName(pieces, allowMissingColumns=True)
-
-    # Spark lists files of zero bytes but does not scan them, and an emptied extract must be seen.
-    # The list stays in the JVM, which holds it anyway, unless there is such a file.
-    listed = scan._jdf.inputFiles()
-    if len(listed) > scanned:
-        paths = spark.createDataFrame(pa.table({"path": [unquote(path) for path in listed]}))
-        emptied = _own_files(paths, uri).join(files, "file_name", "left_anti")
-        emptied = emptied.withColumn("csv_text", F.lit(""))
-        files = files.unionByName(emptied, allowMissingColumns=True)
+    files = scan("whole", "binaryFile").select("file_name", text)
+    if "empty" in ways:
+        files = files.union(listed.where(way == "empty").select("file_name", F.lit("")))
+    if "direct" in ways:
+        opened = _with_content(listed.where(way == "direct"), folder)
+        files = files.union(opened.select("file_name", text))
+    if "pieces" in ways:
+        files = files.unionByName(_in_pieces(scan("pieces", "text")), allowMissingColumns=True)
     return files
 
 
-def _read_in_pieces(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Read files line by line on many tasks, and put runs of their lines together again."""
-    lines = spark.read.text([literal_path(path) for path in paths], lineSep="\n").select(
-        F.url_decode(replace(F.col("_metadata.file_path"), "+", "%2B")).alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
+def _scan(spark: SparkSession, folder: str, source: str, skip: bool) -> DataFrame:
+    """A file source on the folder without its subfolders. Filters on the listing prune files."""
+    paths = [] if skip else [literal_path(folder)]
+    rows = spark.read.load(paths, source, recursiveFileLookup=True, lineSep="\n")
+    path = F.col("_metadata.file_path")
+    depth = len(re.findall("[^/]+", folder_uri(spark, folder))) + 1
+    return rows.where(F.regexp_count(path, F.lit("[^/]+")) == depth).withColumns(
+        {
+            "file_name": F.url_decode(replace(F.substring_index(path, "/", -1), "+", "%2B")),
+            "size_bytes": F.col("_metadata.file_size"),
+            "modified_at": F.col("_metadata.file_modification_time"),
+            "block": F.col("_metadata.file_block_start"),
+        }
+    )
+
+
+def _with_content(listed: DataFrame, folder: str) -> DataFrame:
+    uri = folder_uri(listed.sparkSession, folder)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name in (name for batch in batches for name in batch["file_name"].to_pylist()):
+            with open_file(uri, name) as file:
+                yield pa.record_batch({"file_name": [name], "content": [file.read()]})
+
+    return listed.select("file_name").mapInArrow(read, "file_name string, content binary")
+
+
+def _in_pieces(scanned: DataFrame) -> DataFrame:
+    """Put runs of the lines that many tasks have read together again."""
+    lines = scanned.select(
+        "file_name",
+        "block",
         F.monotonically_increasing_id().alias("at"),
         F.make_valid_utf8("value").alias("line"),
     )
-    piece = ["path", "block", "run"]
+    piece = ["file_name", "block", "run"]
     filled = F.when(non_blank(F.col("line")), F.struct("at", "line"))
     pieces = materialize(
         lines.withColumn("run", F.col("at") - F.col("at") % _LINES_PER_PIECE)
@@ -104,7 +152,7 @@ def _read_in_pieces(spark: SparkSession, paths: list[str]) -> DataFrame:
         .agg(F.sort_array(F.collect_list(filled))["line"].alias("lines"))
         .withColumns({"size": F.size("lines"), "first": F.get("lines", 0)})
     )
-    so_far = Window.partitionBy("path").orderBy("block", "run")
+    so_far = Window.partitionBy("file_name").orderBy("block", "run")
     starts = pieces.select(
         *piece,
         (F.sum("size").over(so_far) - F.col("size")).alias("before"),
@@ -117,7 +165,7 @@ def _read_in_pieces(spark: SparkSession, paths: list[str]) -> DataFrame:
     text = F.concat_ws("\n", F.when(before > 0, F.col("header")), "lines", F.lit(""))
     offset = F.greatest(before - 1, F.lit(0)).cast("int")
     kept = pieces.join(starts, piece).where(wanted)
-    return kept.select("path", text.alias("csv_text"), offset.alias("line_offset"))
+    return kept.select("file_name", text.alias("csv_text"), offset.alias("line_offset"))
 
 
 def write_files(pieces: DataFrame, folder: str, order_by: Sequence[str] = ()) -> None:
@@ -125,25 +173,20 @@ def write_files(pieces: DataFrame, folder: str, order_by: Sequence[str] = ()) ->
 
     With ``order_by`` a file can have many rows, which are streamed to it in that order; without,
     it must have one. Spark's writers choose their own file names, so the tasks write the files
-    themselves. Each is drafted in the hidden ``_drafts`` folder and renamed when complete: a stop
-    or a lost executor never leaves half a file under its name, and finished files stay.
+    themselves, each under its :func:`name_on_disk`. A stop or a lost executor never leaves half a
+    file under its name, and finished files stay.
     """
-    uri, _ = _locate(pieces.sparkSession, folder)
-    uri = re.sub(r"^s3[an]:", "s3:", uri)
+    uri = folder_uri(pieces.sparkSession, folder)
     if order_by:
         pieces = pieces.repartition("file_name").sortWithinPartitions("file_name", *order_by)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fs, root = FileSystem.from_uri(uri)
-        fs.create_dir(f"{root}/_drafts")
         rows = (row for batch in batches for row in batch.to_pylist())
         for file_name, own_rows in itertools.groupby(rows, itemgetter("file_name")):
-            draft = f"{root}/_drafts/{uuid.uuid4().hex}"
-            with fs.open_output_stream(draft, buffer_size=1 << 20) as stream:
+            with drafted_file(uri, file_name) as stream:
                 for row in own_rows:
                     stream.write(row["csv_text"].encode())
-            fs.move(draft, f"{root}/{_name_on_disk(file_name)}")
             yield pa.record_batch({"file_name": [file_name]})
 
-    written = pieces.select("file_name", "csv_text").mapInArrow(write, "file_name string")
-    written.write.format("noop").mode("append").save()
+    named = pieces.select(name_on_disk(F.col("file_name")).alias("file_name"), "csv_text")
+    named.mapInArrow(write, "file_name string").write.format("noop").mode("append").save()

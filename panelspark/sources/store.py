@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from panelspark.sources.paths import hadoop_path, literal_path
-from panelspark.sources.workspace import side_by_side
+from panelspark.sources.workspace import as_parquet, side_by_side
 
 
 class Versions:
@@ -198,9 +198,7 @@ def release_tables(
     """Build and write tables side by side, release them together, and return them as stored."""
 
     def write(folder: str, name: str) -> DataFrame:
-        rows = tables[name]()
-        rows.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(rows.schema).parquet(literal_path(f"{folder}/{name}"))
+        return as_parquet(tables[name](), f"{folder}/{name}")
 
     with new_release(spark, root) as folder:
         written = side_by_side(spark, [partial(write, folder, name) for name in tables])

@@ -9,6 +9,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from panelspark.sources.paths import literal_path
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's folder under ``spark.checkpoint.dir``.
@@ -40,6 +42,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def as_parquet(
+    rows: DataFrame, folder: str | None = None, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Write rows to a new folder, by default in the shared one, and return them as stored.
+
+    Unlike after :func:`materialize`, each reader then pays only for the columns that it needs.
+    """
+    spark, folder = rows.sparkSession, output_folder(rows.sparkSession, folder)
+    rows.write.partitionBy(*partition_by).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(literal_path(folder)).select(*rows.columns)
+
+
 def side_by_side(spark: SparkSession, steps: Sequence[Callable]) -> list:
     """Run independent steps at once, so that small Spark jobs do not leave the cluster idle."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -1,14 +1,15 @@
 """Comparing query results with expected rows, and reading the input tables without Spark."""
 
 import math
-from collections.abc import Iterable
-from contextlib import redirect_stdout
-from io import StringIO
+from collections.abc import Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from panelspark.sources.tables import SCHEMAS
 
@@ -37,9 +38,27 @@ def rows_of(result: DataFrame) -> list[tuple]:
 
 def physical_plan(result: DataFrame) -> str:
     """What ``explain("formatted")`` prints."""
-    with redirect_stdout(StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
+    utilities = result.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(result._jdf.queryExecution(), "formatted")
+
+
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """The plans of all that is checkpointed or written meanwhile, which no result shows."""
+    plans = []
+
+    def recording(method):
+        def record(self, *args, **options):
+            plans.append(physical_plan(self if isinstance(self, DataFrame) else self._df))
+            return method(self, *args, **options)
+
+        return record
+
+    writers = [(DataFrameWriter, name) for name in ("parquet", "json", "jdbc", "save")]
+    with ExitStack() as patches:
+        for owner, name in [(ClassicDataFrame, "checkpoint"), *writers]:
+            patches.enter_context(patch.object(owner, name, recording(getattr(owner, name))))
+        yield plans
 
 
 def _sort_key(row: tuple) -> tuple:

@@ -20,7 +20,7 @@ CODES = [f"{number:06d}" for number in (1, 42, 100001, 100002, 200002, 300003, 4
 NAMES = ["Rio Azul", "Rio Azul", "Vale", "São Jó", 'O "Alto"; & <B>', "Ｚeta", "𝒜lba", "Capital"]
 ODD_NAMES = [
     *(None, "", " ", "\xa0", "Total", "TOTAL", " total ", "Total Geral", "rio azul", "Vale "),
-    *("\tVale ", "SAO JO", "Sa\u0303o Jo\u0301", "Vala", "Rio Azu", "Capitall", "x" * 300),
+    *("\tVale\u2003", "SAO JO", "Sa\u0303o Jo\u0301", "Vala", "Rio Azu", "Capitall", "x" * 300),
     *("123456", "123456 Total", "1234567 X", "12345 Y", "١٢٣٤٥٦ Z", " 100001 Vale", "𝒜lb"),
 ]
 CATEGORIES = [f"{number:04d} Kind {'long ' * (number % 11)}{number}" for number in range(1, 13)]

@@ -56,7 +56,8 @@ def test_unfinished_release_is_not_the_latest(spark, tmp_path):
 
 
 def test_files_with_odd_names_come_back_as_written(spark, tmp_path):
-    names = ["a b.csv", "100%.csv", "a+é#?.csv", "../up.csv", "a:b.csv", "[x]{y}*.csv"]
+    names = ["a b.csv", "100%.csv", "a+é#?.csv", "a:b.csv", "[x]{y}*.csv", "a\\b\n.csv"]
+    names += ["_a.csv", ".a.csv", "%5Fa.csv", "a%2Fb.csv"]
     files = [(name, f"\ufeff{name}\r\nã") for name in names] + [("empty.csv", "")]
     folder = tmp_path / "a folder [1]"
     write_files(spark.createDataFrame(files, "file_name string, csv_text string"), folder)
@@ -67,6 +68,12 @@ def test_files_with_odd_names_come_back_as_written(spark, tmp_path):
     assert list(tmp_path.iterdir()) == [folder]
 
 
+def test_a_name_cannot_lead_out_of_its_folder(spark, tmp_path):
+    files = spark.createDataFrame([("../up.csv", "a")], "file_name string, csv_text string")
+    write_files(files, tmp_path / "folder")
+    assert_rows(read_folder(spark, tmp_path / "folder"), [("..%2Fup.csv", "a")])
+
+
 def test_task_lost_in_the_middle_of_a_file_leaves_only_the_whole_file(spark, tmp_path):
     def fail_first_attempt(batches):
         for number, batch in enumerate(batches):
