@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 
 from panelspark.domain import BASE_YEAR, COMPARED_YEAR, FILE_PREFIX, HEADER_LINE
 from panelspark.functions.labels import has_code
-from panelspark.operators import categories, cleaning, entities, headlines, inspection, series
+from panelspark.operators import categories, cleaning, entities, headlines, series
 from panelspark.operators.digest import Digest, digest
-from panelspark.operators.extracts import measure_files, staged_rows
+from panelspark.operators.extracts import measure_files, spread_texts, staged_rows
 from panelspark.operators.facts import require_two_years
-from panelspark.operators.scaling import spread
 from panelspark.sources.folder import read_folder
 from panelspark.sources.store import release_tables
-from panelspark.sources.workspace import materialize
+from panelspark.sources.workspace import as_parquet
 
 
 @dataclass(frozen=True)
@@ -64,10 +63,13 @@ def _require_extracts(files: DataFrame, prefix: str) -> DataFrame:
     return files
 
 
-def _digest(files: DataFrame, settings: Settings) -> Digest:
-    staged = staged_rows(files)
-    coded = has_code(F.col("entity_label"))
-    return digest(staged.where(coded) if settings.require_code else staged)
+def _digest(files: DataFrame, settings: Settings, *, with_shape: bool = False) -> Digest:
+    staged = staged_rows(spread_texts(measure_files(files, settings.prefix)), every_line=with_shape)
+    if settings.require_code:
+        # Without a period a line is not clean, but still counts among the raw rows.
+        period = F.when(has_code(F.col("entity_label")), F.col("period_label"))
+        staged = staged.withColumn("period_label", period)
+    return digest(staged)
 
 
 def clean_files(files: DataFrame, root: str, prefix: str = FILE_PREFIX) -> DataFrame:
@@ -76,21 +78,23 @@ def clean_files(files: DataFrame, root: str, prefix: str = FILE_PREFIX) -> DataF
     Files without a label column and lines without a valid period go to the table ``quarantine``.
     Raises ``FileNotFoundError`` if no file is named like an extract.
     """
-    staged = materialize(staged_rows(spread(measure_files(files, prefix))))
-    if staged.isEmpty():
+    staged = staged_rows(spread_texts(measure_files(files, prefix)))
+    lines = as_parquet(cleaning.typed_lines(staged))
+    if lines.isEmpty():
         _require_extracts(files, prefix)
+    bad = lines.where(F.isnotnull("bad.reason")).select("bad.*")
     reason = F.when(F.col("line_no") == HEADER_LINE, "no_label_column").otherwise(F.col("reason"))
     tables = {
-        "cells": lambda: cleaning.unpivot_cells(staged),
-        "totals": lambda: cleaning.line_totals(staged),
-        "quarantine": lambda: cleaning.bad_rows(staged).withColumn("reason", reason),
+        "cells": lambda: cleaning.typed_cells(lines),
+        "totals": lambda: cleaning.line_totals(lines),
+        "quarantine": lambda: bad.withColumn("reason", reason),
     }
     return release_tables(files.sparkSession, root, tables)["totals"]
 
 
 def refresh_dashboard(files: DataFrame, root: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Release the table behind every panel of the dashboard, and return the headline cards."""
-    sums = _digest(spread(measure_files(files, settings.prefix)), settings)
+    sums = _digest(files, settings)
     places, cells, years = entities.entity_sums(sums.names), sums.categories, settings.years
     monthly = series.in_years(series.monthly_totals(sums.months), settings.series_years)
     panels = {
@@ -112,8 +116,7 @@ def refresh_dashboard(files: DataFrame, root: str, settings: Settings = DEFAULTS
 
 def write_report(files: DataFrame, root: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Release every table of the exploratory analysis, and return its closing report."""
-    files = spread(measure_files(files, settings.prefix))
-    sums = _digest(files, settings)
+    sums = _digest(files, settings, with_shape=True)
     places, cells, years = entities.entity_sums(sums.names), sums.categories, settings.years
     monthly = series.monthly_totals(sums.months)
     top_categories = categories.top_categories(cells, settings.top_categories)
@@ -122,7 +125,7 @@ def write_report(files: DataFrame, root: str, settings: Settings = DEFAULTS) ->
         "closing_report": lambda: headlines.closing_report(
             headlines.headline_cards(sums, *years), cells, top_categories, top_entities
         ),
-        "shape": lambda: inspection.shape_before_and_after(files, sums.months),
+        "shape": sums.shape,
         "entity_percentiles": lambda: entities.entity_percentiles(places),
         "entity_bands": lambda: entities.entity_bands(places),
         "top_entities": lambda: top_entities,

@@ -10,9 +10,10 @@ from panelspark.functions.periods import request_label
 from panelspark.operators import requests
 from panelspark.operators.pages import stamp_payload
 from panelspark.operators.requests import REQUEST
-from panelspark.sources.folder import read_folder, write_files
+from panelspark.operators.scaling import broadcast_if_small
+from panelspark.sources.folder import list_folder, write_files
 from panelspark.sources.store import new_release
-from panelspark.sources.workspace import materialize
+from panelspark.sources.workspace import as_parquet, materialize, side_by_side
 
 FAILURES = "_failures"
 
@@ -37,35 +38,38 @@ def extract_pages(
     Returns one row per request: ``file_name``, ``status``, the ``attempts`` it took and, if it was
     saved, its ``stamped_lines`` and ``csv_text``.
     """
-    held = read_folder(areas.sparkSession, folder).select("file_name")
+    held = list_folder(areas.sparkSession, folder).select("file_name")
     if delivered is not None:
         held = held.unionByName(delivered.select("file_name"))
     grid = requests.extract_grid(areas, first_month, last_month, prefix)
     grid = materialize(requests.with_presence(grid.select("file_name", *REQUEST), held))
     pending = grid.where(~F.col("present"))
 
-    reason = F.when(F.isnull("attempt"), "no_page").otherwise(F.col("reason"))
-    usable = reason.isNull()
+    usable = F.isnull("reason")
     text = stamp_payload(F.col("payload"), F.col("period_start"), F.col("measure_name"))
-    tried = materialize(
-        pending.join(requests.outcomes(pages, pending), REQUEST, "left").select(
-            "file_name",
-            *REQUEST,
-            F.when(usable, "saved").otherwise("failed").alias("status"),
-            F.coalesce("attempt", F.lit(0)).alias("attempts"),
-            F.when(usable, F.col("line_count") - 1).alias("stamped_lines"),
-            F.when(usable, text).alias("csv_text"),
-            reason.alias("reason"),
-            "excerpt",
-        )
-    )
-    write_files(tried.where(F.col("status") == "saved"), folder)
-    record_failures(tried.where(F.col("status") == "failed"), f"{folder}/{FAILURES}")
+    stamped = {"stamped_lines": F.col("line_count") - 1, "csv_text": F.when(usable, text)}
+    tried = as_parquet(requests.tried_pages(pages, pending).withColumns(stamped).drop("payload"))
 
-    skipped = grid.where("present").withColumns({"status": F.lit("skipped"), "attempts": F.lit(0)})
-    return tried.unionByName(skipped, allowMissingColumns=True).select(
-        "file_name", "status", "attempts", "stamped_lines", "csv_text"
+    # Attempts are compared without their texts, which go from where they are stored to their files.
+    verdicts = tried.select(*REQUEST, "page_id", "attempt", "reason", "excerpt")
+    decided = materialize(requests.deciding_attempts(verdicts))
+    winners = broadcast_if_small(decided.where(usable).select("page_id"))
+    saved = tried.join(winners, "page_id", "left_semi").withColumnRenamed("attempt", "attempts")
+    failed = (
+        pending.join(decided.withColumnRenamed("attempt", "attempts"), REQUEST, "left")
+        .where(F.isnull("attempts") | ~usable)
+        .fillna({"attempts": 0, "reason": "no_page"})
     )
+    failures = f"{folder}/{FAILURES}"
+    steps = [lambda: write_files(saved, folder), lambda: record_failures(failed, failures)]
+    side_by_side(areas.sparkSession, steps)
+
+    skipped = grid.where("present").withColumn("attempts", F.lit(0))
+    outcomes = saved.withColumn("status", F.lit("saved"))
+    for status, rows in (("failed", failed), ("skipped", skipped)):
+        rows = rows.withColumn("status", F.lit(status))
+        outcomes = outcomes.unionByName(rows, allowMissingColumns=True)
+    return outcomes.select("file_name", "status", "attempts", "stamped_lines", "csv_text")
 
 
 def record_failures(failures: DataFrame, root: str) -> None:

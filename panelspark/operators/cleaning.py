@@ -22,27 +22,33 @@ def is_clean() -> Column:
     return known & is_period(F.col("period_label")) & ~is_footer(F.col("entity_label"))
 
 
-def clean_rows(staged: DataFrame) -> DataFrame:
-    """The clean staged rows with their ``period_start``, code, name and supplied ``total``."""
+def typed_columns() -> dict[str, Column]:
+    """A clean staged row's ``period_start``, code, name and supplied ``total``."""
     label = F.col("entity_label")
-    return staged.where(is_clean()).withColumns(
-        {
-            "period_start": parse_period(F.col("period_label")),
-            "entity_code": label_code(label),
-            "entity_name": label_name(label),
-            "total": number_or_zero(F.col("raw_total")),
-        }
-    )
+    return {
+        "period_start": parse_period(F.col("period_label")),
+        "entity_code": label_code(label),
+        "entity_name": label_name(label),
+        "total": number_or_zero(F.col("raw_total")),
+    }
 
 
-def bad_rows(staged: DataFrame) -> DataFrame:
-    """The staged rows that belong to no month or no measure, with that ``reason``."""
-    reason = (
+def clean_rows(staged: DataFrame) -> DataFrame:
+    """The clean staged rows with their :func:`typed_columns`."""
+    return staged.where(is_clean()).withColumns(typed_columns())
+
+
+def _fault() -> Column:
+    return (
         F.when(~is_period(F.col("period_label")), "bad_period")
         .when(F.col("measure_name").isin(*MEASURES), None)
         .otherwise("bad_measure")
     )
-    return staged.withColumn("reason", reason).where(F.col("reason").isNotNull())
+
+
+def bad_rows(staged: DataFrame) -> DataFrame:
+    """The staged rows that belong to no month or no measure, with that ``reason``."""
+    return staged.withColumn("reason", _fault()).where(F.col("reason").isNotNull())
 
 
 def with_cell_numbers(staged: DataFrame) -> DataFrame:
@@ -55,12 +61,37 @@ def with_cell_numbers(staged: DataFrame) -> DataFrame:
     return parsed.withColumn("cell_sum", F.coalesce(added, zero))
 
 
-def line_totals(staged: DataFrame) -> DataFrame:
-    """One row per clean line: its supplied total beside the sum and count of its active cells."""
+def typed_lines(staged: DataFrame) -> DataFrame:
+    """Every line but the footers, with each number parsed once.
+
+    A clean line has its supplied total beside the sum and count of its active cells, and its
+    ``categories`` and ``numbers``. Of another line only ``bad`` counts: its text and ``reason``.
+    """
+    lines = evaluate_once(staged, reason=_fault())
+    faulty = F.isnotnull("reason")
+    lines = with_cell_numbers(lines.where(faulty | ~is_footer(F.col("entity_label"))))
     active = F.size(F.filter("numbers", lambda number: number > 0))
-    lines = with_cell_numbers(clean_rows(staged))
-    active_cells = F.greatest(active, F.lit(0)).alias("active_cells")
-    return lines.select(*LINE, "total", "cell_sum", active_cells)
+    typed = {name: F.when(~faulty, column) for name, column in typed_columns().items()}
+    return lines.withColumns(typed).select(
+        *LINE,
+        "total",
+        "cell_sum",
+        F.greatest(active, F.lit(0)).alias("active_cells"),
+        F.col("cells.category").alias("categories"),
+        "numbers",
+        F.when(faulty, F.struct(*staged.columns, "reason")).alias("bad"),
+    )
+
+
+def line_totals(typed: DataFrame) -> DataFrame:
+    """The clean ones of :func:`typed_lines`, without their cells."""
+    return typed.where(F.isnull("bad.reason")).drop("categories", "numbers", "bad")
+
+
+def typed_cells(typed: DataFrame) -> DataFrame:
+    """:func:`unpivot_cells` for :func:`typed_lines`."""
+    cell = F.inline(F.arrays_zip("categories", "numbers")).alias("category", "value_or_null")
+    return _with_zeros(typed.where(F.isnull("bad.reason")).select(*LINE, cell))
 
 
 def unpivot_cells(staged: DataFrame) -> DataFrame:
@@ -71,4 +102,8 @@ def unpivot_cells(staged: DataFrame) -> DataFrame:
     """
     cells = clean_rows(staged).select(*LINE, F.inline_outer("cells")).where(F.isnotnull("category"))
     parsed = cells.withColumn("value_or_null", parse_number(F.col("raw_value"))).drop("raw_value")
-    return parsed.withColumn("value_or_zero", F.coalesce("value_or_null", F.lit(0)))
+    return _with_zeros(parsed)
+
+
+def _with_zeros(cells: DataFrame) -> DataFrame:
+    return cells.withColumn("value_or_zero", F.coalesce("value_or_null", F.lit(0)))

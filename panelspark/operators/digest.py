@@ -2,16 +2,16 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.domain import QUANTITY
-from panelspark.functions.numbers import number_or_zero
-from panelspark.operators.cleaning import clean_rows
+from panelspark.functions.numbers import number_or_zero, sum_or_zero
+from panelspark.operators.cleaning import clean_rows, is_clean, typed_columns
 from panelspark.operators.scaling import evaluate_once
 from panelspark.sources.workspace import materialize
 
-_MONTH, _NAME, _CATEGORY = range(3)
+_MONTH, _NAME, _CATEGORY, _FILE, _HEADING, _UNCLEAN = range(6)
 
 
 class Digest(NamedTuple):
@@ -21,23 +21,53 @@ class Digest(NamedTuple):
         months: totals per measure and month, with the numbers of ``lines`` and ``zero_lines``.
         names: the same per ``entity_name`` and year, of quantities only.
         categories: facts with the quantity per category and month.
+        sums: all of these and what :meth:`shape` needs, by ``grain``.
     """
 
     months: DataFrame
     names: DataFrame
     categories: DataFrame
+    sums: DataFrame
 
+    def shape(self) -> DataFrame:
+        """Per measure, the numbers of files, rows and columns before and after cleaning.
 
-def digest(staged: DataFrame) -> Digest:
-    """Sum the clean rows by month, by name and by category, reading and parsing them only once."""
+        Clean files have a label column, and clean columns are their categories. This needs rows
+        that were staged with every line.
+        """
+        grain = F.col("grain")
+        is_column = (grain == _HEADING) & (F.col("category") != "")
+        return self.sums.groupBy("measure_name").agg(
+            sum_or_zero("lines", grain == _FILE).alias("raw_files"),
+            sum_or_zero("lines", grain.isin(_MONTH, _UNCLEAN)).alias("raw_rows"),
+            F.count_if(is_column).alias("raw_columns"),
+            sum_or_zero(F.col("lines") - F.col("zero_lines"), grain == _FILE).alias("clean_files"),
+            F.count_if(is_column & (F.col("total") > 0)).alias("clean_columns"),
+            sum_or_zero("lines", grain == _MONTH).alias("clean_rows"),
+        )
+
+
+def digest(staged: DataFrame, *, by_category: bool = True) -> Digest:
+    """Sum the clean rows by month, by name and by category, reading and parsing them only once.
+
+    Unless ``by_category``, the cells are not read.
+    """
     # A line gives one figure to its month, one to its name, and one to each of its categories.
-    total = F.struct(F.lit(None).alias("category"), F.col("raw_total").alias("raw_value"))
-    of_quantity = F.concat(F.array(total, total), F.coalesce("cells", F.array()))
+    total = _figure(F.lit(None), F.col("raw_total"))
+    cells = F.coalesce("cells", F.array()) if by_category else F.array()
+    of_quantity = F.concat(F.array(total, total), cells)
     figures = F.when(F.col("measure_name") == QUANTITY, of_quantity).otherwise(F.array(total))
-    entries = clean_rows(staged).select(
-        "measure_name", "period_start", "entity_name", F.posexplode(figures).alias("at", "figure")
-    )
-    grain, period, value = F.least("at", F.lit(_CATEGORY)), F.col("period_start"), F.col("value")
+    rows, grain = clean_rows(staged), F.least("at", F.lit(_CATEGORY))
+    if "headings" in staged.columns:
+        clean = F.col("clean")
+        rows = evaluate_once(staged, clean=is_clean(), heads=F.isnotnull("headings"))
+        rows = rows.withColumns({name: F.when(clean, own) for name, own in typed_columns().items()})
+        figures = F.when(clean, figures).otherwise(_shape_figures())
+        heading = _FILE + F.least("at", F.lit(1))
+        grain = F.when(clean, grain).when(F.col("heads"), heading).otherwise(_UNCLEAN)
+
+    entries = rows.select("*", F.posexplode(figures).alias("at", "figure"))
+    period, value = F.col("period_start"), F.col("value")
     sums = materialize(
         evaluate_once(entries, value=number_or_zero(F.col("figure.raw_value")))
         .groupBy(
@@ -60,4 +90,22 @@ def digest(staged: DataFrame) -> Digest:
         "category",
         F.col("total").alias("qty"),
     )
-    return Digest(months, names, categories)
+    return Digest(months, names, categories, sums)
+
+
+def _figure(category: Column, raw_value: Column) -> Column:
+    return F.struct(category.alias("category"), raw_value.alias("raw_value"))
+
+
+def _shape_figures() -> Column:
+    """A figure for a line that is not clean, and for a header line one more per heading.
+
+    It is 1 for a file or column that cleaning keeps.
+    """
+    headings = F.col("headings")
+
+    def of_heading(name: Column, at: Column) -> Column:
+        return _figure(name, F.when(headings.labelled & headings.category[at].isNotNull(), "1"))
+
+    own = F.array(_figure(F.lit(None), F.when(headings.labelled, "1")))
+    return F.concat(own, F.coalesce(F.transform(headings.header, of_heading), F.array()))

@@ -11,7 +11,7 @@ from panelspark.functions.numbers import is_idle, number_or_zero, parse_number,
 from panelspark.operators import cleaning, extracts
 from panelspark.operators.facts import MONTH
 from panelspark.operators.ordering import with_positions
-from panelspark.operators.scaling import broadcast_if_small, spread
+from panelspark.operators.scaling import broadcast_if_small
 from panelspark.sources.workspace import materialize
 
 
@@ -100,7 +100,8 @@ def delivery_revisions(deliveries: DataFrame) -> DataFrame:
     """
     pairs = _successive_deliveries(deliveries)
     sides = pairs.withColumn("side_id", F.explode(F.array("file_id", "previous_file_id")))
-    texts = spread(extracts.in_pieces(deliveries)).withColumnRenamed("file_id", "side_id")
+    texts = extracts.in_pieces(deliveries.withColumnRenamed("file_id", "side_id"))
+    texts = extracts.spread_texts(texts)
     layouts = extracts.with_layout(texts.join(broadcast_if_small(sides), "side_id"))
     lines = extracts.data_lines(layouts.withColumn("columns", extracts.headers_in_role("category")))
     label = F.coalesce(extracts.field_in_role("label"), F.lit(""))
@@ -117,6 +118,19 @@ def delivery_revisions(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def surplus_facts(facts: DataFrame) -> DataFrame:
+    """The ``fact_id`` of each row whose content an earlier load of its file had stored already."""
+    traced = facts.where(F.isnotnull("source_file") & F.isnotnull("loaded_at"))
+    files = traced.groupBy("source_file").agg(F.count_distinct("loaded_at").alias("loads"))
+    reloaded = broadcast_if_small(files.where("loads > 1").select("source_file"))
+    content = F.struct("source_file", "entity_code", "entity_name", "category", "qty", "amount")
+    suspects = traced.join(reloaded, "source_file")
+    suspects = materialize(suspects.select("fact_id", "loaded_at", content.alias("content")))
+    firsts = suspects.groupBy("content").agg(F.min("loaded_at").alias("first_at"))
+    placed = suspects.join(broadcast_if_small(firsts), "content")
+    return placed.where("loaded_at > first_at").select("fact_id")
+
+
 def double_loaded_files(facts: DataFrame) -> DataFrame:
     """The files stored by several loads, and the rows and sums that later loads repeated."""
     traced = facts.where(F.isnotnull("source_file") & F.isnotnull("loaded_at"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.domain import FILE_PREFIX, FIRST_MONTH, LAST_MONTH, MAX_ATTEMPTS, MEASURES
-from panelspark.functions.file_names import extract_name
+from panelspark.functions.file_names import extract_name, name_on_disk
 from panelspark.functions.periods import archive_key, month_calendar, period_label, request_label
 from panelspark.operators.pages import with_payloads
 from panelspark.operators.scaling import broadcast_if_small, spread, top_per_group
@@ -41,8 +41,10 @@ def extract_grid(
 
 def with_presence(grid: DataFrame, files: DataFrame) -> DataFrame:
     """Add whether each request's file is ``present`` among ``files``, be it empty."""
-    names = files.select("file_name").distinct().withColumn("present", F.lit(True))
-    return grid.join(names, "file_name", "left").fillna({"present": False})
+    stored_as = name_on_disk(F.col("file_name"))
+    names = files.select(stored_as.alias("held")).distinct()
+    found = grid.join(names, stored_as == F.col("held"), "left")
+    return found.withColumn("present", F.isnotnull("held")).drop("held")
 
 
 def pending_requests(grid: DataFrame, files: DataFrame) -> DataFrame:
@@ -55,22 +57,21 @@ def first_attempts(pages: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFr
     return top_per_group(pages, REQUEST, ATTEMPT_ORDER, max_attempts, "attempt")
 
 
-def _deciding_attempts(attempts: DataFrame) -> DataFrame:
+def deciding_attempts(attempts: DataFrame) -> DataFrame:
     """Per request, its first attempt without a ``reason`` for failure, or else its last."""
     usable_first = F.when(F.col("reason").isNull(), F.col("attempt")).asc_nulls_last()
     return top_per_group(attempts, REQUEST, [usable_first, F.desc("attempt")], 1).drop("rank_no")
 
 
-def outcomes(pages: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The deciding attempt of each wanted request that has pages, with its payload.
+def tried_pages(pages: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The attempts of the wanted requests, each with its request's ``file_name`` and its payload.
 
     Attempts are chosen without their HTML, so no other page is shuffled or parsed.
     """
     # A semi join would be moved before the numbering, and so gather all pages of a hot request.
-    attempts = first_attempts(pages.drop("html")).join(wanted.select(*REQUEST), REQUEST)
-    numbers = broadcast_if_small(attempts.select("page_id", "attempt"))
-    chosen = spread(pages).join(numbers, "page_id")
-    return _deciding_attempts(with_payloads(chosen))
+    attempts = first_attempts(pages.drop("html")).join(wanted, REQUEST)
+    numbers = broadcast_if_small(attempts.select("page_id", "attempt", "file_name"))
+    return with_payloads(spread(pages).join(numbers, "page_id"))
 
 
 def failed_requests(pages: DataFrame) -> DataFrame:
@@ -79,6 +80,6 @@ def failed_requests(pages: DataFrame) -> DataFrame:
     Pages are judged where they are read, so only the verdicts are shuffled.
     """
     verdicts = with_payloads(pages).select(*REQUEST, *ATTEMPT_ORDER, "reason", "excerpt")
-    failed = _deciding_attempts(first_attempts(verdicts)).where(F.isnotnull("reason"))
+    failed = deciding_attempts(first_attempts(verdicts)).where(F.isnotnull("reason"))
     attempts = F.col("attempt").alias("attempts")
     return failed.select(*REQUEST, attempts, "page_id", "reason", "excerpt")

@@ -66,4 +66,5 @@ def analysis_report(
 
 def headline_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's cards from the staged lines, one row each, as a number and as text."""
-    return headlines.card_texts(headlines.headline_cards(digest(inputs.staged(spark, data_dir))))
+    sums = digest(inputs.staged(spark, data_dir), by_category=False)
+    return headlines.card_texts(headlines.headline_cards(sums))

@@ -1,5 +1,6 @@
 """Cleaning, the dashboard and the report, against figures worked out by hand."""
 
+import re
 from datetime import date
 from decimal import Decimal
 from functools import partial
@@ -10,6 +11,7 @@ from panelspark.domain import AMOUNT
 from panelspark.jobs import analysis
 from panelspark.operators import categories, cleaning, entities, extracts, headlines
 from panelspark.operators.digest import digest
+from panelspark.operators.inspection import stack_extracts, widen
 from panelspark.operators.loading import STANDARD, fact_rows
 from panelspark.plans import inspection, series
 from panelspark.sources.folder import read_folder
@@ -165,16 +167,56 @@ def test_equal_years_are_refused(spark, odd_dir):
         analysis.Settings(2025, 2025)
 
 
-def test_stacking_matches_columns_by_name(spark, data_dir):
+def stacked_line(header: list[str], fields: list[str]) -> tuple:
+    """Period, label, code, total and categories of one line."""
+    lower = [name.lower() for name in header]
+    fits = [
+        [name == "periodo" for name in lower],
+        ["munic" in name and not re.search("cod|uf|ibge", name) for name in lower],
+        [bool(re.search("(?s)cod.*mun|ibge", name)) or name == "codigo" for name in lower],
+        [name == "Total" for name in header],
+        [name == "conteudo" for name in lower],
+    ]
+    roles = [fit.index(True) if any(fit) else None for fit in fits]
+    field, categories = dict(enumerate(fields)).get, {}
+    for at, name in enumerate(header):
+        if at not in roles and name not in ("", "Total"):
+            categories.setdefault(name, field(at))
+    return *map(field, roles[:4]), list(categories.items())
+
+
+def test_stacking_matches_columns_by_role_and_name(spark, data_dir):
     deliveries = table_rows(data_dir, "extract_files")
     deliveries.sort(key=lambda file: (file["modified_at"], file["file_id"]))
-    columns, lines = set(), []
+    lines = []
     for name, text in {file["file_name"]: file["csv_text"] for file in deliveries}.items():
-        if name.startswith(("amb_qtd_aprovada_", "amb_valor_aprovado_")) and name.endswith(".csv"):
+        if named := re.fullmatch(r"amb_(qtd_aprovada|valor_aprovado)_.*\.csv", name):
             filled = filter(brute_force.trim, text.removeprefix("\ufeff").split("\n"))
             header, *rows = [brute_force.fields(line) for line in filled] or [[]]
-            columns.update(filter(None, header))
-            lines += [(name, at, dict([*zip(header, row)][::-1])) for at, row in enumerate(rows, 1)]
-    stacked = inspection.stacked_extracts(spark, data_dir)
-    assert stacked.columns == ["source_file", "line_no", *sorted(columns)]
-    assert_rows(stacked, [(*key, *map(row.get, sorted(columns))) for *key, row in lines])
+            numbered = enumerate(rows, 1)
+            lines += [(name, at, named[1], *stacked_line(header, row)) for at, row in numbered]
+    assert_rows(inspection.stacked_extracts(spark, data_dir), lines)
+
+
+def test_headers_that_clash_as_column_names_can_be_stacked_and_saved(spark, tmp_path):
+    write_extract(tmp_path, "qtd_aprovada", "01/2024", "Município;line_no;a;A\nX;1;2;3")
+    write_extract(tmp_path, "qtd_aprovada", "02/2024", "A;MUNICÍPIO\n4;Y")
+    stacked = stack_extracts(extracts.measure_files(read_folder(spark, tmp_path)))
+    stacked.write.parquet(str(tmp_path / "saved"))
+    wide = widen(spark.read.parquet(str(tmp_path / "saved")), {"odd": "line_no", "capital": "A"})
+    found = wide.select("line_no", "entity_label", "odd", "capital")
+    assert_rows(found, [(1, "X", "1", "3"), (1, "Y", None, "4")])
+    with pytest.raises(ValueError, match="other names"):
+        widen(stacked, {"Line_No": "line_no"})
+
+
+def test_report_counts_files_rows_and_columns_that_cleaning_drops(spark, tmp_path, root):
+    write_extract(tmp_path, "qtd_aprovada", "01/2024", "Município;A;;Total\nX;1;;1\nTotal;1;;1")
+    write_extract(tmp_path, "qtd_aprovada", "02/2024", "Place;B\nX;2\nY;3")
+    write_extract(tmp_path, "qtd_aprovada", "13/2024", "Município;C\nX;4")
+    (tmp_path / "amb_valor_aprovado_012024.csv").touch()
+    analysis.report_from_folder(spark, tmp_path, root)
+    assert_rows(
+        read_released(spark, root, "shape"),
+        [("qtd_aprovada", 3, 5, 8, 2, 2, 1), ("valor_aprovado", 1, 0, 0, 0, 0, 0)],
+    )

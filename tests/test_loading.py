@@ -138,7 +138,7 @@ def test_files_read_in_pieces_give_the_same_as_whole_ones(spark, odd_dir, tmp_pa
 
     def readings(files):
         named = measure_files(files)
-        shape = inspection.shape_before_and_after(named, digest(staged_rows(named)).months)
+        shape = digest(staged_rows(named, every_line=True)).shape()
         return [fact_rows(files, STRICT), inspection.column_profile(named), shape]
 
     whole = read_folder(spark, folder)

@@ -3,12 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from panelspark.operators import extracts
+from panelspark.operators import extracts, scaling
 from panelspark.operators.loading import STRICT, fact_rows
 from panelspark.plans import catalog, inputs, loading
 from panelspark.sources.tables import read_table
-from tests.compare import physical_plan
+from tests.compare import physical_plan, recorded_plans, rows_of
 
 
 def scanned_columns(plan: str) -> set[str]:
@@ -54,6 +55,50 @@ def test_files_become_facts_without_a_shuffle_or_python(spark, odd_dir):
         assert not re.search("Exchange|Python", physical_plan(rows))
 
 
-def test_superseded_deliveries_are_dropped_before_the_shuffle(spark, odd_dir):
-    plan = physical_plan(inputs.current_files(spark, odd_dir))
-    assert plan.index("row_number(), 1, Partial") < plan.index(") Exchange")
+@pytest.fixture
+def large_input(monkeypatch):
+    """Let the small tables take the paths of large ones."""
+    monkeypatch.setattr(scaling, "TASK_BYTES", 0)
+
+
+def shuffles_of(column: str, plans: list[str]) -> int:
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", "".join(plans))
+    return sum(f"{column}#" in columns for columns in inputs)
+
+
+@pytest.mark.parametrize(
+    "name, shuffles",
+    [("load_extracts", 1), ("clean_extracts", 0), ("dashboard_refresh", 0), ("analysis_report", 0)],
+)
+def test_texts_are_parsed_once_and_move_only_to_load(spark, odd_dir, large_input, name, shuffles):
+    with recorded_plans() as plans:
+        catalog.queries()[name](spark, odd_dir)
+    assert shuffles_of("csv_text", plans) == shuffles
+    assert len(re.findall("ReadSchema: .*csv_text", "".join(plans))) == 1
+
+
+def test_extraction_moves_neither_pages_nor_payloads(spark, odd_dir, large_input):
+    with recorded_plans() as plans:
+        plans.append(physical_plan(catalog.queries()["extract_run"](spark, odd_dir)))
+    assert [shuffles_of(column, plans) for column in ("html", "payload", "csv_text")] == [0, 0, 0]
+
+
+def test_the_pieces_of_a_big_text_reach_several_tasks(spark, large_input):
+    texts = [("big.csv", "h\n" + "1\n" * 600), ("small.csv", "h\n1")]
+    files = spark.createDataFrame(texts, "file_name string, csv_text string").coalesce(1)
+    pieces = extracts.spread_texts(extracts.in_pieces(files, whole_bytes=100, piece_lines=10))
+    tasks = [task for (task,) in rows_of(pieces.select(F.spark_partition_id()))]
+    assert len(tasks) == 61 and len(set(tasks)) > 1 and tasks.count(0) == 2
+
+
+def test_headline_figures_leave_the_cells_unread(spark, odd_dir):
+    with recorded_plans() as plans:
+        catalog.queries()["headline_figures"](spark, odd_dir)
+    read = scanned_columns("".join(plans))
+    assert read == {"period_label", "measure_name", "entity_label", "raw_total"}
+
+
+def test_defining_the_ranking_stores_nothing(spark, odd_dir):
+    with recorded_plans() as plans:
+        ranking = catalog.queries()["view_entity_ranking"](spark, odd_dir)
+    assert not plans and "row_number" not in physical_plan(ranking)
