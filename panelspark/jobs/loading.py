@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.domain import FILE_PREFIX, FIRST_MONTH, LAST_MONTH, LOADED
-from panelspark.functions.file_names import is_csv, name_period
+from panelspark.functions.file_names import is_csv, name_on_disk, name_period
 from panelspark.functions.numbers import sum_or_zero
 from panelspark.jobs.extraction import extract_pages
+from panelspark.jobs.serving import refresh_views
 from panelspark.operators.extracts import line_offset
 from panelspark.operators.facts import MONTH, stored_sums, value_sum, with_defaults
 from panelspark.operators.loading import STANDARD, LoadRules, fact_rows
@@ -83,7 +84,9 @@ def store_files(files: DataFrame, table: FactTable, rules: LoadRules = STANDARD)
     # pieces of a large file go to different tasks.
     dealt = cluster(texts.withColumns(name_period(name)), [*MONTH, "line_offset"], "file_name")
     rows = fact_rows(dealt.sortWithinPartitions(*MONTH), rules)
-    return table.replace_files(with_defaults(rows))
+    written = table.replace_files(with_defaults(rows))
+    refresh_views(table)
+    return written
 
 
 def reload_files(files: DataFrame, table: FactTable, rules: LoadRules = STANDARD) -> DataFrame:
@@ -141,7 +144,8 @@ def extract_and_load(
         files = delivered.unionByName(others, allowMissingColumns=True)
     load_files(files, table, rules)
 
-    new_files = extracted.where(F.col("status") == "saved").select("file_name")
+    saved = extracted.where(F.col("status") == "saved")
+    new_files = saved.select(name_on_disk(F.col("file_name")).alias("file_name"))
     return (
         table.read()
         .groupBy("period_label", "source_file")

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelspark.jobs.serving import refresh_views
 from panelspark.operators.facts import MONTH, detail_rows, stored_sums, with_defaults, with_repairs
 from panelspark.operators.scaling import broadcast_if_small, cluster
 from panelspark.sources.facts import FactTable
@@ -16,6 +17,7 @@ _GROUP = [*MONTH, "category"]
 def copy_facts(facts: DataFrame, table: FactTable) -> None:
     """Make ready-made facts, exactly as they are, the content of the table."""
     table.overwrite(cluster(facts, MONTH, "fact_id"))
+    refresh_views(table)
 
 
 def store_facts(facts: DataFrame, table: FactTable) -> None:
@@ -45,7 +47,8 @@ def repair_table(table: FactTable) -> DataFrame:
     rows = repaired.unionByName(table.rejects(), allowMissingColumns=True).join(
         damaged, F.col("source_file").eqNullSafe(F.col("damaged")), "left_semi"
     )
-    table.replace_files(cluster(rows, MONTH, "fact_id"))
+    table.replace_files(cluster(rows, MONTH, "fact_id"), damaged.toDF("source_file"))
+    refresh_views(table)
     old_name = F.col("entity_name").alias("old_name")
     return changes.select("fact_id", action, old_name, "new_code", "new_name")
 
@@ -66,22 +69,30 @@ def build_summary(facts: DataFrame, summary: Table) -> None:
 
 
 def refresh_summary(facts: DataFrame, summary: Table, since: datetime) -> DataFrame:
-    """Bring up to date the groups that have rows loaded ``since`` a moment, and no others.
+    """Bring up to date the groups that have gained, lost or renamed rows, and no others.
 
-    Distinct names do not add up, so a touched group is recounted from its facts. That also makes
-    a repeated refresh harmless. A group that has only lost rows is not noticed: after a repair,
-    use :func:`build_summary`. Returns the whole summary with each group's ``action``, which is
-    ``inserted`` if all its rows are new, ``updated`` if some are, and else ``kept``.
+    Distinct names do not add up, so a changed group is recounted from its facts, and one without
+    rows is deleted. Changes are found by a check sum, so a repeated refresh changes nothing.
+    Returns the whole summary with each group's ``action``: ``inserted`` if all its rows were loaded
+    ``since`` a moment, ``updated`` if some were, and else ``kept``.
     """
     details = detail_rows(facts)
-    touched = broadcast_if_small(details.where(loaded_since(since)).select(*_GROUP).distinct())
-    summary.upsert(_summarize(details.join(touched, _GROUP, "left_semi")))
+    actual = details.groupBy(*_GROUP).agg(_check_sum().alias("actual"))
+    compared = actual.join(summary.read(), _GROUP, "full")
+    changed = broadcast_if_small(compared.where("NOT (actual <=> check_sum)").select(*_GROUP))
+    summary.commit(summary.stage(_summarize(details.join(changed, _GROUP, "left_semi"))), changed)
     action = (
         F.when(loaded_since(since, "first_loaded_at"), "inserted")
         .when(loaded_since(since, "last_loaded_at"), "updated")
         .otherwise("kept")
     )
-    return summary.read().withColumn("action", action).drop("first_loaded_at", "last_loaded_at")
+    refreshed = summary.read().withColumn("action", action)
+    return refreshed.drop("check_sum", "first_loaded_at", "last_loaded_at")
+
+
+def _check_sum() -> Column:
+    """Aggregate: tells sets of facts apart. A load gives new ids, and a repair changes names."""
+    return F.struct(F.count("*"), F.bit_xor(F.xxhash64("fact_id", "entity_name"))).cast("string")
 
 
 def _summarize(details: DataFrame) -> DataFrame:
@@ -89,6 +100,7 @@ def _summarize(details: DataFrame) -> DataFrame:
         F.count("*").alias("fact_rows"),
         F.count_distinct("entity_name").alias("entities"),
         *stored_sums(),
+        _check_sum().alias("check_sum"),
         F.when(F.every(F.isnotnull("loaded_at")), F.min("loaded_at")).alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"),
     )

@@ -1,14 +1,12 @@
 """The standing summaries of the fact table. They count every stored row, margins included."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.domain import SUM_TYPE
 from panelspark.functions.formatting import localized
 from panelspark.functions.numbers import rounded_ratio
 from panelspark.operators.facts import MONTH, stored_sums
-from panelspark.operators.ordering import with_positions
-from panelspark.operators.scaling import with_group_totals
 
 
 def period_category_summary(facts: DataFrame) -> DataFrame:
@@ -34,9 +32,24 @@ def entity_ranking(facts: DataFrame) -> DataFrame:
         .groupBy("entity_name", "entity_code")
         .agg(F.count_distinct("period_label").alias("periods"), *stored_sums())
     )
-    ordered = with_positions(totals, [F.desc("qty"), "entity_name", "entity_code"])
-    ranked = with_group_totals(ordered, ["qty"], "position", F.min, qty_rank="position")
-    return ranked.orderBy("position").select(*totals.columns, "qty_rank")
+    ranked = totals.join(_quantity_ranks(totals), "qty").select(*totals.columns, "qty_rank")
+    return ranked.orderBy("qty_rank", "entity_name", "entity_code")
+
+
+def _quantity_ranks(totals: DataFrame) -> DataFrame:
+    """The rank of each distinct positive ``qty``, without running a job, as a view must.
+
+    Quantities are banded by their length and first three digits. Each band is summed up by itself,
+    and only the bands, fewer than 20,000, are ordered in one place.
+    """
+    digits, places = F.col("qty").cast("string"), F.col("places")
+    band = F.length(digits) * 1000 + F.substring(digits, 1, 3).cast("int")
+    counts = totals.groupBy("qty").agg(F.count("*").alias("places")).withColumn("band", band)
+    bands = counts.groupBy("band").agg(F.sum(places).alias("places"))
+    above = F.sum(places).over(Window.orderBy(F.desc("band"))) - places
+    within = F.sum(places).over(Window.partitionBy("band").orderBy(F.desc("qty"))) - places
+    placed = counts.join(bands.select("band", above.alias("above")), "band")
+    return placed.select("qty", (F.col("above") + within + 1).alias("qty_rank"))
 
 
 def monthly_series(facts: DataFrame) -> DataFrame:

@@ -1,9 +1,26 @@
 """The standing views of the fact table. Each is also offered to SQL under its name."""
 
+from collections.abc import Sequence
+from datetime import datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from panelspark.operators import views
+from panelspark.jobs.loading import load_files
+from panelspark.jobs.serving import serve_views
+from panelspark.operators import extracts, views
+from panelspark.operators.loading import VERBATIM
 from panelspark.plans import inputs
+from panelspark.plans.loading import LAST_REFRESH
+from panelspark.sources.facts import FactTable
+from panelspark.sources.tables import read_table
+from panelspark.sources.workspace import output_folder
+
+_SERVED_COLUMNS = (
+    "load_no view_name period_label ref_year ref_month category entity_name entity_code entities"
+    " periods qty amount avg_qty avg_amount qty_rank"
+).split()
 
 
 def view_period_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +45,31 @@ def view_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.register_view(inputs.stored_facts(spark, data_dir), "monthly_series")
 
 
+def load_and_serve_views(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    earlier_loads: Sequence[datetime] = (LAST_REFRESH,),
+) -> DataFrame:
+    """Load the folder verbatim as it was and as it is, and read the views after each load.
+
+    The views are defined once and follow the loads. A row belongs to a ``load_no`` and a
+    ``view_name``; the columns that its view lacks are null.
+    """
+    deliveries = read_table(spark, data_dir, "extract_files")
+    moments = (F.lit(moment.isoformat()).cast("timestamp_ntz") for moment in earlier_loads)
+    states = [*(deliveries.where(F.col("modified_at") < moment) for moment in moments), deliveries]
+    table, readings = FactTable(spark, output_folder(spark, output)), []
+    serve_views(table)
+    for load_no, seen in enumerate(states, 1):
+        load_files(extracts.in_pieces(extracts.current_texts(seen)), table, VERBATIM)
+        for name in views.VIEWS:
+            origin = {"load_no": F.lit(load_no), "view_name": F.lit(f"view_{name}")}
+            readings.append(spark.table(name).withColumns(origin))
+    stacked = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), readings)
+    return stacked.select(_SERVED_COLUMNS)
+
+
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows overall, per period and per source file.
 
