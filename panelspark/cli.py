@@ -11,12 +11,23 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from panelspark.domain import FILE_PREFIX, FIRST_MONTH, LAST_MONTH
-from panelspark.jobs import analysis, extraction, loading, maintenance, publishing
+from panelspark.jobs import (
+    analysis,
+    extraction,
+    inspection,
+    loading,
+    maintenance,
+    panel,
+    publishing,
+    serving,
+)
 from panelspark.operators.loading import STANDARD, STRICT, VERBATIM
+from panelspark.operators.views import VIEWS
 from panelspark.plans import catalog
 from panelspark.session import build_session
 from panelspark.sources.database import Database
 from panelspark.sources.facts import FactTable
+from panelspark.sources.store import read_released
 from panelspark.sources.tables import read_table
 
 RULES = {"standard": STANDARD, "verbatim": VERBATIM, "strict": STRICT}
@@ -41,6 +52,7 @@ ARGUMENTS = {
     "folder": dict(help="folder of CSV extracts"),
     "table": dict(help="folder of the fact table"),
     "output": dict(help="folder to write to"),
+    "sql": dict(help=f"one of {', '.join(VIEWS)}, or a statement on these and on 'facts'"),
     "url": dict(help=f"JDBC URL; a password is taken from ${PASSWORD_VARIABLE}"),
     "--set": dict(type=_parameter, nargs="+", default=(), help="such as count=5 years=2024,2025"),
     "--require-code": dict(action="store_true", help="leave out lines without a place code"),
@@ -56,6 +68,7 @@ ARGUMENTS = {
     "--top-entities": dict(type=int, default=analysis.DEFAULTS.top_entities),
     "--extremes": dict(type=int, default=analysis.DEFAULTS.extremes),
     "--user": dict(help="database user"),
+    "--connections": dict(type=int, default=Database.connections, help="how many to use at once"),
     "--into": dict(default="production", help="name of the relational table"),
 }
 _MONTHS = ["--first-month", "--last-month", "--prefix"]
@@ -79,6 +92,13 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return requests.groupBy("status").count()
 
 
+def _inspect(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List a folder's files, say which a load would take, and show their first lines."""
+    report = inspection.inspect_folder(spark, args.folder)
+    print(f"{report.csv_files} CSV files found")
+    return report.files.orderBy("file_name")
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load a folder of extracts into the fact table."""
     table = FactTable(spark, args.table)
@@ -101,6 +121,18 @@ def _extract_and_load(spark: SparkSession, args: argparse.Namespace) -> DataFram
     )
 
 
+def _view(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Read a view of the fact table, or run SQL on its views."""
+    return serving.query_views(FactTable(spark, args.table), args.sql)
+
+
+def _panel(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Build the analysis panel from the fact table, and show what was kept and set aside."""
+    register = read_table(spark, args.data_dir, "municipalities")
+    panel.build_panel(FactTable(spark, args.table).read(), register, args.output)
+    return read_released(spark, args.output, "balance")
+
+
 def _repair(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Remove margins and split whole labels in the fact table."""
     return maintenance.repair_table(FactTable(spark, args.table))
@@ -123,7 +155,8 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Publish the fact table to a relational database."""
     login = {"user": args.user, "password": os.environ.get(PASSWORD_VARIABLE)}
-    database = Database(args.url, {key: value for key, value in login.items() if value})
+    properties = {key: value for key, value in login.items() if value}
+    database = Database(args.url, properties, args.connections)
     return publishing.publish_facts(FactTable(spark, args.table).read(), database, args.into)
 
 
@@ -158,12 +191,15 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 COMMANDS = {
     "query": (_query, ["name", "data_dir", "--set"]),
     "extract": (_extract, ["data_dir", "folder", *_MONTHS]),
+    "inspect": (_inspect, ["folder"]),
     "load": (_load, ["folder", "table", "--rules", "--since"]),
     "extract-and-load": (_extract_and_load, ["data_dir", "folder", "table", "--rules", *_MONTHS]),
+    "view": (_view, ["table", "sql"]),
+    "panel": (_panel, ["table", "data_dir", "output"]),
     "repair": (_repair, ["table"]),
     "compact": (_compact, ["table"]),
     "export": (_export, ["table", "output", "--prefix"]),
-    "publish": (_publish, ["table", "url", "--user", "--into"]),
+    "publish": (_publish, ["table", "url", "--user", "--into", "--connections"]),
     "clean": (_clean, ["folder", "output", "--prefix"]),
     "dashboard": (_dashboard, ["folder", "output", "--prefix", "--series-years", *_SETTINGS]),
     "report": (_report, ["folder", "output", "--prefix", *_SETTINGS]),

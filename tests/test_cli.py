@@ -45,13 +45,19 @@ def test_from_pages_to_a_report_under_another_prefix(spark, odd_dir, tmp_path):
     assert read_released(spark, tmp_path / "report", "closing_report").first().qty_total > 0
 
 
-def test_from_a_verbatim_load_to_a_dashboard(spark, folder, tmp_path, capsys):
+def test_from_a_verbatim_load_to_a_dashboard(spark, folder, empty_dir, tmp_path, capsys):
     table = tmp_path / "facts"
+    run("inspect", folder)
+    assert "5 CSV files found" in capsys.readouterr().out
     run("load", folder, table, "--rules", "verbatim")
     run("repair", table)
     run("compact", table)
+    run("view", table, "SELECT entity_name, qty FROM entity_ranking WHERE qty_rank = 1")
+    assert "|Rio Azul   |6400|" in capsys.readouterr().out
+    run("panel", table, empty_dir, tmp_path / "panel")
+    assert "|kept  |9000|3415.00|" in capsys.readouterr().out
     with embedded_database(spark) as database:
-        run("publish", table, database.url)
+        run("publish", table, database.url, "--connections", 2)
     assert "|3100|1366.00|" in capsys.readouterr().out
     run("export", table, tmp_path / "export")
     exported = latest_release(spark, tmp_path / "export")
