@@ -7,19 +7,31 @@ from pyspark.sql.streaming import StreamingQuery
 from panelspark.domain import LOADED
 from panelspark.jobs.loading import store_files
 from panelspark.operators.extracts import DELIVERY_ORDER, current_deliveries, in_pieces, with_layout
-from panelspark.operators.facts import stored_sums
+from panelspark.operators.facts import MONTH, stored_sums
 from panelspark.operators.loading import STANDARD, LoadRules, classify_files
+from panelspark.operators.scaling import broadcast_if_small
 from panelspark.sources.facts import FactTable
 from panelspark.sources.store import Table
 from panelspark.sources.workspace import materialize
-from panelspark.streaming.sink import start_into
+from panelspark.streaming import sink
 
-_LOG = "file_id bigint, file_name string, modified_at timestamp_ntz, status string"
+_DELIVERY = "file_id bigint, file_name string, modified_at timestamp_ntz"
 
 
 def delivery_log(table: FactTable) -> Table:
     """Every delivery that the stream has seen: ``loaded``, ``stale`` or why it was turned away."""
-    return Table(table.spark, f"{table.path}/deliveries", schema=_LOG)
+    return Table(table.spark, f"{table.path}/deliveries", schema=f"{_DELIVERY}, status string")
+
+
+def stored_deliveries(table: FactTable) -> Table:
+    """For each file name, the delivery that its rows came from; stored by month."""
+    return Table(
+        table.spark,
+        f"{table.path}/origins",
+        schema=f"{_DELIVERY}, ref_year int, ref_month int",
+        key=["file_name"],
+        partition_by=MONTH,
+    )
 
 
 def start_loading(
@@ -30,39 +42,35 @@ def start_loading(
 ) -> StreamingQuery:
     """Keep in the fact table the latest loadable delivery of each file.
 
-    A correction replaces the file's rows; an older or emptied delivery never does. A batch is
-    logged after it is loaded, so a stop in between only replaces the same files once more.
+    A correction replaces the file's rows; an older or emptied delivery never does. A batch reads
+    neither the facts nor the log, only the origins of its own months. It is logged after it is
+    loaded, so a stop in between only replaces the same files once more.
     """
-    log = delivery_log(table)
-    loadable = F.col("status") == LOADED
-
-    def fresh(arrived: DataFrame) -> DataFrame:
-        return (
-            current_deliveries(arrived.where(loadable))
-            .join(_stored_deliveries(log), "file_name", "left")
-            .where(F.isnull("stored") | (F.struct(*DELIVERY_ORDER) > F.col("stored")))
-        )
+    origins, loadable = stored_deliveries(table), F.col("status") == LOADED
+    order = F.struct(*DELIVERY_ORDER)
 
     def load(batch: DataFrame) -> DataFrame:
         arrived = classify_files(with_layout(batch) if rules.strict else batch, rules)
-        store_files(in_pieces(fresh(arrived)), table, rules)
-        entries = materialize(arrived.select("file_id", "file_name", "modified_at", "status"))
-        taken = fresh(entries).select("file_id", F.lit(True).alias("taken"))
-        status = F.when(loadable & F.isnull("taken"), "stale").otherwise(F.col("status"))
-        return entries.join(taken, "file_id", "left").withColumn("status", status).drop("taken")
-
-    return start_into(deliveries, log, load, interval)
+        known = origins.read()
+        entries = materialize(arrived.select(*known.columns, "status"))
+        stored = sink.in_months_of(known, entries).select("file_name", order.alias("stored"))
+        offered = current_deliveries(entries.where(loadable)).join(stored, "file_name", "left")
+        fresh = materialize(offered.where(F.isnull("stored") | (order >= F.col("stored"))))
+        taken = broadcast_if_small(fresh.select("file_id", F.lit(True).alias("taken")))
 
+        store_files(in_pieces(batch.join(taken, "file_id", "left_semi")), table, rules)
+        origins.upsert(fresh.drop("status", "stored"))
+        for grown in (table, origins):
+            grown.compact(sink.COMPACT_ABOVE)
+        status = F.when(loadable & F.isnull("taken"), "stale").otherwise(F.col("status"))
+        logged = entries.join(taken, "file_id", "left").withColumn("status", status)
+        return logged.drop("taken", *MONTH)
 
-def _stored_deliveries(log: Table) -> DataFrame:
-    loaded = log.read().where(F.col("status") == LOADED)
-    return loaded.groupBy("file_name").agg(F.max(F.struct(*DELIVERY_ORDER)).alias("stored"))
+    return sink.start_into(deliveries, delivery_log(table), load, interval)
 
 
 def loaded_files(table: FactTable) -> DataFrame:
     """One row per source file in the table: the delivery it came from, its rows and its sums."""
-    origins = _stored_deliveries(delivery_log(table)).select(
-        F.col("file_name").alias("source_file"), "stored.file_id"
-    )
+    origins = stored_deliveries(table).read().withColumnRenamed("file_name", "source_file")
     files = table.read().groupBy("source_file").agg(F.count("*").alias("fact_rows"), *stored_sums())
-    return origins.join(files, "source_file")
+    return origins.select("source_file", "file_id").join(files, "source_file")

@@ -6,10 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelspark.domain import AMOUNT, QUANTITY, SUM_TYPE
 from panelspark.functions.numbers import ticket
+from panelspark.functions.periods import parse_period
 from panelspark.operators.cleaning import clean_rows
+from panelspark.operators.facts import MONTH
 from panelspark.operators.scaling import broadcast_if_small
 from panelspark.sources.store import Table
-from panelspark.streaming.sink import start_into
+from panelspark.streaming.sink import in_months_of, start_into
 
 
 def start_unique_lines(staged: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
@@ -17,20 +19,24 @@ def start_unique_lines(staged: DataFrame, path: str, interval: str | None = None
 
     Lines are copies if they differ only in ``received_at``. A stream's ``dropDuplicates`` would
     send all copies of a line to one task. Here a batch is reduced before its shuffle, and is then
-    checked against the SHA-256 fingerprints of the stored lines of the same source files.
+    checked against the SHA-256 fingerprints of the stored lines of the same source files. Lines
+    are stored by month, so a batch reads only the months that it has itself.
     """
-    table = Table(staged.sparkSession, path)
+    table = Table(staged.sparkSession, path, partition_by=MONTH)
+    period = parse_period(F.col("period_label"))
+    month = dict(zip(MONTH, (F.year(period), F.month(period))))
     content = [name for name in staged.columns if name != "received_at"]
     fingerprint = F.unhex(F.sha2(F.to_json(F.struct(*content)), 256))
 
     def unseen(batch: DataFrame) -> DataFrame:
         lines = batch.groupBy(*content).agg(F.min("received_at").alias("received_at"))
-        lines = lines.withColumn("fingerprint", fingerprint)
-        if not table.exists():
-            return lines
-        files = broadcast_if_small(batch.select("source_file").distinct())
-        seen = table.read().join(files, "source_file", "left_semi").select("fingerprint")
-        return lines.join(seen, "fingerprint", "left_anti").select(*lines.columns)
+        lines = lines.withColumns({"fingerprint": fingerprint, **month})
+        if table.exists():
+            files = broadcast_if_small(batch.select("source_file").distinct())
+            stored = in_months_of(table.read(), batch.withColumns(month))
+            seen = stored.join(files, "source_file", "left_semi").select("fingerprint")
+            lines = lines.join(seen, "fingerprint", "left_anti").select(*lines.columns)
+        return lines.hint("rebalance", *MONTH)
 
     return start_into(staged, table, unseen, interval)
 

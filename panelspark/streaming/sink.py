@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelspark.sources.store import Table
@@ -10,6 +11,12 @@ from panelspark.sources.store import Table
 COMPACT_ABOVE = 64
 
 
+def in_months_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The partitions by ``ref_year`` and ``ref_month`` that a batch has rows of; null is one."""
+    month = F.coalesce(F.col("ref_year") * 100 + F.col("ref_month"), F.lit(-1))
+    return stored.where(month.isin(batch.agg(F.collect_set(month)).first()[0]))
+
+
 def start_into(
     stream: DataFrame,
     table: Table,
@@ -20,6 +27,7 @@ def start_into(
 
     The batch's number is committed together with its rows, so a batch that Spark replays after a
     stop is recognised. The checkpoint lies in the table's folder, so the two cannot drift apart.
+    The table is compacted as it goes, so a read never combines many batches.
     With an ``interval`` such as ``"5 minutes"`` the query keeps running; without, it works off
     what has arrived and ends.
     """
@@ -28,8 +36,7 @@ def start_into(
     def write(batch: DataFrame, number: int) -> None:
         if number > table.mark("stream_batch", -1):
             store(changes(batch), stream_batch=number)
-            if table.key:
-                table.compact(COMPACT_ABOVE)
+            table.compact(COMPACT_ABOVE)
         else:
             # The state of an aggregation advances only if its batch is computed.
             batch.write.format("noop").mode("append").save()

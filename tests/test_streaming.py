@@ -1,5 +1,6 @@
 """The streams reach the same table whatever the order, the batching and the stops."""
 
+import re
 from random import Random
 
 import pytest
@@ -11,10 +12,11 @@ from panelspark.sources.facts import FactTable
 from panelspark.sources.store import Table
 from panelspark.sources.tables import stream_table
 from panelspark.streaming import sink
-from panelspark.streaming.deliveries import delivery_log, start_loading
+from panelspark.streaming.deliveries import delivery_log, loaded_files, start_loading
+from panelspark.streaming.lines import start_unique_lines
 from panelspark.streaming.summaries import start_load_activity
 from tests import odd_tables
-from tests.compare import assert_rows, rows_of, table_rows
+from tests.compare import assert_rows, physical_plan, rows_of, table_rows
 from tests.stops import stop_at
 
 STREAMS = [
@@ -58,9 +60,10 @@ def test_stale_and_emptied_deliveries_are_logged_and_replace_nothing(spark, tmp_
         odd_tables.write_table(path, "extract_files", [delivery])
 
     deliver(1, 2025, "Município;A;B\nX;1;0,5")
-    # A stop after the facts are replaced but before the delivery is logged.
-    with stop_at(2), pytest.raises(StreamingQueryException, match="stopped by the test"):
-        streams.stream_load_extracts(spark, tmp_path, output)
+    # Stops after the facts are replaced, and after their origin is noted but not yet logged.
+    for commit in (2, 3):
+        with stop_at(commit), pytest.raises(StreamingQueryException, match="stopped by the test"):
+            streams.stream_load_extracts(spark, tmp_path, output)
     deliver(2, 2024, "Município;A\nX;2")
     deliver(3, 2026, "Município;A\n")
     assert_rows(streams.stream_load_extracts(spark, tmp_path, output), [(name, 1, 1, 1, None)])
@@ -95,3 +98,48 @@ def test_running_stream_compacts_its_table(spark, odd_dir, tmp_path, monkeypatch
     days, expected = Table(spark, tmp_path / "days"), streams.stream_load_activity(spark, odd_dir)
     assert (days.mark("stream_batch"), days.batch_count()) == (3, 2)
     assert_rows(days.read().select(*expected.columns), rows_of(expected))
+
+
+@pytest.fixture
+def history_read(monkeypatch):
+    """Compact early, and count the stored rows that each batch reads after pruning partitions."""
+    counts, prune = [], sink.in_months_of
+
+    def counting(stored, batch):
+        pruned = prune(stored, batch)
+        counts.append(pruned.count())
+        assert not counts[-1] or re.search("PartitionFilters: .*ref_month", physical_plan(pruned))
+        return pruned
+
+    monkeypatch.setattr(sink, "COMPACT_ABOVE", 2)
+    for module in ("sink", "lines"):
+        monkeypatch.setattr(f"panelspark.streaming.{module}.in_months_of", counting)
+    return counts
+
+
+def one_row_per_batch(spark, folder, source: str, rows: list[tuple]):
+    for part, row in enumerate(rows):
+        odd_tables.write_table(folder / f"{source}.parquet" / f"{part}.parquet", source, [row])
+    return stream_table(spark, folder, source, bytes_per_batch=1)
+
+
+def test_many_small_deliveries_read_little_and_leave_few_folders(spark, tmp_path, history_read):
+    rows = [
+        (n, f"amb_qtd_aprovada_{n}_0{n % 4 + 1}2024.csv", odd_tables.START, "Município;A\nX;1")
+        for n in range(8)
+    ]
+    table = FactTable(spark, tmp_path / "facts")
+    stream = one_row_per_batch(spark, tmp_path, "extract_files", rows)
+    start_loading(stream, table).awaitTermination()
+    assert_rows(loaded_files(table), [(name, n, 1, 1, None) for n, name, *_ in rows])
+    assert len(history_read) == 8 and max(history_read) == 1
+    for part in ("", "origins", "deliveries"):
+        assert 1 <= Table(spark, tmp_path / "facts" / part).batch_count() <= 2
+
+
+def test_many_single_lines_read_little_and_leave_few_folders(spark, tmp_path, history_read):
+    rows = [("f", n, f"0{n % 4 + 1}/2024", "m", "X", [], "1", odd_tables.START) for n in range(8)]
+    stream = one_row_per_batch(spark, tmp_path, "wide_rows", [*rows, rows[0]])
+    start_unique_lines(stream, tmp_path / "lines").awaitTermination()
+    table = Table(spark, tmp_path / "lines")
+    assert table.read().count() == 8 and table.batch_count() <= 2 and max(history_read) <= 2
