@@ -70,7 +70,7 @@ def _search_home(blocks: DataFrame, pivots: np.ndarray, count: int, tolerance: f
     """Add each vector's best matches in its own block, and the cells in ``reach`` of better."""
 
     def search(block: pd.DataFrame) -> pd.DataFrame:
-        found = _best_matches(block, block, count)
+        found = best_matches(block, block, count)
         to_beat = np.stack(found["similarity"].to_numpy()).min(axis=1) + tolerance
         return found.assign(reach=_cells_in_reach(block, to_beat, pivots))
 
@@ -89,7 +89,7 @@ def _search_away(home: DataFrame, count: int, block_rows: int) -> DataFrame:
     def search(visitors: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
         if visitors.empty or members.empty:
             return pd.DataFrame()
-        return _best_matches(visitors, members, count)[_FOUND]
+        return best_matches(visitors, members, count)[_FOUND]
 
     address = F.struct("cell", "block")
     trips = home.select("id", "vector", address.alias("own"), F.explode("reach").alias("cell"))
@@ -117,7 +117,7 @@ def _closeness(vectors: pd.Series, others: np.ndarray) -> np.ndarray:
     return np.stack(vectors.to_numpy()) @ others.T
 
 
-def _best_matches(seekers: pd.DataFrame, members: pd.DataFrame, count: int) -> pd.DataFrame:
+def best_matches(seekers: pd.DataFrame, members: pd.DataFrame, count: int) -> pd.DataFrame:
     """Add to each seeker its closest members, as arrays ``peer`` and ``similarity``.
 
     A seeker that is listed as its own peer, for lack of others, has a similarity of minus infinity.

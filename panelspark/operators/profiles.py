@@ -8,8 +8,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelspark.operators.cell_search import approximate_neighbours
 from panelspark.operators.facts import sum_by
-from panelspark.operators.neighbours import nearest_neighbours
 from panelspark.operators.scaling import evaluate_once
 from panelspark.sources.workspace import materialize
 
@@ -40,17 +40,17 @@ def _category_shares(facts: DataFrame) -> tuple[DataFrame, Column]:
     return listed.select("entity_code", "qty", shares.alias("shares")), categories
 
 
-def similar_entities(facts: DataFrame, count: int = 5, tolerance: float = 1e-4) -> DataFrame:
+def similar_entities(facts: DataFrame, count: int = 5, tolerance: float = 1e-3) -> DataFrame:
     """Each place's closest peers by the cosine of their category quantities.
 
-    A closer peer is missed only if it is closer by at most ``tolerance``.
+    Nearly all peers are within ``tolerance`` of the place's true last one.
     """
     places, _ = _category_shares(facts)
     unit = F.transform("shares", lambda share: share / F.col("length"))
     vectors = evaluate_once(places, length=_length(F.col("shares"))).select(
         F.col("entity_code").alias("id"), unit.alias("vector")
     )
-    return nearest_neighbours(materialize(vectors), count, tolerance).select(
+    return approximate_neighbours(vectors, count, tolerance).pairs.select(
         F.col("id").alias("entity_code"),
         F.col("rank_no").alias("peer_rank"),
         F.col("peer").alias("peer_code"),

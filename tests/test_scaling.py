@@ -2,10 +2,12 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from panelspark.operators.cell_search import approximate_neighbours
 from panelspark.operators.neighbours import nearest_neighbours
 from panelspark.operators.ordering import with_positions
 from panelspark.operators.quantiles import exact_quantiles
@@ -81,3 +83,22 @@ def test_neighbours_across_many_blocks(spark, rows, copies):
     found = nearest_neighbours(vectors, 5, block_rows=32)
     assert_rows(found.select("id", "rank_no", "similarity"), expected)
     assert found.select("id", "peer").distinct().count() == len(expected)
+
+
+@pytest.mark.parametrize("rows, copies", [(3, 0), (20_000, 0), (20_000, 7_000)])
+def test_approximate_neighbours_are_near_the_true_ones_at_little_cost(spark, rows, copies):
+    random = np.random.default_rng(rows)
+    profiles = random.lognormal(0, 2, (6, 51))
+    points = profiles[random.integers(6, size=rows)] * random.lognormal(0, 0.5, (rows, 51))
+    points[:copies] = points[0]
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    vectors = spark.createDataFrame(pa.table({"id": range(rows), "vector": points.tolist()}))
+    search = approximate_neighbours(vectors, 5)
+    found, count = search.pairs.toArrow().to_pandas(), min(5, rows - 1)
+    assert len(found.query("id != peer").drop_duplicates(["id", "peer"])) == count * rows
+    assert np.allclose(found.similarity, (points[found.id] * points[found.peer]).sum(axis=1))
+
+    checked = found[found.id % 20 == 0]
+    last = np.sort(points[::20] @ points.T, axis=1)[:, -count - 1]
+    assert np.mean(checked.similarity >= last[checked.id // 20] - 1e-3) >= 0.93
+    assert search.comparisons_per_vector <= 3_000
