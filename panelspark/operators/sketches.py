@@ -1,10 +1,8 @@
 """Estimates with a stated error, from summaries whose size does not grow with the table."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.domain import PERCENTILES
@@ -51,56 +49,13 @@ def cell_percentiles(
     return rows.select("category", "pctl", "fact_rows", "qty")
 
 
-def _heavy_in_chunk(batches: list[pa.RecordBatch], count: int, error: float) -> pa.Table:
-    """A chunk's noticeable sums per category and code, and the rest of each under a null code."""
-    sums = (
-        pa.Table.from_batches(batches)
-        .group_by(["category", "entity_code"], use_threads=False)
-        .aggregate([("qty", "sum")])
-        .to_pandas(strings_to_categorical=True)
-    )
-    by_category = sums.groupby("category", observed=True)["qty_sum"]
-    noticeable = sums["qty_sum"] > by_category.transform("sum") * error
-    leading = by_category.rank(method="first", ascending=False) <= count
-    codes = np.where(noticeable | leading, sums["entity_code"], None)
-    kept = sums.groupby(["category", codes], observed=True, dropna=False)["qty_sum"].sum()
-    columns = [pa.array(column, from_pandas=True) for _, column in kept.reset_index().items()]
-    return pa.table(columns, names=batches[0].schema.names).cast(batches[0].schema)
-
-
-def heavy_entities(
-    facts: DataFrame, count: int = 5, error: float = 0.001, chunk_rows: int = 2_000_000
-) -> DataFrame:
-    """Each category's leading places, with sums short by at most ``error`` of the category's.
+def heavy_entities(facts: DataFrame, count: int = 5) -> DataFrame:
+    """Each category's leading places. The sums are exact, which costs no more than a sketch would.
 
-    This is lossy counting. From each chunk of rows a task passes on only the sums above ``error``
-    of the chunk's category total, so about ``1 / error`` rows per category are shuffled instead of
-    one per place. What a place loses over all chunks stays within the same share of the whole.
+    Tasks sum before they shuffle, and each passes on only its own leaders.
     """
-
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk, rows = [], 0
-        for batch in batches:
-            chunk.append(batch)
-            rows += batch.num_rows
-            if rows >= chunk_rows:
-                yield from _heavy_in_chunk(chunk, count, error).to_batches()
-                chunk, rows = [], 0
-        if rows:
-            yield from _heavy_in_chunk(chunk, count, error).to_batches()
-
-    cells = facts.where(F.col("qty") > 0).select("category", "entity_code", "qty")
-    kept = cells.mapInArrow(summarize, "category string, entity_code string, qty bigint")
-    # Every row also counts under the null code, which thus holds the category's exact total.
-    codes = F.explode(F.array_distinct(F.array(F.lit(None), "entity_code"))).alias("entity_code")
-    counted = kept.select("category", codes, "qty")
-    sums = counted.groupBy("category", "entity_code").agg(F.sum("qty").alias("est_qty"))
-    total_first = [F.desc("est_qty"), F.asc_nulls_first("entity_code")]
-    leaders = top_per_group(sums, ["category"], total_first, count + 1)
-    return leaders.select(
-        "category",
-        (F.col("rank_no") - 1).alias("rank_no"),
-        "entity_code",
-        "est_qty",
-        F.max("est_qty").over(Window.partitionBy("category")).alias("category_qty"),
-    ).where(F.isnotnull("entity_code"))
+    producing = facts.where(F.col("qty") > 0)
+    sums = producing.groupBy("category", "entity_code").agg(F.sum("qty").alias("est_qty"))
+    totals = sums.groupBy("category").agg(F.sum("est_qty").alias("category_qty"))
+    leaders = top_per_group(sums, ["category"], [F.desc("est_qty"), "entity_code"], count)
+    return leaders.select("category", "rank_no", "entity_code", "est_qty").join(totals, "category")

@@ -29,9 +29,9 @@ def approx_cell_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_entities(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """The places with the greatest quantity in each category, without summing every place.
+    """The places with the greatest quantity in each category, for a quick look at a large table.
 
-    ``est_qty`` is short by at most 0.1 percent of the exact ``category_qty``.
+    ``est_qty`` is a place's sum and ``category_qty`` that of its category.
     """
     return sketches.heavy_entities(inputs.coded(spark, data_dir), count)
 

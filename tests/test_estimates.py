@@ -13,7 +13,7 @@ from panelspark.operators.facts import fact_month
 from panelspark.operators.under_reporting import under_reporting_scores
 from panelspark.plans import exploration, inputs, quality, trends
 from panelspark.sources.store import Table
-from panelspark.sources.tables import read_table
+from panelspark.sources.tables import SCHEMAS, read_table
 from tests.compare import assert_rows, rows_of, table_rows
 
 PAIR = ["entity_code", "category"]
@@ -94,7 +94,7 @@ def test_heavy_entities_among_many_small_ones(spark):
     codes = np.concatenate([random.zipf(1.2, 30_000) % 9_000, random.integers(0, 9_000, 30_000)])
     facts = pd.DataFrame({"category": np.repeat(["skewed", "flat"], 30_000), "qty": 3})
     facts = facts.assign(entity_code=codes.astype(str)).sample(frac=1, random_state=1)
-    found = sketches.heavy_entities(spark.createDataFrame(facts), chunk_rows=1_000)
+    found = sketches.heavy_entities(spark.createDataFrame(facts))
     assert_heavy(found.toPandas(), facts)
 
 
@@ -201,3 +201,27 @@ def test_planted_under_reporting_comes_out_near_the_top(spark, sample_dir):
     scores = under_reporting_scores(facts, *registers).withColumn("planted", planted).toPandas()
     reporting = scores[scores.qty > 0]
     assert reporting.priority.rank(pct=True)[reporting.planted].mean() < 0.05
+    ahead = scores[scores.priority < scores.priority[scores.planted].median()]
+    assert not set(ahead.finding) & {"recoded", "not_started", "normal"}
+
+
+def test_a_silent_place_comes_first_and_a_recoded_one_does_not_count(spark):
+    months = {
+        ("100001", "Recoded"): range(1, 7),
+        ("100002", " RECODED"): range(7, 13),
+        ("100003", "Shared"): range(1, 11),
+        ("100004", "Shared"): range(1, 13),
+        ("100005", "Founded"): range(4, 13),
+    }
+    rows = [(*place, 2024, month, 50) for place, own in months.items() for month in own]
+    columns = "entity_code string, entity_name string, ref_year int, ref_month int, qty bigint"
+    register = [(*place, "a1") for place in months]
+    scores = under_reporting_scores(
+        spark.createDataFrame(rows, columns),
+        spark.createDataFrame([], SCHEMAS["population"]),
+        spark.createDataFrame(register, SCHEMAS["municipalities"]),
+    )
+    first = scores.where("score > 0").select("priority", "entity_code", "ref_month", "finding")
+    assert_rows(first, [(1, "100003", 11, "silent"), (2, "100003", 12, "silent")])
+    findings = [("normal", 43), ("recoded", 12), ("not_started", 3), ("silent", 2)]
+    assert_rows(scores.groupBy("finding").count(), findings)
