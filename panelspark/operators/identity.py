@@ -1,5 +1,9 @@
 """Which place is which, when places share, change or lack names and codes."""
 
+from itertools import pairwise
+from os.path import commonprefix
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +16,8 @@ from panelspark.operators.facts import MONTH, sum_by
 from panelspark.operators.scaling import evaluate_once, with_group_totals
 from panelspark.sources.workspace import materialize
 
+_HASH_BASE, _HASH_PRIME = 1_000_000_007, 2**61 - 1
+
 
 def _with_trimmed_names(grouped: DataFrame) -> DataFrame:
     """Trim names and drop blank ones. Call it after grouping: a spelling recurs on many facts."""
@@ -53,11 +59,39 @@ def name_history(facts: DataFrame) -> DataFrame:
 
 
 def _deletion_keys(name: Column) -> Column:
-    """Hashes of a name and of the name less each one character."""
-    positions = F.sequence(F.lit(1), F.length(name) + 1)
-    return F.array_distinct(
-        F.transform(positions, lambda at: F.xxhash64(F.overlay(name, F.lit(""), at, 1)))
-    )
+    """Polynomial hashes of a name and of the name less each one character, in linear time."""
+
+    def keys_of(text: str) -> list[int]:
+        prefixes = [0]
+        for char in text:
+            prefixes.append((prefixes[-1] * _HASH_BASE + ord(char) + 1) % _HASH_PRIME)
+        whole, weight = prefixes[-1], 1
+        keys = {whole}
+        for through, before in pairwise(reversed(prefixes)):
+            keys.add((whole + (before - through) * weight) % _HASH_PRIME)
+            weight = weight * _HASH_BASE % _HASH_PRIME
+        return list(keys)
+
+    @F.arrow_udf("array<bigint>")
+    def deletion_keys(names: pa.Array) -> pa.Array:
+        return pa.array([keys_of(text or "") for text in names.to_pylist()], pa.list_(pa.int64()))
+
+    return deletion_keys(name)
+
+
+def _one_edit_apart(left: Column, right: Column) -> Column:
+    """Spark's ``levenshtein`` takes time quadratic in the length, even with a threshold."""
+
+    def is_near(first: str, second: str) -> bool:
+        short, long = sorted((first, second), key=len)
+        at = len(commonprefix([short, long]))
+        return short != long and short[at + (len(short) == len(long)) :] == long[at + 1 :]
+
+    @F.arrow_udf("boolean")
+    def one_edit_apart(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
+        return pa.array(map(is_near, firsts.to_pylist(), seconds.to_pylist()), pa.bool_())
+
+    return one_edit_apart(left, right)
 
 
 def _near_matches(wanted: DataFrame, register: DataFrame) -> DataFrame:
@@ -77,7 +111,7 @@ def _near_matches(wanted: DataFrame, register: DataFrame) -> DataFrame:
         .distinct()
         .join(wanted, "wanted_id")
         .join(known.withColumnRenamed("folded", "known"), "known_id")
-        .where(F.levenshtein("folded", "known", 1) == 1)
+        .where(_one_edit_apart(F.col("folded"), F.col("known")))
         .groupBy("folded")
         .agg(F.sum("matches").alias("matches"), F.min("code").alias("code"))
     )

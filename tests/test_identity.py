@@ -54,6 +54,14 @@ def test_no_near_match_is_missed_among_all_short_names(spark):
     assert_rows(identity.resolve_missing_codes(facts, places), expected)
 
 
+def test_very_long_names_are_matched_whole(spark):
+    name = "".join(map(str, range(20_000))).replace("0", "x")
+    columns = "entity_name string, entity_code string"
+    facts = spark.createDataFrame([(name[:-1], None), (name[:-2], None)], columns)
+    found = identity.resolve_missing_codes(facts, spark.createDataFrame([(name, "1")], columns))
+    assert_rows(found.select("method", "entity_code"), [("near", "1"), ("unmatched", None)])
+
+
 def test_long_chain_and_a_crowded_name_each_form_one_group(spark):
     chain = [f"c{step * 37 % 200:03d}" for step in range(200)]
     crowd = [f"s{number:03d}" for number in range(500)]
