@@ -1,12 +1,13 @@
 """The Spark session and the sets of input tables that the tests share."""
 
 import os
+from functools import partial
 
 import pytest
 
 from panelspark.session import build_session
 from panelspark.sources.tables import SCHEMAS
-from tests import odd_tables, worked_example
+from tests import by_hand, odd_tables, worked_example
 
 
 @pytest.fixture(scope="session")
@@ -56,6 +57,12 @@ def folder(tmp_path):
     return worked_example.write_folder(tmp_path / "extracts")
 
 
+@pytest.fixture
+def answer(spark, tmp_path):
+    """Run a query by name on a few rows given per table."""
+    return partial(by_hand.answer, spark, tmp_path)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
