@@ -30,10 +30,7 @@ def main(data_dir: str) -> None:
             if query.__module__ == topic.__name__:
                 section(f"\n### {name}", query)
                 listing("Parameters", list(inspect.signature(query).parameters)[2:])
-                columns = query(spark, data_dir).columns
-                if name == "stacked_extracts":
-                    columns = [*columns[:2], "one per header"]
-                listing("Columns", columns)
+                listing("Columns", query(spark, data_dir).columns)
 
 
 if __name__ == "__main__":
