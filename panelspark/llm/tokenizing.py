@@ -1,6 +1,6 @@
 """Turning batches of texts into token ids with the ``tokenizers`` library, inside a task."""
 
-import itertools
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,13 @@ from panelspark.llm.arrays import bounds_of, ranges
 from panelspark.llm.words import as_strings, is_ascii_alphanumeric, is_space, utf8_bytes
 
 _MEMO_BYTES = 12 << 20
-_PIECES_PER_CALL = 256
+_PIECES_PER_CALL, _WORDS_PER_STRING = 512, 64
+# Pieces that the byte-level pattern is sure to leave whole: Latin letters, after at most one blank.
+_ONE_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
+# Byte-level tokens spell a printable byte as itself, and the others as the characters from 256 on.
+_PRINTABLE = np.isin(range(256), [ord(letter) for letter in pre_tokenizers.ByteLevel.alphabet()])
+_SPELLING = np.where(_PRINTABLE, range(256), 255 + np.cumsum(~_PRINTABLE)).astype("<u2")
+_GLUE = chr(_SPELLING[0])
 
 
 class Encoder:
@@ -39,7 +45,12 @@ class Encoder:
             and isinstance(model, models.BPE)
             and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
             and vocabulary.keys() >= set(splitter.alphabet())
+            and [token for token in vocabulary if _GLUE in token] == [_GLUE]
         )
+        if self._by_piece:
+            # No piece comes twice, and the library never frees the cache of a discarded model.
+            model._resize_cache(0)
+        self._merges_only = Tokenizer(model)
         self._token_bytes = np.zeros(self.n_ids, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self._forget()
@@ -48,17 +59,13 @@ class Encoder:
         """The ids of non-null texts end to end, and their bounds."""
         if self._by_piece and not self._holds_added_token(texts):
             return self._encode_by_piece(texts)
-        ids = [self._ids(text) for text in texts.to_pylist()]
+        ids = [_ids(self._tokenizer, text) for text in texts.to_pylist()]
         return np.concatenate(ids), bounds_of([len(own) for own in ids])
 
     def _holds_added_token(self, texts: pa.Array) -> bool:
         data = utf8_bytes(texts)[0].tobytes()
         return any(token.encode() in data for token in self._added)
 
-    def _ids(self, text: str | list[str]) -> np.ndarray:
-        options = {"is_pretokenized": isinstance(text, list), "add_special_tokens": False}
-        return np.array(self._tokenizer.encode(text, **options).ids, np.uint32)
-
     def _forget(self) -> None:
         self._pieces = pa.array([], pa.string())
         self._piece_ids = np.zeros(0, np.uint32)
@@ -69,28 +76,53 @@ class Encoder:
             self._forget()
         data, text_bounds = utf8_bytes(texts)
         cuts = _safe_cuts(data, text_bounds)
-        known = len(self._pieces)
-        coded = pa.concat_arrays([self._pieces, as_strings(data, cuts)]).dictionary_encode()
-        self._learn(coded.dictionary[known:])
-        self._pieces = coded.dictionary
-
-        pieces = coded.indices.to_numpy()[known:]
-        starts = self._piece_bounds.take(pieces)
-        counts = self._piece_bounds.take(pieces + 1) - starts
+        coded = as_strings(data, cuts).dictionary_encode()
+        entries, pieces = self._memo_entries(coded.dictionary), coded.indices.to_numpy()
+        starts = self._piece_bounds[entries].take(pieces)
+        counts = self._piece_bounds[entries + 1].take(pieces) - starts
         bounds = bounds_of(counts)[np.searchsorted(cuts, text_bounds)]
         return self._piece_ids.take(ranges(starts, counts)), bounds
 
-    def _learn(self, pieces: pa.Array) -> None:
+    def _memo_entries(self, distinct: pa.Array) -> np.ndarray:
+        """Where the memo has each of some distinct pieces, after learning those that it lacked."""
+        wanted_as = pc.index_in(self._pieces, distinct).fill_null(-1).to_numpy()
+        known = np.flatnonzero(wanted_as >= 0)
+        entries = np.full(len(distinct), -1)
+        entries[wanted_as[known]] = known
+        new = np.flatnonzero(entries < 0)
+        is_word = np.asarray(pc.match_substring_regex(distinct.take(new), _ONE_WORD))
+        for chosen, encode in ((new[is_word], self._word_ids), (new[~is_word], self._other_ids)):
+            entries[chosen] = len(self._pieces) + np.arange(len(chosen))
+            self._learn(distinct.take(chosen), encode)
+        return entries
+
+    def _word_ids(self, words: pa.Array) -> np.ndarray:
+        """Glue words together with a byte that no merge involves: a string has a fixed cost."""
+        data, bounds = utf8_bytes(words, after=b"\0")
+        spelt = _SPELLING.take(data).tobytes().decode("utf-16-le")
+        starts = bounds[:-1:_WORDS_PER_STRING].tolist()
+        strings = [spelt[start:end] for start, end in zip(starts, [*starts[1:], None])]
+        ids = _ids(self._merges_only, strings)
+        return ids[ids != self._merges_only.token_to_id(_GLUE)]
+
+    def _other_ids(self, pieces: pa.Array) -> np.ndarray:
+        return _ids(self._tokenizer, pieces.to_pylist())
+
+    def _learn(self, pieces: pa.Array, encode: Callable[[pa.Array], np.ndarray]) -> None:
         """Encode new pieces; the bytes that their tokens stand for show where each piece ends."""
-        calls = itertools.pairwise(range(0, len(pieces) + _PIECES_PER_CALL, _PIECES_PER_CALL))
-        strings = pieces.to_numpy(zero_copy_only=False)
-        known = len(self._piece_ids)
-        new = (self._ids(strings[start:end].tolist()) for start, end in calls)
+        known, calls = len(self._piece_ids), range(0, len(pieces), _PIECES_PER_CALL)
+        new = (encode(pieces.slice(start, _PIECES_PER_CALL)) for start in calls)
         self._piece_ids = np.concatenate([self._piece_ids, *new])
         token_ends = np.cumsum(self._token_bytes[self._piece_ids[known:]])
         piece_ends = np.cumsum(pc.binary_length(pieces).to_numpy())
         ends = known + np.searchsorted(token_ends, piece_ends, "right")
         self._piece_bounds = np.concatenate([self._piece_bounds, ends])
+        self._pieces = pa.concat_arrays([self._pieces, pieces])
+
+
+def _ids(tokenizer: Tokenizer, text: str | list[str]) -> np.ndarray:
+    options = {"is_pretokenized": isinstance(text, list), "add_special_tokens": False}
+    return np.array(tokenizer.encode_batch_fast([text], **options)[0].ids, np.uint32)
 
 
 def _safe_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
