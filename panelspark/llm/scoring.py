@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.llm.arrays import as_lists, sums_within
+from panelspark.llm.sizing import bound_arrow_batches
 from panelspark.llm.words import chunks, split_words, text_function, text_or_empty
 from panelspark.sources.workspace import materialize
 
@@ -52,6 +53,7 @@ def count_events(
                     seen = pc.multiply(uses, weight)
                     yield pa.record_batch({"key": keys, "uses": uses, "seen": seen})
 
+    bound_arrow_batches(docs.sparkSession)
     text = F.make_valid_utf8(text_or_empty(text_column)).alias("text")
     texts = docs.select(text, F.coalesce(learn_from, F.lit(False)).alias("learnt"))
     counts = texts.mapInArrow(count, "key bigint, uses bigint, seen bigint").groupBy("key")

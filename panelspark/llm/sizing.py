@@ -3,13 +3,23 @@
 import math
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 _ROW_BYTES = 64
 _TICKETS = 1 << 53
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Send texts to Python in batches of 8 MB, unless the session has chosen a size itself.
+
+    Every task holds a batch several times over outside the JVM's heap, and the default is 64 MB.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, 8 << 20)
+
+
 def row_bytes(text: Column | str) -> Column:
     """What a row with this text weighs; an empty one is not free."""
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + _ROW_BYTES

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from panelspark.llm import framing
 from panelspark.llm.arrays import bounds_of
-from panelspark.llm.sizing import part_count, total_bytes
+from panelspark.llm.sizing import bound_arrow_batches, part_count, total_bytes
 from panelspark.llm.tokenizing import Encoder
 from panelspark.llm.words import chunks, text_or_empty
 from panelspark.operators.ordering import with_positions
@@ -55,6 +55,7 @@ def write_token_records(
     complete.
     """
     spark = docs.sparkSession
+    bound_arrow_batches(spark)
     uri = folder_uri(spark, folder)
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 

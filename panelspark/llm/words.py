@@ -10,10 +10,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.llm.arrays import bounds_of, eight_bytes, mix, owners_of, ranges
+from panelspark.llm.sizing import bound_arrow_batches
 
 WORD = r"[^\x20\x09-\x0D]+"
 CHUNK_BYTES = 1 << 20
@@ -139,6 +140,7 @@ def text_function(
             for rows in chunks(texts, chunk_bytes):
                 yield compute(texts[rows])
 
+    bound_arrow_batches(SparkSession.active())
     # The mark keeps the optimizer from copying the costly call into filters on its result.
     function = F.arrow_udf(apply, result_type).asNondeterministic()
     return lambda column: function(F.make_valid_utf8(text_or_empty(column)))
