@@ -11,15 +11,16 @@ from panelspark.llm import queries
 from panelspark.llm.decontamination import decontaminate
 from panelspark.llm.mixing import mix_sources
 from panelspark.llm.near_duplicates import drop_near_duplicates
-from panelspark.llm.tables import labelled_texts, read_table
-from panelspark.llm.toxicity import drop_toxic, train_scorer
+from panelspark.llm.tables import read_table
+from panelspark.llm.toxicity import drop_toxic, labelled_texts, train_scorer
 from panelspark.sources.paths import literal_path
 from panelspark.sources.workspace import output_folder
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that a network trained on the labels accepts; null and empty texts stay."""
-    return drop_toxic(docs, train_scorer(labelled_texts(spark, sf_dir)))
+    examples, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return drop_toxic(docs, train_scorer(labelled_texts(examples, labels)))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from panelspark.llm.near_duplicates import similarity_classes
 from panelspark.llm.quality import score_quality
 from panelspark.llm.scoring import score_texts, unigram_model
 from panelspark.llm.substrings import remove_repeats
-from panelspark.llm.tables import fold, labelled_texts, read_table, tokenizer_file
+from panelspark.llm.tables import fold, read_table, tokenizer_file
 from panelspark.sources.workspace import output_folder
 
 MIX = {"weights": (5, 2, 1), "scale": 1.5, "max_epochs": 2}
@@ -105,8 +105,8 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of being toxic; the labels of a third are held out."""
     held_out = fold(3).eqNullSafe(1)
-    scorer = toxicity.train_scorer(labelled_texts(spark, data_dir).where(~held_out))
-    docs = read_table(spark, data_dir, "documents")
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    scorer = toxicity.train_scorer(toxicity.labelled_texts(docs, labels.where(~held_out)))
     scored = docs.select("doc_id", held_out.alias("held_out"), scorer("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
 

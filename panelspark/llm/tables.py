@@ -5,7 +5,6 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.operators.scaling import broadcast_if_small
 from panelspark.sources.paths import literal_path
 
 
@@ -14,12 +13,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{literal_path(data_dir)}/{name}.parquet")
 
 
-def labelled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``doc_id``, ``text`` and ``toxic`` of the documents that have a row of labels."""
-    labels = broadcast_if_small(read_table(spark, data_dir, "labels").select("doc_id", "toxic"))
-    return read_table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
-
-
 def fold(n_folds: int) -> Column:
     """The fold of a document: the CRC-32 of its id as text, modulo ``n_folds``."""
     return F.crc32(F.col("doc_id").cast("string")) % n_folds

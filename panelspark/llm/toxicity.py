@@ -20,11 +20,24 @@ from panelspark.llm import toxicity_network
 from panelspark.llm.lsh_forest import Forest
 from panelspark.llm.sizing import bounded_sample, row_bytes
 from panelspark.llm.words import chunks, text_function, text_or_empty
+from panelspark.operators.scaling import broadcast_if_small
 
 Scorer = Callable[[Column | str], Column]
 THRESHOLD = 0.7
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, max_labels: int = 200_000) -> DataFrame:
+    """``text`` and ``toxic`` of the labelled documents; of each kind about ``max_labels`` at most.
+
+    That is more than training takes, and few enough labels to meet the texts without a shuffle.
+    """
+    labels = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
+    counts = dict(labels.groupBy("toxic").count().collect())
+    own_count = F.when(F.col("toxic"), counts.get(True, 1)).otherwise(counts.get(False, 1))
+    drawn = labels.where(F.pmod(F.xxhash64("doc_id"), own_count) < max_labels)
+    return docs.select("doc_id", "text").join(broadcast_if_small(drawn), "doc_id").drop("doc_id")
+
+
 def train_scorer(
     labelled: DataFrame,
     *,

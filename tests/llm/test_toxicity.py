@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from panelspark.llm.toxicity import THRESHOLD, drop_toxic, train_scorer
+from panelspark.llm.toxicity import THRESHOLD, drop_toxic, labelled_texts, train_scorer
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import documents, frame, prose, random_words
 
@@ -55,6 +55,14 @@ def test_harmless_words_of_a_much_copied_toxic_text_are_no_evidence(spark, score
     assert scores(spark, scorer, ["ka harmless rarity lo harmless mi"])[0] < 0.5
 
 
+def test_of_many_labels_the_rare_kind_is_kept_whole(spark):
+    labels = [(n, int(n < 20)) for n in range(1000)] + [(1000, None), (None, 1), (5000, 1)]
+    labels = frame(spark, labels, "doc_id bigint, toxic int")
+    examples = labelled_texts(documents(spark, ["a"] * 1001), labels, max_labels=100)
+    counts = dict(examples.groupBy("toxic").count().collect())
+    assert counts == {True: 20, False: pytest.approx(100, abs=30)}
+
+
 def test_odd_rows(odd_docs, scorer):
     for text, score in odd_docs.select("text", scorer("text")).collect():
         assert 0 < score < THRESHOLD if (text or "").strip() else score == 0
