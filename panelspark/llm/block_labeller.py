@@ -21,15 +21,15 @@ _VECTOR, _STATE = 24, 16
 
 
 def block_vectors(
-    pages: Sequence[Sequence[Block]], names: Sequence[str]
+    pages: Sequence[Sequence[Block]], groups: Sequence[frozenset[str]]
 ) -> tuple[np.ndarray, np.ndarray]:
-    """A row for each block, which starts with a flag for each of the ``names``, and page bounds."""
+    """A row per block, first with a flag for each of some ``groups`` of names, and page bounds."""
     blocks = [block for page in pages for block in page]
     bounds = bounds_of([len(page) for page in pages])
 
     paths: dict[frozenset[str], int] = {}
     path_of = [paths.setdefault(block.element.path, len(paths)) for block in blocks]
-    flags = np.array([[name in path for name in names] for path in paths], bool)
+    flags = np.array([[not path.isdisjoint(names) for names in groups] for path in paths])
 
     words = split_words(pa.array([block.text for block in blocks], pa.string()))
     buckets = (words.hashes() >> 64 - _WORD_BITS).view(np.int64)
@@ -39,7 +39,10 @@ def block_vectors(
     size, linked, parent, grandparent, depth, fork, ended = np.array(list(map(_measures, blocks))).T
     page_size = np.bincount(owners_of(bounds), size)[owners_of(bounds)]
     climbed = np.where(ranges(0, np.diff(bounds)) > 0, np.roll(depth, 1) - fork, 0)
-    shape = [np.log(size) / 3 - 1, linked / size, parent / page_size, grandparent / page_size]
+    _, family = np.unique([id(block.element.parent) for block in blocks], return_inverse=True)
+    siblings = np.bincount(family, size - linked)[family]
+    shares = [part / page_size for part in (size, siblings, parent, grandparent)]
+    shape = [np.log(size) / 3 - 1, linked / size, *shares]
     moves = [np.minimum(steps, 4) / 2 for steps in (climbed, depth - fork)]
     measures = np.transpose([*shape, ended, *moves])
     columns = [flags[path_of], bags / (words.counts[:, None] + 8), measures]

@@ -19,8 +19,15 @@ from pyspark.sql import functions as F
 
 from panelspark.llm import block_labeller
 from panelspark.llm.arrays import owners_of
-from panelspark.llm.html_blocks import Block, blocks_of
-from panelspark.llm.page_examples import ARTICLE_NAMES, TELLING_NAMES, Layouts, marked_as_article
+from panelspark.llm.html_blocks import Block
+from panelspark.llm.page_examples import (
+    ARTICLE_NAMES,
+    TELLING_GROUPS,
+    TELLING_NAMES,
+    Layouts,
+    marked_as_article,
+    page_blocks,
+)
 from panelspark.llm.sizing import bounded_sample
 from panelspark.llm.words import text_function, text_or_empty
 
@@ -46,7 +53,7 @@ def train_extractor(
     *,
     sample_bytes: int = 2 << 20,
     n_layouts: int = 1500,
-    steps: int = 400,
+    steps: int = 600,
     seed: int = 0,
     separator: str = " ",
     html_column: str = "html",
@@ -58,22 +65,22 @@ def train_extractor(
     """
     html = pages.select(F.make_valid_utf8(text_or_empty(html_column)).alias("html"))
     sample = bounded_sample(html, "html", sample_bytes)["html"].to_pylist()
-    examples = _examples([blocks_of(page, TELLING_NAMES) for page in sample], n_layouts, seed)
-    names = _vocabulary(examples)
+    examples = _examples([page_blocks(page) for page in sample], n_layouts, seed)
+    groups = _name_groups(examples)
 
-    vectors, bounds = block_labeller.block_vectors(examples, names)
+    vectors, bounds = block_labeller.block_vectors(examples, groups)
     draws = np.random.default_rng(seed).random(len(examples))[owners_of(bounds)]
     for share, hidden in ((0.25, TELLING_NAMES), (0.4, ARTICLE_NAMES)):
-        vectors[np.ix_(draws < share, [name in hidden for name in names])] = 0
+        vectors[np.ix_(draws < share, [names <= hidden for names in groups])] = 0
     labels = np.array([marked_as_article(block) for page in examples for block in page])
     weights = block_labeller.train(vectors, bounds, labels, steps, seed)
-    known = frozenset(names)
+    known = frozenset().union(*groups)
 
     def extract(texts: pa.Array) -> pa.Array:
-        parsed = [blocks_of(page, known) for page in texts.to_pylist()]
+        parsed = [page_blocks(page, known) for page in texts.to_pylist()]
         if not any(parsed):
             return pa.repeat("", len(parsed))
-        kept = iter(block_labeller.label(weights, *block_labeller.block_vectors(parsed, names)))
+        kept = iter(block_labeller.label(weights, *block_labeller.block_vectors(parsed, groups)))
         articles = ([block.text for block in page if next(kept)] for page in parsed)
         return pa.array([separator.join(blocks) for blocks in articles])
 
@@ -85,11 +92,12 @@ def _examples(sample: Sequence[list[Block]], n_layouts: int, seed: int) -> list[
     prose = (block for page in sample for block in page if not block.linked)
     paragraphs = [block.text for block in prose if marked_as_article(block) or len(block.text) > 80]
     layouts = Layouts(paragraphs or [_FILLER], seed)
-    return marked + [blocks_of(layouts.page(), TELLING_NAMES) for _ in range(n_layouts)]
+    return marked + [page_blocks(layouts.page()) for _ in range(n_layouts)]
 
 
-def _vocabulary(examples: Sequence[list[Block]]) -> list[str]:
-    """The names that get a flag: the telling ones, and the commonest others."""
+def _name_groups(examples: Sequence[list[Block]]) -> list[frozenset[str]]:
+    """What gets a flag: the commonest names, and the telling ones, too rare alone, in groups."""
     by_page = (set().union(*(block.element.path for block in page)) for page in examples)
     counts = Counter(name for names in by_page for name in sorted(names - TELLING_NAMES))
-    return sorted(TELLING_NAMES) + [name for name, _ in counts.most_common(_COMMON_NAMES)]
+    common = [frozenset([name]) for name, _ in counts.most_common(_COMMON_NAMES)]
+    return [*TELLING_GROUPS, *common]

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from html import escape
 from random import Random
 
-from panelspark.llm.html_blocks import Block
+from panelspark.llm.html_blocks import Block, blocks_of
 
 # Tags, and words in classes, ids and roles, by which authors commonly mark the parts of a page.
 _ARTICLE = "<article> <main> article body content entry main post prose story text".split()
@@ -28,26 +28,47 @@ _AROUND = {
 ARTICLE_NAMES = frozenset(_ARTICLE)
 BOILERPLATE_NAMES = frozenset(" ".join(_AROUND.values()).split())
 TELLING_NAMES = ARTICLE_NAMES | BOILERPLATE_NAMES
+_HEADER_NAMES = frozenset(["<header>", "header"])
+TELLING_GROUPS = (ARTICLE_NAMES, BOILERPLATE_NAMES - _HEADER_NAMES, _HEADER_NAMES)
+_PARAGRAPH_CHARS = 2000
+
+
+def page_blocks(html: str, known: frozenset[str] = TELLING_NAMES) -> list[Block]:
+    """The blocks of a page. What wraps all its varied parts, as a form may, is no boilerplate."""
+    blocks = blocks_of(html, known)
+    paths = {block.element.path for block in blocks}
+    if len(paths) > 2 and (wrapping := BOILERPLATE_NAMES.intersection(*paths)):
+        for block in blocks:
+            block.element.path -= wrapping
+    return blocks
 
 
 def marked_as_article(block: Block) -> bool:
     """Whether the markup puts a block in the article, whose header counts for its headline."""
     path = block.element.path
-    if {"<article>", "<h1>"} <= path:
-        path = path - {"<header>", "header"}
+    if "<h1>" in path:
+        path = path - _HEADER_NAMES
     return bool(path & ARTICLE_NAMES) and not path & BOILERPLATE_NAMES
 
 
 class Layouts:
-    """Sets real paragraphs into random, fully marked pages."""
+    """Sets real paragraphs, the long ones in parts, into random and fully marked pages."""
 
     def __init__(self, paragraphs: Sequence[str], seed: int):
         self._random = Random(seed)
-        self._paragraphs = paragraphs
+        self._paragraphs = [
+            text[start : start + _PARAGRAPH_CHARS]
+            for text in paragraphs
+            for start in range(0, len(text), _PARAGRAPH_CHARS)
+        ]
 
     def page(self) -> str:
         """The HTML of one page."""
-        article = self._marked(_ARTICLE, self._article())
+        if self._random.random() < 0.15:
+            cells = [self._marked(_ARTICLE[2:], self._article(), "td"), self._part("sidebar", "td")]
+            article = f"<table><tr>{''.join(self._random.sample(cells, 2))}</tr></table>"
+        else:
+            article = self._marked(_ARTICLE, self._article())
         middle = self._some("sidebar", chance=0.2) + article + self._some("comments", "sidebar")
         if self._random.random() < 0.3:
             middle = self._marked(_ARTICLE, middle)
@@ -55,7 +76,8 @@ class Layouts:
         return self._plain(top + middle + self._some("advert", "form", "menu", "footer"))
 
     def _article(self) -> str:
-        parts = [f"<h1>{self._words(2, 12)}</h1>"] * (self._random.random() < 0.8)
+        headline = self._random.choice(["", "<header><h1>{}</h1></header>", *["<h1>{}</h1>"] * 4])
+        parts = [headline.format(self._words(2, 12))]
         tag = self._random.choice(["p", "p", "p", "div"])
         kinds = {
             lambda: f"<{tag}>{self._paragraph()}</{tag}>": 24,
@@ -70,12 +92,13 @@ class Layouts:
         parts += [make() for make in self._random.choices(list(kinds), kinds.values(), k=count)]
         return self._plain("".join(parts))
 
-    def _part(self, kind: str) -> str:
+    def _part(self, kind: str, tag: str = "div") -> str:
         if kind == "menu":
             inner = self._random.choice(["<li><a>{}</a></li>", "<a>{}</a> | "])
             inner = f"<ul>{self._several(inner, 1, 2)}</ul>"
         elif kind == "sidebar" and self._random.random() < 0.6:
             inner = f"<h3>{self._words(1, 3)}</h3><ul>{self._several('<li><a>{}</a>', 2, 9)}</ul>"
+            inner += f"<p>{self._paragraph()}</p>" * (self._random.random() < 0.4)
         elif kind == "comments":
             author = self._element(["b", "div", "h4"], self._words(1, 2))
             count = self._random.randint(1, 4)
@@ -85,14 +108,16 @@ class Layouts:
         else:
             inner = f"{self._words(1, 14)} <a>{self._words(0, 2)}</a>"
             inner = self._element(["span", "span", "p", "h1" if kind == "header" else "div"], inner)
-        return self._marked(_AROUND[kind].split(), self._plain(inner))
+        return self._marked(_AROUND[kind].split(), self._plain(inner), tag)
 
     def _some(self, *kinds: str, chance: float = 0.55) -> str:
         return "".join(self._part(kind) for kind in kinds if self._random.random() < chance)
 
-    def _marked(self, names: Sequence[str], inner: str) -> str:
+    def _marked(self, names: Sequence[str], inner: str, tag: str = "div") -> str:
         name = self._random.choice([names[0], *self._random.choices(names, k=2)])
-        return f"{name}{inner}</{name[1:]}" if name[0] == "<" else f"<div id={name}>{inner}</div>"
+        if name.startswith("<"):
+            return f"{name}{inner}</{name[1:]}"
+        return f"<{tag} id={name}>{inner}</{tag}>"
 
     def _plain(self, inner: str) -> str:
         return self._element(["div", "section"], inner) if self._random.random() < 0.3 else inner

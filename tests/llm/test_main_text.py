@@ -57,7 +57,11 @@ def test_paths_follow_implied_end_tags():
     ]
 
 
-@pytest.mark.parametrize(("layout", "least_exact"), [(MARKED, 0.98), (UNMARKED, 0.9)])
+@pytest.mark.parametrize(
+    ("layout", "least_exact"),
+    [(MARKED, 0.98), (f"<form class=sidebar-left>{MARKED}</form>", 0.98), (UNMARKED, 0.9)],
+    ids=["marked", "wrapped", "unmarked"],
+)
 def test_held_out_layouts(spark, extractor, layout, least_exact):
     rng, rows = random.Random(17), []
     for page_id in range(100):
