@@ -1,6 +1,6 @@
 """Removing passages that an earlier document already holds.
 
-Documents are dealt once into *blocks* of a few megabytes, and three Spark rounds run over them:
+Documents are dealt once into *blocks* of a few megabytes, and Spark passes over them three times:
 
 1. Recompression gives every window of words an anchor, its largest interior symbol. The blocks find
    out which anchors they share. A window whose anchor no other document has cannot be a repeat.
@@ -89,13 +89,13 @@ class _Block:
         self.doc_ids = np.repeat(doc_ids, np.diff(bounds))
 
     def post_anchors(self) -> pa.Table:
-        """Round 1: post every distinct anchor."""
+        """First pass: post every distinct anchor."""
         anchors = self._anchors()
         distinct = pc.unique(anchors[opens_run(anchors)]).to_numpy()
         return self._posts(distinct, distinct, None)
 
     def post_windows(self, shared: np.ndarray) -> pa.Table:
-        """Round 2: post the windows whose anchor is ``shared`` or in two of the own documents."""
+        """Second pass: post the windows whose anchor is ``shared``, or in two documents here."""
         anchors = self._anchors()
         opens = opens_run(anchors, self.doc_ids)
         own, doc_ids = anchors[opens], self.doc_ids[opens]
@@ -108,7 +108,7 @@ class _Block:
         return self._posts(names[new], routes[new], self.doc_ids[suspect][new])
 
     def cut(self, earlier: np.ndarray) -> pa.Table:
-        """Round 3: cut the windows that are ``earlier`` in another block, or in this one."""
+        """Third pass: cut the windows that are ``earlier`` in another block, or in this one."""
         names = RollingHash(self.symbols).spans(self.starts, self.width)
         repeated = _among(names, earlier) | (self.doc_ids > self.doc_ids[_first_equal(names)])
         steps = np.zeros(len(self.symbols) + 1, np.int32)

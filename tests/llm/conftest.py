@@ -1,7 +1,12 @@
-"""The odd and the empty corpus, on which every operator is tried."""
+"""The odd and the empty corpus, on which every operator is tried, and tasks that get lost."""
+
+from contextlib import contextmanager
 
 import pytest
+from pyspark import TaskContext
 
+from panelspark.llm import token_records, warc
+from panelspark.sources.paths import drafted_file
 from tests.llm import corpus
 
 
@@ -15,3 +20,22 @@ def odd_rows(request):
 def odd_docs(spark, odd_rows):
     """Those rows as a table with extra columns."""
     return corpus.frame(spark, odd_rows)
+
+
+@pytest.fixture(scope="module")
+def lost_writers():
+    """Lose the first attempt of every writing task: half of them just before their file appears,
+    the others just after."""
+
+    @contextmanager
+    def unreliable_file(uri, name):
+        task = TaskContext.get()
+        with drafted_file(uri, name) as stream:
+            yield stream
+            assert task.attemptNumber() or task.partitionId() % 2, "lost by the test"
+        assert task.attemptNumber(), "lost by the test"
+
+    with pytest.MonkeyPatch.context() as patch:
+        for module in (token_records, warc):
+            patch.setattr(module, "drafted_file", unreliable_file)
+        yield

@@ -31,7 +31,7 @@ def expected_records(rows: list[tuple], min_revisit_bytes: int = 0) -> list[tupl
 
 
 @pytest.fixture(scope="module")
-def archived(spark, tmp_path_factory):
+def archived(spark, tmp_path_factory, lost_writers):
     """Several archives of pages with a common frame, of which a third are the same."""
     rng, folder = random.Random(12), tmp_path_factory.mktemp("with space") / "archives"
     top = prose(rng, 150)
