@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.functions.file_names import is_csv
-from panelspark.operators.inspection import file_survey
+from panelspark.operators.inspection import file_outlines
 from panelspark.sources.folder import WHOLE_FILE_BYTES, list_folder, read_files
 
 
@@ -26,5 +26,5 @@ def inspect_folder(
     or ``empty``.
     """
     listed = list_folder(spark, folder)
-    files = file_survey(listed, read_files(spark, folder, F.lit(True), whole_bytes), lines)
+    files = file_outlines(listed, read_files(spark, folder, F.lit(True), whole_bytes), lines)
     return FolderReport(files, listed.where(is_csv(F.col("file_name"))).count())

@@ -166,7 +166,7 @@ def preview_lines(deliveries: DataFrame, count: int = 3, prefix: str = FILE_PREF
     return first_lines.select("measure_name", "row_no", "file_name", "line_no", "fields")
 
 
-def file_survey(listed: DataFrame, files: DataFrame, count: int = 3) -> DataFrame:
+def file_outlines(listed: DataFrame, files: DataFrame, count: int = 3) -> DataFrame:
     """Each ``listed`` file's status, header and number of data lines, and the first of those.
 
     ``files`` has the texts, whole or in pieces.
