@@ -2,12 +2,12 @@
 
 Each rule votes a document good or bad, or abstains. Expectation-maximisation estimates from the
 rules' agreement, without labels, how often each is right on good and on bad documents (Dawid and
-Skene, 1979). A document is then judged by its posterior probability of being good, so one unreliable
-rule cannot reject it alone.
+Skene, 1979). A document is then judged by its posterior probability of being good, so one
+unreliable rule cannot reject it alone.
 
-Odd rows: a null text has no words, and a rule whose signal is undefined abstains. Every row is judged
-and counted by itself, whatever its id and however often it is repeated. An empty table gives an empty
-result. Only the id and the text are read.
+Odd rows: a null text has no words, and a rule whose signal is undefined abstains. Every row is
+judged and counted by itself, whatever its id and however often it is repeated. An empty table gives
+an empty result. Only the id and the text are read.
 """
 
 import math
@@ -30,7 +30,7 @@ _BELIEF, _BELIEF_WEIGHT = 0.8, 5.0
 
 
 class Rule(NamedTuple):
-    """SQL conditions on the signals. The rule votes bad if the first holds, else good or not at all."""
+    """SQL conditions on the signals. ``bad`` is tried first; if neither holds, it abstains."""
 
     bad: str
     good: str
@@ -151,12 +151,14 @@ def _most_likely_model(
     return LabelModel(share(sum(good), sum(bad)), on_good, on_bad)
 
 
-def text_signals(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def text_signals(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
     """The counts that rules vote on, one row per document.
 
-    Lines are split at line feeds and count only if they hold a word. ``n_dup_lines`` are those equal
-    to an earlier one; ``n_repeat_words`` lie in a five-word window that the text has more than once.
-    A *plain* word is letters with at most one mark on either side.
+    Lines are split at line feeds and count only if they hold a word. ``n_dup_lines`` are those
+    equal to an earlier one; ``n_repeat_words`` lie in a five-word window that the text has more
+    than once. A *plain* word is letters with at most one mark on either side.
     """
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
     rows = docs.select(F.col(id_column).alias("doc_id"), text_or_empty(text_column).alias("text"))
@@ -165,39 +167,42 @@ def text_signals(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         words=words_of(text),
         lines=F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
     )
-    rows = evaluate_once(rows, windows=_windows(words))
+    # With one blank around each word, a pattern is tried only where a word begins.
+    rows = evaluate_once(rows, spaced=F.concat_ws(" ", F.lit(""), words, F.lit("")))
 
-    def characters(pattern: str) -> Column:
-        return F.length(F.regexp_replace(text, f"[^{pattern}]+", ""))
+    def length_without(pattern: str) -> Column:
+        return F.length(F.regexp_replace("spaced", pattern, ""))
 
-    def matches(pattern: str) -> Column:
-        return F.regexp_count(text, F.lit(pattern))
+    def words_except(pattern: str) -> Column:
+        return F.size(words) - F.regexp_count("spaced", F.lit(pattern))
 
     counts = {
         "n_words": F.size(words),
-        "word_chars": F.length(F.concat_ws("", words)),
-        "n_symbols": characters(r"#*$%&|<>"),
+        "word_chars": F.length("spaced") - F.size(words) - 1,
+        "n_symbols": length_without(r"[^#*$%&|<>]+"),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _repeated_words(F.col("windows")),
+        "n_repeat_words": _repeated_words(words),
         "n_distinct_words": F.size(F.array_distinct(words)),
-        "n_letters": F.length(text) - characters(r"\P{L}"),
-        "n_capitals": characters(r"\p{Lu}"),
-        "n_lettered_words": F.size(words) - matches(r"(?<!\S)[^\s\p{L}]++(?!\S)"),
-        "n_plain_words": matches(r"(?<!\S)\p{P}?+[\p{L}\p{M}'’-]++\p{P}?+(?!\S)"),
+        "n_letters": F.length("spaced") - length_without(r"\p{L}+"),
+        "n_capitals": length_without(r"\P{Lu}+"),
+        "n_lettered_words": words_except(r" [^ \p{L}]++(?= )"),
+        "n_plain_words": words_except(r" (?!\z|\p{P}?+[\p{L}\p{M}'’-]++\p{P}?+ )"),
         "n_lines": F.size(lines),
-        "n_ended_lines": matches(r"""[.!?…。"'”)][^\S\n]*+(?:\n|\z)"""),
+        "n_ended_lines": F.size(F.filter(lines, _ends_a_sentence)),
     }
-    return rows.select("doc_id", *(count.cast("long").alias(name) for name, count in counts.items()))
+    return rows.select("doc_id", *(own.cast("long").alias(name) for name, own in counts.items()))
+
 
+def _ends_a_sentence(line: Column) -> Column:
+    return F.right(F.rtrim(line, F.lit(" \t\v\f\r")), F.lit(1)).isin(*".!?…。\"'”)")
 
-def _windows(words: Column) -> Column:
-    """Every run of five words, as text."""
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0)))
-    return F.transform(firsts, lambda _, at: F.concat_ws(" ", F.slice(words, at + 1, REPEAT_WINDOW)))
 
+def _repeated_words(words: Column) -> Column:
+    """The words in repeated windows.
 
-def _repeated_words(windows: Column) -> Column:
-    """The words in repeated windows. Sorting brings equal windows together in n log n steps."""
+    Most texts are cleared by the hashes of their windows. In the others the windows are spelt out,
+    and sorting brings equal ones together in n log n steps.
+    """
 
     def let(value: Column, use) -> Column:
         """Apply ``use`` to a value that is computed once, however often a lambda reads it."""
@@ -214,6 +219,15 @@ def _repeated_words(windows: Column) -> Column:
         new = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), width))
         return F.aggregate(new, F.lit(0), lambda total, count: total + count)
 
-    placed = F.transform(windows, lambda text, at: F.struct(text.alias("text"), at.alias("start")))
-    count = let(let(F.sort_array(placed), repeated_starts), covered)
-    return F.when(F.size(F.array_distinct(windows)) < F.size(windows), count).otherwise(0)
+    def hashed(first: Column, at: Column) -> Column:
+        return F.xxhash64(first, *(words[at + offset] for offset in range(1, REPEAT_WINDOW)))
+
+    def spelt(_: Column, at: Column) -> Column:
+        text = F.concat_ws(" ", F.slice(words, at + 1, REPEAT_WINDOW))
+        return F.struct(text.alias("text"), at.alias("start"))
+
+    n_windows = F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0))
+    firsts = F.slice(words, 1, n_windows)
+    cleared = F.size(F.array_distinct(F.transform(firsts, hashed))) == n_windows
+    count = let(let(F.sort_array(F.transform(firsts, spelt)), repeated_starts), covered)
+    return F.when(cleared, 0).otherwise(count)
