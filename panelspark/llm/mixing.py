@@ -20,9 +20,9 @@ from panelspark.operators.scaling import broadcast_if_small
 from panelspark.sources.workspace import materialize
 
 Weights = Mapping[str | None, float] | Sequence[float]
-_DRAWS = 2
 _TICKETS = 1 << 62
-_SPANS = "array<struct<after: bigint, through: bigint, max_size: double>>"
+# A document is large if its source could not hold so many of its size.
+_MAX_LARGE = 1000
 
 
 def with_repetitions(
@@ -55,7 +55,8 @@ def with_repetitions(
     # Both sides are packed, so that no name of the documents can clash with one of the plan.
     packed = measured.select(F.struct("*").alias("doc"), key.alias("key"), ticket.alias("ticket"))
     joined = packed.join(broadcast_if_small(plan), F.col("key") == F.col("source"))
-    copies = F.col("epochs") + _is_drawn(F.col("ticket"), F.col("doc.size")).cast("int")
+    drawn = F.expr("coalesce(try_element_at(verdicts, ticket), ticket <= cut, false)")
+    copies = F.col("epochs") + drawn.cast("int")
     doc = F.col("doc").withField("source_size", F.col("source_size"))
     doc = doc.withField("target", F.col("target")).withField("copies", copies)
     return joined.select(doc.alias("doc")).select("doc.*")
@@ -107,53 +108,45 @@ def _weighed(sources: DataFrame, weights: Weights) -> DataFrame:
     return with_positions(sources, ["source"]).select(*sources.columns, weight.alias("weight"))
 
 
-def _is_drawn(ticket: Column, size: Column) -> Column:
-    return F.exists(
-        "spans", lambda span: ticket.between(span.after + 1, span.through) & (size <= span.max_size)
-    )
-
-
 def _draw_fractions(lots: DataFrame, targets: DataFrame) -> DataFrame:
-    """Plan whole ``epochs`` for each source, and the ``spans`` of tickets that go in once more.
+    """Plan whole ``epochs`` for each source, and which tickets go in once more.
 
-    A coin per document would miss the target of a small source widely. Instead, documents are
-    drawn in ticket order while they fit the ``room`` that is left. The next draw goes on with those
-    small enough for what still remains, and one last document is added if that comes nearer.
+    A coin per document would miss the target of a small source widely. Instead, a source's few
+    large documents get their ``verdicts`` one after the other. The rest then fill the ``room`` that
+    is left, in ticket order up to a ``cut``.
     """
-    size, room = F.col("size"), F.col("room")
-    epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("int")
-    plan = targets.withColumns(
-        {
-            "epochs": epochs,
-            "room": F.col("target") - epochs * F.col("source_size"),
-            "cut": F.lit(-1).cast("long"),
-            "spans": F.array().cast(_SPANS),
-        }
-    )
-
-    def undrawn() -> DataFrame:
-        state = broadcast_if_small(plan.where(room > 0).select("source", "room", "cut"))
-        return lots.join(state, "source").where(F.col("ticket") > F.col("cut"))
-
-    for _ in range(_DRAWS):
-        fitting = _with_running_size(undrawn().where(size <= room)).where(F.col("running") <= room)
-        drawn = fitting.groupBy("source").agg(F.max("ticket"), F.max("running"), F.max("room"))
-        plan = _after_draw(plan, drawn)
-    nearest = F.min(F.struct(F.abs(size - room), "ticket", "size")).alias("last")
-    last = undrawn().where(size < 2 * room).groupBy("source").agg(nearest)
-    drawn = last.select("source", "last.ticket", "last.size", F.col("last.size").cast("double"))
-    return _after_draw(plan, drawn).select("source", "source_size", "target", "epochs", "spans")
-
-
-def _after_draw(plan: DataFrame, drawn: DataFrame) -> DataFrame:
-    joined = plan.join(drawn.toDF("source", "through", "words", "max_size"), "source", "left")
-    spans = F.array_append("spans", F.struct(F.col("cut").alias("after"), "through", "max_size"))
-    changes = {
-        "spans": F.when(F.col("through").isNotNull(), spans).otherwise(F.col("spans")),
-        "room": F.col("room") - F.coalesce("words", F.lit(0)),
-        "cut": F.coalesce("through", "cut"),
-    }
-    return materialize(joined.withColumns(changes).select(*plan.columns))
+    size, source_size = F.col("size"), F.col("source_size")
+    lots = lots.groupBy("source", "ticket").agg(F.sum(size).alias("size"))
+    lots = lots.join(broadcast_if_small(targets.select("source", source_size)), "source")
+    is_large = size * _MAX_LARGE > source_size
+    largest_first = F.sort_array(F.collect_list(F.struct(size, "ticket")), asc=False)
+    large = lots.where(is_large).groupBy("source").agg(largest_first.alias("large"))
+
+    epochs = F.coalesce(F.floor(F.try_divide("target", source_size)), F.lit(0)).cast("int")
+    none_yet = F.array().cast("array<boolean>")
+    start = _draw_state(F.col("target") - epochs * source_size, source_size, none_yet)
+    state = F.aggregate(F.coalesce("large", F.array()), start, _draw_large)
+    plan = targets.join(large, "source", "left").withColumns({"epochs": epochs, "state": state})
+    verdicts = F.map_from_arrays("large.ticket", "state.taken").alias("verdicts")
+    plan = materialize(plan.select(*targets.columns, "epochs", verdicts, "state.room"))
+
+    small = _with_running_size(lots.where(~is_large))
+    small = small.join(broadcast_if_small(plan.select("source", "room")), "source")
+    fitting = small.where(F.col("running") - size / 2 < F.col("room"))
+    return plan.join(fitting.groupBy("source").agg(F.max("ticket").alias("cut")), "source", "left")
+
+
+def _draw_state(room: Column, undrawn: Column, taken: Column) -> Column:
+    return F.struct(room.alias("room"), undrawn.alias("undrawn"), taken.alias("taken"))
+
+
+def _draw_large(state: Column, lot: Column) -> Column:
+    """Take a document at the rate still needed, unless one choice puts the target out of reach."""
+    excess, shortfall = lot.size - state.room, state.room - (state.undrawn - lot.size)
+    by_chance = lot.ticket / _TICKETS * state.undrawn < state.room
+    take = F.when(F.greatest(excess, shortfall) > 0, excess < shortfall).otherwise(by_chance)
+    room = state.room - take.cast("int") * lot.size
+    return _draw_state(room, state.undrawn - lot.size, F.array_append(state.taken, take))
 
 
 def _with_running_size(lots: DataFrame) -> DataFrame:
