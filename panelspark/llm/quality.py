@@ -1,9 +1,10 @@
 """Quality filtering by weak supervision, in built-in Spark functions only.
 
 Each rule votes a document good or bad, or abstains. Expectation-maximisation estimates from the
-rules' agreement, without labels, how often each is right on good and on bad documents (Dawid and
-Skene, 1979). A document is then judged by its posterior probability of being good, so one
-unreliable rule cannot reject it alone.
+rules' agreement, without labels, how often each is right on good documents and on those with each
+kind of defect (Dawid and Skene, 1979). One class for all bad documents would not do: it would
+settle on the commonest defect and pass the others. A document is then judged by its posterior
+probability of being good, so one unreliable rule cannot reject it alone.
 
 Odd rows: a null text has no words, and a rule whose signal is undefined abstains. Every row is
 judged and counted by itself, whatever its id and however often it is repeated. An empty table gives
@@ -30,55 +31,64 @@ _BELIEF, _BELIEF_WEIGHT = 0.8, 5.0
 
 
 class Rule(NamedTuple):
-    """SQL conditions on the signals. ``bad`` is tried first; if neither holds, it abstains."""
+    """The ``defect`` that a rule looks for, and its SQL conditions on the signals.
 
+    ``bad`` is tried first; if neither holds, the rule abstains.
+    """
+
+    defect: str
     bad: str
     good: str
 
 
 RULES = {
-    "length": Rule("n_words < 10", "n_words >= 50"),
+    "length": Rule("form", "n_words < 10", "n_words >= 50"),
     "word_length": Rule(
+        "form",
         "word_chars NOT BETWEEN 2.5 * n_words AND 12 * n_words",
         "try_divide(word_chars, n_words) BETWEEN 4 AND 9",
     ),
-    "symbols": Rule("n_symbols > 0.25 * n_words", "n_symbols < 0.05 * n_words"),
-    "letters": Rule("n_letters < 0.8 * word_chars", "n_letters > 0.9 * word_chars"),
-    "lettered_words": Rule("n_lettered_words < 0.7 * n_words", "n_lettered_words > 0.9 * n_words"),
-    "plain_words": Rule("n_plain_words < 0.6 * n_words", "n_plain_words > 0.85 * n_words"),
-    "capitals": Rule("n_capitals > 0.5 * n_letters", "n_capitals < 0.15 * n_letters"),
-    "line_ends": Rule("n_ended_lines < 0.25 * n_lines", "n_ended_lines > 0.75 * n_lines"),
-    "repeated_lines": Rule("n_dup_lines > 0.3 * n_lines", "n_dup_lines = 0 AND n_lines > 1"),
-    "repeated_words": Rule("n_repeat_words > 0.2 * n_words", "n_repeat_words < 0.05 * n_words"),
+    "capitals": Rule("form", "n_capitals > 0.5 * n_letters", "n_capitals < 0.15 * n_letters"),
+    "line_ends": Rule("form", "n_ended_lines < 0.25 * n_lines", "n_ended_lines > 0.75 * n_lines"),
+    "symbols": Rule("noise", "n_symbols > 0.25 * n_words", "n_symbols < 0.05 * n_words"),
+    "letters": Rule("noise", "n_letters < 0.8 * word_chars", "n_letters > 0.9 * word_chars"),
+    "lettered_words": Rule(
+        "noise", "n_lettered_words < 0.7 * n_words", "n_lettered_words > 0.9 * n_words"
+    ),
+    "plain_words": Rule("noise", "n_plain_words < 0.6 * n_words", "n_plain_words > 0.85 * n_words"),
+    "repeated_lines": Rule(
+        "repetition", "n_dup_lines > 0.3 * n_lines", "n_dup_lines = 0 AND n_lines > 1"
+    ),
+    "repeated_words": Rule(
+        "repetition", "n_repeat_words > 0.2 * n_words", "n_repeat_words < 0.05 * n_words"
+    ),
     "vocabulary": Rule(
-        "n_distinct_words < pow(n_words, 0.7)", "n_distinct_words > pow(n_words, 0.85)"
+        "repetition",
+        "n_distinct_words < pow(n_words, 0.7)",
+        "n_distinct_words > pow(n_words, 0.85)",
     ),
 }
 
 
-class LabelModel(NamedTuple):
-    """The share of good documents, and how often each rule is right on good and on bad ones."""
+class Kind(NamedTuple):
+    """A kind of document: its ``share`` of the corpus, and how often each rule's vote is bad."""
+
+    share: float
+    alarms: Sequence[float]
+
+    def likelihood(self, votes: Sequence[int]) -> float:
+        """The chance that a document is of this kind and gets these votes, given who abstains."""
+        cast = ((vote, alarm) for vote, alarm in zip(votes, self.alarms) if vote != ABSTAIN)
+        return self.share * math.prod(alarm if vote == BAD else 1 - alarm for vote, alarm in cast)
 
-    good_share: float
-    on_good: Sequence[float]
-    on_bad: Sequence[float]
+    def likelihood_column(self, votes: Column) -> Column:
+        """:meth:`likelihood` of an array of votes."""
 
-    def evidence(self) -> tuple[float, list[dict[int, float]]]:
-        """The prior log odds of being good, and what each vote of each rule adds to them."""
-        by_vote = [
-            {GOOD: math.log(good / (1 - bad)), ABSTAIN: 0.0, BAD: math.log((1 - good) / bad)}
-            for good, bad in zip(self.on_good, self.on_bad)
-        ]
-        return math.log(self.good_share / (1 - self.good_share)), by_vote
+        def chance(vote: Column, alarm: Column) -> Column:
+            return F.when(vote == BAD, alarm).when(vote == GOOD, 1 - alarm).otherwise(1.0)
 
-    def posterior(self, votes: Column) -> Column:
-        """The probability that a document with this array of votes is good."""
-        prior, by_vote = self.evidence()
-        odds = F.lit(prior)
-        for at, adds in enumerate(by_vote):
-            voted = F.when(votes[at] == GOOD, adds[GOOD]).when(votes[at] == BAD, adds[BAD])
-            odds += voted.otherwise(0.0)
-        return 1 / (1 + F.exp(-odds))
+        chances = F.zip_with(votes, F.lit(list(self.alarms)), chance)
+        return F.aggregate(chances, F.lit(self.share), lambda product, own: product * own)
 
 
 def score_quality(
@@ -102,53 +112,62 @@ def score_quality(
     signals = materialize(text_signals(docs, id_column, text_column))
     voted, votes = signals.withColumn("votes", F.array(*cast)), F.col("votes")
     patterns = sorted(tuple(row) for row in voted.groupBy("votes").count().collect())
-    model = fit_label_model(patterns, len(rules))
+    kinds = fit_label_model(patterns, [rule.defect for rule in rules.values()])
+    chances = {defect: kind.likelihood_column(votes) for defect, kind in kinds.items()}
 
     failed = F.array(*(F.when(votes[at] == BAD, name) for at, name in enumerate(rules)))
     judged = voted.withColumns(
-        {"failed_rules": F.array_compact(failed), "quality": model.posterior(votes)}
+        {"failed_rules": F.array_compact(failed), "quality": chances[None] / sum(chances.values())}
     )
     return judged.withColumn("accepted", F.col("quality") >= threshold).drop("votes")
 
 
 def fit_label_model(
     patterns: Sequence[tuple[Sequence[int], int]],
-    n_rules: int,
+    defects: Sequence[str],
     max_steps: int = 200,
-    tolerance: float = 1e-7,
-) -> LabelModel:
-    """Fit the model to the distinct patterns of votes and their numbers of documents."""
-    model = LabelModel(_BELIEF, [_BELIEF] * n_rules, [_BELIEF] * n_rules)
-    chances = [0.0] * len(patterns)
+    tolerance: float = 1e-6,
+) -> dict[str | None, Kind]:
+    """The kind of each defect, and under ``None`` the good one, from the counted patterns of votes.
+
+    ``defects`` says which one each rule looks for.
+    """
+    names = [None, *dict.fromkeys(defects)]
+    kinds = {name: _most_likely_kind(name, defects, [], 0) for name in names}
+    total = sum(count for _, count in patterns)
     for _ in range(max_steps):
-        prior, by_vote = model.evidence()
-        odds = (prior + sum(map(dict.get, by_vote, votes)) for votes, _ in patterns)
-        earlier, chances = chances, [1 / (1 + math.exp(-value)) for value in odds]
-        model = _most_likely_model(patterns, chances, n_rules)
-        if all(abs(new - old) < tolerance for new, old in zip(chances, earlier)):
+        expected = {name: [] for name in names}
+        for votes, count in patterns:
+            chances = {name: kind.likelihood(votes) for name, kind in kinds.items()}
+            for name, chance in chances.items():
+                expected[name].append((votes, count * chance / sum(chances.values())))
+        earlier = kinds
+        kinds = {name: _most_likely_kind(name, defects, expected[name], total) for name in names}
+        if all(math.dist(kinds[name].alarms, earlier[name].alarms) < tolerance for name in names):
             break
-    return model
-
-
-def _most_likely_model(
-    patterns: Sequence[tuple[Sequence[int], int]], chances: Sequence[float], n_rules: int
-) -> LabelModel:
-    """The maximisation step, given each pattern's chance of being good."""
-    good = [count * chance for (_, count), chance in zip(patterns, chances)]
-    bad = [count * (1 - chance) for (_, count), chance in zip(patterns, chances)]
-
-    def share(part: float, rest: float) -> float:
-        return (part + _BELIEF * _BELIEF_WEIGHT) / (part + rest + _BELIEF_WEIGHT)
-
-    def voting(documents: Sequence[float], rule: int, vote: int) -> float:
-        return sum(n for n, (votes, _) in zip(documents, patterns) if votes[rule] == vote)
-
-    on_good, on_bad = [], []
-    for rule in range(n_rules):
-        # The floors keep a rule from being read upside down, and the classes from changing places.
-        on_good.append(max(share(voting(good, rule, GOOD), voting(good, rule, BAD)), 0.5))
-        on_bad.append(max(share(voting(bad, rule, BAD), voting(bad, rule, GOOD)), 1 - on_good[-1]))
-    return LabelModel(share(sum(good), sum(bad)), on_good, on_bad)
+    return kinds
+
+
+def _most_likely_kind(
+    name: str | None,
+    defects: Sequence[str],
+    patterns: Sequence[tuple[Sequence[int], float]],
+    total: int,
+) -> Kind:
+    """The maximisation step, given how many documents of each pattern are taken to be of a kind."""
+
+    def rate(part: float, whole: float, belief: float) -> float:
+        return (part + belief * _BELIEF_WEIGHT) / (whole + _BELIEF_WEIGHT)
+
+    alarms = []
+    for rule, defect in enumerate(defects):
+        bad, good = (sum(n for votes, n in patterns if votes[rule] == vote) for vote in (BAD, GOOD))
+        alarm = rate(bad, bad + good, _BELIEF if defect == name else 1 - _BELIEF)
+        # A rule is no worse than a coin on good documents and on its own defect, so that the kinds
+        # cannot change places.
+        alarms.append(max(alarm, 0.5) if defect == name else alarm if name else min(alarm, 0.5))
+    belief = (1 - _BELIEF) / len(set(defects)) if name else _BELIEF
+    return Kind(rate(sum(n for _, n in patterns), total, belief), alarms)
 
 
 def text_signals(

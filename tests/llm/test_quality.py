@@ -57,10 +57,10 @@ def test_accuracies_are_recovered_without_labels():
         truth, accuracies = (GOOD, on_good) if rng.random() < 0.7 else (BAD, on_bad)
         votes = (truth if rng.random() < accuracy else -truth for accuracy in accuracies)
         patterns[tuple(vote * (rng.random() < 0.8) for vote in votes)] += 1
-    model = fit_label_model(list(patterns.items()), 5)
-    assert model.good_share == pytest.approx(0.7, abs=0.02)
-    assert model.on_good == pytest.approx(on_good, abs=0.02)
-    assert model.on_bad == pytest.approx(on_bad, abs=0.03)
+    good, bad = fit_label_model(list(patterns.items()), ["junk"] * 5).values()
+    assert good.share == pytest.approx(0.7, abs=0.02)
+    assert [1 - alarm for alarm in good.alarms] == pytest.approx(on_good, abs=0.02)
+    assert bad.alarms == pytest.approx(on_bad, abs=0.03)
 
 
 def test_junk_goes_but_one_failed_rule_does_not_reject(spark):
@@ -70,8 +70,9 @@ def test_junk_goes_but_one_failed_rule_does_not_reject(spark):
     # Damaged on purpose, in the ways of menus, shouting and spam.
     damages = [" | ".join, lambda words: "!! ".join(words).upper(), "$$$ ".join]
     junk = [damage(words_in(text.replace(".", ""))) for damage in damages for text in clean[:10]]
+    junk += [f"{text.splitlines()[0]}\n" * 30 for text in clean[:40]]
     judged = score_quality(documents(spark, clean + unended + junk)).orderBy("doc_id").collect()
-    assert [row.accepted for row in judged] == [True] * 165 + [False] * 30
+    assert [row.accepted for row in judged] == [True] * 165 + [False] * 70
     assert all(row.failed_rules == ["line_ends"] for row in judged[150:165])
 
 
