@@ -70,9 +70,9 @@ def context_tree_model(
     def events(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = utf8_bytes(pc.ascii_lower(texts) if fold_case else texts, START * depth, END)
         data = np.append(data, np.frombuffer(START * 7, np.uint8))
-        grams = eight_bytes(data).view("<i8") & (1 << 8 * (depth + 1)) - 1
-        scored = data[depth : depth + len(grams)] != START[0]
-        return grams[scored], bounds - depth * np.arange(len(bounds))
+        grams = eight_bytes(data)[data[depth : depth - 7] != START[0]].view("<i8")
+        grams &= (1 << 8 * (depth + 1)) - 1
+        return grams, bounds - depth * np.arange(len(bounds))
 
     grams = count_events(docs, events, learn_from, text_column)
     subtree = F.shiftright("key", 8 * (depth - _SUBTREE_DEPTH)).bitwiseAND(0xFFFF)

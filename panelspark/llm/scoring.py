@@ -27,7 +27,7 @@ from panelspark.sources.workspace import materialize
 Events = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 # A prime; at 17 bytes a slot, the cache of a model takes 27 MB.
 CACHE_SLOTS = 1_572_869
-_COUNTING_BYTES = 4 << 20
+_COUNTING_BYTES = 2 << 20
 _END_OF_TEXT = 0
 
 
