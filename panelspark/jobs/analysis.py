@@ -16,9 +16,9 @@ from panelspark.operators import categories, cleaning, entities, headlines, seri
 from panelspark.operators.digest import Digest, digest
 from panelspark.operators.extracts import measure_files, spread_texts, staged_rows
 from panelspark.operators.facts import require_two_years
+from panelspark.operators.scaling import keep_for_readers
 from panelspark.sources.folder import read_folder
 from panelspark.sources.store import release_tables
-from panelspark.sources.workspace import as_parquet
 
 
 @dataclass(frozen=True)
@@ -79,7 +79,7 @@ def clean_files(files: DataFrame, root: str, prefix: str = FILE_PREFIX) -> DataF
     Raises ``FileNotFoundError`` if no file is named like an extract.
     """
     staged = staged_rows(spread_texts(measure_files(files, prefix)))
-    lines = as_parquet(cleaning.typed_lines(staged))
+    lines = keep_for_readers(cleaning.typed_lines(staged))
     if lines.isEmpty():
         _require_extracts(files, prefix)
     bad = lines.where(F.isnotnull("bad.reason")).select("bad.*")

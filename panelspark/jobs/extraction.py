@@ -10,10 +10,10 @@ from panelspark.functions.periods import request_label
 from panelspark.operators import requests
 from panelspark.operators.pages import stamp_payload
 from panelspark.operators.requests import REQUEST
-from panelspark.operators.scaling import broadcast_if_small
+from panelspark.operators.scaling import broadcast_if_small, keep_for_readers
 from panelspark.sources.folder import list_folder, write_files
 from panelspark.sources.store import new_release
-from panelspark.sources.workspace import as_parquet, materialize, side_by_side
+from panelspark.sources.workspace import materialize, side_by_side
 
 FAILURES = "_failures"
 
@@ -48,7 +48,8 @@ def extract_pages(
     usable = F.isnull("reason")
     text = stamp_payload(F.col("payload"), F.col("period_start"), F.col("measure_name"))
     stamped = {"stamped_lines": F.col("line_count") - 1, "csv_text": F.when(usable, text)}
-    tried = as_parquet(requests.tried_pages(pages, pending).withColumns(stamped).drop("payload"))
+    tried = requests.tried_pages(pages, pending).withColumns(stamped)
+    tried = keep_for_readers(tried.drop("payload"))
 
     # Attempts are compared without their texts, which go from where they are stored to their files.
     verdicts = tried.select(*REQUEST, "page_id", "attempt", "reason", "excerpt")

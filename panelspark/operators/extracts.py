@@ -40,7 +40,12 @@ def current_deliveries(deliveries: DataFrame) -> DataFrame:
 
 
 def current_texts(deliveries: DataFrame) -> DataFrame:
-    """:func:`current_deliveries`, by finding the few superseded ones without their texts."""
+    """:func:`current_deliveries`, by finding the few superseded ones without their texts.
+
+    For a small input, that extra job would cost more than the shuffle it saves.
+    """
+    if is_small(deliveries):
+        return current_deliveries(deliveries)
     order = F.struct(*DELIVERY_ORDER)
     light = deliveries.select("file_name", *DELIVERY_ORDER)
     names = light.groupBy("file_name").agg(F.max(order).alias("latest"), F.count("*").alias("n"))

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from panelspark.sources.workspace import materialize
+from panelspark.sources.workspace import as_parquet, materialize
 
 BROADCAST_BYTES = 32 << 20
 SALTS = 1024
@@ -45,6 +45,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if cores else rows
 
 
+def keep_for_readers(rows: DataFrame) -> DataFrame:
+    """Compute wide rows once. Many are kept by column, so that each reader takes only its own."""
+    return materialize(rows) if is_small(rows) else as_parquet(rows)
+
+
 def cluster(rows: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
     """Gather rows in tasks of even size that each hold few ``keys``; a hot key gets many tasks.
 

@@ -42,6 +42,7 @@ def test_query_agrees_with_its_sql(comparisons, name):
         "repair_stored_table",
         "incremental_summary_refresh",
         "export_crosstab",
+        "clean_extracts",
         "dashboard_refresh",
         "delivery_revisions",
         "double_loaded_files",
