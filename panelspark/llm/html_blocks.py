@@ -2,16 +2,24 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
+from itertools import takewhile
 from typing import NamedTuple
 
+Attributes = list[tuple[str, str | None]]
+
 # Classes of elements in HTML.
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt"
     " ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
-_VOID = frozenset("area base col embed hr input link meta param source track".split())
-_UNSEEN = frozenset("iframe noembed noframes noscript script style svg template title".split())
+_VOID = frozenset("area base col embed hr img input link meta param source track wbr".split())
+_UNSEEN = frozenset(
+    "audio canvas iframe noembed noframes noscript script style svg template title video".split()
+)
+_PHRASING = _INLINE | _UNSEEN | {"br"}
+_RUNNING_TEXT = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre".split())
 _FRAME = frozenset("html head body".split())
 # Besides a paragraph, the open elements that a start tag ends.
 _ENDS = {
@@ -30,14 +38,30 @@ _OTHER_NAMES = 64
 
 
 class Element:
-    """A block-level element. Its ``path`` has the tags, as ``<tag>``, and the words of the class,
-    id and role of itself and all that enclose it; ``size`` counts the characters inside."""
+    """A block-level element; ``size`` counts the characters inside.
+
+    Its ``names`` are its tag, as ``<tag>``, and the words of its class, id and role. Its ``path``
+    also has the names of all that enclose it.
+    """
+
+    __slots__ = ("depth", "names", "parent", "path", "size", "tag")
+
+    def __init__(self, tag: str, names: frozenset[str], parent: "Element | None"):
+        self.tag, self.names, self.path, self.parent = tag, names, names, parent or self
+        self.depth, self.size = parent.depth + 1 if parent else 0, 0
+        self.trace_path()
 
-    __slots__ = ("depth", "parent", "path", "size", "tag")
+    def trace_path(self) -> None:
+        """Set the path from that of the parent, which is shared if the names add nothing."""
+        above = self.parent.path
+        self.path = above if self.names <= above else above | self.names
 
-    def __init__(self, tag: str, path: frozenset[str], parent: "Element | None"):
-        self.tag, self.path, self.parent, self.size = tag, path, parent or self, 0
-        self.depth = parent.depth + 1 if parent else 0
+    def lineage(self) -> Iterator["Element"]:
+        """This element and all that enclose it, from the inside out."""
+        element = self
+        while element.depth:
+            yield element
+            element = element.parent
 
 
 class Block(NamedTuple):
@@ -52,55 +76,102 @@ class Block(NamedTuple):
     fork: int
 
 
-def blocks_of(html: str, known: frozenset[str]) -> list[Block]:
+def blocks_of(html: str, known: frozenset[str], apart: frozenset[str] = frozenset()) -> list[Block]:
     """All blocks of a page in order, with references decoded and white space collapsed.
 
-    Scripts, styles, comments and the title are no text. Paths hold all names that are ``known``,
-    and others while they are short, so that deep nesting costs no more than shallow.
+    Scripts, styles, comments, the title, stand-ins for media and hidden inline elements are no
+    text. An inline element with one of the names ``apart`` is a block too, unless it stands in
+    running text. Paths hold all names that are ``known``, and others while they are short, so that
+    deep nesting costs no more than shallow.
     """
-    parser = _Parser(known)
+    parser = _Parser(known, apart)
     parser.feed(html)
     parser.close()
     return parser.blocks
 
 
+def forget_names(blocks: list[Block], elements: Iterable[Element], names: frozenset[str]) -> None:
+    """Take names from some elements and from the paths through them; others keep their own."""
+    named = [element for element in elements if element.names & names]
+    for element in named:
+        element.names -= names
+    traced = set()
+    for block in blocks if named else ():
+        pending = list(takewhile(lambda element: element not in traced, block.element.lineage()))
+        for element in reversed(pending):
+            element.trace_path()
+        traced.update(pending)
+
+
+def _names(attrs: Attributes) -> set[str]:
+    """The words by which an element's attributes name it, and whether they make it ``hidden``."""
+    names = set()
+    for attribute, value in attrs:
+        if attribute in _NAMING:
+            names.update(word.lower() for word in _NAME_WORD.findall(value or "") if word)
+    return names | {"hidden"} if _hides(attrs) else names
+
+
+def _hides(attrs: Attributes) -> bool:
+    return any(
+        attribute == "hidden" or attribute == "style" and _HIDING.search(value or "")
+        for attribute, value in attrs
+    )
+
+
+def _is_link(attrs: Attributes) -> bool:
+    """Whether an ``a`` leads somewhere, and does not just name a place on its page."""
+    present = dict(attrs)
+    return "href" in present or not ("name" in present or "id" in present)
+
+
 class _Parser(HTMLParser):
-    def __init__(self, known: frozenset[str]):
+    """A link or hidden inline element that is never closed ends with the element it began in."""
+
+    def __init__(self, known: frozenset[str], apart: frozenset[str]):
         super().__init__()
-        self.blocks, self._known, self._pieces = [], known, []
+        self.blocks, self._known, self._apart, self._pieces = [], known, apart, []
         self._top, self._open = Element("", frozenset(), None), Counter()
-        self._unseen, self._in_link, self._linked, self._fork = None, False, 0, 0
+        self._unseen, self._unseen_depth, self._hidden_in = None, 0, None
+        self._link_in, self._linked, self._fork = None, 0, 0
 
     def handle_starttag(self, tag, attrs):
+        if self._hidden_in and tag not in _PHRASING and self._is_ended_by(tag):
+            self._end_unseen()
         if self._unseen or tag in _UNSEEN:
             self._unseen = self._unseen or tag
-            self._open[tag] += tag == self._unseen
+            self._unseen_depth += tag == self._unseen
         elif tag == "br":
             self._pieces.append(" ")
-        elif tag in _INLINE:
-            self._in_link |= tag == "a"
-        else:
+        elif tag not in _INLINE:
             self._end_block()
-            while self._top.tag == "p" or self._top.tag in _ENDS.get(tag, ()):
+            while self._is_ended_by(tag):
                 self._leave()
             if tag not in _VOID and tag not in _FRAME:
                 self._enter(tag, attrs)
+        elif tag not in _VOID:
+            self._start_inline(tag, attrs)
 
     def handle_endtag(self, tag):
+        if self._hidden_in and self._open[tag] and tag != self._unseen:
+            self._end_unseen()
         if self._unseen:
-            self._open[tag] -= tag == self._unseen
-            self._unseen = self._unseen if self._open[self._unseen] else None
-        elif tag in _INLINE:
-            self._in_link &= tag != "a"
-        else:
+            self._unseen_depth -= tag == self._unseen
+            if not self._unseen_depth:
+                self._end_unseen()
+        elif tag not in _PHRASING or self._open[tag]:
             self._end_block()
             while self._open[tag] and self._leave() != tag:
                 pass
+        elif tag == "a":
+            self._link_in = None
+        elif tag == "br":
+            self._pieces.append(" ")
 
     def handle_data(self, data):
-        if not self._unseen:
+        if not self._unseen and (self._pieces or not data.isspace()):
             self._pieces.append(data)
-            self._linked += len(data) * self._in_link
+            self._linked += len(data) if self._link_in else 0
 
     def close(self):
         super().close()
@@ -108,6 +179,23 @@ class _Parser(HTMLParser):
         while self._top.depth:
             self._leave()
 
+    def _is_ended_by(self, tag: str) -> bool:
+        return self._top.tag == "p" or self._top.tag in _ENDS.get(tag, ())
+
+    def _start_inline(self, tag: str, attrs: Attributes) -> None:
+        if _hides(attrs):
+            self._unseen, self._unseen_depth, self._hidden_in = tag, 1, self._top
+            return
+        in_text = self._pieces or self._top.tag in _RUNNING_TEXT
+        if self._open[tag] or not in_text and _names(attrs) & self._apart:
+            self._end_block()
+            self._enter(tag, attrs)
+        if tag == "a":
+            self._link_in = self._top if _is_link(attrs) else None
+
+    def _end_unseen(self) -> None:
+        self._unseen, self._unseen_depth, self._hidden_in = None, 0, None
+
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             self.blocks.append(Block(text, min(self._linked, len(text)), self._top, self._fork))
@@ -115,16 +203,11 @@ class _Parser(HTMLParser):
             self._fork = self._top.depth
         self._pieces, self._linked = [], 0
 
-    def _enter(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        names, path = {f"<{tag}>"}, self._top.path
-        for attribute, value in attrs:
-            if attribute in _NAMING:
-                names.update(word.lower() for word in _NAME_WORD.findall(value or "") if word)
-            elif attribute == "hidden" or attribute == "style" and _HIDING.search(value or ""):
-                names.add("hidden")
-        if len(path) + len(names) > _OTHER_NAMES:
+    def _enter(self, tag: str, attrs: Attributes) -> None:
+        names = frozenset((f"<{tag}>", *_names(attrs)))
+        if len(self._top.path) + len(names) > _OTHER_NAMES:
             names &= self._known
-        self._top = Element(tag, path if names <= path else path | names, self._top)
+        self._top = Element(tag, names, self._top)
         self._open[tag] += 1
 
     def _leave(self) -> str:
@@ -132,4 +215,6 @@ class _Parser(HTMLParser):
         self._top.size += left.size
         self._open[left.tag] -= 1
         self._fork = min(self._fork, self._top.depth)
+        if left is self._link_in:
+            self._link_in = None
         return left.tag

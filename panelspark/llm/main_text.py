@@ -65,6 +65,13 @@ def train_extractor(
     """
     html = pages.select(F.make_valid_utf8(text_or_empty(html_column)).alias("html"))
     sample = bounded_sample(html, "html", sample_bytes)["html"].to_pylist()
+    return text_function(_fitted(sample, n_layouts, steps, seed, separator), "string")
+
+
+def _fitted(
+    sample: Sequence[str], n_layouts: int, steps: int, seed: int, separator: str
+) -> Callable[[pa.Array], pa.Array]:
+    """Train on some pages, and return what a task applies to each chunk of its own."""
     examples = _examples([page_blocks(page) for page in sample], n_layouts, seed)
     groups = _name_groups(examples)
 
@@ -84,7 +91,7 @@ def train_extractor(
         articles = ([block.text for block in page if next(kept)] for page in parsed)
         return pa.array([separator.join(blocks) for blocks in articles])
 
-    return text_function(extract, "string")
+    return extract
 
 
 def _examples(sample: Sequence[list[Block]], n_layouts: int, seed: int) -> list[list[Block]]:

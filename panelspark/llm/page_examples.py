@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from html import escape
 from random import Random
 
-from panelspark.llm.html_blocks import Block, blocks_of
+from panelspark.llm.html_blocks import Block, blocks_of, forget_names
 
 # Tags, and words in classes, ids and roles, by which authors commonly mark the parts of a page.
 _ARTICLE = "<article> <main> article body content entry main post prose story text".split()
@@ -26,23 +26,47 @@ _AROUND = {
     "comments": "comment comments discussion replies reply respond responses",
 }
 ARTICLE_NAMES = frozenset(_ARTICLE)
-BOILERPLATE_NAMES = frozenset(" ".join(_AROUND.values()).split())
+# Random layouts label some parts by this name, which the network is never shown.
+_UNMARKED = "unmarkedpart"
+BOILERPLATE_NAMES = frozenset([*" ".join(_AROUND.values()).split(), _UNMARKED])
 TELLING_NAMES = ARTICLE_NAMES | BOILERPLATE_NAMES
 _HEADER_NAMES = frozenset(["<header>", "header"])
-TELLING_GROUPS = (ARTICLE_NAMES, BOILERPLATE_NAMES - _HEADER_NAMES, _HEADER_NAMES)
+_PAGE_TOP_NAMES = frozenset(_AROUND["header"].split())
+TELLING_GROUPS = (ARTICLE_NAMES, BOILERPLATE_NAMES - _HEADER_NAMES - {_UNMARKED}, _HEADER_NAMES)
 _PARAGRAPH_CHARS = 2000
 
 
 def page_blocks(html: str, known: frozenset[str] = TELLING_NAMES) -> list[Block]:
-    """The blocks of a page. What wraps all its varied parts, as a form may, is no boilerplate."""
-    blocks = blocks_of(html, known)
-    paths = {block.element.path for block in blocks}
-    if len(paths) > 2 and (wrapping := BOILERPLATE_NAMES.intersection(*paths)):
-        for block in blocks:
-            block.element.path -= wrapping
+    """The blocks of a page, without the names that describe its layout and not one of its parts.
+
+    What wraps all the varied parts of a page, as a form may, is no boilerplate.
+    """
+    blocks = blocks_of(html, known, BOILERPLATE_NAMES)
+    if len({block.element.path for block in blocks}) > 2:
+        total = sum(len(block.text) for block in blocks)
+        wrappers = (element for element in blocks[0].element.lineage() if element.size == total)
+        forget_names(blocks, wrappers, BOILERPLATE_NAMES)
+        _unwrap_headline(blocks)
     return blocks
 
 
+def _unwrap_headline(blocks: list[Block]) -> None:
+    """Let no wrapper, such as ``content-sidebar-wrap``, speak for the article or its neighbours."""
+    named = [block for block in blocks if block.element.path & ARTICLE_NAMES]
+    headlines = [block for block in named if block.element.tag == "h1" and not block.linked]
+    if not headlines:
+        return
+    headline = max(headlines, key=lambda block: (marked_as_article(block), len(block.text)))
+    marked = sum(len(block.text) - block.linked for block in named if marked_as_article(block))
+    around = list(headline.element.parent.lineage())
+    if marked < len(headline.text):
+        wrappers = (element for element in around if element.size > len(headline.text))
+        forget_names(blocks, wrappers, BOILERPLATE_NAMES - _PAGE_TOP_NAMES)
+    articles = [element for element in around if element.tag == "article"]
+    if articles and marked_as_article(headline) and articles[-1].size > len(headline.text):
+        forget_names(blocks, articles[-1].parent.lineage(), ARTICLE_NAMES)
+
+
 def marked_as_article(block: Block) -> bool:
     """Whether the markup puts a block in the article, whose header counts for its headline."""
     path = block.element.path
@@ -70,6 +94,8 @@ class Layouts:
         else:
             article = self._marked(_ARTICLE, self._article())
         middle = self._some("sidebar", chance=0.2) + article + self._some("comments", "sidebar")
+        if self._random.random() < 0.1:
+            middle += self._marked([_UNMARKED], self._teasers())
         if self._random.random() < 0.3:
             middle = self._marked(_ARTICLE, middle)
         top = self._some("notice", "header", "menu", "advert")
@@ -110,6 +136,12 @@ class Layouts:
             inner = self._element(["span", "span", "p", "h1" if kind == "header" else "div"], inner)
         return self._marked(_AROUND[kind].split(), self._plain(inner), tag)
 
+    def _teasers(self) -> str:
+        heading = self._element(["h2", "h3", "div"], "<a>{}</a>")
+        teaser = self._marked(["<article>", "post", "story"], heading + "<p>{}</p>")
+        count = self._random.randint(1, 4)
+        return "".join(teaser.format(self._words(2, 10), self._words(4, 25)) for _ in range(count))
+
     def _some(self, *kinds: str, chance: float = 0.55) -> str:
         return "".join(self._part(kind) for kind in kinds if self._random.random() < chance)
 

@@ -19,6 +19,19 @@ MARKED = (
     "<aside><p>{aside}</aside><form><label>Mail</label></form><footer>{notice}</footer>"
 )
 UNMARKED = f"<div>{MENU}</div><div>{{first}}{{rest}}</div><div>{MENU}</div><div>{{notice}}</div>"
+# Pages whose names or unclosed tags point the wrong way.
+MISLEADING = {
+    "layout name": "<header>{menu}</header><div class=content-sidebar-wrap><main><article>{story}"
+    "</article></main><aside>{menu}</aside></div><footer>{notice}</footer>",
+    "state name": "<nav>{menu}</nav><div class='post comments-open'>{story}</div>"
+    "<div class=comments><p>{aside}</div><footer>{notice}</footer>",
+    "inline advert": "<nav>{menu}</nav><article>{story} <span class=ad>{notice}</span>"
+    "<span style='display: none'>{aside}</span><video>{notice}</video></article>",
+    "open link": "<nav><a href=/>Ka<a href=/>Lo</nav><div>{story}</div><footer>{notice}</footer>",
+    "anchor": "<div>{menu}</div><a name=top><div>{story}</div><div>{menu}</div>",
+    "teasers": "<nav>{menu}</nav><main><article>{story}</article><div><article><h3><a href=/>"
+    "{notice}</a></h3><p>{notice}</article></div></main><footer>{notice}</footer>",
+}
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +52,8 @@ def extractor(spark):
         ("<div>a<div>b</div>c</div></div></p>d", ["a", "b", "c", "d"]),
         ("<svg><svg><text>a</text></svg>b</svg>c<svg/>d<hr>1 < 2", ["cd", "1 < 2"]),
         ("<table><tr><td>a<td>b<tr><td> </table>", ["a", "b"]),
+        ("<p>a<span hidden>b<span>c</span>d</span>e<img hidden>f</br>g", ["aef g"]),
+        ("<p>a<b hidden>b<p>c</p><div><i hidden>d</div>e", ["a", "c", "e"]),
         ("", []),
     ],
 )
@@ -57,6 +72,29 @@ def test_paths_follow_implied_end_tags():
     ]
 
 
+def test_a_link_ends_with_its_element_and_a_named_anchor_is_none():
+    html = "<div><a href=/>ab<p>cd</div>ef<p><a name=top>gh"
+    assert [block.linked for block in blocks_of(html, frozenset())] == [2, 2, 0, 0]
+
+
+def test_a_named_inline_element_stands_apart_only_outside_running_text():
+    html = "<div> <b class=ad>a<b>b</b>c</b>d<b class=ad>e</b></div><p><b class=ad>f</b>g"
+    blocks = blocks_of(html, frozenset(), frozenset(["ad"]))
+    assert [block.text for block in blocks if "ad" not in block.element.path] == ["de", "fg"]
+
+
+@pytest.mark.parametrize("layout", MISLEADING)
+def test_misleading_markup(spark, extractor, layout):
+    rng, rows = random.Random(19), []
+    for _ in range(50):
+        headline, *blocks = (prose(rng, n) for n in [6, *rng.sample(range(15, 36), 4)])
+        story = f"<h1>{headline}</h1>" + "".join(f"<p>{block}</p>" for block in blocks)
+        parts = {"story": story, "menu": MENU, "notice": prose(rng, 6), "aside": prose(rng, 30)}
+        rows.append((" ".join([headline, *blocks]), MISLEADING[layout].format(**parts)))
+    pages = frame(spark, rows, "article string, html string")
+    assert with_main_text(pages, extractor).where("text = article").count() >= 45
+
+
 @pytest.mark.parametrize(
     ("layout", "least_exact"),
     [(MARKED, 0.98), (f"<form class=sidebar-left>{MARKED}</form>", 0.98), (UNMARKED, 0.9)],
