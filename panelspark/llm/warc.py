@@ -33,6 +33,7 @@ from panelspark.llm import warc_format
 from panelspark.llm.sizing import bounded_sample, part_count, row_bytes
 from panelspark.llm.warc_format import Record
 from panelspark.llm.words import text_or_empty
+from panelspark.operators.scaling import broadcast_if_small
 from panelspark.sources.paths import drafted_file, folder_uri, literal_path, open_file
 from panelspark.sources.workspace import materialize
 
@@ -143,7 +144,9 @@ def _revisits(digests: DataFrame) -> DataFrame:
     """The ``key`` of each row whose payload an earlier page has, with that ``original``."""
     page = F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", "key", "url")
     firsts = digests.groupBy("digest").agg(F.min(page).alias("original"), F.count("*").alias("n"))
-    later = digests.join(firsts.where("n > 1"), "digest").where("key != original.key")
+    # Joined straight to the aggregate, all copies of a payload would have to pass one task.
+    copied = broadcast_if_small(firsts.where("n > 1").drop("n"))
+    later = digests.join(copied, "digest").where("key != original.key")
     return later.select("key", "original").distinct()
 
 

@@ -8,9 +8,11 @@ import struct
 
 import pytest
 import zstandard
+from pyspark.sql import functions as F
 
 from panelspark.llm import warc, warc_format
-from tests.compare import assert_rows
+from panelspark.sources.workspace import materialize
+from tests.compare import assert_rows, physical_plan
 from tests.llm.corpus import frame, prose
 
 PAGES = "page_id bigint, url string, html string"
@@ -101,6 +103,18 @@ def test_an_archive_that_is_cut_short_is_noticed(spark, tmp_path):
         warc.read_archives(spark, tmp_path).collect()
 
 
+def test_the_copies_of_one_payload_are_split_over_tasks(spark, configure, monkeypatch):
+    monkeypatch.setattr(warc, "broadcast_if_small", materialize)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    page_id = F.col("id").alias("page_id")
+    digest = F.when(page_id % 4 == 0, page_id).otherwise(0).alias("digest")
+    names = (F.hex("id").alias(name) for name in ("url", "key"))
+    revisits = warc._revisits(spark.range(20_000, numPartitions=8).select(page_id, digest, *names))
+    assert len(revisits.collect()) == 15_000 and "skew=true" in physical_plan(revisits)
+
+
 def test_odd_rows(spark, tmp_path, odd_rows):
     rows = [(page_id, url, html) for page_id, html, url in odd_rows]
     warc.write_archives(frame(spark, rows, PAGES), tmp_path)
