@@ -79,7 +79,8 @@ def drop_near_duplicates(
 
     cells = _cells(search.members)
     spread = cells.groupBy("subtrie").agg(F.min("block").alias("hub"), F.count("*").alias("cells"))
-    cells = materialize(cells.join(spread, "subtrie"))
+    # Aggregates are stored before they are joined back; otherwise a hot subtrie cannot be split.
+    cells = materialize(cells.join(materialize(spread), "subtrie"))
     first_pass = _tiles(cells, cells.where("block = hub AND cells > 1"), own=cells)
     roots = _roots(search.verify(first_pass))
 
@@ -88,7 +89,7 @@ def drop_near_duplicates(
     members = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     sizes = members.groupBy("subtrie", "root").count()
     largest = sizes.groupBy("subtrie").agg(F.max(F.struct("count", "root")).root.alias("largest"))
-    strays = members.join(largest, "subtrie").where("root != largest")
+    strays = members.join(broadcast_if_small(largest), "subtrie").where("root != largest")
     second_pass = search.verify(_tiles(_cells(strays), unsettled))
     roots = _roots(second_pass.select("node", "root").union(roots))
 
