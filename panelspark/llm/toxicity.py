@@ -30,11 +30,12 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, max_labels: int = 200_000
     """``text`` and ``toxic`` of the labelled documents; of each kind about ``max_labels`` at most.
 
     That is more than training takes, and few enough labels to meet the texts without a shuffle.
+    A repeated label counts once.
     """
     labels = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     counts = dict(labels.groupBy("toxic").count().collect())
     own_count = F.when(F.col("toxic"), counts.get(True, 1)).otherwise(counts.get(False, 1))
-    drawn = labels.where(F.pmod(F.xxhash64("doc_id"), own_count) < max_labels)
+    drawn = labels.where(F.pmod(F.xxhash64("doc_id"), own_count) < max_labels).distinct()
     return docs.select("doc_id", "text").join(broadcast_if_small(drawn), "doc_id").drop("doc_id")
 
 

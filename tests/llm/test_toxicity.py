@@ -63,6 +63,11 @@ def test_of_many_labels_the_rare_kind_is_kept_whole(spark):
     assert counts == {True: 20, False: pytest.approx(100, abs=30)}
 
 
+def test_repeated_labels_do_not_multiply_the_texts(spark):
+    labels = frame(spark, [(0, 1)] * 50, "doc_id bigint, toxic int")
+    assert_rows(labelled_texts(documents(spark, ["a"]), labels), [("a", True)])
+
+
 def test_odd_rows(odd_docs, scorer):
     for text, score in odd_docs.select("text", scorer("text")).collect():
         assert 0 < score < THRESHOLD if (text or "").strip() else score == 0
