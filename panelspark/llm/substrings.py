@@ -10,7 +10,9 @@ Documents are dealt once into *blocks* of a few megabytes, and Spark passes over
 A block posts each name once, however often it holds it, so a passage in a third of all documents
 costs one entry per block. Names travel packed, one row per block and bucket. They are 64-bit hashes
 and are compared only within a block or bucket, so a window is taken for another with a chance of
-about 10^-13, at any size of the corpus.
+about 10^-13, at any size of the corpus. Beyond about a terabyte, one entry per block is too much
+for one task, and a packed row holds few names anyway. The same answers then come from salted
+aggregates over one row per name.
 
 Odd rows: a null text is an empty one. Every row gets a result. Rows with the same id take nothing
 from each other, and neither does a text from itself; a null id counts as the greatest. A text with
@@ -18,7 +20,7 @@ fewer words than a window is left alone. An empty table gives an empty result. O
 are read.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +32,12 @@ from panelspark.llm.arrays import RollingHash, bounds_of, mix, opens_run, owners
 from panelspark.llm.recompression import window_anchors
 from panelspark.llm.sizing import part_count, total_bytes
 from panelspark.llm.words import as_strings, split_words, text_or_empty, utf8_bytes
+from panelspark.operators.scaling import with_group_totals
+from panelspark.sources.workspace import as_parquet
 
+# Up to so many blocks, the entries of the commonest name are fewer than those of a normal bucket.
+PACKED_BLOCKS = 1 << 18
+_ENTRIES = "bucket int, sender int, name binary, doc_id bigint"
 _POSTS = "bucket int, sender int, names binary, doc_ids binary"
 _REPLIES = "receiver int, names binary"
 _RESULT = (
@@ -62,18 +69,17 @@ def remove_repeats(
         F.make_valid_utf8(text_or_empty(text_column)).alias("text"),
     ).groupBy("block")
 
-    def answered(posts: DataFrame, answer: Callable, then: Callable, schema: str) -> DataFrame:
-        """Let each bucket answer its posts, and each block go on with the replies to it."""
+    def next_pass(replies: DataFrame, then: Callable, schema: str) -> DataFrame:
+        """Let each block go on with the replies to it."""
 
         def go_on(own: pa.Table, replies: pa.Table) -> pa.Table:
             return then(_Block(own, width, n_blocks), _unpack(replies["names"])[0])
 
-        replies = posts.groupBy("bucket").applyInArrow(answer, _REPLIES)
         return blocks.cogroup(replies.groupBy("receiver")).applyInArrow(go_on, schema)
 
     anchors = blocks.applyInArrow(lambda own: _Block(own, width, n_blocks).post_anchors(), _POSTS)
-    windows = answered(anchors, _posted_twice, _Block.post_windows, _POSTS)
-    return answered(windows, _posted_earlier, _Block.cut, _RESULT)
+    windows = next_pass(_shared_names(anchors, n_blocks), _Block.post_windows, _POSTS)
+    return next_pass(_earlier_names(windows, n_blocks), _Block.cut, _RESULT)
 
 
 class _Block:
@@ -165,15 +171,43 @@ class _Block:
         }
 
 
-def _posted_twice(posts: pa.Table) -> pa.Table:
+def _shared_names(posts: DataFrame, n_blocks: int) -> DataFrame:
     """Tell each block which of its names another block has posted too."""
+    if n_blocks <= PACKED_BLOCKS:
+        return posts.groupBy("bucket").applyInArrow(_posted_twice, _REPLIES)
+    counted = with_group_totals(_entries(posts), ["bucket", "name"], "sender", senders=F.lit(1))
+    return counted.where("senders > 1").selectExpr("sender AS receiver", "name AS names")
+
+
+def _earlier_names(posts: DataFrame, n_blocks: int) -> DataFrame:
+    """Tell each block which of its names another block has in an earlier document."""
+    if n_blocks <= PACKED_BLOCKS:
+        return posts.groupBy("bucket").applyInArrow(_posted_earlier, _REPLIES)
+    dated = with_group_totals(_entries(posts), ["bucket", "name"], "sender", F.min, first="doc_id")
+    return dated.where("doc_id > first").selectExpr("sender AS receiver", "name AS names")
+
+
+def _entries(posts: DataFrame) -> DataFrame:
+    """One row per posted ``name``, with the ``doc_id`` if the posts carry any."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for own in map(pa.table, batches):
+            (names, bounds), (doc_ids, _) = _unpack(own["names"]), _unpack(own["doc_ids"])
+            ids = doc_ids.view(np.int64) if len(doc_ids) else pa.nulls(len(names), pa.int64())
+            rows = own.select(["bucket", "sender"]).take(owners_of(bounds))
+            rows = rows.append_column("name", _pack(names, np.arange(len(names) + 1)))
+            yield from rows.append_column("doc_id", [ids]).to_batches()
+
+    return as_parquet(posts.mapInArrow(unpack, _ENTRIES))
+
+
+def _posted_twice(posts: pa.Table) -> pa.Table:
     names, bounds = _unpack(posts["names"])
     first = _first_equal(names)
     return _replies(posts, names, bounds, np.bincount(first)[first] > 1)
 
 
 def _posted_earlier(posts: pa.Table) -> pa.Table:
-    """Tell each block which of its names another block has in an earlier document."""
     names, bounds = _unpack(posts["names"])
     doc_ids, first = _unpack(posts["doc_ids"])[0].view(np.int64), _first_equal(names)
     earliest = doc_ids.copy()

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from panelspark.llm import substrings
 from panelspark.llm.arrays import mix
 from panelspark.llm.recompression import window_anchors
 from panelspark.llm.substrings import remove_repeats
@@ -80,5 +81,12 @@ def test_spans_are_cut_and_the_layout_of_the_rest_stays(spark):
     assert [list(map(tuple, row.spans)) for row in cut] == [[], [(2, 5), (6, 9)], [(0, 3)], []]
 
 
+def test_the_salted_plan_of_very_large_corpora_cuts_the_same(spark, monkeypatch, odd_rows):
+    monkeypatch.setattr(substrings, "PACKED_BLOCKS", 0)
+    passage = " ".join(f"p{n}" for n in range(20))
+    rows = [(doc_id, text and f"{passage} {text[:3000]}", None) for doc_id, text, _ in odd_rows]
+    assert outcome(remove_repeats(frame(spark, rows), block_bytes=500)) == brute_force(rows, 13)
+
+
 def test_odd_rows(odd_docs, odd_rows):
     assert outcome(remove_repeats(odd_docs, block_bytes=200_000)) == brute_force(odd_rows, 13)
