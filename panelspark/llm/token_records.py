@@ -44,6 +44,7 @@ def write_token_records(
     tokenizer_file: str,
     end_id: int,
     *,
+    special_as_text: bool = False,
     text_bytes_per_file: int = 64 << 20,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -53,6 +54,9 @@ def write_token_records(
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library on the calling machine. The
     folder must not hold an index yet; the index is committed last, so it marks the folder as
     complete.
+
+    As in that library, a text that spells out a special token gets the token's id. Set
+    ``special_as_text`` to keep documents from placing control tokens in the stream.
     """
     spark = docs.sparkSession
     bound_arrow_batches(spark)
@@ -63,7 +67,7 @@ def write_token_records(
         parts = (batch[rows] for batch in batches for rows in chunks(batch["text"], _CHUNK_BYTES))
         if (first := next(parts, None)) is None:
             return
-        encoder = Encoder(definition.value)
+        encoder = Encoder(definition.value, special_as_text)
         name, written = f"tokens-{TaskContext.get().partitionId():08d}.records", 0
         with drafted_file(uri, name) as stream:
             for part in itertools.chain([first], parts):

@@ -26,13 +26,17 @@ class Encoder:
     Byte-level BPE encodes every word by itself. For such a tokenizer, texts are cut where its own
     pattern is sure to cut, and the library sees each distinct piece once. Other tokenizers, and
     chunks that hold one of the added tokens, get whole texts.
+
+    With ``special_as_text``, the string of a special token is encoded like any other text.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, special_as_text: bool = False):
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        tokenizer.encode_special_tokens = special_as_text
+        added = tokenizer.get_added_tokens_decoder().values()
+        self._added = [token.content for token in added if not (token.special and special_as_text)]
         vocabulary = tokenizer.get_vocab()
         self.n_ids = max(vocabulary.values()) + 1
 
