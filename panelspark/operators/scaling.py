@@ -81,13 +81,19 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1.
 
-    Spark applies a limit of up to 1,000 in every task before the shuffle, so a hot group is never
-    gathered.
+    A hot group is never gathered. Spark applies a limit of up to 1,000 in every task before the
+    shuffle; for a longer list, only the leaders of a group's salted pieces meet.
     """
     if count < 1:
         raise ValueError(f"a ranking needs at least one row, not {count}")
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(rank_column, rank).where(F.col(rank_column) <= count)
+
+    def leaders(candidates: DataFrame, *groups: Column | str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        return candidates.withColumn(rank_column, rank).where(F.col(rank_column) <= count)
+
+    if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = leaders(rows, *keys, F.pmod(F.xxhash64(F.to_json(F.struct("*"))), F.lit(SALTS)))
+    return leaders(rows, *keys)
 
 
 def with_group_totals(

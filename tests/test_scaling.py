@@ -11,7 +11,12 @@ from panelspark.operators.cell_search import approximate_neighbours
 from panelspark.operators.neighbours import nearest_neighbours
 from panelspark.operators.ordering import with_positions
 from panelspark.operators.quantiles import exact_quantiles
-from panelspark.operators.scaling import broadcast_if_small, cluster, with_group_totals
+from panelspark.operators.scaling import (
+    broadcast_if_small,
+    cluster,
+    top_per_group,
+    with_group_totals,
+)
 from tests.compare import assert_rows, physical_plan, rows_of
 
 
@@ -53,6 +58,16 @@ def test_clustering_splits_a_hot_key_also_after_a_join(spark, skewed):
     assert max(sizes) < 2 * sum(sizes) / spark.sparkContext.defaultParallelism
 
 
+@pytest.mark.parametrize("count, salted", [(1_000, False), (1_001, True)])
+def test_long_rankings_are_cut_in_pieces_first(skewed, count, salted):
+    order = [F.desc("value"), "id"]
+    rank = F.row_number().over(Window.partitionBy("key").orderBy(*order))
+    expected = skewed.withColumn("rank_no", rank).where(F.col("rank_no") <= count)
+    found = top_per_group(skewed, ["key"], order, count)
+    assert (physical_plan(found).count(") Exchange") == 2) == salted
+    assert_rows(found, rows_of(expected))
+
+
 def test_group_totals(skewed):
     found = with_group_totals(skewed, ["key"], "id", total="value").select("id", "total")
     assert_rows(found, rows_of(skewed.select("id", F.sum("value").over(Window.partitionBy("key")))))
