@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from panelspark.domain import SUM_TYPE
 from panelspark.functions.formatting import localized
-from panelspark.functions.numbers import rounded_ratio
+from panelspark.functions.numbers import rounded_ratio, sum_or_zero
 from panelspark.operators.facts import MONTH, stored_sums
 
+_PERIOD = ["period_label", *MONTH]
+_MASK_BITS = 64
+
 
 def period_category_summary(facts: DataFrame) -> DataFrame:
     """Per period and category: distinct names, sums, and means over the cells with a value."""
@@ -15,12 +18,42 @@ def period_category_summary(facts: DataFrame) -> DataFrame:
         rounded_ratio(F.sum(name), F.count(name), 2).cast(SUM_TYPE).alias(f"avg_{name}")
         for name in ("qty", "amount")
     )
-    summary = facts.groupBy("period_label", *MONTH, "category").agg(
-        F.count_distinct("entity_name").alias("entities"), *stored_sums(), *means
+    group = [*_PERIOD, "category"]
+    figures = facts.groupBy(*group).agg(*stored_sums(), *means)
+    both = figures.unionByName(_names_per_category(facts), allowMissingColumns=True)
+    summary = both.groupBy(*group).agg(
+        sum_or_zero("entities").alias("entities"),
+        *(F.max(name).alias(name) for name in figures.columns if name not in group),
     )
     return summary.orderBy(*MONTH, "category")
 
 
+def _names_per_category(facts: DataFrame) -> DataFrame:
+    """The exact number of distinct names, ``entities``, per period and category that has any.
+
+    A name has about one cell per period, category and measure, so a distinct count would shuffle
+    nearly every cell. Here the categories are numbered, and those of a name travel as bit masks.
+    """
+    number = F.row_number().over(Window.orderBy("known")) - 1
+    known = facts.select(F.col("category").alias("known")).distinct()
+    places = {"word": F.floor(number / _MASK_BITS), "bit": number % _MASK_BITS}
+    slots = F.broadcast(known.withColumns(places))
+    masks = (
+        facts.where(F.isnotnull("entity_name"))
+        .join(slots, F.col("category").eqNullSafe(F.col("known")))
+        .groupBy(*_PERIOD, "entity_name", "word")
+        .agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("mask"))
+    )
+    counts = (
+        masks.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1))))
+        .where(F.getbit("mask", "bit") == 1)
+        .groupBy(*_PERIOD, "word", "bit")
+        .agg(F.count("*").alias("entities"))
+    )
+    category = F.col("known").alias("category")
+    return counts.join(slots, list(places)).select(*_PERIOD, category, "entities")
+
+
 def entity_ranking(facts: DataFrame) -> DataFrame:
     """Places by quantity, greatest first; ties share their ``qty_rank``.
 
