@@ -14,9 +14,11 @@ from functools import partial
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from panelspark.operators.scaling import BROADCAST_BYTES, rows_size, sized
 from panelspark.sources.paths import hadoop_path, literal_path
 from panelspark.sources.workspace import as_parquet, side_by_side
 
@@ -73,6 +75,9 @@ class Table:
     A replacement writes only the new rows and their keys; reading hides the older rows of those
     keys. :meth:`compact` folds the batches into one. A commit can carry *marks*, such as the last
     stream batch applied, which change together with the rows. One job writes at a time.
+
+    With ``max_key_bytes``, reads never shuffle rows. The replaced keys are broadcast, and a commit
+    that would take them beyond that size writes the older rows that stay once more instead.
     """
 
     def __init__(
@@ -83,11 +88,12 @@ class Table:
         schema: str | StructType | None = None,
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
+        max_key_bytes: int | None = None,
     ) -> None:
         self.spark, self.path = spark, str(path)
         self._versions = Versions(spark, self.path)
         stored = self._versions.latest()
-        self._schema = schema
+        self._schema, self._max_key_bytes = schema, max_key_bytes
         self.key = stored.get("key", list(key))
         self._partition_by = stored.get("partition_by", list(partition_by))
 
@@ -105,7 +111,9 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows. Later commits do not change the returned DataFrame."""
-        stored = self._versions.latest()
+        return self._rows_of(self._versions.latest())
+
+    def _rows_of(self, stored: dict) -> DataFrame:
         if not stored["version"]:
             if self._schema is None:
                 raise FileNotFoundError(f"there is no table at {self.path}")
@@ -117,10 +125,15 @@ class Table:
         last = names.index(replacing[-1])
         older, newest = (self._scan("rows", part, schema) for part in (names[:last], names[last:]))
         keys = self._scan("keys", replacing, StructType([schema[name] for name in self.key]))
-        same_key = [older[name].eqNullSafe(keys[name]) for name in self.key]
-        kept = older.join(keys, [*same_key, older["batch"] < keys["batch"]], "left_anti")
+        if stored.get("key_bytes") is not None:
+            keys = F.broadcast(keys)
+        kept = self._by_key(older, keys, "left_anti", F.col("rows.batch") < F.col("keys.batch"))
         return kept.unionByName(newest).drop("batch")
 
+    def _by_key(self, rows: DataFrame, keys: DataFrame, how: str, *also: Column) -> DataFrame:
+        same_key = [F.col(f"rows.{name}").eqNullSafe(F.col(f"keys.{name}")) for name in self.key]
+        return rows.alias("rows").join(keys.alias("keys"), [*same_key, *also], how)
+
     def stage(self, rows: DataFrame) -> Batch:
         """Write rows without making them visible."""
         previous = self._versions.latest()
@@ -134,17 +147,47 @@ class Table:
         """Make a batch visible, in place of the rows with the ``replaced`` keys or ``alone``."""
         earlier = {} if alone else batch.previous.get("batches", {})
         replaces = bool(earlier) and replaced is not None
+        key_bytes = batch.previous.get("key_bytes") if any(earlier.values()) else 0
         if replaces:
-            replaced.select(*self.key).distinct().write.parquet(self._folder("keys", batch.name))
+            keys, size = self._write_keys(replaced, batch.name)
+            if self._max_key_bytes is None:
+                key_bytes = None
+            elif key_bytes is not None and key_bytes + size <= self._max_key_bytes:
+                key_bytes += size
+            else:
+                earlier = {self._carry_over(batch.previous, keys, size): False}
+                replaces, key_bytes = False, 0
         self._versions.add(
             batch.previous,
             batches={**earlier, batch.name: replaces},
+            key_bytes=key_bytes,
             marks={**batch.previous.get("marks", {}), **marks},
             schema=batch.rows.schema.jsonValue(),
             key=self.key,
             partition_by=self._partition_by,
         )
 
+    def _write_keys(self, replaced: DataFrame, batch_name: str) -> tuple[DataFrame, int]:
+        """The distinct keys as stored, and their size in bytes."""
+        measured = Observation()
+        keys = replaced.select(*self.key).distinct().observe(measured, rows_size().alias("bytes"))
+        return as_parquet(keys, self._folder("keys", batch_name)), measured.get.get("bytes") or 0
+
+    def _carry_over(self, previous: dict, replaced: DataFrame, size: int) -> str:
+        """Write the rows of a version that are not ``replaced`` as one batch, and name it.
+
+        They are picked by the shorter of two lists: the keys that go, or those that stay.
+        """
+        rows = self._rows_of(previous)
+        held = rows.select(*self.key).distinct()
+        staying, staying_size = sized(self._by_key(held, replaced, "left_anti"))
+        keys, how = (staying, "left_semi") if staying_size < size else (replaced, "left_anti")
+        if min(staying_size, size) <= BROADCAST_BYTES:
+            keys = F.broadcast(keys)
+        else:
+            keys = keys.hint("shuffle_hash")
+        return self.stage(self._by_key(rows, keys, how).hint("rebalance", *self._partition_by)).name
+
     def overwrite(self, rows: DataFrame, **marks: int) -> None:
         """Replace all rows."""
         self.commit(self.stage(rows), alone=True, **marks)
