@@ -11,7 +11,7 @@ from panelspark.functions.file_names import is_csv, name_on_disk, name_period
 from panelspark.functions.numbers import sum_or_zero
 from panelspark.jobs.extraction import extract_pages
 from panelspark.jobs.serving import refresh_views
-from panelspark.operators.extracts import line_offset
+from panelspark.operators.extracts import in_pieces, line_offset
 from panelspark.operators.facts import MONTH, stored_sums, value_sum, with_defaults
 from panelspark.operators.loading import STANDARD, LoadRules, fact_rows
 from panelspark.operators.scaling import cluster
@@ -141,7 +141,9 @@ def extract_and_load(
     files = read_folder(table.spark, folder)
     if delivered is not None:
         others = files.join(delivered, "file_name", "left_anti")
-        files = delivered.unionByName(others, allowMissingColumns=True)
+        # Large files are cut only here: the names of pieces cannot be read without their texts.
+        pieces = delivered if "line_offset" in delivered.columns else in_pieces(delivered)
+        files = pieces.unionByName(others, allowMissingColumns=True)
     load_files(files, table, rules)
 
     saved = extracted.where(F.col("status") == "saved")

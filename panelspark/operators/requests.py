@@ -9,7 +9,7 @@ from panelspark.domain import FILE_PREFIX, FIRST_MONTH, LAST_MONTH, MAX_ATTEMPTS
 from panelspark.functions.file_names import extract_name, name_on_disk
 from panelspark.functions.periods import archive_key, month_calendar, period_label, request_label
 from panelspark.operators.pages import with_payloads
-from panelspark.operators.scaling import broadcast_if_small, spread, top_per_group
+from panelspark.operators.scaling import spread_join, top_per_group
 
 REQUEST = ["area_code", "period_start", "measure_name"]
 ATTEMPT_ORDER = ["fetched_at", "page_id"]
@@ -66,12 +66,12 @@ def deciding_attempts(attempts: DataFrame) -> DataFrame:
 def tried_pages(pages: DataFrame, wanted: DataFrame) -> DataFrame:
     """The attempts of the wanted requests, each with its request's ``file_name`` and its payload.
 
-    Attempts are chosen without their HTML, so no other page is shuffled or parsed.
+    Attempts are chosen without their HTML, so no other page is parsed and none is shuffled twice.
     """
     # A semi join would be moved before the numbering, and so gather all pages of a hot request.
     attempts = first_attempts(pages.drop("html")).join(wanted, REQUEST)
-    numbers = broadcast_if_small(attempts.select("page_id", "attempt", "file_name"))
-    return with_payloads(spread(pages).join(numbers, "page_id"))
+    numbers = attempts.select("page_id", "attempt", "file_name")
+    return with_payloads(spread_join(pages, numbers, "page_id"))
 
 
 def failed_requests(pages: DataFrame) -> DataFrame:
