@@ -1,4 +1,9 @@
-"""The standing summaries of the fact table. They count every stored row, margins included."""
+"""The standing summaries of the fact table. They count every stored row, margins included.
+
+A view reads the facts by itself, unless it is also given their :func:`subtotals` as ``sums``.
+"""
+
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,20 +12,39 @@ from panelspark.domain import SUM_TYPE
 from panelspark.functions.formatting import localized
 from panelspark.functions.numbers import rounded_ratio, sum_or_zero
 from panelspark.operators.facts import MONTH, stored_sums
+from panelspark.sources.workspace import materialize
 
 _PERIOD = ["period_label", *MONTH]
 _MASK_BITS = 64
 
 
-def period_category_summary(facts: DataFrame) -> DataFrame:
+class Subtotals(NamedTuple):
+    """All that the views need of the facts, in far fewer rows.
+
+    Attributes:
+        categories: the sums and means per period and category.
+        names: the masks of each name's categories, per period.
+        places: the totals by which places are ranked.
+    """
+
+    categories: DataFrame
+    names: DataFrame
+    places: DataFrame
+
+
+def subtotals(facts: DataFrame) -> Subtotals:
+    """Compute each of the :class:`Subtotals` once and store it, for all views to share."""
+    # These few rows do not grow with the places; in one partition they are numbered unshuffled.
+    categories = materialize(_category_figures(facts)).coalesce(1)
+    names = materialize(_name_masks(facts, _category_slots(categories)))
+    return Subtotals(categories, names, materialize(_place_totals(facts)))
+
+
+def period_category_summary(facts: DataFrame, sums: Subtotals | None = None) -> DataFrame:
     """Per period and category: distinct names, sums, and means over the cells with a value."""
-    means = (
-        rounded_ratio(F.sum(name), F.count(name), 2).cast(SUM_TYPE).alias(f"avg_{name}")
-        for name in ("qty", "amount")
-    )
     group = [*_PERIOD, "category"]
-    figures = facts.groupBy(*group).agg(*stored_sums(), *means)
-    both = figures.unionByName(_names_per_category(facts), allowMissingColumns=True)
+    figures = sums.categories if sums else _category_figures(facts)
+    both = figures.unionByName(_names_per_category(facts, sums), allowMissingColumns=True)
     summary = both.groupBy(*group).agg(
         sum_or_zero("entities").alias("entities"),
         *(F.max(name).alias(name) for name in figures.columns if name not in group),
@@ -28,22 +52,40 @@ def period_category_summary(facts: DataFrame) -> DataFrame:
     return summary.orderBy(*MONTH, "category")
 
 
-def _names_per_category(facts: DataFrame) -> DataFrame:
-    """The exact number of distinct names, ``entities``, per period and category that has any.
+def _category_figures(facts: DataFrame) -> DataFrame:
+    means = (
+        rounded_ratio(F.sum(name), F.count(name), 2).cast(SUM_TYPE).alias(f"avg_{name}")
+        for name in ("qty", "amount")
+    )
+    return facts.groupBy(*_PERIOD, "category").agg(*stored_sums(), *means)
 
-    A name has about one cell per period, category and measure, so a distinct count would shuffle
-    nearly every cell. Here the categories are numbered, and those of a name travel as bit masks.
-    """
+
+def _category_slots(rows: DataFrame) -> DataFrame:
+    """The ``word`` and ``bit`` that stand for each ``known`` category of the rows."""
     number = F.row_number().over(Window.orderBy("known")) - 1
-    known = facts.select(F.col("category").alias("known")).distinct()
+    known = rows.select(F.col("category").alias("known")).distinct()
     places = {"word": F.floor(number / _MASK_BITS), "bit": number % _MASK_BITS}
-    slots = F.broadcast(known.withColumns(places))
-    masks = (
+    return F.broadcast(known.withColumns(places))
+
+
+def _name_masks(facts: DataFrame, slots: DataFrame) -> DataFrame:
+    """Per period, name and ``word``, a ``mask`` with the bits of the name's categories."""
+    return (
         facts.where(F.isnotnull("entity_name"))
         .join(slots, F.col("category").eqNullSafe(F.col("known")))
         .groupBy(*_PERIOD, "entity_name", "word")
         .agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("mask"))
     )
+
+
+def _names_per_category(facts: DataFrame, sums: Subtotals | None) -> DataFrame:
+    """The exact number of distinct names, ``entities``, per period and category that has any.
+
+    A name has about one cell per period, category and measure, so a distinct count would shuffle
+    nearly every cell. Here the categories are numbered, and those of a name travel as bit masks.
+    """
+    slots = _category_slots(sums.categories if sums else facts)
+    masks = sums.names if sums else _name_masks(facts, slots)
     counts = (
         masks.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1))))
         .where(F.getbit("mask", "bit") == 1)
@@ -51,22 +93,26 @@ def _names_per_category(facts: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("entities"))
     )
     category = F.col("known").alias("category")
-    return counts.join(slots, list(places)).select(*_PERIOD, category, "entities")
+    return counts.join(slots, ["word", "bit"]).select(*_PERIOD, category, "entities")
 
 
-def entity_ranking(facts: DataFrame) -> DataFrame:
+def entity_ranking(facts: DataFrame, sums: Subtotals | None = None) -> DataFrame:
     """Places by quantity, greatest first; ties share their ``qty_rank``.
 
     Only rows with a quantity above 0 count. Amounts are loaded on rows of their own, so ``amount``
     stays null unless the measures were merged first.
     """
-    totals = (
-        facts.where(F.col("qty") > 0)
+    totals = sums.places if sums else _place_totals(facts)
+    ranked = totals.join(_quantity_ranks(totals), "qty").select(*totals.columns, "qty_rank")
+    return ranked.orderBy("qty_rank", "entity_name", "entity_code")
+
+
+def _place_totals(rows: DataFrame) -> DataFrame:
+    return (
+        rows.where(F.col("qty") > 0)
         .groupBy("entity_name", "entity_code")
         .agg(F.count_distinct("period_label").alias("periods"), *stored_sums())
     )
-    ranked = totals.join(_quantity_ranks(totals), "qty").select(*totals.columns, "qty_rank")
-    return ranked.orderBy("qty_rank", "entity_name", "entity_code")
 
 
 def _quantity_ranks(totals: DataFrame) -> DataFrame:
@@ -85,9 +131,10 @@ def _quantity_ranks(totals: DataFrame) -> DataFrame:
     return placed.select("qty", (F.col("above") + within + 1).alias("qty_rank"))
 
 
-def monthly_series(facts: DataFrame) -> DataFrame:
+def monthly_series(facts: DataFrame, sums: Subtotals | None = None) -> DataFrame:
     """Per period: distinct names, idle places included, and the sums."""
-    series = facts.groupBy("period_label", *MONTH).agg(
+    rows = sums.names.unionByName(sums.categories, allowMissingColumns=True) if sums else facts
+    series = rows.groupBy("period_label", *MONTH).agg(
         F.count_distinct("entity_name").alias("entities"), *stored_sums()
     )
     return series.orderBy(*MONTH)
@@ -100,9 +147,9 @@ VIEWS = {
 }
 
 
-def register_view(facts: DataFrame, name: str) -> DataFrame:
+def register_view(facts: DataFrame, name: str, sums: Subtotals | None = None) -> DataFrame:
     """Offer one of :data:`VIEWS` to SQL under its name, and return it."""
-    view = VIEWS[name](facts)
+    view = VIEWS[name](facts, sums)
     view.createOrReplaceTempView(name)
     return view
 

@@ -60,7 +60,7 @@ def load_and_serve_views(
     moments = (F.lit(moment.isoformat()).cast("timestamp_ntz") for moment in earlier_loads)
     states = [*(deliveries.where(F.col("modified_at") < moment) for moment in moments), deliveries]
     table, readings = FactTable(spark, output_folder(spark, output)), []
-    serve_views(table)
+    serve_views(table, summed=True)
     for load_no, seen in enumerate(states, 1):
         load_files(extracts.in_pieces(extracts.current_texts(seen)), table, VERBATIM)
         for name in views.VIEWS:
