export_crosstab: shuffle each figure once, as a number

Symptom: Exporting 36 MB of facts wrote and read 369 MB of shuffle.
Evidence: Every cell, idle ones too, moved with its place's name to be summed (121 MB), and again as formatted text to be joined into lines (201 MB).
Fix: Non-zero figures are dealt out once by month and place, and cells and lines are both built there. Names travel once per place, the number of tasks follows the row count, and a place too large for a task is summed first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 904 -> 763 s, shuffle 4.12 -> 1.35 GB, spill 0.08 -> 0.00 GB, read 0.44 -> 0.46 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 772 -> 109 MB; at 6 GB of input CPU 3599 -> 2824 s, shuffle 26.31 -> 8.35 GB, spill 4.80 -> 0.00 GB, read 2.61 -> 4.13 GB, longest task 24 -> 12 s, peak JVM execution memory of a task 940 -> 537 MB; with hot keys, at 1 GB of input CPU 808 -> 712 s, shuffle 3.76 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.61 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 772 -> 168 MB.

@@ -15,32 +15,75 @@ from panelspark.domain import (
 )
 from panelspark.functions.delimited import quote
 from panelspark.functions.formatting import localized
+from panelspark.functions.numbers import sum_or_zero
 from panelspark.operators.facts import MONTH, stored_sums
 from panelspark.operators.scaling import broadcast_if_small
+from panelspark.sources.workspace import materialize
 
 HEADER, BODY, FOOTER = range(3)
+TASK_ROWS = 400_000
+
+_PLACE = [*MONTH, "entity_code"]
+_NAME = [*_PLACE, "entity_name"]
+_COLUMN = [*MONTH, "category"]
 
 
 def crosstab_lines(facts: DataFrame) -> DataFrame:
     """All lines of one extract per month and measure; ``section`` and ``entity_code`` order them.
 
-    A month's columns are the categories that occur in it, in name order, and a total.
+    A month's columns are the categories that occur in it, in name order, and a total. Every fact
+    must have a code and a category.
     """
+    has_figure = (F.col("qty") != 0) | (F.col("amount") != 0)
+    margins = materialize(
+        facts.groupingSets([_COLUMN, _NAME], *_NAME, "category").agg(
+            (F.grouping("category") == 0).alias("is_column"),
+            F.count_if(has_figure).alias("figures"),
+            *stored_sums(),
+        )
+    )
     month = Window.partitionBy(*MONTH)
     columns = broadcast_if_small(
-        facts.groupBy(*MONTH, "category")
-        .agg(*stored_sums())
+        margins.where("is_column")
+        .select(*_COLUMN, "qty", "amount")
         .withColumn("col_no", F.row_number().over(month.orderBy("category")))
         .withColumn("width", F.max("col_no").over(month))
     )
-    cells = (
-        facts.join(columns.drop("qty", "amount"), [*MONTH, "category"])
-        .groupBy(*MONTH, "width", "entity_code", "col_no")
-        .agg(F.max("entity_name").alias("entity_name"), *stored_sums())
+    # Names travel on rows of their own. These also give idle places a line, so idle facts can go.
+    names = margins.where(~F.col("is_column"))
+    widths = columns.where(F.col("col_no") == 1).select(*MONTH, "width")
+    rows = (
+        facts.where(has_figure)
+        .join(columns.drop("qty", "amount"), _COLUMN)
+        .select(*_PLACE, "width", "col_no", "qty", "amount")
+        .unionByName(names.select(_NAME).join(widths, MONTH), allowMissingColumns=True)
     )
+    body = _figure_lines(_cell_sums(_by_place(rows, names)))
     # The column sums have no code, and so become the footer.
-    figures = _figure_lines(cells.unionByName(columns.drop("category"), allowMissingColumns=True))
-    return figures.unionByName(_header_lines(columns), allowMissingColumns=True)
+    no_place = dict.fromkeys(["entity_code", "entity_name"], F.lit(None).cast("string"))
+    footers = _figure_lines(columns.withColumns(no_place))
+    return body.unionByName(footers).unionByName(_header_lines(columns), allowMissingColumns=True)
+
+
+def _cell_sums(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_NAME, "width", "col_no").agg(*stored_sums())
+
+
+def _by_place(rows: DataFrame, names: DataFrame) -> DataFrame:
+    """Deal the rows out by month and code, so that cells and lines need no further shuffle.
+
+    A task gets about :data:`TASK_ROWS`, going by the ``figures`` counted for the ``names``. Most
+    cells have one row per measure, and summing them first would save nothing. That is done only
+    for a place that has more rows in one month than a whole task should get.
+    """
+    size = sum_or_zero(F.col("figures") + 1).alias("rows")
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, names.agg(size).first()["rows"] // TASK_ROWS + 1)
+    crowded = broadcast_if_small(names.groupBy(*_PLACE).agg(size).where(F.col("rows") > TASK_ROWS))
+    if not crowded.isEmpty():
+        summed = _cell_sums(rows.join(crowded, _PLACE, "left_semi"))
+        rows = rows.join(crowded, _PLACE, "left_anti").unionByName(summed)
+    return rows.repartition(tasks, *_PLACE)
 
 
 def _texts() -> Column:
@@ -53,9 +96,9 @@ def _texts() -> Column:
 
 
 def _figure_lines(cells: DataFrame) -> DataFrame:
-    """One line per month, code and measure from sums per ``col_no``."""
+    """One line per month, code and measure from sums per ``col_no``; other rows add a name."""
     places = (
-        cells.withColumn("entry", F.struct("col_no", _texts()))
+        cells.withColumn("entry", F.when(F.isnotnull("col_no"), F.struct("col_no", _texts())))
         .groupBy(*MONTH, "width", "entity_code")
         .agg(
             F.coalesce(F.max("entity_name"), F.lit("")).alias("entity_name"),
