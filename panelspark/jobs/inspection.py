@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.file_names import is_csv
 from panelspark.operators.inspection import file_outlines
-from panelspark.sources.folder import WHOLE_FILE_BYTES, list_folder, read_files
+from panelspark.sources.folder import WHOLE_FILE_BYTES, list_folder, read_files, small_file_session
 
 
 class FolderReport(NamedTuple):
@@ -26,5 +26,6 @@ def inspect_folder(
     or ``empty``.
     """
     listed = list_folder(spark, folder)
-    files = file_outlines(listed, read_files(spark, folder, F.lit(True), whole_bytes), lines)
+    texts = read_files(small_file_session(spark), folder, F.lit(True), whole_bytes)
+    files = file_outlines(listed, texts, lines)
     return FolderReport(files, listed.where(is_csv(F.col("file_name"))).count())

@@ -174,11 +174,13 @@ def file_outlines(listed: DataFrame, files: DataFrame, count: int = 3) -> DataFr
     offset, name = extracts.line_offset(files), F.col("file_name")
     pieces = evaluate_once(files, lines=text_lines(F.col("csv_text")))
     opening = F.when(offset < count, F.transform(F.slice("lines", 1, count + 1), split_fields))
-    pieces = evaluate_once(pieces, opening=opening)
+    # Counted here, the lines stay out of the sort that grouping needs in a task with many files.
+    data_lines = F.greatest(F.size("lines") - 1, F.lit(0))
+    pieces = evaluate_once(pieces, opening=opening, data_lines=data_lines)
     shown = F.struct(offset.alias("offset"), F.slice("opening", 2, count).alias("lines"))
     contents = pieces.groupBy(name).agg(
         F.first(F.get("opening", 0), ignorenulls=True).alias("header"),
-        F.sum(F.greatest(F.size("lines") - 1, F.lit(0))).alias("data_lines"),
+        F.sum("data_lines").alias("data_lines"),
         F.sort_array(F.collect_list(F.when(offset < count, shown))).alias("shown"),
     )
     return listed.join(contents, "file_name").select(
